@@ -28,7 +28,7 @@ STRETCH_PPM = -20.489
 WGS84_A, WGS84_FLATTENING = 6378137.0, 1 / 298.257223563
 
 # Each refinement of the footpoint latitude gains more than two digits.
-FOOTPOINT_REFINEMENTS = 5
+FOOTPOINT_REFINEMENTS = 4
 
 Stage = dict[str, str]
 
@@ -38,18 +38,22 @@ def _unproject() -> list[Stage]:
     n = (AIRY_A - AIRY_B) / (AIRY_A + AIRY_B)
     e2 = 1 - (AIRY_B / AIRY_A) ** 2
     radius = f"{AIRY_A * SCALE}D"
-    less, plus = f"(p.lat - {ORIGIN_LAT}D)", f"(p.lat + {ORIGIN_LAT}D)"
-    arc = f"""{AIRY_B * SCALE}D * (
-        {1 + n + 1.25 * n**2 + 1.25 * n**3}D * {less}
-        - {3 * n + 3 * n**2 + 21 / 8 * n**3}D * sin({less}) * cos({plus})
-        + {15 / 8 * (n**2 + n**3)}D * sin(2 * {less}) * cos(2 * {plus})
-        - {35 / 24 * n**3}D * sin(3 * {less}) * cos(3 * {plus}))"""
-    guess = {
-        "east": f"p.x - {ORIGIN_X}",
-        "north": f"p.y - ({ORIGIN_Y})",
-        "lat": f"{ORIGIN_LAT}D + (p.y - ({ORIGIN_Y})) / {radius}",
+    # The meridian arc is arc_m * (lat - ripple(lat)). The footpoint is where it meets the northing.
+    mean = 1 + n + 1.25 * n**2 + 1.25 * n**3
+    arc_m = AIRY_B * SCALE * mean
+    ripple = {
+        2: (1.5 * n + 1.5 * n**2 + 21 / 16 * n**3) / mean,
+        4: -15 / 16 * (n**2 + n**3) / mean,
+        6: 35 / 48 * n**3 / mean,
+    }
+    origin = ORIGIN_LAT - sum(size * math.sin(k * ORIGIN_LAT) for k, size in ripple.items())
+    guess = dict.fromkeys(("arc", "lat"), f"{origin}D + (p.y - ({ORIGIN_Y})) / {arc_m}D")
+    guess["east"] = f"p.x - {ORIGIN_X}"
+    refine = {
+        "arc": "p.arc",
+        "lat": " + ".join(["p.arc", *(f"{size}D * sin({k} * p.lat)" for k, size in ripple.items())]),
+        "east": "p.east",
     }
-    refine = {"east": "p.east", "north": "p.north", "lat": f"p.lat + (p.north - {arc}) / {radius}"}
     curvature = {
         "lat": "p.lat",
         "t2": "pow(tan(p.lat), 2)",
@@ -114,14 +118,12 @@ STAGES = [*_unproject(), *_shift_datum(), *_to_degrees()]
 
 def with_lon_lat(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Add ``lon`` and ``lat`` for the grid position in two columns, all in generated code."""
-    steps = [f"{x} AS _p0_x", f"{y} AS _p0_y"]
-    for number, stage in enumerate(STAGES):
-        steps += [
-            f"{sql.replace('p.', f'_p{number}_')} AS _p{number + 1}_{name}"
-            for name, sql in stage.items()
-        ]
-    results = [F.expr(f"_p{len(STAGES)}_{name} AS {name}") for name in ("lon", "lat")]
-    return rows.selectExpr("*", *steps).select(*rows.columns, *results)
+    staged = rows.withColumns({"_p_x": F.expr(x), "_p_y": F.expr(y)})
+    for stage in STAGES:
+        staged = staged.withColumns(
+            {f"_p_{name}": F.expr(sql.replace("p.", "_p_")) for name, sql in stage.items()}
+        )
+    return staged.selectExpr(*rows.columns, "_p_lon AS lon", "_p_lat AS lat")
 
 
 def lon_lat_positions(positions: str) -> str:

@@ -38,8 +38,12 @@ def audit_alerts(alerts: DataFrame) -> DataFrame:
     )
     found = (
         Sequences.of(usable, MONITOR, ["minus_ts", "minus_seq"])
-        .last_per("minus_seq")
-        .scan(kind_before=following("kind"), first_arrival_after=max_before("minus_seq"))
+        .scan(
+            minus_seq_before=following("minus_seq"),
+            kind_before=following("kind"),
+            first_arrival_after=max_before("minus_seq"),
+        )
+        .where("NOT minus_seq_before <=> minus_seq")
         .rows()
         .groupBy("provider")
         .agg(*named(n_usable="count(*)", **{n: f"count_if({test})" for n, test in faults.items()}))
@@ -71,9 +75,8 @@ def reconcile(status: DataFrame, alerts: DataFrame) -> DataFrame:
     logged = usable_alerts(alerts).selectExpr(*MONITOR, "ts", "false", "seq", STATE_AFTER)
     return (
         Sequences.of(reports.union(logged), MONITOR, ["ts", "is_report", "seq"])
-        .scan(logged=last_known("IF(is_report, NULL, state)"))
-        .where("is_report")
-        .last_per("ts")
+        .scan(logged=last_known("IF(is_report, NULL, state)"), next_ts=following("ts"))
+        .where("is_report AND NOT next_ts <=> ts")
         .rows()
         .groupBy(*MONITOR, *named(reported_state="state", logged_state="coalesce(logged, 'none')"))
         .agg(*named(n_reports="count(*)", first_ts="min(ts)", last_ts="max(ts)"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tailwater.functions.columns import named
 from tailwater.operators.network.forest import NOWHERE, Forest
-from tailwater.session import materialize, materialize_counting
+from tailwater.session import materialize, materialize_counting, materialize_pass
 
 VERTEX = ["provider", "vertex"]
 
@@ -61,7 +61,7 @@ def _into_stars(links: DataFrame) -> DataFrame:
 
 def _relink(rows: DataFrame, vertex: str, moved: str) -> tuple[DataFrame, int]:
     links = rows.groupBy("provider", *named(vertex=vertex, root="low"))
-    stored, n_moved = materialize_counting(links.agg(*named(moved=f"max({moved})")), "moved")
+    stored, n_moved = materialize_pass(links.agg(*named(moved=f"max({moved})")), "moved")
     return stored.drop("moved"), n_moved
 
 

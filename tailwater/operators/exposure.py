@@ -16,7 +16,7 @@ from tailwater.operators.impact import impacted_extent
 from tailwater.operators.network.river import RiverNetwork, legs, stretches, total
 from tailwater.operators.sequences import over, slice_spans
 from tailwater.schemas import MONITOR, NODE, STEM
-from tailwater.session import materialize
+from tailwater.session import materialize, materialize_lookup
 
 SPELL_FIGURES = [
     *("top", "bottom", "n_spells", "exposed", "longest"),
@@ -31,7 +31,7 @@ def daily_impact(discharges: DataFrame, placed: DataFrame) -> DataFrame:
         .selectExpr(*MONITOR, f"explode({slots('start', 'stop', DAY)}) AS day")
         .distinct()
     )
-    return impacted_extent(days.join(placed, MONITOR), ["day"]).selectExpr(
+    return impacted_extent(days.join(materialize_lookup(placed), MONITOR), ["day"]).selectExpr(
         "provider",
         f"{utc_day('day')} AS utc_day",
         "n_placed AS n_monitors",
@@ -67,7 +67,9 @@ def exposure_hours(discharges: DataFrame, placed: DataFrame, network: RiverNetwo
     the cuts are joined up afterwards.
     """
     spans = materialize(discharges.where("stop > start").select(*MONITOR, "start", "stop"))
-    entering = legs(spans.join(placed, MONITOR)).select(*STEM, "top", "bottom", "start", "stop")
+    entering = legs(spans.join(materialize_lookup(placed), MONITOR)).select(
+        *STEM, "top", "bottom", "start", "stop"
+    )
     schema = "provider string, stem long, " + ", ".join(f"{name} long" for name in SPELL_FIGURES)
     per_slice = slice_spans(entering, STEM).groupBy(*STEM, "slice").applyInArrow(_spells, schema)
 
@@ -121,11 +123,8 @@ def isolated_discharges(
     days on either side, so discharges are never paired with each other.
     """
     basin, basin_day = ["provider", "outlet_id"], ["provider", "outlet_id", "day"]
-    spans = materialize(
-        timeline.join(placed.select(*MONITOR, "outlet_id"), MONITOR).selectExpr(
-            "*", f"{floor_to('start', DAY)} AS day"
-        )
-    )
+    basins = materialize_lookup(placed.select(*MONITOR, "outlet_id"))
+    spans = materialize(timeline.join(basins, MONITOR)).select("*", *named(day=floor_to("start", DAY)))
     sizes = (
         spans.groupBy(*basin)
         .agg(*named(n_monitors="count(DISTINCT monitor_id)"))

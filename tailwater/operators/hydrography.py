@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tailwater.functions.columns import named
-from tailwater.operators.network.river import RiverNetwork, legs, stretches, total
+from tailwater.operators.network.river import RiverNetwork, legs
 from tailwater.operators.sequences import UP_TO_HERE, over
 from tailwater.schemas import NODE, STEM
-from tailwater.session import materialize, materialize_counting
+from tailwater.session import materialize, materialize_counting, materialize_lookup
 
 IS_SIDE_MOUTH = "node_id = stem AND hops > 0"
 
@@ -60,7 +60,7 @@ def strahler_orders(nodes: DataFrame) -> DataFrame:
             break
         rises = _meetings(tops)
     steps = reduce(DataFrame.union, levels).groupBy(*STEM).agg(*named(tops="collect_list(hops)"))
-    return nodes.join(steps, STEM, "left").selectExpr(
+    return nodes.join(materialize_lookup(steps), STEM, "left").selectExpr(
         *nodes.columns,
         "1 + coalesce(array_size(filter(tops, top -> top >= hops)), 0) AS strahler_order",
     )
@@ -94,39 +94,48 @@ def _meetings(tops: DataFrame) -> DataFrame:
     return met.where("hops IS NOT NULL")
 
 
-def impact_by_order(placed: DataFrame, network: RiverNetwork) -> DataFrame:
+def impact_by_order(sources: DataFrame, network: RiverNetwork) -> DataFrame:
     """Per provider and stream order: all its cells, the impacted ones, and the sources on them."""
-    impacted = legs(placed).groupBy(*STEM).agg(*named(impacted_top="max(top)"))
-    sources = placed.groupBy(*NODE).agg(*named(n_here="count(*)"))
+    nodes = materialize(
+        network.count_points(sources).selectExpr(
+            *STEM,
+            *("hops", "step_m", "n_inflows", "n_points"),
+            "IF(n_inflows > 1 OR n_points > 0, route, NULL) AS route",
+        )
+    )
+    impacted = _highest_reached(nodes.where("n_points > 0")).selectExpr(*STEM, "hops AS top")
     return (
-        strahler_orders(network.nodes)
-        .join(impacted, STEM, "left")
-        .join(sources, NODE, "left")
+        strahler_orders(nodes)
+        .join(materialize_lookup(impacted), STEM, "left")
         .groupBy("provider", "strahler_order")
         .agg(
             *named(
                 n_cells="count(*)",
                 length_m="sum(step_m)",
-                n_impacted="count_if(hops <= impacted_top)",
-                impacted_m="sum(IF(hops <= impacted_top, step_m, 0))",
-                n_sources="coalesce(sum(n_here), 0)",
+                n_impacted="count_if(hops <= top)",
+                impacted_m="sum(IF(hops <= top, step_m, 0))",
+                n_sources="sum(n_points)",
             )
         )
     )
 
 
-def main_stem_profile(placed: DataFrame, network: RiverNetwork) -> DataFrame:
+def main_stem_profile(sources: DataFrame, network: RiverNetwork) -> DataFrame:
     """Every cell of each basin's main river, from the outlet up, with the sources above it."""
-    main_stems = RiverNetwork(network.nodes.where("stem = outlet_id"), network.grid_meta)
-    counted = main_stems.cells(stretches(legs(placed).where("bottom = 0"), n_upstream=total("1")))
-    return main_stems.nodes.join(counted.select(*NODE, "n_upstream"), NODE, "left").selectExpr(
-        "provider",
-        "outlet_id",
-        "hops AS pos",
-        "node_id",
-        "distance_m",
-        "upstream_m2",
-        "coalesce(n_upstream, 0) AS n_upstream",
+    nodes = materialize(network.count_points(sources).where("stem = outlet_id OR n_points > 0"))
+    entering = (
+        legs(nodes.where("n_points > 0"))
+        .where("bottom = 0")
+        .groupBy(*STEM, *named(hops="top"))
+        .agg(*named(n_entering="sum(n_points)"))
+    )
+    return (
+        nodes.where("stem = outlet_id")
+        .join(entering, [*STEM, "hops"], "left")
+        .selectExpr(
+            *("provider", "outlet_id", "hops AS pos", "node_id", "distance_m", "upstream_m2"),
+            f"coalesce(sum(n_entering) {over(STEM, ['hops DESC'], UP_TO_HERE)}, 0) AS n_upstream",
+        )
     )
 
 

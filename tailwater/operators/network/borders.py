@@ -4,18 +4,19 @@ The rims of the tiles form a forest of their own, far smaller than the raster (B
 "Parallel non-divergent flow accumulation for trillion cell digital elevation models"). It is
 solved block by block. What crosses even blocks is finished by pointer doubling with Spark joins
 (Wyllie 1979), in log2(crossings) passes, so no task ever holds more than one block.
+
+``block_bits`` is None when all tiles together were counted to be no more than a block may hold.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from tailwater.functions.columns import named
-from tailwater.operators.network.forest import CIRCLE, Forest, find
-from tailwater.operators.network.tiles import PATH_COLUMNS, RIM_SCHEMA, square
-from tailwater.session import materialize, materialize_counting
+from tailwater.operators.network.forest import CIRCLE, Forest, Paths, find
+from tailwater.operators.network.tiles import CROSSING_SCHEMA, RIM_SCHEMA, square
+from tailwater.session import materialize, materialize_pass
 
 CELL = ["provider", "cell"]
 PATH = ["anchor", "hops", "diagonals", "mouths"]
@@ -23,9 +24,9 @@ LOADS = ["n_cells", "n_seeds"]
 LOAD_SUMS = {load: f"sum({load})" for load in LOADS}
 
 
-def accumulate_rims(rims: DataFrame, block_bits: int, spans_blocks: bool) -> DataFrame:
+def accumulate_rims(rims: DataFrame, block_bits: int | None) -> DataFrame:
     """Replace what each rim cell carries from its own tile by all that drains through it."""
-    if spans_blocks:
+    if block_bits is not None:
         rims = materialize(rims)
         arriving = _loads_entering_blocks(_accumulate_blocks(rims, block_bits), block_bits)
         rims = (
@@ -36,26 +37,22 @@ def accumulate_rims(rims: DataFrame, block_bits: int, spans_blocks: bool) -> Dat
     return _accumulate_blocks(rims, block_bits).drop("beyond")
 
 
-def follow_inflows(inflows: DataFrame, block_bits: int, spans_blocks: bool) -> DataFrame:
-    """Extend the path of each cell that crosses a tile border all the way to its outlet."""
-    paths = _by_block(inflows.select(*CELL, *PATH), block_bits).applyInArrow(
-        _follow_block, f"provider string, cell long, {PATH_COLUMNS}"
-    )
-    if not spans_blocks:
+def follow_crossings(crossings: DataFrame, block_bits: int | None) -> DataFrame:
+    """Extend the path of each crossing from the far side of one tile all the way to its outlet."""
+    paths = _by_block(crossings, block_bits).applyInArrow(_follow_block, CROSSING_SCHEMA)
+    if block_bits is None:
         return paths
     leaves_block = f"{square('anchor', block_bits)} != {square('cell', block_bits)}"
     paths = materialize(paths.selectExpr("*", f"{leaves_block} AS extended"))
     reached = paths.where("extended").selectExpr("provider", "anchor AS cell").distinct()
-    gates, n_open = materialize_counting(paths.join(reached, CELL, "left_semi"), "extended")
+    gates, n_open = materialize_pass(paths.join(reached, CELL, "left_semi"), "extended")
     while n_open:
-        doubled = extend_paths(gates.where("extended"), gates)
-        gates, n_open = materialize_counting(
-            doubled.unionByName(gates.where("NOT extended")), "extended"
-        )
-    return extend_paths(paths, gates)
+        doubled = _extend(gates.where("extended"), gates)
+        gates, n_open = materialize_pass(doubled.unionByName(gates.where("NOT extended")), "extended")
+    return _extend(paths, gates).drop("extended")
 
 
-def extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Append to each path the one in ``onward`` that starts at its anchor, and say if it did."""
     tails = onward.selectExpr("provider", "cell AS anchor", f"struct({', '.join(PATH)}) AS tail")
     return paths.join(tails, ["provider", "anchor"], "left").select(
@@ -73,12 +70,14 @@ def extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _by_block(rows: DataFrame, block_bits: int) -> GroupedData:
+def _by_block(rows: DataFrame, block_bits: int | None) -> GroupedData:
+    if block_bits is None:
+        return rows.groupBy("provider")
     block = f"{square('cell', block_bits)} AS block"
     return rows.selectExpr("*", block).groupBy("provider", "block")
 
 
-def _accumulate_blocks(rims: DataFrame, block_bits: int) -> DataFrame:
+def _accumulate_blocks(rims: DataFrame, block_bits: int | None) -> DataFrame:
     return _by_block(rims, block_bits).applyInArrow(_accumulate_block, f"{RIM_SCHEMA}, beyond long")
 
 
@@ -90,7 +89,7 @@ def _loads_entering_blocks(rims: DataFrame, block_bits: int) -> DataFrame:
         .groupBy("provider", *named(cell="next"))
         .agg(*named(**LOAD_SUMS))
     )
-    gates, n_moving = materialize_counting(
+    gates, n_moving = materialize_pass(
         direct.join(rims.selectExpr(*CELL, "beyond AS jump"), CELL)
     )
     for _ in range(n_moving.bit_length() + 2):
@@ -100,7 +99,7 @@ def _loads_entering_blocks(rims: DataFrame, block_bits: int) -> DataFrame:
         moves = gates.where("jump IS NOT NULL").join(ahead, ["provider", "jump"])
         handed_on = moves.selectExpr("provider", "jump AS cell", *LOADS)
         doubled = moves.selectExpr(*CELL, "further AS jump")
-        gates, n_moving = materialize_counting(
+        gates, n_moving = materialize_pass(
             gates.drop("jump")
             .unionByName(handed_on)
             .unionByName(doubled, allowMissingColumns=True)
@@ -123,24 +122,9 @@ def _accumulate_block(rims: pa.Table) -> pa.Table:
     )
 
 
-def _follow_block(paths: pa.Table) -> pa.Table:
+def _follow_block(crossings: pa.Table) -> pa.Table:
     """Chain the paths that start within a block."""
-    paths = paths.sort_by("cell")
-    anchor = paths["anchor"].to_numpy()
-    forest = Forest(find(paths["cell"].to_numpy(), anchor))
-    own_mouths = paths["mouths"].combine_chunks()
-    n_mouths = own_mouths.value_lengths().to_numpy()
-    offsets, passed = forest.marks_passed(n_mouths > 0, np.arange(paths.num_rows))
-    mouths, holder = own_mouths.take(passed).flatten(), np.repeat(passed, n_mouths[passed])
-
-    chained = {name: paths[name] for name in CELL} | {"anchor": anchor[forest.roots()]}
-    fields = {"cell": mouths.field("cell")}
-    for steps in ("hops", "diagonals"):
-        chained[steps] = forest.downstream_sums(paths[steps].to_numpy())
-        added = chained[steps] - paths[steps].to_numpy()
-        fields[steps] = mouths.field(steps).to_numpy() + added[holder]
-    chained["mouths"] = pa.ListArray.from_arrays(
-        np.append(0, n_mouths[passed].cumsum())[offsets].astype(np.int32),
-        pa.StructArray.from_arrays(list(fields.values()), names=list(fields)),
-    )
-    return pa.table(chained)
+    crossings = crossings.sort_by("cell")
+    paths = Paths.of_table(crossings)
+    chained = paths.chained(Forest(find(crossings["cell"].to_numpy(), paths.anchor)))
+    return pa.table({name: crossings[name] for name in (*CELL, "next", *LOADS)} | chained.columns())

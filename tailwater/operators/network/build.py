@@ -6,6 +6,9 @@ drained area at least doubles at each mouth, so water passes at most log2(cells)
 long its path is (Sleator and Tarjan 1983). Each node lists them in ``route``. Following a
 discharge downstream is then an ``explode`` and a join, with no iteration.
 
+The build makes three passes over packed tiles. Between them only the *crossings* travel: the cells
+that drain over a tile border. Cells become rows in the last pass, and are never shuffled as such.
+
 Node columns:
 
 ``node_id``, ``next_id``, ``outlet_reason``, ``n_inflows``
@@ -24,7 +27,6 @@ Node columns:
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
@@ -32,122 +34,104 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from tailwater.functions.columns import named
 from tailwater.operators.network import borders, tiles
 from tailwater.operators.placement import locate
-from tailwater.session import BLOCK_BITS, TILE_BITS, materialize, materialize_counting
+from tailwater.session import BLOCK_BITS, TILE_BITS, materialize_counting
+
+ROUTE_TYPE = "array<struct<stem: bigint, mouth_hops: int, below_m: double>>"
+LISTED_SCHEMA = (
+    "provider string, cell long, direction long, n_inflows long, n_cells long, outlet_id long, "
+    f"hops long, distance_m double, route {ROUTE_TYPE}"
+)
+ROW, COLUMN = "shiftright(cell, 32)", f"(cell & {(1 << 32) - 1})"
+NODE_ID = f"{ROW} * n_cols + {COLUMN}"
+UPSTREAM_M2 = "n_cells * cell_m * cell_m"
 
 
 def build_network(
     flow_cells: DataFrame, grid_meta: DataFrame, below: DataFrame | None = None, min_cells: int = 1
 ) -> DataFrame:
-    """The node table of the rasters. Fails if flow runs in a circle.
+    """The node table of the rasters. Computing it fails if flow runs in a circle.
 
     A one-off job seldom needs every cell. ``below`` (provider, x, y) keeps only the cells on or
     downstream of those points, and ``min_cells`` only those that drain so many cells. The values
     of the cells that are kept still describe the whole network.
     """
     seeds = None if below is None else locate(below, grid_meta).where("node_id IS NOT NULL")
-    survey = _survey(flow_cells, seeds)
-    min_seeds = 0 if below is None else 1
-    labelled = materialize(
-        survey.tiles_with_inflows.applyInArrow(
-            lambda packed, inflows: tiles.label_cells(packed, inflows, min_cells, min_seeds),
-            tiles.LABEL_SCHEMA,
-        )
+    wanted = tiles.Wanted(min_cells, min_seeds=int(below is not None))
+    tiled = _TiledRasters.pack(flow_cells, grid_meta, seeds)
+    crossed = tiled.meeting(tiled.crossings(), "next").applyInArrow(
+        tiles.cross_tile, tiles.CROSSING_SCHEMA
     )
-    onward = borders.follow_inflows(
-        labelled.where("is_inflow"), survey.block_bits, survey.spans_blocks
+    followed = borders.follow_crossings(crossed, tiled.block_bits)
+    listed = tiled.meeting(followed, "next", "cell").applyInArrow(
+        lambda packed, crossings: tiles.list_nodes(packed, crossings, wanted), LISTED_SCHEMA
     )
-    return _as_nodes(borders.extend_paths(labelled.where("NOT is_inflow"), onward), grid_meta)
+    return _as_nodes(listed, grid_meta)
 
 
 def upstream_area(flow_cells: DataFrame, grid_meta: DataFrame) -> DataFrame:
     """The cells and area draining through every cell, without the cost of a whole node table."""
-    counts = _survey(flow_cells).tiles_with_inflows.applyInArrow(
-        tiles.count_cells, tiles.COUNT_SCHEMA
+    tiled = _TiledRasters.pack(flow_cells, grid_meta)
+    counts = tiled.meeting(tiled.crossings(), "next").applyInArrow(
+        tiles.count_cells, "provider string, cell long, n_cells long"
     )
-    return counts.join(grid_meta, "provider").selectExpr(
-        "provider",
-        f"{_node_id('cell')} AS node_id",
-        "n_cells",
-        "n_cells * cell_m * cell_m AS upstream_m2",
+    return counts.join(grid_meta, "provider").select(
+        "provider", *named(node_id=NODE_ID, n_cells="n_cells", upstream_m2=UPSTREAM_M2)
     )
 
 
 @dataclass(frozen=True)
-class _Survey:
-    tiles_with_inflows: PandasCogroupedOps
-    block_bits: int
-    spans_blocks: bool
-
-
-def _survey(flow_cells: DataFrame, seeds: DataFrame | None = None) -> _Survey:
-    """Pack the rasters into tiles, and pair each tile with all that flows into it."""
-    tile_bits = TILE_BITS.get(flow_cells.sparkSession)
-    block_bits = max(tile_bits, BLOCK_BITS.get(flow_cells.sparkSession))
-    # Flow can only pass between blocks if some tile lies just south or east of a block border.
-    follows_block_border = " OR ".join(
-        f"({line} > 0 AND {line} % {1 << block_bits} = 0)" for line in (_row("tile"), _col("tile"))
-    )
-    packed, n_on_border = materialize_counting(
-        tiles.pack_tiles(flow_cells, tile_bits, seeds), follows_block_border
-    )
-    rims = packed.mapInArrow(lambda batch: tiles.survey_rims(batch, tile_bits), tiles.RIM_SCHEMA)
-    inflows = (
-        borders.accumulate_rims(rims, block_bits, n_on_border > 0)
-        .selectExpr("*", f"{tiles.square('next', tile_bits)} AS tile")
-        .where(f"tile != {tiles.square('cell', tile_bits)}")
-    )
-    paired = packed.groupBy("provider", "tile").cogroup(inflows.groupBy("provider", "tile"))
-    return _Survey(paired, block_bits, n_on_border > 0)
+class _TiledRasters:
+    packed: DataFrame
+    tile_bits: int
+    block_bits: int | None
+
+    @classmethod
+    def pack(
+        cls, flow_cells: DataFrame, grid_meta: DataFrame, seeds: DataFrame | None = None
+    ) -> _TiledRasters:
+        tile_bits = TILE_BITS.get(flow_cells.sparkSession)
+        block_bits = max(tile_bits, BLOCK_BITS.get(flow_cells.sparkSession))
+        packed, n_tiles = materialize_counting(
+            tiles.pack_tiles(flow_cells, tile_bits, seeds).join(grid_meta, "provider")
+        )
+        fit_one_block = n_tiles <= 4 ** (block_bits - tile_bits)
+        return cls(packed, tile_bits, None if fit_one_block else block_bits)
+
+    def crossings(self) -> DataFrame:
+        """The cells that drain over a tile border, each with all that drains through it."""
+        bits = self.tile_bits
+        rims = self.packed.mapInArrow(lambda packed: tiles.survey_rims(packed, bits), tiles.RIM_SCHEMA)
+        return borders.accumulate_rims(rims, self.block_bits).where(
+            f"{tiles.square('next', bits)} != {tiles.square('cell', bits)}"
+        )
 
+    def meeting(self, crossings: DataFrame, *ends: str) -> PandasCogroupedOps:
+        """Each tile together with the crossings that have one of these ``ends`` in it."""
+        touched = ", ".join(tiles.square(end, self.tile_bits) for end in ends)
+        sent = crossings.selectExpr("*", f"explode(array({touched})) AS tile")
+        return self.packed.groupBy("tile", "provider").cogroup(sent.groupBy("tile", "provider"))
 
-def _as_nodes(cells: DataFrame, grid_meta: DataFrame) -> DataFrame:
-    """Turn cell keys into node ids and step counts into metres."""
-    node_id, outlet_id = _node_id("cell"), _node_id("anchor")
-    id_steps = " ".join(
-        f"WHEN {code} THEN {down}L * n_cols + {right}"
-        for code, (down, right) in tiles.D8_STEPS.items()
-    )
-    return cells.join(grid_meta, "provider").select(
+
+def _as_nodes(listed: DataFrame, grid_meta: DataFrame) -> DataFrame:
+    steps = tiles.D8_STEPS.items()
+    id_steps = " ".join(f"WHEN {code} THEN {r}L * n_cols + {c}" for code, (r, c) in steps)
+    diagonal_codes = tuple(code for code, (r, c) in steps if r and c)
+    return listed.join(grid_meta, "provider").selectExpr(
         "provider",
-        *named(
-            node_id=node_id,
-            next_id=f"IF(hops > 0, {node_id} + CASE direction {id_steps} END, NULL)",
-            outlet_reason=f"""IF(hops > 0, NULL, CASE direction WHEN {tiles.SINK} THEN 'sink'
-                WHEN {tiles.BAD_CODE} THEN 'bad_code' ELSE 'no_target' END)""",
-            n_inflows="int(n_inflows)",
-            x=f"x0 + ({_col('cell')} + 0.5D) * cell_m",
-            y=f"y0 - ({_row('cell')} + 0.5D) * cell_m",
-            area_m2="bigint(cell_m) * cell_m",
-            step_m=f"""CASE WHEN hops = 0 THEN 0
-                WHEN direction IN {tiles.DIAGONAL_CODES} THEN cell_m * sqrt(2) ELSE cell_m END""",
-            n_cells="n_cells",
-            upstream_m2="n_cells * cell_m * cell_m",
-            outlet_id=outlet_id,
-            hops="int(hops)",
-            distance_m=_metres("hops", "diagonals"),
-            stem=_node_id("coalesce(get(mouths, 0).cell, anchor)"),
-            route=f"""concat(
-                transform(mouths, m -> named_struct(
-                    'stem', {_node_id("m.cell")},
-                    'mouth_hops', int(m.hops + 1),
-                    'below_m', {_metres("m.hops", "m.diagonals")})),
-                array(named_struct('stem', {outlet_id}, 'mouth_hops', 0, 'below_m', 0D)))""",
-        ),
+        f"{NODE_ID} AS node_id",
+        f"IF(hops > 0, {NODE_ID} + CASE direction {id_steps} END, NULL) AS next_id",
+        f"""IF(hops > 0, NULL, CASE direction WHEN {tiles.SINK} THEN 'sink'
+            WHEN {tiles.BAD_CODE} THEN 'bad_code' ELSE 'no_target' END) AS outlet_reason""",
+        "int(n_inflows) AS n_inflows",
+        f"x0 + ({COLUMN} + 0.5D) * cell_m AS x",
+        f"y0 - ({ROW} + 0.5D) * cell_m AS y",
+        "bigint(cell_m) * cell_m AS area_m2",
+        f"IF(hops = 0, 0, cell_m * IF(direction IN {diagonal_codes}, sqrt(2), 1)) AS step_m",
+        "n_cells",
+        f"{UPSTREAM_M2} AS upstream_m2",
+        "outlet_id",
+        "int(hops) AS hops",
+        "distance_m",
+        "route[0].stem AS stem",
+        "route",
     )
-
-
-def _row(cell: str) -> str:
-    return f"shiftright({cell}, 32)"
-
-
-def _col(cell: str) -> str:
-    return f"({cell} & {(1 << 32) - 1})"
-
-
-def _node_id(cell: str) -> str:
-    return f"({_row(cell)} * n_cols + {_col(cell)})"
-
-
-def _metres(hops: str, diagonals: str) -> str:
-    """A length from whole step counts, so that equal paths always have equal lengths."""
-    return f"cell_m * ({hops} - {diagonals} + {diagonals} * {math.sqrt(2)}D)"

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import ClassVar
+
 import numpy as np
+import pyarrow as pa
 
 CIRCLE = "flow runs in a circle"
 NOWHERE = -1
@@ -52,15 +56,89 @@ class Forest:
             total[moving] += total[arrived]
         return total
 
-    def marks_passed(self, marked: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The marked nodes on the path of each start: list offsets, and the lists end to end."""
+    def within(self, nodes: np.ndarray) -> Forest:
+        """The forest of some nodes alone, numbered by their place in ``nodes``."""
+        # A last entry of NOWHERE lets that value be used as an index like any other.
+        number = np.full(len(self.parent) + 1, NOWHERE)
+        number[nodes] = np.arange(len(nodes))
+        return Forest(number[self.parent[nodes]])
+
+    def marks_passed(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The marked nodes on each node's path: list offsets, and the lists end to end."""
         nearest = Forest(np.where(marked, NOWHERE, self.parent)).roots()
-        # A last entry of NOWHERE lets finished paths index these arrays like any other.
         nearest = np.append(np.where(marked[nearest], nearest, NOWHERE), NOWHERE)
         onward = np.append(self.parent, NOWHERE)
-        columns = [nearest[starts]]
+        columns = [nearest[:-1]]
         while (columns[-1] != NOWHERE).any():
             columns.append(nearest[onward[columns[-1]]])
         table = np.column_stack(columns)
         found = table != NOWHERE
         return np.append(0, found.sum(axis=1).cumsum()), table[found]
+
+
+@dataclass(frozen=True)
+class Paths:
+    """Pieces of river, as columns.
+
+    A path ends at the cell ``anchor`` after ``hops`` steps, of which ``diagonals`` are diagonal.
+    ``mouths`` lists the cells on it that join a larger river, each with the steps that remain
+    once it has done so.
+    """
+
+    SCHEMA: ClassVar[str] = (
+        "anchor long, hops long, diagonals long, "
+        "mouths array<struct<cell: long, hops: long, diagonals: long>>"
+    )
+
+    anchor: np.ndarray
+    hops: np.ndarray
+    diagonals: np.ndarray
+    mouths: pa.ListArray
+
+    @classmethod
+    def of_table(cls, table: pa.Table) -> Paths:
+        numbers = (table[name].to_numpy() for name in ("anchor", "hops", "diagonals"))
+        return cls(*numbers, table["mouths"].combine_chunks())
+
+    @classmethod
+    def of_steps(
+        cls, cell: np.ndarray, hops: np.ndarray, diagonals: np.ndarray, is_mouth: np.ndarray
+    ) -> Paths:
+        """Paths of at most one step. Only one without a step needs its anchor: the cell itself."""
+        none_left = np.zeros(is_mouth.sum(), np.int64)
+        mouths = _mouths(np.append(0, is_mouth.cumsum()), cell[is_mouth], none_left, none_left)
+        return cls(cell, hops.astype(np.int64), diagonals.astype(np.int64), mouths)
+
+    def columns(self) -> dict:
+        return dict(vars(self))
+
+    def take(self, rows: np.ndarray) -> Paths:
+        return Paths(self.anchor[rows], self.hops[rows], self.diagonals[rows], self.mouths.take(rows))
+
+    def followed_by(self, more: Paths) -> Paths:
+        """These rows, and then those of ``more``."""
+        return Paths(
+            np.append(self.anchor, more.anchor),
+            np.append(self.hops, more.hops),
+            np.append(self.diagonals, more.diagonals),
+            pa.concat_arrays([self.mouths, more.mouths.cast(self.mouths.type)]),
+        )
+
+    def chained(self, forest: Forest) -> Paths:
+        """Each path continued by that of its parent in ``forest``, and so on to the root."""
+        hops, diagonals = forest.downstream_sums(self.hops), forest.downstream_sums(self.diagonals)
+        n_mouths = self.mouths.value_lengths().to_numpy()
+        offsets, passed = forest.marks_passed(n_mouths > 0)
+        met, holder = self.mouths.take(passed).flatten(), np.repeat(passed, n_mouths[passed])
+        mouths = _mouths(
+            np.append(0, n_mouths[passed].cumsum())[offsets],
+            met.field("cell"),
+            met.field("hops").to_numpy() + (hops - self.hops)[holder],
+            met.field("diagonals").to_numpy() + (diagonals - self.diagonals)[holder],
+        )
+        return Paths(self.anchor[forest.roots()], hops, diagonals, mouths)
+
+
+def _mouths(offsets: np.ndarray, *fields) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays(fields, names=["cell", "hops", "diagonals"])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)

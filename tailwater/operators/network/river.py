@@ -9,23 +9,28 @@ and they become cells only when a result is wanted per cell.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
-from tailwater.operators.network.build import build_network
+from tailwater.operators.network.build import ROUTE_TYPE, build_network
 from tailwater.operators.placement import locate
 from tailwater.operators.sequences import UP_TO_HERE, over
 from tailwater.schemas import NODE, STEM
-from tailwater.session import materialize, materialize_lookup
+from tailwater.session import (
+    fits_broadcast,
+    materialize,
+    materialize_counting,
+    materialize_lookup,
+    parallelism,
+)
 
 NODE_SCHEMA = (
     "provider string, node_id bigint, next_id bigint, outlet_reason string, n_inflows int, "
     "x double, y double, area_m2 bigint, step_m double, n_cells bigint, upstream_m2 bigint, "
-    "outlet_id bigint, hops int, distance_m double, stem bigint, "
-    "route array<struct<stem: bigint, mouth_hops: int, below_m: double>>"
+    f"outlet_id bigint, hops int, distance_m double, stem bigint, route {ROUTE_TYPE}"
 )
 PLACE_COLUMNS = ["outlet_id", "stem", "hops", "distance_m", "route"]
 RANGE_COLUMNS = ["top", "bottom", "top_m", "below_m"]
@@ -40,24 +45,39 @@ class RiverNetwork:
 
     nodes: DataFrame
     grid_meta: DataFrame
+    is_small: bool = False
 
     @classmethod
     def load(cls, path: str, grid_meta: DataFrame) -> RiverNetwork:
         return cls(grid_meta.sparkSession.read.schema(NODE_SCHEMA).parquet(path), grid_meta)
 
+    def materialized(self) -> RiverNetwork:
+        """The same network, computed once, and broadcast in joins if it proves small enough."""
+        nodes, n_nodes = materialize_counting(self.nodes)
+        if fits_broadcast(nodes.sparkSession, n_nodes):
+            return RiverNetwork(F.broadcast(nodes), self.grid_meta, is_small=True)
+        return RiverNetwork(nodes, self.grid_meta)
+
     def of_provider(self, provider: str) -> RiverNetwork:
-        return RiverNetwork(self.nodes.where(F.col("provider") == provider), self.grid_meta)
+        return replace(self, nodes=self.nodes.where(F.col("provider") == provider))
 
     def place(self, points: DataFrame) -> DataFrame:
         """The points (provider, x, y) that lie in a node, with their places on the river."""
-        located = locate(points, self.grid_meta).drop("x", "y", "r", "c", "offset_m")
-        return located.join(self.nodes.select(*NODE, *PLACE_COLUMNS), NODE)
-
-    def below(self, points: DataFrame) -> RiverNetwork:
-        """The part on and downstream of points (provider, x, y), set aside for repeated use."""
-        reached = legs(self.place(points)).groupBy(*STEM, "bottom").agg(*named(top="max(top)"))
-        nodes = self.cells(reached).select(*self.nodes.columns)
-        return RiverNetwork(materialize_lookup(nodes), self.grid_meta)
+        return self._join_places(self._located(points))
+
+    def count_points(self, points: DataFrame) -> DataFrame:
+        """All nodes, each with ``n_points``: how many of the points lie in it."""
+        counts = self._located(points).groupBy(*NODE).agg(*named(n_points="count(*)"))
+        return self.nodes.join(materialize_lookup(counts), NODE, "left").fillna({"n_points": 0})
+
+    def trace(self, points: DataFrame) -> tuple[DataFrame, RiverNetwork]:
+        """The points as placed, and a network cut down to little more than what lies below them."""
+        if self.is_small:
+            return materialize(self.place(points)), self
+        placed = materialize(self._join_places(materialize_lookup(self._located(points))))
+        reached = legs(placed).groupBy(*STEM).agg(*named(top="max(top)"))
+        below = self.nodes.join(materialize_lookup(reached), STEM).where("hops <= top").drop("top")
+        return placed, replace(self, nodes=below).materialized()
 
     def cells(self, ranges: DataFrame) -> DataFrame:
         """One row for each leg or stretch and each cell in it, with the node's columns added."""
@@ -68,6 +88,13 @@ class RiverNetwork:
         within = keyed.join(nodes, [*STEM, "hop_key"]).where("hops BETWEEN bottom AND top")
         return within.drop("hop_key", *RANGE_COLUMNS)
 
+    def _located(self, points: DataFrame) -> DataFrame:
+        located = locate(points, self.grid_meta).where("node_id IS NOT NULL")
+        return located.drop("x", "y", "r", "c", "offset_m")
+
+    def _join_places(self, located: DataFrame) -> DataFrame:
+        return located.join(self.nodes.select(*NODE, *PLACE_COLUMNS), NODE)
+
 
 @dataclass(frozen=True)
 class Rasters:
@@ -79,18 +106,29 @@ class Rasters:
     def of_provider(self, provider: str) -> Rasters:
         return Rasters(self.flow_cells.where(F.col("provider") == provider), self.grid_meta)
 
+    def whole(self, min_cells: int = 1) -> RiverNetwork:
+        """The network of the cells that drain at least so many. Each use computes it again."""
+        nodes = build_network(self.flow_cells, self.grid_meta, min_cells=min_cells)
+        return RiverNetwork(nodes, self.grid_meta)
+
     def below(self, points: DataFrame) -> RiverNetwork:
         """Build only the part on and downstream of points (provider, x, y)."""
         nodes = build_network(self.flow_cells, self.grid_meta, below=points)
-        return RiverNetwork(materialize_lookup(nodes), self.grid_meta)
+        return RiverNetwork(nodes, self.grid_meta).materialized()
+
+    def trace(self, points: DataFrame) -> tuple[DataFrame, RiverNetwork]:
+        """The points as placed, and the network below them."""
+        points = materialize(points)
+        network = self.below(points)
+        return network.place(points), network
 
     def store(self, path: str) -> RiverNetwork:
         """Build the whole network into a new folder, by provider, for later runs to load."""
-        build_network(self.flow_cells, self.grid_meta).write.partitionBy("provider").parquet(path)
+        self.whole().nodes.write.partitionBy("provider").parquet(path)
         return RiverNetwork.load(path, self.grid_meta)
 
 
-# Jobs ask either for the network below their sources. A stored one answers without rebuilding.
+# A job can trace its sources on either. A stored network spares it the build.
 Rivers = Rasters | RiverNetwork
 
 
@@ -157,7 +195,8 @@ def stretches(source_legs: DataFrame, by: Sequence[str] = (), **measures: Measur
         *named(**{name: measure.entering for name, measure in measures.items()})
     )
     window = over(stem, downstream, UP_TO_HERE)
-    return entries.selectExpr(
+    # A fixed number of tasks keeps Spark from merging these few rows, which become many cells.
+    return entries.repartition(parallelism(entries.sparkSession), *stem).selectExpr(
         *stem,
         "top",
         f"coalesce(lead(top) {over(stem, downstream)} + 1, bottom) AS bottom",

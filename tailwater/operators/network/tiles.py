@@ -7,14 +7,16 @@ needs no frame, and cannot wrap into another row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tailwater.functions.columns import named
-from tailwater.operators.network.forest import NOWHERE, Forest, find
+from tailwater.operators.network.forest import NOWHERE, Forest, Paths, find
 
 # The D8 direction codes and the (row, column) step of each: E, SE, S, SW, W, NW, N, NE.
 D8_STEPS = {
@@ -27,7 +29,6 @@ D8_STEPS = {
     64: (-1, 0),
     128: (-1, 1),
 }
-DIAGONAL_CODES = tuple(code for code, (down, right) in D8_STEPS.items() if down and right)
 SINK, BAD_CODE = 0, 255
 
 # A packed cell is one int: 11 bits each for its row and column in the tile, then 8 for its code.
@@ -38,19 +39,15 @@ KEY_STEP = np.zeros(1 << CODE_BITS, np.int64)
 KEY_STEP[list(D8_STEPS)] = [(down << 32) + right for down, right in D8_STEPS.values()]
 
 RIM_SCHEMA = "provider string, cell long, next long, n_cells long, n_seeds long"
-COUNT_SCHEMA = "provider string, cell long, n_cells long"
-PATH_COLUMNS = (
-    "anchor long, hops long, diagonals long, "
-    "mouths array<struct<cell: long, hops: long, diagonals: long>>"
-)
-LABEL_SCHEMA = (
-    "provider string, cell long, is_inflow boolean, direction long, n_inflows long, "
-    f"n_cells long, {PATH_COLUMNS}"
-)
+CROSSING_SCHEMA = f"{RIM_SCHEMA}, {Paths.SCHEMA}"
 
 
-def cell_key(r: str, c: str) -> str:
-    return f"(shiftleft(bigint({r}), 32) + {c})"
+@dataclass(frozen=True)
+class Wanted:
+    """Which cells to keep: those that drain so many cells and so many seeds."""
+
+    min_cells: int = 1
+    min_seeds: int = 0
 
 
 def square_mask(bits: int) -> int:
@@ -66,12 +63,12 @@ def square(cell: str, bits: int) -> str:
 def pack_tiles(flow_cells: DataFrame, bits: int, seeds: DataFrame | None = None) -> DataFrame:
     """One row per tile with its ``cells`` and ``seeds`` (provider, r, c) as arrays of ints.
 
-    Packing starts on the map side, so the one shuffle of the raster moves four bytes per cell.
+    Packing starts on the map side, so a shuffle of the raster moves four bytes per cell.
     """
     if not 0 < bits <= MAX_TILE_BITS:
         raise ValueError(f"tile bits must be from 1 to {MAX_TILE_BITS}, not {bits}")
     low = (1 << bits) - 1
-    tile = f"{square(cell_key('r', 'c'), bits)} AS tile"
+    tile = f"{square('(shiftleft(bigint(r), 32) + c)', bits)} AS tile"
     place = f"int(shiftleft(r & {low}, {MAX_TILE_BITS}) + (c & {low}))"
     code = f"IF(direction IN {(SINK, *D8_STEPS)}, direction, {BAD_CODE})"
     rows = flow_cells.selectExpr(
@@ -79,40 +76,58 @@ def pack_tiles(flow_cells: DataFrame, bits: int, seeds: DataFrame | None = None)
     )
     if seeds is not None:
         rows = rows.union(seeds.selectExpr("provider", tile, "int(NULL)", place))
-    return rows.groupBy("provider", "tile").agg(
+    packed = rows.groupBy("tile", "provider").agg(
         *named(cells="collect_list(cell)", seeds="collect_set(seed)")
     )
+    return packed.where("size(cells) > 0")
 
 
 class Tile:
     """The cells of one packed tile, in key order, followed by the foreign cells that feed it."""
 
-    def __init__(self, packed: pa.Table | pa.RecordBatch, inflows: pa.Table | None = None):
+    def __init__(self, packed: pa.Table | pa.RecordBatch, crossings: pa.Table | None = None):
         self.provider = packed["provider"][0]
         self.corner = packed["tile"][0].as_py()
         codes = np.sort(packed["cells"][0].values.to_numpy()).astype(np.int64)
-        place, self.direction = np.divmod(codes, 1 << CODE_BITS)
-        self.row, self.column = np.divmod(place, 1 << MAX_TILE_BITS)
-        self.n_own = len(codes)
-        self.cell = own = self.corner + (self.row << 32) + self.column
-        self.target = np.where(KEY_STEP[self.direction], own + KEY_STEP[self.direction], NOWHERE)
-        self.n_cells = np.ones(self.n_own, np.int64)
+        place, self.direction = codes >> CODE_BITS, codes & (1 << CODE_BITS) - 1
+        self.row, self.column = place >> MAX_TILE_BITS, place & (1 << MAX_TILE_BITS) - 1
+        self.cell = self.own = self.corner + (self.row << 32) + self.column
+        step = KEY_STEP[self.direction]
+        self.target = np.where(step, self.own + step, NOWHERE)
+        self.n_cells = np.ones(len(codes), np.int64)
         self.n_seeds = np.isin(place, packed["seeds"][0].values.to_numpy())
-        if inflows is not None:
-            inflows = inflows.filter(find(own, inflows["next"].to_numpy()) != NOWHERE)
-            self.cell = np.append(own, inflows["cell"].to_numpy())
-            self.target = np.append(self.target, inflows["next"].to_numpy())
-            self.n_cells = np.append(self.n_cells, inflows["n_cells"].to_numpy())
-            self.n_seeds = np.append(self.n_seeds, inflows["n_seeds"].to_numpy())
-            self.direction = np.pad(self.direction, (0, inflows.num_rows))
-        self.forest = Forest(find(own, self.target))
-
-    def table(self, **columns) -> pa.Table:
-        return pa.table({"provider": pa.repeat(self.provider, len(columns["cell"])), **columns})
-
-
-def _has_land(packed: pa.Table | pa.RecordBatch) -> bool:
-    return packed.num_rows > 0 and len(packed["cells"][0]) > 0
+        if crossings is not None:
+            self.inflows = crossings.filter(find(self.own, crossings["next"].to_numpy()) != NOWHERE)
+            self.cell = np.append(self.own, self.inflows["cell"].to_numpy())
+            self.target = np.append(self.target, self.inflows["next"].to_numpy())
+            self.n_cells = np.append(self.n_cells, self.inflows["n_cells"].to_numpy())
+            self.n_seeds = np.append(self.n_seeds, self.inflows["n_seeds"].to_numpy())
+        self.forest = Forest(find(self.own, self.target))
+
+    def choose(self, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
+        """The wanted cells, which include all cells below them, and how many cells each drains."""
+        drained = self.forest.upstream_sums(self.n_cells)
+        chosen = drained >= wanted.min_cells
+        if wanted.min_seeds:
+            chosen &= self.forest.upstream_sums(self.n_seeds) >= wanted.min_seeds
+        return np.flatnonzero(chosen), drained
+
+    def first_steps(self, drained: np.ndarray) -> Paths:
+        """Each cell's step within the tile. It is a mouth unless the cell is the main inflow.
+
+        The main inflow is the one that drains most, and of equals the first in key order.
+        """
+        parent = self.forest.parent
+        drains = parent != NOWHERE
+        most, first = np.zeros(len(parent) + 1, np.int64), np.full(len(parent) + 1, np.iinfo(int).max)
+        np.maximum.at(most, parent, drained)
+        largest = drained == most[parent]
+        np.minimum.at(first, parent[largest], self.cell[largest])
+        is_mouth = drains & (self.cell != first[parent])
+        return Paths.of_steps(self.cell, drains, drains & self.is_diagonal(), is_mouth)
+
+    def is_diagonal(self) -> np.ndarray:
+        return ~np.isin(np.abs(self.target - self.cell), (1, 1 << 32))
 
 
 def survey_rims(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -122,71 +137,85 @@ def survey_rims(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Rec
     cell points at its exit and carries nothing.
     """
     edges = (0, (1 << bits) - 1)
-    packed_tiles = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-    for tile in map(Tile, filter(_has_land, packed_tiles)):
+    for tile in (Tile(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
         root = tile.forest.roots()
         is_exit = (tile.target >= 0) & (tile.target & square_mask(bits) != tile.corner)
         on_rim = np.isin(tile.row, edges) | np.isin(tile.column, edges)
         rim = np.flatnonzero(on_rim & is_exit[root])
-        yield from tile.table(
-            cell=tile.cell[rim],
-            next=np.where(is_exit, tile.target, tile.cell[root])[rim],
-            n_cells=np.bincount(root, minlength=tile.n_own)[rim],
-            n_seeds=np.bincount(root[tile.n_seeds], minlength=tile.n_own)[rim],
-        ).to_batches()
-
-
-def count_cells(packed: pa.Table, inflows: pa.Table) -> pa.Table:
-    """The number of cells draining through each cell of a tile, given what flows into it."""
-    if not _has_land(packed):
+        yield pa.record_batch(
+            {
+                "provider": pa.repeat(tile.provider, len(rim)),
+                "cell": tile.cell[rim],
+                "next": np.where(is_exit, tile.target, tile.cell[root])[rim],
+                "n_cells": np.bincount(root, minlength=len(root))[rim],
+                "n_seeds": np.bincount(root[tile.n_seeds], minlength=len(root))[rim],
+            }
+        )
+
+
+def cross_tile(packed: pa.Table, crossings: pa.Table) -> pa.Table:
+    """Add to each crossing into a tile its path through that tile."""
+    if not packed.num_rows or not crossings.num_rows:
         return pa.table({})
-    tile = Tile(packed, inflows)
-    n_cells = tile.forest.upstream_sums(tile.n_cells)
-    return tile.table(cell=tile.cell[: tile.n_own], n_cells=n_cells[: tile.n_own])
-
+    tile = Tile(packed, crossings)
+    is_foreign = np.arange(len(tile.cell)) >= len(tile.own)
+    wet = np.flatnonzero(tile.forest.upstream_sums(is_foreign))
+    steps = tile.first_steps(tile.forest.upstream_sums(tile.n_cells))
+    paths = steps.take(wet).chained(tile.forest.within(wet)).take(np.flatnonzero(is_foreign[wet]))
+    kept = ("provider", "cell", "next", "n_cells", "n_seeds")
+    return pa.table({name: tile.inflows[name] for name in kept} | paths.columns())
 
-def label_cells(packed: pa.Table, inflows: pa.Table, min_cells: int, min_seeds: int) -> pa.Table:
-    """The path through a tile of each wanted cell, and of each foreign cell that feeds it.
 
-    A path ends at ``anchor``, its last cell in the tile. ``mouths`` lists the cells on the way
-    that are not the largest inflow of the next, each with the steps from that next cell to the
-    anchor.
-    """
-    if not _has_land(packed):
+def count_cells(packed: pa.Table, crossings: pa.Table) -> pa.Table:
+    """The number of cells draining through each cell of a tile, given what flows into it."""
+    if not packed.num_rows:
         return pa.table({})
-    tile = Tile(packed, inflows)
-    forest, parent = tile.forest, tile.forest.parent
-    n_cells = forest.upstream_sums(tile.n_cells)
-    wanted = n_cells >= min_cells
-    if min_seeds:
-        wanted &= forest.upstream_sums(tile.n_seeds) >= min_seeds
-    wanted = np.flatnonzero(wanted)
-
-    drains = parent != NOWHERE
-    is_diagonal = np.isin(tile.target - tile.cell, KEY_STEP[list(DIAGONAL_CODES)])
-    hops = forest.downstream_sums(drains)
-    diagonals = forest.downstream_sums(drains & is_diagonal)
-    offsets, mouth = forest.marks_passed(_side_inflows(parent, n_cells, tile.cell), wanted)
-    mouths = pa.StructArray.from_arrays(
-        [tile.cell[mouth], hops[parent[mouth]], diagonals[parent[mouth]]],
-        names=["cell", "hops", "diagonals"],
+    tile = Tile(packed, crossings)
+    drained = tile.forest.upstream_sums(tile.n_cells)[: len(tile.own)]
+    provider = pa.repeat(tile.provider, len(drained))
+    return pa.table({"provider": provider, "cell": tile.own, "n_cells": drained})
+
+
+def list_nodes(packed: pa.Table, crossings: pa.Table, wanted: Wanted) -> pa.Table:
+    """The wanted cells of a tile, given the whole paths of the crossings into and out of it."""
+    tile = Tile(packed, crossings)
+    chosen, drained = tile.choose(wanted)
+    chosen = chosen[chosen < len(tile.own)]
+    # A cell that leaves the tile takes its whole path from the crossing in place of a first step.
+    exits = find(tile.own, crossings["cell"].to_numpy())
+    source = np.arange(len(tile.cell))
+    source[exits[exits != NOWHERE]] = len(tile.cell) + np.flatnonzero(exits != NOWHERE)
+    steps = tile.first_steps(drained).followed_by(Paths.of_table(crossings))
+    paths = steps.take(source[chosen]).chained(tile.forest.within(chosen))
+
+    cell_m, n_cols = (packed[name][0].as_py() for name in ("cell_m", "n_cols"))
+
+    def node_id(cell: np.ndarray) -> np.ndarray:
+        return (cell >> 32) * n_cols + (cell & 0xFFFFFFFF)
+
+    def metres(hops: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        # Lengths come from whole step counts, so that equal paths always have equal lengths.
+        return cell_m * (hops - diagonals + diagonals * math.sqrt(2))
+
+    stem, hops, diagonals = (
+        np.insert(paths.mouths.values.field(name).to_numpy(), paths.mouths.offsets[1:], at_outlet)
+        for name, at_outlet in (("cell", paths.anchor), ("hops", -1), ("diagonals", 0))
     )
-    return tile.table(
-        cell=tile.cell[wanted],
-        is_inflow=wanted >= tile.n_own,
-        direction=tile.direction[wanted],
-        n_inflows=np.bincount(parent[drains], minlength=len(parent))[wanted],
-        n_cells=n_cells[wanted],
-        anchor=tile.cell[forest.roots()[wanted]],
-        hops=hops[wanted],
-        diagonals=diagonals[wanted],
-        mouths=pa.ListArray.from_arrays(offsets.astype(np.int32), mouths),
+    legs = [node_id(stem), (hops + 1).astype(np.int32), metres(hops.clip(0), diagonals)]
+    offsets = paths.mouths.offsets.to_numpy() + np.arange(len(chosen) + 1, dtype=np.int32)
+    parent = tile.forest.parent
+    return pa.table(
+        {
+            "provider": pa.repeat(tile.provider, len(chosen)),
+            "cell": tile.cell[chosen],
+            "direction": tile.direction[chosen],
+            "n_inflows": np.bincount(parent[parent != NOWHERE], minlength=len(parent))[chosen],
+            "n_cells": drained[chosen],
+            "outlet_id": node_id(paths.anchor),
+            "hops": paths.hops,
+            "distance_m": metres(paths.hops, paths.diagonals),
+            "route": pa.ListArray.from_arrays(
+                offsets, pa.StructArray.from_arrays(legs, ["stem", "mouth_hops", "below_m"])
+            ),
+        }
     )
-
-
-def _side_inflows(parent: np.ndarray, n_cells: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """Which cells lose to another inflow of their next cell: a larger one, or the first in key."""
-    ranked = np.lexsort((cell, -n_cells, parent))
-    loses = np.zeros(len(parent), bool)
-    loses[ranked[1:]] = parent[ranked[1:]] == parent[ranked[:-1]]
-    return loses & (parent != NOWHERE)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailwater.functions.columns import folded
 from tailwater.functions.times import MINUTE, elapsed, instant
-from tailwater.operators.sequences import Sequences, following, previous
+from tailwater.operators.sequences import Sequences
 from tailwater.schemas import ALERT_KINDS, MONITOR
 
 IS_USABLE = f"(monitor_id IS NOT NULL AND ts IS NOT NULL AND {folded('kind')} IN {ALERT_KINDS})"
@@ -32,18 +32,13 @@ def usable_alerts(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame
 
 def state_intervals(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each monitor's gapless timeline. ``seq`` opened the period; the last has no ``stop_ts``."""
-    return (
-        _timelines(alerts, as_of)
-        .scan(_was=previous("state"))
-        .where("NOT _was <=> state")
-        .scan(stop_ts=following("start_ts"))
-        .rows()
-    )
+    runs = _timelines(alerts, as_of).runs("state", carried="start_ts")
+    return runs.rows().selectExpr(*MONITOR, "seq", "state", "start_ts", "next_run AS stop_ts")
 
 
 def state_periods(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """As ``state_intervals``, with the next state and the number of distinct alerts in each."""
-    runs = _timelines(alerts, as_of).last_per("seq").runs("state", "struct(start_ts, state)")
+    runs = _timelines(alerts, as_of).without_copies().runs("state", "struct(start_ts, state)")
     return runs.rows().selectExpr(
         *MONITOR,
         "seq",

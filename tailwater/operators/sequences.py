@@ -9,22 +9,23 @@ results are exact either way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
-from tailwater.session import HOT_KEY_ROWS, materialize, materialize_counting
+from tailwater.session import HOT_KEY_ROWS, materialize, materialize_counting, parallelism
 
-# These two bound what is broadcast. Keys beyond the hottest ones take the plain window.
-MAX_HOT_KEYS = 4096
+# This bounds the tables of cuts and of slice summaries, which are broadcast.
 MAX_CUTS = 65535
-# A key at the threshold shows up about this often in the sample.
+# A key with ``HOT_KEY_ROWS`` rows shows up about this often in the sample.
 SAMPLED_PER_HOT_KEY = 100
-SLICES_PER_THRESHOLD = 4
+SLICES_PER_HOT_KEY = 4
 SAMPLE_SEED = 1
 
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -65,6 +66,11 @@ def max_before(value: str) -> Scan:
     return Scan(value, "max({})", BEFORE_HERE, "max({})", "greatest({own}, {carried})")
 
 
+def over(keys: list[str], order: list[str], frame: str = "") -> str:
+    """A SQL window clause, for keys whose groups are known to be bounded."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows ordered within each key. Chained steps share one shuffle and one sort."""
@@ -78,52 +84,80 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> Sequences:
         """Order ``rows``, whose key and order columns must not be null.
 
-        Exact copies of a row cannot be cut apart, so those of a hot key are reduced to one.
-        ``rows`` is read more than once: materialize it first if it is costly.
+        Exact copies of a row cannot be cut apart, so a flood of them is reduced to one. ``rows``
+        is read more than once: materialize it first if it is costly.
         """
-        hot_keys = find_hot_keys(rows, keys)
+        hot_keys = HotKeys.find(rows.select(*keys, *order), keys)
         if hot_keys is None:
             return cls(keys, order, rows, None)
-        hot, n_hot = materialize_counting(rows.join(hot_keys, keys, "left_semi").distinct())
-        hot = hot.selectExpr("*", f"struct({', '.join(order)}) AS _place")
-        sliced = _count_cuts(_with_cuts(hot, n_hot, keys, "_place"), "_place", "_slice")
-        return cls(keys, order, rows.join(hot_keys, keys, "left_anti"), sliced.drop("_cuts"))
+        hot, place = hot_keys.rows_of(rows), order[0]
+        if hot_keys.has_ties(place):
+            place = f"struct({', '.join(order)})"
+            if hot_keys.has_ties(*order):
+                hot = materialize(hot.distinct())
+        sliced = hot_keys.count_cuts(hot_keys.with_cuts(hot, place), place, "_slice")
+        return cls(keys, order, hot_keys.other_rows(rows), sliced.drop("_cuts"))
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per keyword."""
-        plain = self.plain.selectExpr(
-            "*", *(f"{self._windowed(scan, self.keys)} AS {name}" for name, scan in scans.items())
+        scanned = self._each(
+            lambda rows, keys: rows.selectExpr(
+                "*",
+                *(
+                    f"{scan.function.format(scan.value)} {over(keys, self.order, scan.frame)} AS {name}"
+                    for name, scan in scans.items()
+                ),
+            )
         )
-        sliced = None if self.sliced is None else self._scan_slices(scans)
-        return replace(self, plain=plain, sliced=sliced)
+        if self.sliced is None:
+            return scanned
+        continued = {
+            name: F.expr(scan.combine.format(own=name, carried=f"_carried_{name}"))
+            for name, scan in scans.items()
+        }
+        sliced = scanned.sliced.join(self._carries(scans), [*self.keys, "_slice"], "left")
+        return replace(scanned, sliced=sliced.withColumns(continued).select(*scanned.sliced.columns))
 
     def where(self, condition: str) -> Sequences:
-        return self._each(lambda rows: rows.where(condition))
+        return self._each(lambda rows, _: rows.where(condition))
 
     def derive(self, **expressions: str) -> Sequences:
-        return self._each(lambda rows: rows.select("*", *named(**expressions)))
+        return self._each(lambda rows, _: rows.select("*", *named(**expressions)))
+
+    def without_copies(self) -> Sequences:
+        """Keep one of the rows that are equal in all order columns. No cut runs between them."""
+
+        def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+            same = " AND ".join(f"{c} <=> lag({c}) {over(keys, self.order)}" for c in self.order)
+            return rows.selectExpr("*", f"{same} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
 
-    def last_per(self, value: str) -> Sequences:
-        """Of consecutive rows with the same ``value``, keep the last."""
-        kept = self.scan(_after=following(value)).where(f"NOT _after <=> {value}")
-        return kept._each(lambda rows: rows.drop("_after"))
+        return self._each(first_copies)
 
     def runs(self, value: str, carried: str) -> Sequences:
-        """Reduce consecutive rows with the same ``value`` to the first of them.
+        """Reduce consecutive rows with the same non-null ``value`` to the first of them.
 
-        Adds ``run_length``, and ``next_run``: ``carried`` in the first row of the next run.
+        Adds ``run_length``, and ``next_run``: the non-null ``carried`` of the next run's first row.
         """
-        return (
-            self.scan(_before=previous(value), _more=following("true"), _row=running_sum("1"))
-            .derive(_opens=f"NOT _before <=> {value}")
-            .where("_opens OR _more IS NULL")
-            .scan(_next=following(f"struct(_opens, _row, {carried} AS carried)"))
-            .where("_opens")
-            .derive(
-                run_length="coalesce(_next._row - _row + int(NOT _next._opens), 1)",
-                next_run="IF(_next._opens, _next.carried, NULL)",
+
+        def runs_within(rows: DataFrame, keys: list[str]) -> DataFrame:
+            window = over(keys, self.order)
+            rows_left = f"count(*) {over(keys, self.order, WHOLE)} - row_number() {window} + 1"
+            return (
+                rows.selectExpr("*", f"lag({value}) {window} AS _before", f"{rows_left} AS _left")
+                .where(f"NOT _before <=> {value}")
+                .selectExpr(
+                    "*",
+                    f"_left - lead(_left, 1, 0) {window} AS run_length",
+                    f"lead({carried}) {window} AS next_run",
+                )
             )
-        )
+
+        found = self._each(runs_within)
+        if found.sliced is None:
+            return found
+        at_cut = "(_before IS NULL OR next_run IS NULL)"
+        joined = self._join_runs(found.sliced.where(at_cut), value, carried)
+        return replace(found, sliced=found.sliced.where(f"NOT {at_cut}").unionByName(joined))
 
     def rows(self) -> DataFrame:
         """All rows again, without the working columns, whose names begin with an underscore."""
@@ -131,46 +165,94 @@ class Sequences:
         plain = self.plain.selectExpr(*columns)
         return plain if self.sliced is None else plain.union(self.sliced.selectExpr(*columns))
 
-    def _each(self, step) -> Sequences:
-        sliced = None if self.sliced is None else step(self.sliced)
-        return replace(self, plain=step(self.plain), sliced=sliced)
-
-    def _windowed(self, scan: Scan, keys: list[str]) -> str:
-        return f"{scan.function.format(scan.value)} {over(keys, self.order, scan.frame)}"
+    def _each(self, step: Callable[[DataFrame, list[str]], DataFrame]) -> Sequences:
+        """Apply a step to both kinds of rows, telling it which columns to partition them by."""
+        sliced = None if self.sliced is None else step(self.sliced, [*self.keys, "_slice"])
+        return replace(self, plain=step(self.plain, self.keys), sliced=sliced)
 
-    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
+    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice, what each scan takes over from the other slices of its key."""
         slice_keys = [*self.keys, "_slice"]
-        summaries = self.sliced.groupBy(*slice_keys).agg(
-            *named(**{name: scan.summary.format(scan.value) for name, scan in scans.items()})
+        summaries = (
+            self.sliced.selectExpr("*", f"struct({', '.join(self.order)}) AS _place")
+            .groupBy(*slice_keys)
+            .agg(*named(**{name: scan.summary.format(scan.value) for name, scan in scans.items()}))
         )
-        carried, own, combined = {}, {}, {}
-        for name, scan in scans.items():
-            other_slices = over(self.keys, ["_slice"], scan.frame and BEFORE_HERE)
-            carried[f"_carried_{name}"] = f"{scan.function.format(name)} {other_slices}"
-            own[f"_own_{name}"] = self._windowed(scan, slice_keys)
-            combined[name] = scan.combine.format(own=f"_own_{name}", carried=f"_carried_{name}")
-        carries = materialize(summaries.select(*slice_keys, *named(**carried)))
+        carried = (
+            f"{scan.function.format(name)} {over(self.keys, ['_slice'], scan.frame and BEFORE_HERE)}"
+            f" AS _carried_{name}"
+            for name, scan in scans.items()
+        )
+        return F.broadcast(materialize(summaries.selectExpr(*slice_keys, *carried)))
+
+    def _join_runs(self, runs: DataFrame, value: str, carried: str) -> DataFrame:
+        """Join up the first and last runs of the slices where a cut has split them."""
+        window, whole_run = over(self.keys, self.order), over([*self.keys, "_run"], self.order, WHOLE)
         return (
-            self.sliced.select("*", *named(**own))
-            .join(F.broadcast(carries), slice_keys, "left")
-            .select(*self.sliced.columns, *named(**combined))
+            runs.selectExpr(
+                "*",
+                f"_before IS NOT NULL OR NOT lag({value}) {window} <=> {value} AS _opens",
+                f"coalesce(next_run, lead({carried}) {window}) AS _onward",
+            )
+            .selectExpr("*", f"count_if(_opens) {over(self.keys, self.order, UP_TO_HERE)} AS _run")
+            .selectExpr(
+                "* EXCEPT (run_length, next_run)",
+                f"sum(run_length) {whole_run} AS run_length",
+                f"last(_onward) {whole_run} AS next_run",
+            )
+            .where("_opens")
+            .select(*runs.columns)
         )
 
 
-def over(keys: list[str], order: list[str], frame: str = "") -> str:
-    """A SQL window clause, for keys whose groups are known to be bounded."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than one task's even share of a table, and where to cut them."""
 
+    keys: list[str]
+    listing: DataFrame
+    cuts: DataFrame
+    n_cuts: int
 
-def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, ready to broadcast, or None if there are none."""
-    threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / threshold)
-    counts = rows.select(*keys).sample(fraction, SAMPLE_SEED).groupBy(*keys).count()
-    hot, n_hot = materialize_counting(counts.where(f"count > {threshold * fraction}"))
-    if n_hot > MAX_HOT_KEYS:
-        hot = materialize(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS))
-    return F.broadcast(hot.drop("count")) if n_hot else None
+    @classmethod
+    def find(cls, rows: DataFrame, keys: list[str]) -> HotKeys | None:
+        least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+        least_sampled = min(least_rows, SAMPLED_PER_HOT_KEY)
+        sample, n_sampled = materialize_counting(rows.sample(least_sampled / least_rows, SAMPLE_SEED))
+        if n_sampled <= least_sampled:
+            return None
+        # Fewer keys than there are tasks can exceed an even share, so their list can be broadcast.
+        limit = max(least_sampled, n_sampled / parallelism(rows.sparkSession))
+        counts, n_hot = materialize_counting(sample.groupBy(*keys).count().where(f"count > {limit}"))
+        if not n_hot:
+            return None
+        listing = F.broadcast(counts.drop("count"))
+        share = min(SLICES_PER_HOT_KEY / least_sampled, MAX_CUTS / 2 / n_sampled, 1.0)
+        cuts = sample.join(listing, keys, "left_semi").sample(share, SAMPLE_SEED).limit(MAX_CUTS)
+        return cls(keys, listing, *materialize_counting(cuts))
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.listing, self.keys, "left_semi")
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.listing, self.keys, "left_anti")
+
+    def has_ties(self, *columns: str) -> bool:
+        """Whether so many rows of a key are equal in these columns that two cuts fell on them."""
+        return not self.cuts.groupBy(*self.keys, *columns).count().where("count > 1").isEmpty()
+
+    def with_cuts(self, rows: DataFrame, place: str) -> DataFrame:
+        """Add ``_cuts``: the sorted values of ``place`` at which the row's key is cut."""
+        cuts = self.cuts.groupBy(*self.keys).agg(*named(_cuts=f"sort_array(collect_set({place}))"))
+        return rows.join(F.broadcast(materialize(cuts)), self.keys, "left")
+
+    def count_cuts(self, rows: DataFrame, place: str, name: str) -> DataFrame:
+        """Add the number of ``_cuts`` up to ``place``, by a binary search in generated code."""
+        rows = rows.withColumn(name, F.expr("0"))
+        for bit in reversed(range(self.n_cuts.bit_length())):
+            passed = f"get(_cuts, {name} | {(1 << bit) - 1}) <= {place}"
+            rows = rows.withColumn(name, F.expr(f"IF({passed}, {name} | {1 << bit}, {name})"))
+        return rows
 
 
 def slice_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -179,43 +261,18 @@ def slice_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
     An ordinary key has one slice, and a hot key as many as keep each of them small.
     """
     whole = spans.selectExpr("*", "0 AS slice")
-    hot_keys = find_hot_keys(spans, keys)
+    hot_keys = HotKeys.find(spans.select(*keys, "start"), keys)
     if hot_keys is None:
         return whole
-    hot, n_hot = materialize_counting(spans.join(hot_keys, keys, "left_semi"))
-    hot = _count_cuts(_with_cuts(hot, n_hot, keys, "start"), "start", "_first")
+    hot = hot_keys.with_cuts(hot_keys.rows_of(spans), "start")
     pieces = (
-        _count_cuts(hot, "stop - 1", "_last")
-        .selectExpr(*spans.columns, "_first", "slice(_cuts, _first + 1, _last - _first) AS _inner")
-        .selectExpr("*", "explode(sequence(0, coalesce(array_size(_inner), 0))) AS _piece")
+        hot_keys.count_cuts(hot_keys.count_cuts(hot, "start", "_first"), "stop - 1", "_last")
+        .selectExpr("*", "explode(sequence(_first, _last)) AS slice")
         .withColumns(
             {
-                "start": F.expr("coalesce(get(_inner, _piece - 1), start)"),
-                "stop": F.expr("coalesce(get(_inner, _piece), stop)"),
-                "slice": F.expr("_first + _piece"),
+                "start": F.expr("greatest(start, get(_cuts, slice - 1))"),
+                "stop": F.expr("least(stop, get(_cuts, slice))"),
             }
         )
     )
-    return whole.join(hot_keys, keys, "left_anti").unionByName(pieces.select(*whole.columns))
-
-
-def _with_cuts(hot: DataFrame, n_hot: int, keys: list[str], place: str) -> DataFrame:
-    """Add ``_cuts``: the sorted places at which the row's key is cut, if any."""
-    rows_per_slice = max(
-        HOT_KEY_ROWS.get(hot.sparkSession) / SLICES_PER_THRESHOLD, 2 * n_hot / MAX_CUTS, 1
-    )
-    sampled = materialize(hot.select(*keys, place).sample(1 / rows_per_slice, SAMPLE_SEED))
-    cuts = sampled.limit(MAX_CUTS).groupBy(*keys).agg(
-        *named(_cuts=f"sort_array(collect_set({place}))")
-    )
-    return hot.join(F.broadcast(materialize(cuts)), keys, "left")
-
-
-def _count_cuts(rows: DataFrame, place: str, name: str) -> DataFrame:
-    """Add the number of ``_cuts`` at or before ``place``, by a binary search in generated code."""
-    found, steps = "0", []
-    for bit in reversed(range(MAX_CUTS.bit_length())):
-        step = f"IF(get(_cuts, {found} + {(1 << bit) - 1}) <= {place}, {1 << bit}, 0)"
-        steps.append(f"{found} + {step} AS _found{bit}")
-        found = f"_found{bit}"
-    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS {name}")
+    return hot_keys.other_rows(whole).unionByName(pieces.select(*whole.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tailwater.functions.columns import folded, named, text_list, text_literal
 from tailwater.functions.projection import MAX_X, MAX_Y, with_lon_lat
 from tailwater.functions.times import HOUR, from_micros, instant, shifted
-from tailwater.operators.sequences import Sequences, over, previous, running_sum
+from tailwater.operators.sequences import Sequences, following, over, previous, running_sum
 from tailwater.schemas import LOOK_BACK_HOURS, MONITOR, RECENT, SCENARIOS, STATES
 from tailwater.sources.tables import per_provider
 
@@ -142,7 +142,8 @@ def _reports(status: DataFrame, *columns: str) -> Sequences:
     rows = status.where("monitor_id IS NOT NULL").selectExpr(
         *MONITOR, "snapshot_ts", "record_id", *columns
     )
-    return Sequences.of(rows, MONITOR, ["snapshot_ts", "record_id"]).last_per("snapshot_ts")
+    polls = Sequences.of(rows, MONITOR, ["snapshot_ts", "record_id"])
+    return polls.scan(_next_poll=following("snapshot_ts")).where("NOT _next_poll <=> snapshot_ts")
 
 
 def _last_row(status: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

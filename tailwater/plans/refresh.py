@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from tailwater.operators.reaches import impacted_reaches
 from tailwater.operators.status import newest_polls, recent_discharges, snapshots_at, with_scenarios
 from tailwater.plans.ingest import StatusStore
 from tailwater.schemas import SCENARIOS
-from tailwater.session import materialize
+from tailwater.session import materialize, run_together
 from tailwater.sinks import documents, geojson
 from tailwater.sinks.geojson import POINTS, REACHES, product_names
 from tailwater.sinks.publication import Publication, Run, Upload
@@ -73,23 +74,25 @@ class ImpactMap:
         """Write the products of the given snapshots, without releasing them."""
         if not polls:
             return []
-        sources = materialize(recent_discharges(snapshots_at(status, polls)))
-        return self.stage_sources(sources, polls, rivers.below(sources), run)
+        placed, network = rivers.trace(recent_discharges(snapshots_at(status, polls)))
+        return self.stage_traced(placed, network, polls, run)
 
-    def stage_sources(
-        self, sources: DataFrame, polls: Mapping[str, datetime], network: RiverNetwork, run: Run
+    def stage_traced(
+        self, placed: DataFrame, network: RiverNetwork, polls: Mapping[str, datetime], run: Run
     ) -> list[Upload]:
-        """As ``stage``, for a caller that already has the sources and the network below them."""
-        placed = with_scenarios(network.place(sources), self.scenarios)
-        uploads = []
-        for kind in self.kinds:
+        """As ``stage``, for a caller that has already traced the sources."""
+        placed = with_scenarios(placed, self.scenarios)
+
+        def stage_kind(kind: str) -> list[Upload]:
             if kind == REACHES:
                 features = geojson.reach_features(impacted_reaches(placed, network, ["scenario"]))
             else:
                 points = downstream_info(placed, network, ["scenario"])
                 features = geojson.point_features(with_lon_lat(points))
-            uploads += self.publication.stage(features, run, product_names(kind, self.scenarios), polls)
-        return uploads
+            return self.publication.stage(features, run, product_names(kind, self.scenarios), polls)
+
+        staged = run_together(self.publication.spark, (partial(stage_kind, k) for k in self.kinds))
+        return [upload for uploads in staged for upload in uploads]
 
     def layers(self) -> DataFrame:
         """One row per provider and scenario on show, with the text of its timestamp files."""

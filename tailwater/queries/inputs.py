@@ -11,12 +11,13 @@ from tailwater.functions.times import utc
 from tailwater.operators import periods, status
 from tailwater.operators.network import Rasters, RiverNetwork
 from tailwater.plans.refresh import read_rasters
-from tailwater.session import materialize
 from tailwater.sources.geojson import read_features
 from tailwater.sources.tables import read_table
 
 # The moment that queries report on, unless they are given another.
 AS_OF = utc("2024-01-31 00:00")
+# A cell counts as a river channel once this many cells drain through it.
+CHANNEL_CELLS = 50
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,7 @@ class Inputs:
 
     def on_rivers(self, points: DataFrame) -> tuple[DataFrame, RiverNetwork]:
         """The points that lie on land, placed, and the network below them."""
-        points = materialize(points)
-        network = self.rasters().below(points)
-        return network.place(points), network
+        return self.rasters().trace(points)
 
     def scenarios_on_rivers(self) -> tuple[DataFrame, RiverNetwork]:
         """The placed sources of both scenarios, and the network below them."""

@@ -8,18 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.operators import audit, placement, proximity, status
-from tailwater.operators.network import build_network
 from tailwater.plans import ingest
 from tailwater.plans.history import publish_derived_alerts
 from tailwater.plans.incremental import MonitorRegister, split_by_arrival
-from tailwater.queries.inputs import AS_OF, Inputs
+from tailwater.queries.inputs import AS_OF, CHANNEL_CELLS, Inputs
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, new_workspace
 from tailwater.sinks.publication import Run
 from tailwater.sources.geojson import sites
 
-# A cell counts as a river channel once this many cells drain through it.
-CHANNEL_CELLS = 50
 REGISTER_SPLITS = ("2024-01-30 08:00", "2024-01-31 00:20")
 
 
@@ -55,8 +52,7 @@ def snap_monitors(
 def snap_to_channels(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each live monitor's nearest river channel, since reported positions often miss the river."""
     inputs = Inputs(spark, tables, as_of)
-    rasters = inputs.rasters()
-    channels = build_network(rasters.flow_cells, rasters.grid_meta, min_cells=CHANNEL_CELLS)
+    channels = inputs.rasters().whole(CHANNEL_CELLS).nodes
     monitors = materialize(inputs.snapshot().select(*MONITOR, "x", "y"))
     return placement.snap_to_channels(monitors, channels)
 

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.operators import hydrography, network
-from tailwater.queries.inputs import AS_OF, Inputs
-from tailwater.queries.monitors import CHANNEL_CELLS
+from tailwater.queries.inputs import AS_OF, CHANNEL_CELLS, Inputs
 from tailwater.schemas import NODE
 from tailwater.session import materialize, new_workspace
 
@@ -27,30 +26,26 @@ def upstream_area(spark: SparkSession, tables: str) -> DataFrame:
 
 def basin_membership(spark: SparkSession, tables: str) -> DataFrame:
     """The outlet that every cell drains to, and how far away it is along the river."""
-    rasters = Inputs(spark, tables).rasters()
-    nodes = network.build_network(rasters.flow_cells, rasters.grid_meta)
+    nodes = Inputs(spark, tables).rasters().whole().nodes
     return nodes.select(*NODE, "outlet_id", "hops", "distance_m")
 
 
 def channel_segments(spark: SparkSession, tables: str) -> DataFrame:
     """The base river map: channel segments between confluences, with lengths and links."""
-    rasters = Inputs(spark, tables).rasters()
-    channels = network.build_network(rasters.flow_cells, rasters.grid_meta, min_cells=CHANNEL_CELLS)
+    channels = Inputs(spark, tables).rasters().whole(CHANNEL_CELLS).nodes
     return hydrography.channel_segments(materialize(channels.drop("route")))
 
 
 def impact_by_strahler_order(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether recent discharges affect small headwaters or main rivers, by stream order."""
     inputs = Inputs(spark, tables, as_of)
-    whole = inputs.rasters().store(new_workspace(spark, "network"))
-    return hydrography.impact_by_order(materialize(whole.place(inputs.recent_sources())), whole)
+    return hydrography.impact_by_order(inputs.recent_sources(), inputs.rasters().whole())
 
 
 def main_stem_profile(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each basin's main river from mouth to spring, with drained area and running discharges."""
     inputs = Inputs(spark, tables, as_of)
-    whole = inputs.rasters().store(new_workspace(spark, "network"))
-    return hydrography.main_stem_profile(whole.place(inputs.current_sources()), whole)
+    return hydrography.main_stem_profile(inputs.current_sources(), inputs.rasters().whole())
 
 
 def monitor_catchments(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_CONCURRENT_STEPS = 8
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that time filters prune with.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs are many short stages, which then reuse their generated code instead of compiling it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -39,8 +48,8 @@ class Setting:
 TILE_BITS = Setting("spark.tailwater.tileBits", 8)
 # The rims of all tiles in a block of 2**bits cells on a side are linked in one task.
 BLOCK_BITS = Setting("spark.tailwater.blockBits", 13)
-# A key with more rows than this is spread over several tasks in ordered scans.
-HOT_KEY_ROWS = Setting("spark.tailwater.hotKeyRows", 200_000)
+# Ordered scans never spread a key over several tasks unless it has more rows than this.
+HOT_KEY_ROWS = Setting("spark.tailwater.hotKeyRows", 100_000)
 # A narrow table is broadcast only if it was counted and has at most this many rows.
 BROADCAST_ROWS = Setting("spark.tailwater.broadcastRows", 200_000)
 
@@ -53,6 +62,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a shuffled stage should have."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "0"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time, so that their jobs share the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -90,7 +112,22 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, seen.get["n"]
 
 
+def materialize_pass(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """As ``materialize_counting``, for one pass of a loop of self-joins.
+
+    A checkpoint inherits the plan's size estimate, which each self-join squares until computing
+    it stalls the planner. A written table starts again from its true size.
+    """
+    seen, path = Observation(), new_workspace(rows.sparkSession, "pass")
+    rows.observe(seen, F.expr(f"count_if({condition}) AS n")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), seen.get["n"]
+
+
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Materialize a narrow table for joins: broadcast if it proves small, else shuffled."""
     stored, n_rows = materialize_counting(rows)
-    return F.broadcast(stored) if n_rows <= BROADCAST_ROWS.get(rows.sparkSession) else stored
+    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, n_rows) else stored
+
+
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    return n_rows <= BROADCAST_ROWS.get(spark)

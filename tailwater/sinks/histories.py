@@ -16,23 +16,23 @@ RECORD_SCHEMA = (
     "monitor_id string, seq bigint, StartTime timestamp, StopDateTime timestamp, "
     "Duration double, ongoing boolean"
 )
-PRODUCT_OF_STATE = "CASE state {} END".format(
-    " ".join(f"WHEN '{state}' THEN '{product}'" for state, product in HISTORY_PRODUCTS.items())
-)
 
 
 def history_records(periods: DataFrame) -> DataFrame:
     """Closed periods as records ready to be staged. ``Duration`` is in minutes."""
-    return (
-        periods.selectExpr("*", f"{PRODUCT_OF_STATE} AS product")
-        .drop("state")
-        .withColumnsRenamed(PUBLISHED_NAMES)
+    return periods.replace(HISTORY_PRODUCTS, subset="state").withColumnsRenamed(
+        {"state": "product", **PUBLISHED_NAMES}
     )
 
 
 def read_histories(
     publication: Publication, states: Sequence[str] = tuple(HISTORY_PRODUCTS)
 ) -> DataFrame:
-    """The periods on show, with the ``product`` that each belongs to."""
-    records = publication.read([HISTORY_PRODUCTS[state] for state in states], RECORD_SCHEMA)
-    return records.withColumnsRenamed({theirs: ours for ours, theirs in PUBLISHED_NAMES.items()})
+    """The periods on show, with their ``state`` and the ``product`` that they belong to."""
+    state_of = {HISTORY_PRODUCTS[state]: state for state in states}
+    return (
+        publication.read(list(state_of), RECORD_SCHEMA)
+        .selectExpr("*", "product AS state")
+        .replace(state_of, subset="state")
+        .withColumnsRenamed({published: name for name, published in PUBLISHED_NAMES.items()})
+    )

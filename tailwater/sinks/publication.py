@@ -21,12 +21,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.columns import named, text_literal
 from tailwater.functions.times import iso_seconds, utc
-from tailwater.session import unique_suffix
+from tailwater.session import run_together, unique_suffix
 from tailwater.sources.tables import FILE_OPTIONS, local_table, per_provider
 from tailwater.storage import Folder, safe_name
 
@@ -110,9 +111,15 @@ class Publication:
             self._folder.write_text(LATEST, _as_json(shown.values()))
         # All timestamps are checked, which also repairs those that a stopped run did not reach.
         newest_first = sorted(shown.values(), key=lambda upload: upload.snapshot_ts, reverse=True)
-        for provider, oldest in {up.provider: up.snapshot_ts for up in newest_first}.items():
-            if self.updated_at(provider) != iso_seconds(oldest):
-                self._folder.write_text(_timestamp_file(provider), iso_seconds(oldest))
+        oldest = {upload.provider: iso_seconds(upload.snapshot_ts) for upload in newest_first}
+        run_together(
+            self.spark,
+            [
+                partial(self._folder.write_text, _timestamp_file(provider), text)
+                for provider, text in oldest.items()
+                if self.updated_at(provider) != text
+            ],
+        )
 
     def mark_complete(self, run: Run) -> None:
         """Record that ``run`` served every provider. The global timestamp never goes back."""

@@ -27,12 +27,12 @@ WRAPPING = "CASE geometry_type {} END".format(
 )
 
 
-def read_collections(spark: SparkSession, path: str, provider: str) -> DataFrame:
+def read_collections(spark: SparkSession, path: str, provider: str | None = None) -> DataFrame:
     """GeoJSON files, one collection each, with a ``collection_id`` hashed from the file's path."""
     return spark.read.text(path, wholetext=True).select(
         *named(
             collection_id="xxhash64(_metadata.file_path)",
-            provider=text_literal(provider),
+            provider=text_literal(provider) if provider else "string(NULL)",
             payload="value",
         )
     )

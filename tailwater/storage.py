@@ -25,6 +25,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
         self._conf = spark._jsc.hadoopConfiguration()
         self._new_path = self._hadoop.fs.Path
@@ -123,9 +124,8 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(self.path(name))
 
-    @staticmethod
-    def _java_array(java_class, items: list):
-        array = SparkSession.active().sparkContext._gateway.new_array(java_class, len(items))
+    def _java_array(self, java_class, items: list):
+        array = self._gateway.new_array(java_class, len(items))
         for index, item in enumerate(items):
             array[index] = item
         return array

@@ -33,6 +33,8 @@ class AlertJob(StreamJob):
 class DischargeHistory(StreamJob):
     """The table of discharges and outages, corrected when alerts come late."""
 
+    rereads_batches = True
+
     @cached_property
     def table(self) -> PeriodTable:
         return PeriodTable(self.spark, self.root)
@@ -200,8 +202,8 @@ class SiteWarnings(AlertJob):
         monitors: DataFrame,
         sites: DataFrame,
         rivers: Rivers,
-        max_m: float = 2000,
         lateness: str | None = None,
+        max_m: float = 2000,
     ):
         super().__init__(spark, root, lateness)
         points = materialize(monitors.unionByName(sites, allowMissingColumns=True))

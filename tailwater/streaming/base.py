@@ -41,6 +41,8 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...] = ("monitor_alerts",)
     output_mode = "append"
+    # Whether ``transform`` keeps no state and costs so little that a batch may be read repeatedly.
+    rereads_batches = False
 
     def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
         self.spark, self.root, self.lateness = spark, root, lateness
@@ -82,7 +84,7 @@ class StreamJob(ABC):
     def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
         # Computing a batch is what commits its state. That has to happen exactly once, whether
         # the job reads the rows several times or, on a redelivery, not at all.
-        self.write_batch(materialize(rows), batch_no)
+        self.write_batch(rows if self.rereads_batches else materialize(rows), batch_no)
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:

@@ -34,6 +34,7 @@ class ImpactRefresh(StreamJob):
     """
 
     inputs = ("monitor_status",)
+    rereads_batches = True
 
     def __init__(self, spark: SparkSession, root: str, rivers: Rivers, expected: Collection[str] = ()):
         super().__init__(spark, root)
@@ -123,6 +124,7 @@ class FeedGaps(StreamJob):
     """
 
     inputs = ("monitor_status",)
+    rereads_batches = True
     MAX_SILENCE = 40 * MINUTE
 
     @cached_property
