@@ -15,9 +15,6 @@ DAY = 24 * HOUR
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 FILE_STAMP = "yyMMdd_HHmmss"
 
-# Options under which JSON and CSV files keep a timestamp to the microsecond.
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

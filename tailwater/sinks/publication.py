@@ -25,10 +25,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwater.formats import read_files, write_files
 from tailwater.functions.columns import named, text_literal
 from tailwater.functions.times import iso_seconds, utc
 from tailwater.session import run_together, unique_suffix
-from tailwater.sources.tables import FILE_OPTIONS, local_table, per_provider
+from tailwater.sources.tables import local_table, per_provider
 from tailwater.storage import Folder, safe_name
 
 LATEST = "latest.json"
@@ -84,8 +85,7 @@ class Publication:
         has no rows.
         """
         attempt = f"runs/{_plain(run.run_id)}-{unique_suffix()}"
-        writer = rows.write.partitionBy("product", "provider").options(**FILE_OPTIONS[self._format])
-        writer.save(self._folder.path(attempt), self._format)
+        write_files(rows, self._folder.path(attempt), self._format, "product", "provider")
         written = self._load(attempt, rows.drop("product", "provider").schema.toDDL())
         sizes = _count_rows(written, products)
         uploads = []
@@ -169,9 +169,8 @@ class Publication:
         return reader.json(self._folder.path("manifest"), multiLine=True)
 
     def _load(self, attempt: str, schema: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, product string, provider string")
-        reader = reader.options(mode="FAILFAST", **FILE_OPTIONS[self._format])
-        return reader.load(self._folder.path(attempt), self._format)
+        columns = f"{schema}, product string, provider string"
+        return read_files(self.spark, self._folder.path(attempt), self._format, columns)
 
 
 def _count_rows(rows: DataFrame, products: Sequence[str]) -> dict[str, list[int]]:

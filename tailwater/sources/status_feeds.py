@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwater.formats import FORMATS, read_files, write_files
 from tailwater.functions.columns import folded, named, text_list, text_literal
 from tailwater.functions.payloads import csv_record, json_object, json_value, number, parsed_once
 from tailwater.functions.times import ISO_SECONDS, parse_utc
 from tailwater.operators.status import corrected
 from tailwater.schemas import MONITOR, STATES, TABLE_SCHEMAS
-from tailwater.sources.tables import FILE_OPTIONS, local_table
+from tailwater.sources.tables import local_table
 from tailwater.storage import Folder
 
 FIELDS = ["id", "name", "permit", "x", "y", "status", "last_stop"]
@@ -152,10 +153,10 @@ def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     """
     folder, schema = Folder(spark, landing), TABLE_SCHEMAS["status_lines"]
     lines = local_table(spark, [], schema)
-    for file_format, options in FILE_OPTIONS.items():
+    for file_format in FORMATS:
         if folder.exists(file_format):
-            reader = spark.read.schema(schema).options(mode="FAILFAST", **options)
-            lines = lines.unionByName(reader.load(folder.path(file_format), file_format))
+            landed = read_files(spark, folder.path(file_format), file_format, schema)
+            lines = lines.unionByName(landed)
     return lines
 
 
@@ -166,8 +167,8 @@ def land_lines(
     for file_format in sorted({layout.file_format for layout in layouts.values()}):
         names = [name for name, layout in layouts.items() if layout.file_format == file_format]
         feeds = providers.where(f"feed_layout IN ({text_list(names)})")
-        writer = lines.join(feeds, "provider", "left_semi").write.partitionBy("provider")
-        writer.options(**FILE_OPTIONS[file_format]).save(f"{landing}/{file_format}", file_format)
+        landed = lines.join(feeds, "provider", "left_semi")
+        write_files(landed, f"{landing}/{file_format}", file_format, "provider")
 
 
 def read_status(

@@ -9,23 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tailwater.functions.times import EXACT_TIMES
 from tailwater.schemas import MAX_PROVIDERS, TABLE_SCHEMAS
 
-# Reader and writer options under which text and times survive a trip through a file unchanged.
-FILE_OPTIONS = {
-    "json": EXACT_TIMES,
-    "csv": {
-        **EXACT_TIMES,
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
