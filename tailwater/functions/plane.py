@@ -6,6 +6,8 @@ from tailwater.functions.columns import is_finite
 
 # Absurd coordinates share the outermost square, so that stepping to a neighbour cannot overflow.
 LAST_SQUARE = 1 << 60
+# The bounding box of a group of points.
+BOX = "named_struct('west', min(x), 'east', max(x), 'south', min(y), 'north', max(y))"
 
 
 def has_position(x: str = "x", y: str = "y") -> str:
@@ -34,3 +36,17 @@ def around(x: str, y: str, side: float) -> str:
         for dy in (-1, 0, 1)
     )
     return f"inline(array({squares})) AS (square_x, square_y)"
+
+
+def point_box(x: str, y: str) -> str:
+    return f"named_struct('west', {x}, 'east', {x}, 'south', {y}, 'north', {y})"
+
+
+def box_gap(a: str, b: str) -> str:
+    """The least distance between two bounding boxes."""
+    return distance(
+        f"greatest({a}.west - {b}.east, {b}.west - {a}.east, 0)",
+        f"greatest({a}.south - {b}.north, {b}.south - {a}.north, 0)",
+        "0",
+        "0",
+    )

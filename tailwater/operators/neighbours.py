@@ -1,76 +1,68 @@
 """What neighbouring monitors did at the same time.
 
-Neighbours are different monitors of one provider within a given distance. Periods are spans, as
-``periods.as_spans`` returns them.
+Neighbours are different monitors of one provider within ``max_m`` of each other. Periods are
+spans, as ``periods.as_spans`` returns them, and ``positions`` has one row per monitor.
+
+No table of neighbour pairs is ever made. Spans meet in an equi-join on grid square and time slot,
+so a span is shuffled a bounded number of times however many monitors crowd around it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tailwater.functions import plane
 from tailwater.functions.columns import named
-from tailwater.functions.plane import around, distance, has_position, square_of
 from tailwater.functions.times import HOUR
 from tailwater.operators.spans import with_new_time
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
 
 NEIGHBOUR_M = 250
-NEIGHBOUR = ["provider", "neighbour_id"]
-# Spans meet in time slots of 2**bits microseconds. The widest is about 19 hours.
-WIDEST_SLOT_BITS = 36
+# A time slot is 2**bits microseconds long. The widest is nearly five hours.
+WIDEST_SLOT_BITS = 34
 SLOT_BITS_STEP = 4
+# The monitors of one grid square that log at about the same pace.
+GROUP = ["provider", "square_x", "square_y", "group_bits"]
 
 
-def neighbour_pairs(positions: DataFrame, max_m: float = NEIGHBOUR_M) -> DataFrame:
-    """Every monitor with each ``neighbour_id``, found in the nine grid squares around it."""
-    known = materialize(positions.where(has_position()))
-    others = known.selectExpr(
-        "provider",
-        "monitor_id AS neighbour_id",
-        "struct(x, y) AS other",
-        *square_of("x", "y", max_m),
-    )
-    return (
-        known.selectExpr("*", around("x", "y", max_m))
-        .join(others, ["provider", "square_x", "square_y"])
-        .selectExpr(*MONITOR, "neighbour_id", f"{distance('x', 'y', 'other.x', 'other.y')} AS distance_m")
-        .where(f"monitor_id != neighbour_id AND distance_m <= {max_m}")
-    )
-
-
-def co_discharging(discharges: DataFrame, pairs: DataFrame) -> DataFrame:
+def co_discharging(
+    discharges: DataFrame, positions: DataFrame, max_m: float = NEIGHBOUR_M
+) -> DataFrame:
     """For each pair of neighbours that ever discharged together: for how long, and what share."""
-    discharges = materialize(discharges.where("stop > start"))
-    # Each pair is taken once, from the side with fewer discharges, as that side is repeated.
-    once = _with_activity(pairs, discharges, discharges).where(
-        "own.n < other.n OR own.n = other.n AND monitor_id < neighbour_id"
+    spans = materialize(discharges.where("stop > start").select(*MONITOR, "start", "stop"))
+    monitors = _paced(spans, positions)
+    pairs = (
+        _overlaps(spans, spans, monitors, max_m)
+        .where("monitor_id < neighbour_id")
+        .groupBy(*MONITOR, "neighbour_id", "distance_m")
+        .agg(*named(shared_time="sum(stop - start)"))
     )
-    once = once.selectExpr("* EXCEPT (own, other)", "own.time + other.time AS summed_time")
+    others = monitors.selectExpr("provider", "monitor_id AS neighbour_id", "time AS other_time")
     return (
-        _overlaps(discharges, discharges, once)
-        .groupBy(*MONITOR, "neighbour_id", "distance_m", "summed_time")
-        .agg(*named(shared_time="sum(stop - start)"))
+        pairs.join(monitors, MONITOR)
+        .join(others, ["provider", "neighbour_id"])
         .selectExpr(
             "provider",
-            "least(monitor_id, neighbour_id) AS monitor_a",
-            "greatest(monitor_id, neighbour_id) AS monitor_b",
+            "monitor_id AS monitor_a",
+            "neighbour_id AS monitor_b",
             "distance_m",
             f"shared_time / {HOUR} AS both_hours",
-            "shared_time / (summed_time - shared_time) AS overlap_share",
+            "shared_time / (time + other_time - shared_time) AS overlap_share",
         )
     )
 
 
-def suspect_outages(periods: DataFrame, pairs: DataFrame) -> DataFrame:
+def suspect_outages(
+    periods: DataFrame, positions: DataFrame, max_m: float = NEIGHBOUR_M
+) -> DataFrame:
     """The outages during which a neighbour discharged, and for how much of them."""
-    periods = materialize(periods.where("stop > start"))
-    outages = periods.where("state = 'offline'").selectExpr(
-        "*", "start AS outage_start", "stop - start AS outage_time"
+    spans = materialize(periods.where("stop > start"))
+    outages = spans.where("state = 'offline'").selectExpr(
+        "* EXCEPT (state)", "start AS outage_start", "stop - start AS outage_time"
     )
-    discharges = periods.where("state = 'discharging'")
-    active = _with_activity(pairs, outages, discharges).drop("own", "other", "distance_m")
-    shared = materialize(_overlaps(outages, discharges, active).drop("state"))
+    discharges = spans.where("state = 'discharging'")
+    shared = materialize(_overlaps(outages, discharges, _paced(spans, positions), max_m))
     return (
         with_new_time(shared, [*MONITOR, "seq"])
         .groupBy(*MONITOR, "seq")
@@ -85,41 +77,50 @@ def suspect_outages(periods: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_activity(pairs: DataFrame, own: DataFrame, other: DataFrame) -> DataFrame:
-    """Add both sides' number and total time of spans, and the ``slot_bits`` that suit the pair.
+def _paced(spans: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each located monitor with its total ``time``, and the ``bits`` of a slot to suit its pace."""
+    spacing = "(max(stop) - min(start)) / count(*)"
+    bits = f"ceil(log2({spacing}) / {SLOT_BITS_STEP}) * {SLOT_BITS_STEP}"
+    paces = spans.groupBy(*MONITOR).agg(
+        *named(time="sum(stop - start)", bits=f"int(least({bits}, {WIDEST_SLOT_BITS}))")
+    )
+    return materialize_lookup(paces.join(positions.where(plane.has_position()), MONITOR))
+
+
+def _overlaps(own: DataFrame, other: DataFrame, monitors: DataFrame, max_m: float) -> DataFrame:
+    """One row for each own span and neighbour's span that overlap, cut to their shared time.
 
-    A slot is about as long as the calmer side takes per span. Two chattering neighbours thus meet
-    in short slots, and the work stays linear in their spans.
+    A monitor meets a group in the slots of the calmer of the two. Chattering monitors thus meet
+    each other in short slots, which keeps the work linear in their spans.
     """
-    activity = """named_struct('n', count(*), 'time', sum(stop - start),
-        'spacing', (max(stop) - min(start)) / count(*))"""
-    bits = f"ceil(log2(greatest(own.spacing, other.spacing)) / {SLOT_BITS_STEP}) * {SLOT_BITS_STEP}"
-    others = other.groupBy("provider", *named(neighbour_id="monitor_id"))
-    return (
-        pairs.join(own.groupBy(*MONITOR).agg(*named(own=activity)), MONITOR)
-        .join(others.agg(*named(other=activity)), NEIGHBOUR)
-        .selectExpr("*", f"int(least({bits}, {WIDEST_SLOT_BITS})) AS slot_bits")
+    members = monitors.selectExpr("*", *plane.square_of("x", "y", max_m), "bits AS group_bits")
+    visits = materialize_lookup(
+        monitors.selectExpr("*", plane.around("x", "y", max_m))
+        .join(members.groupBy(*GROUP).agg(*named(box=plane.BOX)), GROUP[:-1])
+        .where(f"{plane.box_gap(plane.point_box('x', 'y'), 'box')} <= {max_m}")
+        .selectExpr(*GROUP, "monitor_id", "x", "y", "greatest(bits, group_bits) AS slot_bits")
     )
+    hosts = materialize_lookup(members.join(visits.select(*GROUP, "slot_bits").distinct(), GROUP))
 
-
-def _overlaps(own: DataFrame, other: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row for each own span and neighbour's span that overlap, cut to their shared time."""
-    pairs = materialize_lookup(pairs)
     in_slots = "explode(sequence(start >> slot_bits, (stop - 1) >> slot_bits)) AS slot"
-    others = (
-        other.selectExpr("provider", "monitor_id AS neighbour_id", "start", "stop")
-        .join(pairs.select(*NEIGHBOUR, "slot_bits").distinct(), NEIGHBOUR)
-        .selectExpr(*NEIGHBOUR, "slot_bits", in_slots, "start AS other_start", "stop AS other_stop")
+    hosted = other.join(hosts, MONITOR).selectExpr(
+        *GROUP,
+        "slot_bits",
+        in_slots,
+        "monitor_id AS neighbour_id",
+        *(f"{name} AS other_{name}" for name in ("x", "y", "start", "stop")),
     )
     met = (
-        own.join(pairs, MONITOR)
+        own.join(visits, MONITOR)
         .selectExpr("*", in_slots)
-        .join(others, [*NEIGHBOUR, "slot_bits", "slot"])
+        .join(hosted, [*GROUP, "slot_bits", "slot"])
         .selectExpr(
-            "* EXCEPT (start, stop, other_start, other_stop)",
+            "* EXCEPT (start, stop)",
             "greatest(start, other_start) AS start",
             "least(stop, other_stop) AS stop",
+            f"{plane.distance('x', 'y', 'other_x', 'other_y')} AS distance_m",
         )
+        .where(f"start < stop AND monitor_id != neighbour_id AND distance_m <= {max_m}")
     )
     # Two spans can share several slots. They count in the one where their shared time begins.
-    return met.where("start < stop AND slot = start >> slot_bits").drop("slot", "slot_bits")
+    return met.where("slot = start >> slot_bits").select(*own.columns, "neighbour_id", "distance_m")

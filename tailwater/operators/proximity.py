@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
-from tailwater.functions.plane import around, distance, has_position, square_index, square_of
+from tailwater.functions.plane import (
+    BOX,
+    around,
+    box_gap,
+    distance,
+    has_position,
+    point_box,
+    square_index,
+    square_of,
+)
 from tailwater.operators.components import connected_components
 from tailwater.operators.sequences import UP_TO_HERE, over
 from tailwater.schemas import FEATURE, MONITOR
 from tailwater.session import materialize, materialize_counting
 
 SQUARE = ["square_x", "square_y"]
-BOX = "named_struct('west', min(x), 'east', max(x), 'south', min(y), 'north', max(y))"
 # Components are solved in blocks of 2**bits squares on a side.
 BLOCK_BITS = 8
 # A nearest search cuts its squares finer until none holds more sources than this.
@@ -69,7 +77,7 @@ def _square_links(squares: DataFrame, points: DataFrame, link_m: float) -> DataF
             f"stack({len(steps)}, {onward}) AS (square_x, square_y)",
         )
         .join(squares, key)
-        .where(f"{_box_gap('origin.box', 'box')} <= {link_m}")
+        .where(f"{box_gap('origin.box', 'box')} <= {link_m}")
         .selectExpr(
             "*",
             f"""exists(origin.outermost, p -> exists(outermost, q ->
@@ -84,7 +92,7 @@ def _square_links(squares: DataFrame, points: DataFrame, link_m: float) -> DataF
         pairs.where("NOT is_sure")
         .selectExpr("*", "origin.square_x AS from_square_x", "origin.square_y AS from_square_y")
         .join(origins, ["provider", "from_square_x", "from_square_y"])
-        .where(f"{_box_gap(_point_box('from_x', 'from_y'), 'box')} <= {link_m}")
+        .where(f"{box_gap(point_box('from_x', 'from_y'), 'box')} <= {link_m}")
         .alias("near")
     )
     same_square = " AND ".join(f"near.{name} = far.{name}" for name in key)
@@ -147,21 +155,7 @@ def _descend(probed: DataFrame, k: int, max_m: float, side: float) -> DataFrame:
         probed.selectExpr("* EXCEPT (square_x, square_y)", f"{farthest} AS farthest")
         .selectExpr("*", f"sum(n) {over(FEATURE, ['farthest'], UP_TO_HERE)} AS n_within")
         .selectExpr("*", f"least({enough_within}, {max_m}) AS radius")
-        .where(f"{_box_gap(_point_box('site_x', 'site_y'), 'box')} <= radius")
+        .where(f"{box_gap(point_box('site_x', 'site_y'), 'box')} <= radius")
         .selectExpr("*", f"explode({columns}) AS square_x")
         .selectExpr(*FEATURE, "site_x", "site_y", "square_x", f"explode({rows}) AS square_y")
     )
-
-
-def _point_box(x: str, y: str) -> str:
-    return f"named_struct('west', {x}, 'east', {x}, 'south', {y}, 'north', {y})"
-
-
-def _box_gap(a: str, b: str) -> str:
-    """The least distance between two bounding boxes."""
-    return distance(
-        f"greatest({a}.west - {b}.east, {b}.west - {a}.east, 0)",
-        f"greatest({a}.south - {b}.north, {b}.south - {a}.north, 0)",
-        "0",
-        "0",
-    )

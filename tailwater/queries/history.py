@@ -104,15 +104,13 @@ def isolated_discharges(spark: SparkSession, tables: str, as_of: datetime = AS_O
 def outages_during_nearby_discharge(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """Outages that may hide a discharge, because outfalls nearby were discharging meanwhile."""
     inputs = Inputs(spark, tables, as_of)
-    pairs = neighbours.neighbour_pairs(inputs.positions())
-    return neighbours.suspect_outages(inputs.spans("discharging", "offline"), pairs)
+    return neighbours.suspect_outages(inputs.spans("discharging", "offline"), inputs.positions())
 
 
 def co_discharging_neighbours(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """How closely neighbours discharge together: a shared sewer, or a monitor listed twice."""
     inputs = Inputs(spark, tables, as_of)
-    pairs = neighbours.neighbour_pairs(inputs.positions())
-    return neighbours.co_discharging(inputs.spans("discharging"), pairs)
+    return neighbours.co_discharging(inputs.spans("discharging"), inputs.positions())
 
 
 def approx_duration_quantiles(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -27,7 +27,8 @@ class AlertJob(StreamJob):
     """A job that must count a replayed alert once."""
 
     def distinct_alerts(self, alerts: DataFrame, condition: str = "true") -> DataFrame:
-        return self.watermarked(usable_alerts(alerts).where(condition)).dropDuplicates(["seq", "ts"])
+        wanted = usable_alerts(alerts).where(condition).drop("received_ts")
+        return self.into_state(wanted).dropDuplicates(["seq", "ts"])
 
 
 class DischargeHistory(StreamJob):
@@ -88,7 +89,7 @@ class AlertCounts(StreamJob):
 
     def transform(self, alerts: DataFrame) -> DataFrame:
         return (
-            self.watermarked(usable_alerts(alerts).select(*MONITOR, "ts", "kind"))
+            self.into_state(usable_alerts(alerts).select(*MONITOR, "ts", "kind"))
             .dropDuplicates()
             .groupBy("provider", F.window("ts", "15 minutes"))
             .agg(*named(**{f"n_{kind}s": f"count_if(kind = '{kind}')" for kind in ALERT_KINDS}))
@@ -256,14 +257,14 @@ class StartConfirmation(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/confirmed", schema, [*MONITOR, "seq"])
 
     def transform(self, alerts: DataFrame, status: DataFrame) -> DataFrame:
+        starts = usable_alerts(alerts).where("kind = 'start'").select(*MONITOR, "seq", "ts")
+        reports = status.where(IS_DISCHARGING).select(*MONITOR, "snapshot_ts")
         # With a time slot in the key, a chattering monitor's state spreads over many partitions.
         wait = self.WAIT_MINUTES * MINUTE
         poll_slot = floor_to("unix_micros(snapshot_ts)", wait)
-        starts = self.watermarked(usable_alerts(alerts).where("kind = 'start'")).selectExpr(
-            *MONITOR, "seq", "ts", f"{floor_to('unix_micros(ts)', wait)} AS slot"
-        )
-        reports = self.watermarked(status.where(IS_DISCHARGING), "snapshot_ts").selectExpr(
-            *MONITOR, "snapshot_ts", f"explode(array({poll_slot}, {poll_slot} - {wait})) AS slot"
+        starts = self.into_state(starts).select("*", *named(slot=floor_to("unix_micros(ts)", wait)))
+        reports = self.into_state(reports, "snapshot_ts").selectExpr(
+            "*", f"explode(array({poll_slot}, {poll_slot} - {wait})) AS slot"
         )
         return starts.join(reports, [*MONITOR, "slot"]).where(
             f"snapshot_ts >= ts AND snapshot_ts <= ts + INTERVAL {self.WAIT_MINUTES} MINUTES"

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,8 +79,14 @@ class StreamJob(ABC):
         streams = [read_arrivals(self.spark, f"{inbox}/{name}", name, max_files) for name in self.inputs]
         return self.start(*streams, every=every)
 
-    def watermarked(self, stream: DataFrame, column: str = "ts") -> DataFrame:
-        return stream.withWatermark(column, self.lateness) if self.lateness else stream
+    def into_state(self, stream: DataFrame, event_time: str = "ts") -> DataFrame:
+        """Prepare rows for a stateful step: thin out their copies, and apply any ``lateness``.
+
+        Streaming joins and de-duplication have no map-side step of their own, so a flood of
+        replays of one row would otherwise all reach one task.
+        """
+        thinned = stream.mapInArrow(_distinct_within_batches, stream.schema)
+        return thinned.withWatermark(event_time, self.lateness) if self.lateness else thinned
 
     def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
         # Computing a batch is what commits its state. That has to happen exactly once, whether
@@ -118,6 +125,12 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     return job.read()
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query keeps those it started with."""

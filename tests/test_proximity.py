@@ -70,7 +70,7 @@ def test_two_chattering_neighbours_and_a_steady_one(spark):
         for start, stop in times
     ]
     positions = local_table(spark, [("a", name, 100, 100) for name in seconds], SOURCES)
-    found = neighbours.co_discharging(local_table(spark, spans, SPANS), neighbours.neighbour_pairs(positions))
+    found = neighbours.co_discharging(local_table(spark, spans, SPANS), positions)
     assert rows_of(found, "monitor_a", "monitor_b", f"round(both_hours * {HOUR // SECOND})") == [
         ("early", "late", 1000),
         ("early", "steady", 2500),
