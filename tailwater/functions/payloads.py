@@ -36,7 +36,8 @@ def csv_record(text: str, fields: list[str]) -> str:
     shape = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(fields) - 1}}}\z"
     line = rf"trim(TRAILING '\r\n' FROM {text})"
     schema = ", ".join(f"{name} string" for name in fields)
-    return f"""IF({line} RLIKE r'{shape}', from_csv({line}, '{schema}', map('escape', '"')), NULL)"""
+    parsed = f"""from_csv({line}, '{schema}', map('escape', '"'))"""
+    return f"IF({line} RLIKE r'{shape}', {parsed}, NULL)"
 
 
 def parsed_once(expression: str, name: str) -> str:

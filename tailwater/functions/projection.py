@@ -51,7 +51,9 @@ def _unproject() -> list[Stage]:
     guess["east"] = f"p.x - {ORIGIN_X}"
     refine = {
         "arc": "p.arc",
-        "lat": " + ".join(["p.arc", *(f"{size}D * sin({k} * p.lat)" for k, size in ripple.items())]),
+        "lat": " + ".join(
+            ["p.arc", *(f"{size}D * sin({k} * p.lat)" for k, size in ripple.items())]
+        ),
         "east": "p.east",
     }
     curvature = {

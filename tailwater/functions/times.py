@@ -67,8 +67,8 @@ def utc_month(micros: str) -> str:
 
 
 def utc_text(ts: str, pattern: str) -> str:
-    wall_clock = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({ts}) * INTERVAL '0.000001' SECOND"
-    return f'date_format({wall_clock}, "{pattern}")'
+    """A timestamp as UTC text. ``date_format`` could only use the session's zone."""
+    return f"to_csv(struct({ts}), map('timestampFormat', \"{pattern}\", 'timeZone', 'UTC'))"
 
 
 def parse_utc(text: str, shape: str, pattern: str) -> str:

@@ -44,19 +44,21 @@ def predict_durations(intervals: DataFrame, train_before: datetime) -> DataFrame
         .fillna(0)
         .first()
     )
+    prior = f"{PRIOR_WEIGHT * typical}D"
     discharges = (
         Sequences.of(ended, MONITOR, ["start_ts", "seq"])
         .scan(_total=running_sum("label"), _n=running_sum("1"), _before=previous("label"))
         .scan(_total_before=previous("_total"))
         .derive(
-            level=f"(coalesce(_total_before, 0) + {PRIOR_WEIGHT * typical}D) / (_n - 1 + {PRIOR_WEIGHT})",
+            level=f"(coalesce(_total_before, 0) + {prior}) / (_n - 1 + {PRIOR_WEIGHT})",
             last_length=f"coalesce(_before, {typical}D)",
         )
         .rows()
     )
     estimate = _fit(discharges.where("trains")) if n_training >= MIN_TRAINING_ROWS else "level"
+    minutes = f"expm1(greatest({estimate}, 0))"
     return discharges.where(f"start_ts >= {instant(train_before)}").selectExpr(
-        *MONITOR, "seq", "start_ts", "duration_min", f"expm1(greatest({estimate}, 0)) AS predicted_min"
+        *MONITOR, "seq", "start_ts", "duration_min", f"{minutes} AS predicted_min"
     )
 
 

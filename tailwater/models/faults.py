@@ -51,12 +51,14 @@ FAULTS = {
 
 
 def score_monitors(alerts: DataFrame, status: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per monitor: the four scores, the greatest, and ``likely_fault`` if that reaches 1."""
+    """One row per monitor: its scores, the greatest, and ``likely_fault`` if that reaches 1."""
     status = status.where(f"snapshot_ts <= {instant(as_of)}")
     positions = materialize(last_positions(status))
     timeline = as_spans(close_open_intervals(state_intervals(alerts, as_of), as_of))
     logged = materialize(with_peer_groups(_habits(timeline, as_of), positions))
-    ranked = ", ".join(f"struct({score} AS score, '{name}' AS name)" for score, name in FAULTS.items())
+    ranked = ", ".join(
+        f"struct({score} AS score, '{name}' AS name)" for score, name in FAULTS.items()
+    )
     return (
         _against_peers(logged)
         .join(_position_scores(positions), MONITOR, "full")
@@ -77,17 +79,19 @@ def _habits(timeline: DataFrame, as_of: datetime) -> DataFrame:
     """Per monitor: its first and last day, its days with a start, and how its lengths vary."""
     length = f"log1p((stop - start) / {MINUTE})"
     ended = f"FILTER (WHERE state = 'discharging' AND stop < {to_micros(as_of)})"
+    running = f"FILTER (WHERE state = 'discharging' AND stop = {to_micros(as_of)})"
     days = timeline.groupBy(*MONITOR, *named(day=day_number("start"))).agg(
         *named(
             n_starts="count_if(state = 'discharging')",
             n_ended=f"count(*) {ended}",
             lengths=f"sum({length}) {ended}",
             squares=f"sum(pow({length}, 2)) {ended}",
-            running=f"max({length}) FILTER (WHERE state = 'discharging' AND stop = {to_micros(as_of)})",
+            running=f"max({length}) {running}",
         )
     )
     mean = "try_divide(sum(lengths), sum(n_ended))"
-    variance = f"greatest(try_divide(sum(squares), sum(n_ended)) - pow({mean}, 2), {MIN_DEVIATION**2})"
+    mean_square = "try_divide(sum(squares), sum(n_ended))"
+    variance = f"greatest({mean_square} - pow({mean}, 2), {MIN_DEVIATION**2})"
     return days.groupBy(*MONITOR).agg(
         *named(
             first_day="min(day)",
@@ -128,7 +132,8 @@ def _against_peers(logged: DataFrame) -> DataFrame:
 
 
 def _contradictions(status: DataFrame, alerts: DataFrame) -> DataFrame:
-    share = f"sum(IF(reported_state = logged_state, 0, n_reports)) / greatest(sum(n_reports), {MIN_POLLS})"
+    n_contradicted = "sum(IF(reported_state = logged_state, 0, n_reports))"
+    share = f"{n_contradicted} / greatest(sum(n_reports), {MIN_POLLS})"
     return (
         reconcile(status, alerts)
         .where("reported_state != 'unknown' AND logged_state != 'none'")

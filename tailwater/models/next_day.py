@@ -30,7 +30,10 @@ STEPS_PER_UNIT = 4
 
 
 def predict_next_day(alerts: DataFrame, train_before: datetime, until: datetime) -> DataFrame:
-    """For each monitor known by ``train_before`` and each day from then, whether it started and how likely that was."""
+    """Whether each monitor started on each day from ``train_before``, and how likely that was.
+
+    Only the monitors that had logged an alert by then are covered.
+    """
     first_day, end_day = to_micros(train_before) // DAY, to_micros(until) // DAY
     days = _monitor_days(alerts, first_day, end_day)
     intercept, weights = _fit(days.where(f"day < {first_day}"))
@@ -52,12 +55,16 @@ def _monitor_days(alerts: DataFrame, known_before: int, end_day: int) -> DataFra
         .groupBy(*MONITOR, "day")
         .agg(*named(started="max(kind = 'start')"))
         .groupBy(*MONITOR)
-        .agg(*named(first_day="min(day)", starts="sort_array(collect_list(IF(started, day, NULL)))"))
+        .agg(
+            *named(first_day="min(day)", starts="sort_array(collect_list(IF(started, day, NULL)))")
+        )
         .where(f"first_day < {known_before}")
     )
     # The days after one start, up to and including the next, share their history of starts.
     days = (
-        monitors.selectExpr("*", f"posexplode(array_append(starts, {end_day})) AS (n_days_started, next)")
+        monitors.selectExpr(
+            "*", f"posexplode(array_append(starts, {end_day})) AS (n_days_started, next)"
+        )
         .selectExpr("* EXCEPT (starts)", "get(starts, n_days_started - 1) AS last_start_day")
         .selectExpr("*", "explode(sequence(coalesce(last_start_day + 1, first_day), next)) AS day")
         .where(f"day < {end_day}")

@@ -83,6 +83,5 @@ def _propensities(timeline: DataFrame) -> DataFrame:
     providers = monitors.groupBy("provider").agg(
         *named(usual="coalesce(try_divide(sum(discharging), sum(online)), 0)")
     )
-    return monitors.join(providers, "provider").selectExpr(
-        *MONITOR, f"(discharging + usual * {PRIOR_ONLINE}) / (online + {PRIOR_ONLINE}) AS propensity"
-    )
+    share = f"(discharging + usual * {PRIOR_ONLINE}) / (online + {PRIOR_ONLINE})"
+    return monitors.join(providers, "provider").selectExpr(*MONITOR, f"{share} AS propensity")

@@ -99,7 +99,7 @@ def _spells(spans: pa.Table) -> pa.Table:
     starts = stops = np.empty(0, np.int64)
     figures = []
     for low, high in zip(bounds, bounds[1:]):
-        # With starts and stops sorted separately, a spell ends where a stop precedes the next start.
+        # With starts and stops sorted apart, a spell ends where a stop precedes the next start.
         starts = np.sort(np.append(starts, start[low:high]), kind="stable")
         stops = np.sort(np.append(stops, stop[low:high]), kind="stable")
         is_gap = starts[1:] > stops[:-1]
@@ -124,7 +124,9 @@ def isolated_discharges(
     """
     basin, basin_day = ["provider", "outlet_id"], ["provider", "outlet_id", "day"]
     basins = materialize_lookup(placed.select(*MONITOR, "outlet_id"))
-    spans = materialize(timeline.join(basins, MONITOR)).select("*", *named(day=floor_to("start", DAY)))
+    spans = materialize(timeline.join(basins, MONITOR)).select(
+        "*", *named(day=floor_to("start", DAY))
+    )
     sizes = (
         spans.groupBy(*basin)
         .agg(*named(n_monitors="count(DISTINCT monitor_id)"))

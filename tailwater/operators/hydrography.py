@@ -145,7 +145,9 @@ def catchments(placed: DataFrame, network: RiverNetwork) -> DataFrame:
         placed.groupBy(*NODE)
         .agg(*named(n_monitors="count(*)"))
         .join(network.nodes, NODE)
-        .selectExpr(*STEM, "node_id AS site", "n_monitors", "upstream_m2", "hops", "distance_m", "route")
+        .selectExpr(
+            *STEM, "node_id AS site", "n_monitors", "upstream_m2", "hops", "distance_m", "route"
+        )
     )
     links = materialize(_next_sites(sites))
     claimed = links.groupBy("provider", *named(site="next.site")).agg(

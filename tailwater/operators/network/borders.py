@@ -48,7 +48,9 @@ def follow_crossings(crossings: DataFrame, block_bits: int | None) -> DataFrame:
     gates, n_open = materialize_pass(paths.join(reached, CELL, "left_semi"), "extended")
     while n_open:
         doubled = _extend(gates.where("extended"), gates)
-        gates, n_open = materialize_pass(doubled.unionByName(gates.where("NOT extended")), "extended")
+        gates, n_open = materialize_pass(
+            doubled.unionByName(gates.where("NOT extended")), "extended"
+        )
     return _extend(paths, gates).drop("extended")
 
 

@@ -113,7 +113,9 @@ class Paths:
         return dict(vars(self))
 
     def take(self, rows: np.ndarray) -> Paths:
-        return Paths(self.anchor[rows], self.hops[rows], self.diagonals[rows], self.mouths.take(rows))
+        return Paths(
+            self.anchor[rows], self.hops[rows], self.diagonals[rows], self.mouths.take(rows)
+        )
 
     def followed_by(self, more: Paths) -> Paths:
         """These rows, and then those of ``more``."""

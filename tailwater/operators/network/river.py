@@ -19,13 +19,7 @@ from tailwater.operators.network.build import ROUTE_TYPE, build_network
 from tailwater.operators.placement import locate
 from tailwater.operators.sequences import UP_TO_HERE, over
 from tailwater.schemas import NODE, STEM
-from tailwater.session import (
-    fits_broadcast,
-    materialize,
-    materialize_counting,
-    materialize_lookup,
-    parallelism,
-)
+from tailwater.session import materialize, materialize_lookup, materialize_measuring, parallelism
 
 NODE_SCHEMA = (
     "provider string, node_id bigint, next_id bigint, outlet_reason string, n_inflows int, "
@@ -53,10 +47,8 @@ class RiverNetwork:
 
     def materialized(self) -> RiverNetwork:
         """The same network, computed once, and broadcast in joins if it proves small enough."""
-        nodes, n_nodes = materialize_counting(self.nodes)
-        if fits_broadcast(nodes.sparkSession, n_nodes):
-            return RiverNetwork(F.broadcast(nodes), self.grid_meta, is_small=True)
-        return RiverNetwork(nodes, self.grid_meta)
+        nodes, is_small = materialize_measuring(self.nodes)
+        return RiverNetwork(F.broadcast(nodes) if is_small else nodes, self.grid_meta, is_small)
 
     def of_provider(self, provider: str) -> RiverNetwork:
         return replace(self, nodes=self.nodes.where(F.col("provider") == provider))

@@ -119,7 +119,9 @@ class Tile:
         """
         parent = self.forest.parent
         drains = parent != NOWHERE
-        most, first = np.zeros(len(parent) + 1, np.int64), np.full(len(parent) + 1, np.iinfo(int).max)
+        most, first = np.zeros(len(parent) + 1, np.int64), np.full(
+            len(parent) + 1, np.iinfo(int).max
+        )
         np.maximum.at(most, parent, drained)
         largest = drained == most[parent]
         np.minimum.at(first, parent[largest], self.cell[largest])

@@ -56,7 +56,7 @@ def close_open_intervals(intervals: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def histories(intervals: DataFrame, as_of: datetime, *states: str) -> DataFrame:
-    """The periods of the given states, closed at ``as_of``, with ``duration_min`` and ``ongoing``."""
+    """The periods of some states, closed at ``as_of``, with ``duration_min`` and ``ongoing``."""
     flagged = intervals.where(F.col("state").isin(*states)).selectExpr(
         "*", "stop_ts IS NULL AS ongoing"
     )

@@ -17,7 +17,7 @@ from tailwater.functions.plane import (
     square_of,
 )
 from tailwater.operators.components import connected_components
-from tailwater.operators.sequences import UP_TO_HERE, over
+from tailwater.operators.sequences import UP_TO_HERE, WHOLE, over
 from tailwater.schemas import FEATURE, MONITOR
 from tailwater.session import materialize, materialize_counting
 
@@ -42,7 +42,9 @@ def clusters(sources: DataFrame, link_m: float = 150) -> DataFrame:
             *MONITOR, "x", "y", *square_of("x", "y", link_m * 2 / 3)
         )
     )
-    outermost = ", ".join(f"{end}_by(struct(x, y), {axis})" for end in ("min", "max") for axis in "xy")
+    outermost = ", ".join(
+        f"{end}_by(struct(x, y), {axis})" for end in ("min", "max") for axis in "xy"
+    )
     squares = materialize(
         points.groupBy(*key).agg(
             *named(vertex="min(monitor_id)", box=BOX, outermost=f"array({outermost})")
@@ -86,7 +88,7 @@ def _square_links(squares: DataFrame, points: DataFrame, link_m: float) -> DataF
     )
     positions = points.select(*key, "x", "y").distinct()
     origins = positions.selectExpr(
-        "provider", "square_x AS from_square_x", "square_y AS from_square_y", "x AS from_x", "y AS from_y"
+        "provider", *(f"{name} AS from_{name}" for name in (*SQUARE, "x", "y"))
     )
     searched = (
         pairs.where("NOT is_sure")
@@ -107,7 +109,9 @@ def _square_links(squares: DataFrame, points: DataFrame, link_m: float) -> DataF
     return pairs.where("is_sure").selectExpr(*link).union(found.selectExpr(*link).distinct())
 
 
-def nearest_sources(sites: DataFrame, sources: DataFrame, k: int = 3, max_m: float = 1000) -> DataFrame:
+def nearest_sources(
+    sites: DataFrame, sources: DataFrame, k: int = 3, max_m: float = 1000
+) -> DataFrame:
     """Each site's ``k`` nearest sources of any provider, at most ``max_m`` away.
 
     Of the sources at one position only the first ``k`` can be chosen. Where distinct positions
@@ -148,7 +152,8 @@ def _descend(probed: DataFrame, k: int, max_m: float, side: float) -> DataFrame:
         "0",
         "0",
     )
-    enough_within = f"min(IF(n_within >= {k}, farthest, NULL)) OVER (PARTITION BY {', '.join(FEATURE)})"
+    all_boxes = over(FEATURE, ["farthest"], WHOLE)
+    enough_within = f"min(IF(n_within >= {k}, farthest, NULL)) {all_boxes}"
     columns = f"sequence({square_index('box.west', side)}, {square_index('box.east', side)})"
     rows = f"sequence({square_index('box.south', side)}, {square_index('box.north', side)})"
     return (

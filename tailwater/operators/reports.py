@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwater.functions.columns import floor_to, named
+from tailwater.functions.columns import named
 from tailwater.functions.times import DAY, HOUR, MINUTE, slots, to_micros, utc_day, utc_month
-from tailwater.operators.sequences import UP_TO_HERE, Sequences, over, running_sum
+from tailwater.operators.sequences import UP_TO_HERE, WHOLE, Sequences, over, running_sum
 from tailwater.operators.spans import merge_spans
 from tailwater.schemas import LOOK_BACK_HOURS, MONITOR
 from tailwater.session import materialize, materialize_lookup
@@ -134,7 +134,9 @@ def _cube_medians(facts: DataFrame) -> DataFrame:
     A logarithmic histogram tells which bins hold the middle ranks. Only those bins are sorted.
     """
     bin_key = [*CUBE, "bin"]
-    binned = facts.selectExpr(*CUBE, "length", f"int(log2(length + 1) * {BINS_PER_DOUBLING}) AS bin")
+    binned = facts.selectExpr(
+        *CUBE, "length", f"int(log2(length + 1) * {BINS_PER_DOUBLING}) AS bin"
+    )
     histogram = _with_subtotals(binned.groupBy(*bin_key).count()).groupBy(*bin_key)
     holds_middle = "through >= (size + 1) div 2 AND through - n <= size div 2"
     middle_bins = materialize_lookup(
@@ -142,7 +144,7 @@ def _cube_medians(facts: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"sum(n) {over(CUBE, ['bin'], UP_TO_HERE)} AS through",
-            f"sum(n) OVER (PARTITION BY {', '.join(CUBE)}) AS size",
+            f"sum(n) {over(CUBE, ['bin'], WHOLE)} AS size",
         )
         .where(holds_middle)
         .selectExpr(*bin_key, "size", "through - n AS before")
@@ -208,7 +210,9 @@ def top_dischargers(discharges: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def warning_spells(discharges: DataFrame, as_of: datetime, hours: int = LOOK_BACK_HOURS) -> DataFrame:
+def warning_spells(
+    discharges: DataFrame, as_of: datetime, hours: int = LOOK_BACK_HOURS
+) -> DataFrame:
     """The unbroken spells in which a map with this look-back showed each monitor."""
     spells = merge_spans(discharges, MONITOR, hours * HOUR, n_discharges="1", time="stop - start")
     return spells.selectExpr(

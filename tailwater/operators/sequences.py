@@ -40,6 +40,15 @@ class Scan:
     summary: str
     combine: str = "coalesce({own}, {carried})"
 
+    def within(self, keys: list[str], order: list[str]) -> str:
+        """The scan over the rows of one key, or of one slice of it."""
+        return f"{self.function.format(self.value)} {over(keys, order, self.frame)}"
+
+    def across(self, keys: list[str], summary: str) -> str:
+        """The same scan over the summaries of a key's other slices."""
+        frame = BEFORE_HERE if self.frame else ""
+        return f"{self.function.format(summary)} {over(keys, ['_slice'], frame)}"
+
 
 def previous(value: str) -> Scan:
     """``value`` in the row before. It must never be null; wrap it in a struct if it can be."""
@@ -102,11 +111,7 @@ class Sequences:
         """Add one column per keyword."""
         scanned = self._each(
             lambda rows, keys: rows.selectExpr(
-                "*",
-                *(
-                    f"{scan.function.format(scan.value)} {over(keys, self.order, scan.frame)} AS {name}"
-                    for name, scan in scans.items()
-                ),
+                "*", *(f"{scan.within(keys, self.order)} AS {name}" for name, scan in scans.items())
             )
         )
         if self.sliced is None:
@@ -116,7 +121,9 @@ class Sequences:
             for name, scan in scans.items()
         }
         sliced = scanned.sliced.join(self._carries(scans), [*self.keys, "_slice"], "left")
-        return replace(scanned, sliced=sliced.withColumns(continued).select(*scanned.sliced.columns))
+        return replace(
+            scanned, sliced=sliced.withColumns(continued).select(*scanned.sliced.columns)
+        )
 
     def where(self, condition: str) -> Sequences:
         return self._each(lambda rows, _: rows.where(condition))
@@ -129,7 +136,7 @@ class Sequences:
 
         def first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
             same = " AND ".join(f"{c} <=> lag({c}) {over(keys, self.order)}" for c in self.order)
-            return rows.selectExpr("*", f"{same} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
+            return rows.selectExpr("*", f"{same} AS _copy").where("NOT _copy").drop("_copy")
 
         return self._each(first_copies)
 
@@ -179,15 +186,14 @@ class Sequences:
             .agg(*named(**{name: scan.summary.format(scan.value) for name, scan in scans.items()}))
         )
         carried = (
-            f"{scan.function.format(name)} {over(self.keys, ['_slice'], scan.frame and BEFORE_HERE)}"
-            f" AS _carried_{name}"
-            for name, scan in scans.items()
+            f"{scan.across(self.keys, name)} AS _carried_{name}" for name, scan in scans.items()
         )
         return F.broadcast(materialize(summaries.selectExpr(*slice_keys, *carried)))
 
     def _join_runs(self, runs: DataFrame, value: str, carried: str) -> DataFrame:
         """Join up the first and last runs of the slices where a cut has split them."""
-        window, whole_run = over(self.keys, self.order), over([*self.keys, "_run"], self.order, WHOLE)
+        window = over(self.keys, self.order)
+        whole_run = over([*self.keys, "_run"], self.order, WHOLE)
         return (
             runs.selectExpr(
                 "*",
@@ -218,12 +224,16 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: list[str]) -> HotKeys | None:
         least_rows = HOT_KEY_ROWS.get(rows.sparkSession)
         least_sampled = min(least_rows, SAMPLED_PER_HOT_KEY)
-        sample, n_sampled = materialize_counting(rows.sample(least_sampled / least_rows, SAMPLE_SEED))
+        sample, n_sampled = materialize_counting(
+            rows.sample(least_sampled / least_rows, SAMPLE_SEED)
+        )
         if n_sampled <= least_sampled:
             return None
         # Fewer keys than there are tasks can exceed an even share, so their list can be broadcast.
         limit = max(least_sampled, n_sampled / parallelism(rows.sparkSession))
-        counts, n_hot = materialize_counting(sample.groupBy(*keys).count().where(f"count > {limit}"))
+        counts, n_hot = materialize_counting(
+            sample.groupBy(*keys).count().where(f"count > {limit}")
+        )
         if not n_hot:
             return None
         listing = F.broadcast(counts.drop("count"))

@@ -40,7 +40,7 @@ def daily_starter_sketches(alerts: DataFrame) -> DataFrame:
 
 
 def trailing_starters(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """From the daily sketches alone: distinct monitors per day and trailing span, also for 'all'."""
+    """Distinct monitors per day and trailing span, also for 'all', from the sketches alone."""
     together = sketches.groupBy(*named(provider="'all'"), "utc_day").agg(
         *named(sketch="hll_union_agg(sketch)")
     )

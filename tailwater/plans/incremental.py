@@ -26,7 +26,9 @@ REGISTER_SCHEMA = (
 PERIOD = [*MONITOR, "seq"]
 
 
-def split_by_arrival(rows: DataFrame, column: str, splits: Sequence[datetime | str]) -> list[DataFrame]:
+def split_by_arrival(
+    rows: DataFrame, column: str, splits: Sequence[datetime | str]
+) -> list[DataFrame]:
     """Stored rows as the batches in which they arrived. A row on a split joins the later batch."""
     reached = [f"{column} >= {instant(split)}" for split in splits]
     bounds = zip(["true", *reached], [*reached, "false"], strict=True)
@@ -40,7 +42,9 @@ class PeriodTable:
     ``changes`` records each batch's inserts, updates and deletes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, states: tuple[str, ...] = ("discharging", "offline")):
+    def __init__(
+        self, spark: SparkSession, root: str, states: tuple[str, ...] = ("discharging", "offline")
+    ):
         self.states = states
         self.log = KeyedTable(spark, f"{root}/log", LOG_SCHEMA, [])
         self.periods = KeyedTable(spark, f"{root}/periods", PERIOD_SCHEMA, PERIOD)

@@ -25,7 +25,11 @@ class StatusStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.status = KeyedTable(
-            spark, f"{root}/status", status_feeds.STATUS_SCHEMA, [*MONITOR, "snapshot_ts"]
+            spark,
+            f"{root}/status",
+            status_feeds.STATUS_SCHEMA,
+            [*MONITOR, "snapshot_ts"],
+            dated_by="snapshot_ts",
         )
         self.quarantine = KeyedTable(
             spark, f"{root}/quarantine", status_feeds.QUARANTINE_SCHEMA, ["line_id"]

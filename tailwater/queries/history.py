@@ -75,23 +75,31 @@ def spill_block_counts(spark: SparkSession, tables: str, as_of: datetime = AS_OF
     return reports.spill_block_counts(Inputs(spark, tables, as_of).spans("discharging"))
 
 
-def daily_impact_from_history(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def daily_impact_from_history(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How much river lay below a discharge on every past day."""
     inputs = Inputs(spark, tables, as_of)
     placed, _ = inputs.on_rivers(inputs.positions())
     return exposure.daily_impact(inputs.spans("discharging"), placed)
 
 
-def upstream_discharge_hours(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def upstream_discharge_hours(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The long-term load on every river cell: all the discharge hours upstream of it."""
     inputs = Inputs(spark, tables, as_of)
-    return exposure.upstream_hours(inputs.spans("discharging"), *inputs.on_rivers(inputs.positions()))
+    return exposure.upstream_hours(
+        inputs.spans("discharging"), *inputs.on_rivers(inputs.positions())
+    )
 
 
 def river_exposure_hours(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """How long some outfall upstream of each cell was discharging, and the longest spell."""
     inputs = Inputs(spark, tables, as_of)
-    return exposure.exposure_hours(inputs.spans("discharging"), *inputs.on_rivers(inputs.positions()))
+    return exposure.exposure_hours(
+        inputs.spans("discharging"), *inputs.on_rivers(inputs.positions())
+    )
 
 
 def isolated_discharges(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -101,24 +109,32 @@ def isolated_discharges(spark: SparkSession, tables: str, as_of: datetime = AS_O
     return exposure.isolated_discharges(inputs.spans(*STATES), placed)
 
 
-def outages_during_nearby_discharge(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def outages_during_nearby_discharge(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Outages that may hide a discharge, because outfalls nearby were discharging meanwhile."""
     inputs = Inputs(spark, tables, as_of)
     return neighbours.suspect_outages(inputs.spans("discharging", "offline"), inputs.positions())
 
 
-def co_discharging_neighbours(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def co_discharging_neighbours(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How closely neighbours discharge together: a shared sewer, or a monitor listed twice."""
     inputs = Inputs(spark, tables, as_of)
     return neighbours.co_discharging(inputs.spans("discharging"), inputs.positions())
 
 
-def approx_duration_quantiles(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def approx_duration_quantiles(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Typical and extreme discharge lengths per provider and month, from a quantile sketch."""
     return sketches.duration_quantiles(Inputs(spark, tables, as_of).spans("discharging"))
 
 
-def approx_discharging_monitors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def approx_discharging_monitors(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """How many outfalls discharged on each day and in the 30 before, from stored daily sketches."""
     stored = KeyedTable(
         spark,

@@ -75,7 +75,8 @@ UPSERT_DISCHARGE_HISTORY = statement(
                (3, TIMESTAMPTZ '2024-01-30 18:00:00+00'), (4, TIMESTAMPTZ 'infinity')),
     rebuilt AS (
         SELECT batch_no, provider, monitor_id, seq, ts AS start_ts,
-               lead(ts) OVER (PARTITION BY batch_no, provider, monitor_id ORDER BY ts, seq) AS stop_ts
+               lead(ts) OVER (PARTITION BY batch_no, provider, monitor_id ORDER BY ts, seq)
+                   AS stop_ts
         FROM (SELECT * FROM alerts JOIN batches ON received_ts < until
               QUALIFY state IS DISTINCT FROM lag(state) OVER (
                   PARTITION BY batch_no, provider, monitor_id ORDER BY ts, seq))
@@ -121,7 +122,8 @@ DAILY_DISCHARGE_HOURS = statement(
         FROM (SELECT DISTINCT provider, day, t0 AS moment FROM pieces)
         JOIN pieces USING (provider, day) WHERE t0 <= moment AND moment < t1
         GROUP BY provider, day, moment
-        QUALIFY row_number() OVER (PARTITION BY provider, day ORDER BY running DESC, moment) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY provider, day ORDER BY running DESC, moment) = 1)""",
     f"""SELECT provider, {day_of("day")} AS utc_day, coalesce(time, 0) / 3.6e9 AS discharge_hours,
            coalesce(n_monitors, 0) AS n_monitors,
            sum(coalesce(time, 0)) OVER (PARTITION BY provider ORDER BY day ROWS 6 PRECEDING) / 3.6e9
@@ -168,7 +170,8 @@ WARNING_SPELLS = statement(
         FROM (SELECT *, t0 - lag(t1) OVER (
                   PARTITION BY provider, monitor_id ORDER BY t0, seq) > {2 * DAY} AS opens
               FROM discharges))""",
-    f"""SELECT provider, monitor_id, min(start_ts) AS start_ts, {time_of("max(t1)")} AS last_stop_ts,
+    f"""SELECT provider, monitor_id, min(start_ts) AS start_ts,
+           {time_of("max(t1)")} AS last_stop_ts,
            least({time_of(f"max(t1) + {2 * DAY}")}, {AS_OF}) AS shown_until,
            count(*) AS n_discharges, sum(t1 - t0) / 3.6e9 AS discharge_hours
     FROM numbered GROUP BY provider, monitor_id, spell""",
@@ -209,7 +212,8 @@ UPSTREAM_DISCHARGE_HOURS = statement(
     TRACE,
     DRAINAGE,
     """SELECT provider, node_id, count(DISTINCT monitor_id) AS n_monitors, count(*) AS n_discharges,
-           sum(t1 - t0) / 3.6e9 AS discharge_hours, sum(t1 - t0) / 3.6e3 / upstream_m2 AS hours_per_km2
+           sum(t1 - t0) / 3.6e9 AS discharge_hours,
+           sum(t1 - t0) / 3.6e3 / upstream_m2 AS hours_per_km2
     FROM discharges JOIN trace USING (provider, monitor_id) JOIN drained USING (provider, node_id)
     GROUP BY provider, node_id, upstream_m2""",
 )

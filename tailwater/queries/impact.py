@@ -18,7 +18,9 @@ BY_SCENARIO = ["scenario"]
 
 def downstream_info(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every river cell below a discharge: how many lie upstream, how densely, and which."""
-    points = impact.downstream_info(*Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO)
+    points = impact.downstream_info(
+        *Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO
+    )
     return points.selectExpr("* EXCEPT (labels)", "array_join(labels, '|') AS labels")
 
 
@@ -37,7 +39,11 @@ def impacted_length_timeline(spark: SparkSession, tables: str) -> DataFrame:
     polls = inputs.status().select(*SNAPSHOT).distinct()
     return (
         polls.selectExpr("*", f"explode(array({text_list(SCENARIOS)})) AS scenario")
-        .join(status.with_scenarios(sources).groupBy(*key).agg(*named(n_sources="count(*)")), key, "left")
+        .join(
+            status.with_scenarios(sources).groupBy(*key).agg(*named(n_sources="count(*)")),
+            key,
+            "left",
+        )
         .join(impact.impacted_extent(placed, ["snapshot_ts", "scenario"]), key, "left")
         .selectExpr(*key, "n_sources", "n_placed", "n_cells", "length_m / 1000 AS length_km")
         .fillna(0)
@@ -71,7 +77,9 @@ def basin_impact_summary(spark: SparkSession, tables: str, as_of: datetime = AS_
     return impact.basin_summary(*inputs.on_rivers(monitors))
 
 
-def nearest_upstream_discharge(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def nearest_upstream_discharge(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """For every impacted cell, the closest discharge upstream and how far its water has come."""
     return impact.nearest_source(*Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO)
 
@@ -83,7 +91,9 @@ def river_length_per_source(spark: SparkSession, tables: str, as_of: datetime =
     return impact.length_per_source(placed)
 
 
-def sites_downstream_of_discharges(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def sites_downstream_of_discharges(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Whether discharges lie upstream of each bathing site, intake or other point of a layer."""
     inputs = Inputs(spark, tables, as_of)
     points, sources = materialize(sites(inputs.features())), materialize(inputs.recent_sources())

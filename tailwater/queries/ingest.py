@@ -24,12 +24,16 @@ def ingest_status_feeds(spark: SparkSession, tables: str, output: str | None = N
     return store.status.read().drop("record_id")
 
 
-def quarantine_status_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def quarantine_status_lines(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Every feed line that does not reach the status table, and why, to report to its provider."""
     lines, providers = (read_table(spark, tables, name) for name in ("status_lines", "providers"))
     parsed = materialize(status_feeds.parse_lines(lines, providers))
     quarantine = ingest.StatusStore(spark, output or new_workspace(spark, "feeds")).quarantine
-    quarantine.upsert(status_feeds.rejected_lines(parsed).union(status_feeds.superseded_lines(parsed)))
+    quarantine.upsert(
+        status_feeds.rejected_lines(parsed).union(status_feeds.superseded_lines(parsed))
+    )
     return quarantine.read()
 
 
@@ -56,7 +60,9 @@ def unnest_features(spark: SparkSession, tables: str, output: str | None = None)
     return geometry.describe_features(ingest.ingest_collections(collections, output))
 
 
-def reproject_feature_collections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def reproject_feature_collections(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Convert GeoJSON collections to longitude and latitude, and list every written position."""
     collections = read_table(spark, tables, "geo_collections")
     written = ingest.reproject_collections(collections, output or new_workspace(spark, "wgs84"))

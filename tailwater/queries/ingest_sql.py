@@ -17,7 +17,8 @@ INGEST_STATUS_FEEDS = statement(
 
 QUARANTINE_STATUS_LINES = statement(
     FEED_LINES,
-    "SELECT line_id, provider, snapshot_ts, reason, payload FROM feed_lines WHERE reason IS NOT NULL",
+    """SELECT line_id, provider, snapshot_ts, reason, payload
+    FROM feed_lines WHERE reason IS NOT NULL""",
 )
 
 INGEST_ALERT_PAGES = statement(FETCHED_ALERTS, "SELECT * FROM fetched")

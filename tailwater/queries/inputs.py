@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ CHANNEL_CELLS = 50
 
 @dataclass(frozen=True)
 class Inputs:
+    """The tables in one folder, as they stood at ``as_of``."""
+
     spark: SparkSession
     tables: str
     as_of: datetime = AS_OF
@@ -41,8 +44,12 @@ class Inputs:
     def rasters(self) -> Rasters:
         return read_rasters(self.spark, self.tables)
 
+    @cached_property
+    def polls(self) -> dict[str, datetime]:
+        return status.newest_polls(self.status(), self.as_of)
+
     def snapshot(self) -> DataFrame:
-        return status.latest_snapshot(self.status(), self.as_of)
+        return status.snapshots_at(self.status(), self.polls)
 
     def current_sources(self) -> DataFrame:
         return status.current_discharges(self.snapshot())

@@ -74,7 +74,8 @@ nodes AS (
     FROM flow_cells f
     JOIN grid_meta g ON g.provider = f.provider
     LEFT JOIN compass d ON d.direction = f.direction
-    LEFT JOIN flow_cells t ON t.provider = f.provider AND t.r = f.r + down AND t.c = f.c + across)"""
+    LEFT JOIN flow_cells t
+        ON t.provider = f.provider AND t.r = f.r + down AND t.c = f.c + across)"""
 
 DRAINAGE = """
 flow(provider, origin, node_id, hop, distance_m) AS (

@@ -30,7 +30,9 @@ def predict_discharge_duration(
     return duration.predict_durations(intervals, train_before)
 
 
-def cluster_monitor_behaviour(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def cluster_monitor_behaviour(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Outfalls sorted into five kinds by their discharges and their time offline."""
     return behaviour.cluster_monitors(Inputs(spark, tables, as_of).spans("discharging", "offline"))
 
@@ -41,7 +43,9 @@ def score_faulty_monitors(spark: SparkSession, tables: str, as_of: datetime = AS
     return faults.score_monitors(inputs.alerts(), inputs.status(), as_of)
 
 
-def estimate_unseen_discharge(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def estimate_unseen_discharge(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The discharge hours probably missed during each outage."""
     inputs = Inputs(spark, tables, as_of)
     return unseen.estimate_unseen(inputs.spans(*STATES), inputs.positions())

@@ -111,7 +111,8 @@ MONITOR_ATTRIBUTE_HISTORY = statement(
               FROM flagged)
         GROUP BY ALL)""",
     """SELECT * EXCLUDE (n_snapshots),
-           lead(valid_from) OVER (PARTITION BY provider, monitor_id ORDER BY version_no) AS valid_to,
+           lead(valid_from) OVER (PARTITION BY provider, monitor_id ORDER BY version_no)
+               AS valid_to,
            n_snapshots
     FROM versions""",
 )
@@ -122,7 +123,8 @@ ALERTS_FROM_SNAPSHOTS = statement(
            CASE WHEN known_state = 'discharging' THEN 'start'
                 WHEN known_state = 'offline' THEN 'offline_start'
                 WHEN was = 'discharging' THEN 'stop' ELSE 'offline_stop' END AS kind
-    FROM (SELECT *, lag(known_state, 1, 'idle') OVER w AS was, lag(snapshot_ts) OVER w AS previous_ts
+    FROM (SELECT *, lag(known_state, 1, 'idle') OVER w AS was,
+                 lag(snapshot_ts) OVER w AS previous_ts
           FROM reports WHERE known_state != 'unknown'
           WINDOW w AS (PARTITION BY provider, monitor_id ORDER BY snapshot_ts))
     WHERE known_state != was""",

@@ -36,7 +36,9 @@ def channel_segments(spark: SparkSession, tables: str) -> DataFrame:
     return hydrography.channel_segments(materialize(channels.drop("route")))
 
 
-def impact_by_strahler_order(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def impact_by_strahler_order(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Whether recent discharges affect small headwaters or main rivers, by stream order."""
     inputs = Inputs(spark, tables, as_of)
     return hydrography.impact_by_order(inputs.recent_sources(), inputs.rasters().whole())

@@ -34,7 +34,8 @@ BASIN_MEMBERSHIP = statement(
 CHANNEL_SEGMENTS = statement(
     NODES,
     DRAINAGE,
-    """channels AS (SELECT * FROM nodes JOIN drained USING (provider, node_id) WHERE n_drained >= 50),
+    """channels AS (
+        SELECT * FROM nodes JOIN drained USING (provider, node_id) WHERE n_drained >= 50),
     flagged AS (
         SELECT *, (SELECT count(*) FROM channels i
                    WHERE i.provider = c.provider AND i.next_id = c.node_id) != 1 AS opens
@@ -64,7 +65,8 @@ IMPACT_BY_STRAHLER_ORDER = statement(
                coalesce(inflows[1] + (inflows[1] = inflows[2])::INT, inflows[1], 1)
         FROM (SELECT n.provider, n.node_id, n.next_id, n.hops,
                      list(strahler_order ORDER BY strahler_order DESC) AS inflows
-              FROM levelled n LEFT JOIN orders o ON o.provider = n.provider AND o.next_id = n.node_id
+              FROM levelled n
+              LEFT JOIN orders o ON o.provider = n.provider AND o.next_id = n.node_id
               WHERE n.hops = (SELECT max(hops) - 1 FROM orders) GROUP BY ALL))""",
     """SELECT provider, strahler_order, count(*) AS n_cells, sum(n.step_m) AS length_m,
            count(n_upstream) AS n_impacted, coalesce(sum(i.step_m), 0) AS impacted_m,
@@ -82,7 +84,8 @@ MAIN_STEM_PROFILE = statement(
     TRACE,
     DRAINAGE,
     """main_inflows AS (
-        SELECT provider, next_id AS node_id, first(node_id ORDER BY n_drained DESC, node_id) AS above
+        SELECT provider, next_id AS node_id,
+               first(node_id ORDER BY n_drained DESC, node_id) AS above
         FROM nodes JOIN drained USING (provider, node_id) GROUP BY provider, next_id),
     stem(provider, node_id) AS (
         SELECT provider, node_id FROM nodes WHERE next_id IS NULL

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
+from tailwater.functions.projection import with_lon_lat
 from tailwater.functions.times import instant
 from tailwater.operators import audit, status
+from tailwater.operators.impact import downstream_info
 from tailwater.operators.reaches import impacted_reaches
 from tailwater.plans import history, refresh
 from tailwater.plans.refresh import ImpactMap
@@ -41,12 +43,10 @@ def refresh_all_providers(
     refresh.refresh(spark, tables, output, Run.at(as_of))
     impact_map = ImpactMap(Publication(spark, output))
     reaches = read_reaches(impact_map.publication).groupBy(*LAYER)
-    return (
-        _points_on_show(impact_map)
-        .join(reaches.agg(*named(n_reaches="count(*)", n_vertices="sum(size(coordinates))")), LAYER, "left")
-        .fillna(0)
-        .select(*LAYER, "n_points", "max_upstream", "n_reaches", "n_vertices", "updated_at", "global_updated_at")
-    )
+    sizes = reaches.agg(*named(n_reaches="count(*)", n_vertices="sum(size(coordinates))"))
+    counts = ["n_points", "max_upstream", "n_reaches", "n_vertices"]
+    layers = _points_on_show(impact_map).join(sizes, LAYER, "left").fillna(0)
+    return layers.select(*LAYER, *counts, "updated_at", "global_updated_at")
 
 
 def publish_impact_points(
@@ -100,7 +100,9 @@ def refresh_legacy_provider(
     site = history.refresh_provider(spark, provider, tables, output, Run.at(as_of))
     this_run = (F.col("provider") == provider) & F.expr(f"snapshot_ts = {instant(as_of)}")
     items = [
-        read_histories(site.discharges_to_date).selectExpr("provider", "product", "duration_min AS amount"),
+        read_histories(site.discharges_to_date).selectExpr(
+            "provider", "product", "duration_min AS amount"
+        ),
         read_reaches(site.now).selectExpr("provider", "'now'", "size(coordinates)"),
         site.past.read().where(this_run).selectExpr("provider", "'past'", "size(coordinates)"),
         read_points(site.info_now).selectExpr("provider", "'info_now'", "n_upstream"),
@@ -108,7 +110,9 @@ def refresh_legacy_provider(
     sizes = reduce(DataFrame.union, items).where(F.col("provider") == provider).groupBy("product")
     current = {"now": site.now, "info_now": site.info_now}
     current |= dict.fromkeys(HISTORY_PRODUCTS.values(), site.discharges_to_date)
-    stamps = [(product, publication.updated_at(provider)) for product, publication in current.items()]
+    stamps = [
+        (product, publication.updated_at(provider)) for product, publication in current.items()
+    ]
     return (
         local_table(spark, stamps, "product string, stamp string")
         .union(site.past.entries().where(this_run).selectExpr("'past'", "stamp"))
@@ -118,7 +122,9 @@ def refresh_legacy_provider(
     )
 
 
-def refresh_from_landed_feeds(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def refresh_from_landed_feeds(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Land the stored feed lines as files, and go from these to published impact points."""
     inputs, landing = Inputs(spark, tables), new_workspace(spark, "landing")
     output = output or new_workspace(spark, "impact")
@@ -127,7 +133,9 @@ def refresh_from_landed_feeds(spark: SparkSession, tables: str, output: str | No
     refresh.refresh_from_landing(spark, landing, tables, output, run, kinds=[POINTS])
     impact_map = ImpactMap(Publication(spark, output), [POINTS])
     points = read_points(impact_map.publication).join(impact_map.layers(), LAYER)
-    return points.selectExpr(*LAYER, "node_id", "snapshot_ts", "n_upstream", "per_km2", JOINED_LABELS)
+    return points.selectExpr(
+        *LAYER, "node_id", "snapshot_ts", "n_upstream", "per_km2", JOINED_LABELS
+    )
 
 
 def refresh_resume_after_stop(
@@ -179,25 +187,26 @@ def replace_latest_impact(
 
 
 def archive_reaches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Backfill the archive with every snapshot, offer it the newest again, and sum up its entries."""
+    """Archive every snapshot, offer the newest ones again, and sum up the entries."""
     inputs = Inputs(spark, tables)
     polls, archive = inputs.status(), ReachArchive(spark, output or new_workspace(spark, "archive"))
     history.archive_snapshots(polls, inputs.rasters(), archive)
     newest = polls.where(status.in_polls(status.newest_polls(polls)))
     history.archive_snapshots(newest, inputs.rasters(), archive)
-    sizes = named(n_reaches="count(*)", n_vertices="sum(size(coordinates))", longest_m="max(length_m)")
-    return archive.entries().join(archive.read().groupBy(*SNAPSHOT).agg(*sizes), SNAPSHOT, "left").fillna(0)
+    sizes = named(
+        n_reaches="count(*)", n_vertices="sum(size(coordinates))", longest_m="max(length_m)"
+    )
+    archived = archive.read().groupBy(*SNAPSHOT).agg(*sizes)
+    return archive.entries().join(archived, SNAPSHOT, "left").fillna(0)
 
 
 def export_legacy_multiline(
     spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Write the map's older files, in which one MultiLineString holds all of a provider's reaches."""
-    inputs, output = Inputs(spark, tables), output or new_workspace(spark, "multilines")
-    polls = status.newest_polls(inputs.status(), as_of)
-    placed, network = inputs.on_rivers(status.recent_discharges(status.snapshots_at(inputs.status(), polls)))
-    reaches = impacted_reaches(status.with_scenarios(placed), network, ["scenario"])
-    written = documents.write_multilines(reaches, output, polls)
+    """Write the map's older files, where one MultiLineString holds a provider's reaches."""
+    inputs, output = Inputs(spark, tables, as_of), output or new_workspace(spark, "multilines")
+    reaches = impacted_reaches(*inputs.scenarios_on_rivers(), ["scenario"])
+    written = documents.write_multilines(reaches, output, inputs.polls)
     bounds = {
         f"{end}_{axis}": f"{end}(array_{end}(transform(coordinates, p -> p[{index}])))"
         for end in ("min", "max")
@@ -211,6 +220,21 @@ def export_legacy_multiline(
     return written.listing.join(sizes, LAYER, "left").fillna(0, ["n_lines", "n_vertices"])
 
 
+def export_point_collections(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write each provider's impact points as one FeatureCollection under a fixed name."""
+    inputs, output = Inputs(spark, tables, as_of), output or new_workspace(spark, "collections")
+    points = with_lon_lat(downstream_info(*inputs.scenarios_on_rivers(), ["scenario"]))
+    written = documents.write_point_collections(points, output, inputs.polls)
+    sizes = (
+        documents.read_point_collections(written)
+        .groupBy(*LAYER)
+        .agg(*named(n_points="count(*)", n_labels="sum(size(labels))", max_per_km2="max(per_km2)"))
+    )
+    return written.listing.join(sizes, LAYER, "left").fillna(0, ["n_points", "n_labels"])
+
+
 def export_history_columns(
     spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:

@@ -171,12 +171,26 @@ EXPORT_LEGACY_MULTILINE = statement(
     GROUP BY provider, layer""",
 )
 
+EXPORT_POINT_COLLECTIONS = statement(
+    SNAPSHOT,
+    SCENARIO_SOURCES,
+    TRACE,
+    DRAINAGE,
+    POINTS,
+    """SELECT provider, scenario, provider || '_info_now_' || scenario || '.geojson' AS file_name,
+           count(node_id) AS n_points, coalesce(sum(n_upstream), 0)::BIGINT AS n_labels,
+           max(per_km2) AS max_per_km2
+    FROM (SELECT provider, scenario FROM polls, scenarios)
+    LEFT JOIN points USING (provider, scenario) GROUP BY provider, scenario""",
+)
+
 EXPORT_HISTORY_COLUMNS = statement(
     PERIODS,
     """SELECT provider, CASE state WHEN 'offline' THEN 'offline' ELSE 'discharge' END AS history,
            row_number() OVER (PARTITION BY provider, state ORDER BY monitor_id, t0, seq) - 1
                AS row_idx,
-           monitor_id, t0 // 1000 AS start_ms, t1 // 1000 AS stop_ms, (t1 - t0) / 6e7 AS duration_min
+           monitor_id, t0 // 1000 AS start_ms, t1 // 1000 AS stop_ms,
+           (t1 - t0) / 6e7 AS duration_min
     FROM periods WHERE state != 'idle'""",
 )
 
@@ -186,7 +200,8 @@ PRODUCT_FRESHNESS = statement(
                                  'points_incl_48hrs', 'points_excl_48hrs']) AS product
         FROM providers),
     complete AS (
-        SELECT run_id, max(run_ts) AS run_ts FROM run_manifest JOIN expected USING (provider, product)
+        SELECT run_id, max(run_ts) AS run_ts
+        FROM run_manifest JOIN expected USING (provider, product)
         GROUP BY run_id HAVING count(DISTINCT (provider, product)) = (SELECT count(*) FROM expected)
         ORDER BY run_ts DESC, run_id DESC LIMIT 1),
     entries AS (

@@ -27,10 +27,14 @@ def stream_refresh_impact(spark: SparkSession, tables: str, output: str | None =
     )
 
 
-def stream_ingest_status_feeds(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_ingest_status_feeds(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Validate feed lines as they land, with a running count of states and rejects per poll."""
     output = output or new_workspace(spark, "feeds")
-    return _replayed(status.FeedIngest(spark, output, read_table(spark, tables, "providers")), tables)
+    return _replayed(
+        status.FeedIngest(spark, output, read_table(spark, tables, "providers")), tables
+    )
 
 
 def stream_feed_gaps(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -38,7 +42,9 @@ def stream_feed_gaps(spark: SparkSession, tables: str, output: str | None = None
     return _replayed(status.FeedGaps(spark, output or new_workspace(spark, "gaps")), tables)
 
 
-def stream_discharge_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_discharge_history(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Pair starts and stops as alerts arrive, correcting the history when they come late."""
     output = output or new_workspace(spark, "history")
     return _replayed(alerts.DischargeHistory(spark, output), tables)
@@ -54,7 +60,9 @@ def stream_alert_counts(spark: SparkSession, tables: str, output: str | None = N
     return _replayed(alerts.AlertCounts(spark, output or new_workspace(spark, "counts")), tables)
 
 
-def stream_recent_dischargers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_recent_dischargers(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Track how many outfalls began discharging within a sliding 48-hour window."""
     output = output or new_workspace(spark, "dischargers")
     return _replayed(alerts.RecentDischargers(spark, output), tables)
@@ -73,7 +81,9 @@ def stream_site_warnings(spark: SparkSession, tables: str, output: str | None =
     return _replayed(job, tables)
 
 
-def stream_start_confirmation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_start_confirmation(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Measure how long the live feed takes to show a discharge that the log has announced."""
     output = output or new_workspace(spark, "confirmations")
     return _replayed(alerts.StartConfirmation(spark, output), tables)

@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 T = TypeVar("T")
 
@@ -35,7 +36,7 @@ SESSION_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number tuning knob in the Spark configuration. None of them changes a result."""
+    """A whole-number tuning knob in the Spark configuration."""
 
     key: str
     default: int
@@ -50,8 +51,10 @@ TILE_BITS = Setting("spark.tailwater.tileBits", 8)
 BLOCK_BITS = Setting("spark.tailwater.blockBits", 13)
 # Ordered scans never spread a key over several tasks unless it has more rows than this.
 HOT_KEY_ROWS = Setting("spark.tailwater.hotKeyRows", 100_000)
-# A narrow table is broadcast only if it was counted and has at most this many rows.
-BROADCAST_ROWS = Setting("spark.tailwater.broadcastRows", 200_000)
+# An intermediate table is broadcast only if it was measured and is no larger than this.
+BROADCAST_BYTES = Setting("spark.tailwater.broadcastBytes", 64 << 20)
+# The largest single-file export that is copied together on a file system that cannot concatenate.
+DOCUMENT_COPY_BYTES = Setting("spark.tailwater.documentCopyBytes", 1 << 30)
 
 
 def build_session(
@@ -107,9 +110,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count, in the same pass, those that meet ``condition``."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS n")))
-    return stored, seen.get["n"]
+    return _materialize_observing(rows, f"count_if({condition})")
 
 
 def materialize_pass(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -123,11 +124,29 @@ def materialize_pass(rows: DataFrame, condition: str = "true") -> tuple[DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(path), seen.get["n"]
 
 
+def materialize_measuring(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize ``rows``, and say whether they proved small enough to broadcast."""
+    size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    stored, n_bytes = _materialize_observing(rows, f"coalesce(sum({size}), 0)")
+    return stored, n_bytes <= BROADCAST_BYTES.get(rows.sparkSession)
+
+
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Materialize a narrow table for joins: broadcast if it proves small, else shuffled."""
-    stored, n_rows = materialize_counting(rows)
-    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, n_rows) else stored
+    """Materialize a table for joins: broadcast if it proves small enough, and else shuffled."""
+    stored, is_small = materialize_measuring(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def _materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"{aggregate} AS n")))
+    return stored, seen.get["n"]
 
 
-def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    return n_rows <= BROADCAST_ROWS.get(spark)
+def _size_of(column: str, data_type: DataType) -> str:
+    """About the bytes that a value takes in memory, for arrays and structs of small values."""
+    if isinstance(data_type, StringType):
+        return f"16 + coalesce(octet_length({column}), 0)"
+    if isinstance(data_type, ArrayType):
+        return f"24 + 48 * coalesce(array_size({column}), 0)"
+    return str(16 + 8 * len(data_type) if isinstance(data_type, StructType) else 8)

@@ -68,7 +68,9 @@ def read_written_features(spark: SparkSession, path: str) -> DataFrame:
     return parse_features(lines).drop("payload")
 
 
-def _features(rows: DataFrame, kind: str, shape: str, coordinates: str, properties: str) -> DataFrame:
+def _features(
+    rows: DataFrame, kind: str, shape: str, coordinates: str, properties: str
+) -> DataFrame:
     return rows.select(
         "provider",
         *named(

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tailwater.functions.columns import named
 from tailwater.operators.sequences import over
 from tailwater.session import materialize, unique_suffix
-from tailwater.sources.tables import local_table
+from tailwater.sources.tables import local_table, time_range
 from tailwater.storage import Folder
 
 CONTENTS = "contents.json"
@@ -33,13 +33,21 @@ class _Contents:
 
 
 class KeyedTable:
-    """Rows with unique, non-null ``keys``.
+    """Rows with unique, non-null ``keys``. A table that is only appended to needs no keys.
 
-    Each write takes the number of its batch; without one it counts as the next batch.
+    Each write takes the number of its batch; without one it counts as the next batch. ``dated_by``
+    names a timestamp that never changes for a key, so that a merge can skip the rest of history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
-        self.spark, self.schema, self.keys = spark, schema, keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: list[str],
+        dated_by: str | None = None,
+    ):
+        self.spark, self.schema, self.keys, self.dated_by = spark, schema, keys, dated_by
         self.columns = StructType.fromDDL(schema).names
         self._folder = Folder(spark, root)
 
@@ -65,7 +73,9 @@ class KeyedTable:
             base, appended = [*base, self._write(self._load(appended))], []
         self._commit(_Contents(self._number(batch_no), base, appended, now.changed))
 
-    def upsert(self, rows: DataFrame, batch_no: int | None = None, delete_if: str = "false") -> None:
+    def upsert(
+        self, rows: DataFrame, batch_no: int | None = None, delete_if: str = "false"
+    ) -> None:
         """Insert or overwrite rows by key, and delete the keys of those that meet ``delete_if``."""
         now = self._contents()
         if now.batch_no < 0:
@@ -85,7 +95,8 @@ class KeyedTable:
         merged = rows.groupBy(*self.keys).agg(*named(**aggregates))
         if self._contents().batch_no >= 0:
             arrived = materialize(merged)
-            stored = self.read().join(arrived, self.keys, "left_semi")
+            same_times = time_range(arrived, self.dated_by) if self.dated_by else "true"
+            stored = self.read().where(same_times).join(arrived, self.keys, "left_semi")
             merged = stored.unionByName(arrived).groupBy(*self.keys).agg(*named(**aggregates))
         self.upsert(merged, batch_no)
 

@@ -95,7 +95,9 @@ class Publication:
                 if not n_rows:
                     self._folder.touch(f"{path}/part-00000.{self._format}")
                 uploads.append(
-                    Upload(run.run_id, provider, product, utc(snapshot_ts), run.run_ts, n_rows, path)
+                    Upload(
+                        run.run_id, provider, product, utc(snapshot_ts), run.run_ts, n_rows, path
+                    )
                 )
         return uploads
 
@@ -154,10 +156,14 @@ class Publication:
         wanted = defaultdict(list)
         for upload in self.visible(products):
             attempt = upload.path.rsplit("/", 2)[0]
-            wanted[attempt].append(f"({text_literal(upload.product)}, {text_literal(upload.provider)})")
+            wanted[attempt].append(
+                f"({text_literal(upload.product)}, {text_literal(upload.provider)})"
+            )
         rows = local_table(self.spark, [], f"{schema}, product string, provider string")
         for attempt, pairs in wanted.items():
-            on_show = self._load(attempt, schema).where(f"(product, provider) IN ({', '.join(pairs)})")
+            on_show = self._load(attempt, schema).where(
+                f"(product, provider) IN ({', '.join(pairs)})"
+            )
             rows = rows.unionByName(on_show)
         return rows
 

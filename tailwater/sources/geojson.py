@@ -52,7 +52,9 @@ def parse_collections(collections: DataFrame) -> DataFrame:
             "features IS NOT NULL AS readable",
             "posexplode(coalesce(features, array(payload))) AS (feature_idx, payload)",
         )
-        .selectExpr("collection_id", "IF(readable, feature_idx, NULL) AS feature_idx", "provider", "payload")
+        .selectExpr(
+            "collection_id", "IF(readable, feature_idx, NULL) AS feature_idx", "provider", "payload"
+        )
     )
     return parse_features(entries)
 
@@ -64,6 +66,7 @@ def parse_features(entries: DataFrame) -> DataFrame:
     wrapped = f"concat(repeat('[', {WRAPPING}), coordinates, repeat(']', {WRAPPING}))"
     sound = f"""forall(flatten(flatten(wrapped)),
         p -> {is_finite("get(p, 0)")} AND {is_finite("get(p, 1)")})"""
+    is_object = "json_object_keys(feature.properties) IS NOT NULL"
     return (
         entries.selectExpr("*", parsed_once(feature, "feature"))
         .selectExpr("*", f"inline(array({shape})) AS (geometry_type, coordinates)")
@@ -74,7 +77,7 @@ def parse_features(entries: DataFrame) -> DataFrame:
             "coordinates",
             *named(
                 id="to_json(feature.id)",
-                properties="IF(json_object_keys(feature.properties) IS NULL, NULL, feature.properties)",
+                properties=f"IF({is_object}, feature.properties, NULL)",
                 parts=f"IF({sound}, wrapped, NULL)",
                 fault=f"""CASE WHEN feature_idx IS NULL THEN 'unreadable_document'
                     WHEN feature.geometry IS NULL THEN NULL
@@ -87,7 +90,7 @@ def parse_features(entries: DataFrame) -> DataFrame:
 
 
 def read_features(collections: DataFrame) -> DataFrame:
-    """The features of all readable documents. ``id``, ``properties`` and ``coordinates`` are JSON."""
+    """The features of readable documents, with ids, properties and coordinates as JSON text."""
     return parse_collections(collections).where("feature_idx IS NOT NULL").drop("payload")
 
 

@@ -45,6 +45,9 @@ class FeedLayout:
     stop_time: str
 
 
+Layouts = Mapping[str, FeedLayout]
+
+
 def _nested_record() -> str:
     """The two members are parsed apart, so that a broken geometry costs only the position."""
     outer = json_object("payload", "attributes string, geometry string")
@@ -80,9 +83,7 @@ LAYOUTS = {
 }
 
 
-def parse_lines(
-    lines: DataFrame, providers: DataFrame, layouts: Mapping[str, FeedLayout] = LAYOUTS
-) -> DataFrame:
+def parse_lines(lines: DataFrame, providers: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Add the status columns to every line, and a ``reason`` if it must be rejected.
 
     All layouts are read in one pass, row by row, so ``lines`` may also be a stream.
@@ -161,7 +162,7 @@ def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def land_lines(
-    lines: DataFrame, providers: DataFrame, landing: str, layouts: Mapping[str, FeedLayout] = LAYOUTS
+    lines: DataFrame, providers: DataFrame, landing: str, layouts: Layouts = LAYOUTS
 ) -> None:
     """Write stored lines to a new landing folder, for instance to process them once more."""
     for file_format in sorted({layout.file_format for layout in layouts.values()}):
@@ -172,7 +173,7 @@ def land_lines(
 
 
 def read_status(
-    spark: SparkSession, landing: str, providers: DataFrame, layouts: Mapping[str, FeedLayout] = LAYOUTS
+    spark: SparkSession, landing: str, providers: DataFrame, layouts: Layouts = LAYOUTS
 ) -> DataFrame:
     """The validated status rows of all feeds in a landing folder."""
     return accepted_status(parse_lines(read_landed_lines(spark, landing), providers, layouts))

@@ -33,11 +33,12 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def time_range(rows: DataFrame, column: str, margin: int = 0) -> str:
-    """The condition that a timestamp column is within ``margin`` microseconds of its span in ``rows``.
+    """The condition that a time is within ``margin`` microseconds of the span it has in ``rows``.
 
     Its bounds are constants, so a scan of a long table can skip the files outside them.
     """
-    low, high = rows.selectExpr(f"unix_micros(min({column}))", f"unix_micros(max({column}))").first()
+    micros = f"unix_micros({column})"
+    low, high = rows.selectExpr(f"min({micros}) - {margin}", f"max({micros}) + {margin}").first()
     if low is None:
         return "false"
-    return f"{column} BETWEEN timestamp_micros({low - margin}) AND timestamp_micros({high + margin})"
+    return f"{column} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"

@@ -92,20 +92,23 @@ class Folder:
         finally:
             self._fs.delete(self._at(name), True)
 
-    def join_files(self, parts: list[str], target: str) -> None:
-        """Make one file of ``parts``, which are used up.
+    def join_files(self, parts: list[str], target: str, max_copy_bytes: int) -> bool:
+        """Make one file of ``parts``, which are used up, and say whether that could be done.
 
-        A file system that can concatenate does so without moving data. On the others the bytes
-        are streamed through a fixed buffer.
+        A file system that can concatenate does so without moving data. On the others, the parts
+        are streamed through a fixed buffer if they are small enough, and else left alone.
         """
         joined = parts[0]
         if len(parts) > 1:
-            rest = self._java_array(self._new_path, [self._at(part) for part in parts[1:]])
+            paths = [self._at(part) for part in parts]
             try:
-                self._fs.concat(self._at(joined), rest)
+                self._fs.concat(paths[0], self._java_array(self._new_path, paths[1:]))
             except UnsupportedOperationException:
+                if sum(self._fs.getFileStatus(path).getLen() for path in paths) > max_copy_bytes:
+                    return False
                 joined = self._copy_together(parts)
         self.move(joined, target)
+        return True
 
     def _copy_together(self, parts: list[str]) -> str:
         draft = f"_draft-{unique_suffix()}"

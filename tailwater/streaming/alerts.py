@@ -162,7 +162,9 @@ class ChatterBursts(AlertJob):
 
     @cached_property
     def bursts(self) -> SpanTable:
-        return SpanTable(self.spark, f"{self.root}/bursts", self.MAX_PAUSE, ("n_alerts", "n_starts"))
+        return SpanTable(
+            self.spark, f"{self.root}/bursts", self.MAX_PAUSE, ("n_alerts", "n_starts")
+        )
 
     def transform(self, alerts: DataFrame) -> DataFrame:
         return self.distinct_alerts(alerts).selectExpr(
@@ -213,12 +215,10 @@ class SiteWarnings(AlertJob):
         self._outfalls = outfalls.selectExpr(*MONITOR, "node_id AS source_id")
         self._sites = sites.select(*FEATURE, *NODE)
         self._reach = materialize_lookup(cells_within_reach(outfalls, sites, max_m))
-        self.totals = KeyedTable(
-            spark, f"{root}/monitors", f"{MONITOR_SCHEMA}, source_id bigint, {self.FIGURES}", MONITOR
-        )
-        self.warned = KeyedTable(
-            spark, f"{root}/sites", f"collection_id bigint, feature_idx int, {self.FIGURES}", FEATURE
-        )
+        per_monitor = f"{MONITOR_SCHEMA}, source_id bigint, {self.FIGURES}"
+        per_site = f"collection_id bigint, feature_idx int, {self.FIGURES}"
+        self.totals = KeyedTable(spark, f"{root}/monitors", per_monitor, MONITOR)
+        self.warned = KeyedTable(spark, f"{root}/sites", per_site, FEATURE)
 
     def transform(self, alerts: DataFrame) -> DataFrame:
         starts = self.distinct_alerts(alerts, "kind = 'start'").groupBy(*MONITOR)
@@ -239,7 +239,9 @@ class SiteWarnings(AlertJob):
         touched = self._reach.join(changed, source, "left_semi")
         per_source = self.totals.read().groupBy(*source).agg(*sums)
         per_cell = per_source.join(self._reach, source).groupBy(*NODE).agg(*sums)
-        self.warned.upsert(self._sites.join(per_cell.join(touched, NODE, "left_semi"), NODE), batch_no)
+        self.warned.upsert(
+            self._sites.join(per_cell.join(touched, NODE, "left_semi"), NODE), batch_no
+        )
 
     def read(self) -> DataFrame:
         return self.warned.read()
@@ -254,7 +256,9 @@ class StartConfirmation(StreamJob):
     @cached_property
     def confirmed(self) -> KeyedTable:
         schema = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, confirmed_ts timestamp"
-        return KeyedTable(self.spark, f"{self.root}/confirmed", schema, [*MONITOR, "seq"])
+        return KeyedTable(
+            self.spark, f"{self.root}/confirmed", schema, [*MONITOR, "seq"], dated_by="ts"
+        )
 
     def transform(self, alerts: DataFrame, status: DataFrame) -> DataFrame:
         starts = usable_alerts(alerts).where("kind = 'start'").select(*MONITOR, "seq", "ts")

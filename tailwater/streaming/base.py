@@ -74,9 +74,13 @@ class StreamJob(ABC):
         with _defaults(self.spark, STATE_DEFAULTS | partitions):
             return writer.start()
 
-    def follow(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def follow(
+        self, inbox: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
         """Start on the Parquet files that arrive anywhere below ``<inbox>/<table>``."""
-        streams = [read_arrivals(self.spark, f"{inbox}/{name}", name, max_files) for name in self.inputs]
+        streams = [
+            read_arrivals(self.spark, f"{inbox}/{name}", name, max_files) for name in self.inputs
+        ]
         return self.start(*streams, every=every)
 
     def into_state(self, stream: DataFrame, event_time: str = "ts") -> DataFrame:
@@ -94,7 +98,9 @@ class StreamJob(ABC):
         self.write_batch(rows if self.rereads_batches else materialize(rows), batch_no)
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """A stream of the files of one table, with its declared schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files:

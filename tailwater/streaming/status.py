@@ -36,7 +36,9 @@ class ImpactRefresh(StreamJob):
     inputs = ("monitor_status",)
     rereads_batches = True
 
-    def __init__(self, spark: SparkSession, root: str, rivers: Rivers, expected: Collection[str] = ()):
+    def __init__(
+        self, spark: SparkSession, root: str, rivers: Rivers, expected: Collection[str] = ()
+    ):
         super().__init__(spark, root)
         self.rivers, self.expected = rivers, set(expected)
         self.publication = Publication(spark, f"{root}/published")
@@ -94,7 +96,9 @@ class FeedIngest(StreamJob):
             *SNAPSHOT, "n_lines", "n_rejected", "string(NULL) AS state"
         )
         arrived = rows.selectExpr(*SNAPSHOT, "1", "int(reason IS NOT NULL)", "NULL")
-        winners = self.store.status.read().where(same_times).selectExpr(*SNAPSHOT, "0", "0", "state")
+        winners = self.store.status.read().where(same_times).selectExpr(
+            *SNAPSHOT, "0", "0", "state"
+        )
         counts = (
             before.union(arrived)
             .union(winners)

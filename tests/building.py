@@ -37,7 +37,9 @@ def rasters(
     """The same land for the providers 'a' and 'b'."""
     n_rows = max(r for r, _ in cells) + 1
     return Rasters(
-        table(spark, "flow_cells", [(p, *cell, code) for p in "ab" for cell, code in cells.items()]),
+        table(
+            spark, "flow_cells", [(p, *cell, code) for p in "ab" for cell, code in cells.items()]
+        ),
         table(spark, "grid_meta", [(p, WEST, NORTH, cell_m, n_rows, n_cols) for p in "ab"]),
     )
 

@@ -7,6 +7,9 @@ import pytest
 from tailwater.session import CHECKPOINT_DIR, Setting, build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 
+# The tests are thousands of tiny jobs, on which the optimising compiler is wasted.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "3g",
-            # The tests are thousands of tiny jobs, on which the optimising compiler is wasted.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

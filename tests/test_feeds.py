@@ -50,8 +50,11 @@ def lines_of(spark, payloads, first_id: int = 0):
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
-    parsed = status_feeds.parse_lines(lines_of(spark, VERDICTS), table(spark, "providers", PROVIDERS))
-    assert [row[1:] for row in rows_of(parsed, "line_id", "provider", "payload", "reason")] == VERDICTS
+    parsed = status_feeds.parse_lines(
+        lines_of(spark, VERDICTS), table(spark, "providers", PROVIDERS)
+    )
+    verdicts = rows_of(parsed, "line_id", "provider", "payload", "reason")
+    assert [row[1:] for row in verdicts] == VERDICTS
     assert parsed.where("x IS NOT NULL OR y IS NOT NULL").isEmpty()
 
 
@@ -64,7 +67,9 @@ def test_landing_keeps_every_payload_as_it_was(spark, tmp_path):
 def test_all_layouts_give_the_same_status(spark, tmp_path):
     name, stop = ' Rear of "The Mill", \\ 💧 ' * 500, utc("2023-03-12 02:30")
     record = {"id": "007", "name": name, "permit": None, "x": 1.5, "y": -2}
-    lines = lines_of(spark, [(layout, feed_line(layout, record, 0, stop)) for layout, _ in PROVIDERS])
+    lines = lines_of(
+        spark, [(layout, feed_line(layout, record, 0, stop)) for layout, _ in PROVIDERS]
+    )
     providers = table(spark, "providers", PROVIDERS)
     status_feeds.land_lines(lines, providers, str(tmp_path))
     status = status_feeds.read_status(spark, str(tmp_path), providers).drop("provider", "record_id")
@@ -109,4 +114,6 @@ def test_merging_pages_adds_only_what_the_log_lacks(spark, tmp_path):
         log = AlertLog(spark, str(tmp_path))
         log.start_from(stored)
         log.merge(fetched)
-        assert rows_of(log.table.read(), "kind", "origin") == [("start", "stored"), ("stop", "fetched")]
+        assert rows_of(log.table.read(), "kind", "origin") == [
+            ("start", "stored"), ("stop", "fetched")
+        ]

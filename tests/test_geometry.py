@@ -73,7 +73,9 @@ def test_collections_keep_order_nesting_ids_and_properties(spark, tmp_path):
     assert all(list(f["properties"].items()) == list(properties.items()) for f in written)
     for feature, (name, degrees) in zip(written, shapes(*CONTROL_POINTS.values()).items()):
         assert feature["geometry"]["type"] == name
-        np.testing.assert_allclose(feature["geometry"]["coordinates"], degrees, atol=1e-8, strict=True)
+        np.testing.assert_allclose(
+            feature["geometry"]["coordinates"], degrees, atol=1e-8, strict=True
+        )
     assert [feature["geometry"] for feature in written[6:]] == geometries[6:8]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "feature_idx", "reason") == [
         (None, "unreadable_document"),

@@ -70,7 +70,10 @@ def test_a_reach_runs_on_from_a_side_stream_into_a_clean_river(traced):
 
 
 def test_feeds_of_different_shapes_combine(spark):
-    feeds = {"a": spark.sql("SELECT 'm' AS monitor_id, 'Weir' AS name"), "b": spark.sql("SELECT 'm' AS monitor_id")}
+    feeds = {
+        "a": spark.sql("SELECT 'm' AS monitor_id, 'Weir' AS name"),
+        "b": spark.sql("SELECT 'm' AS monitor_id"),
+    }
     assert rows_of(status.union_providers(feeds), "provider", "monitor_id", "name") == [
         ("a", "m", "Weir"),
         ("b", "m", None),

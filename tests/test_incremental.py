@@ -23,7 +23,9 @@ def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, tmp_path,
             changes = {100 + batch_no: 1}
             stored.append(local_table(spark, changes.items(), SCHEMA), batch_no)
         else:
-            changes = {key: random.randrange(-2, 5) for key in random.sample([*range(6), *expected], 4)}
+            changes = {
+                key: random.randrange(-2, 5) for key in random.sample([*range(6), *expected], 4)
+            }
             stored.upsert(local_table(spark, changes.items(), SCHEMA), batch_no, "value < 0")
         stored.upsert(local_table(spark, [(0, 999)], SCHEMA), batch_no)
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
@@ -32,8 +34,16 @@ def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, tmp_path,
 
 def test_late_alerts_split_move_and_end_discharges(spark, tmp_path):
     periods = PeriodTable(spark, str(tmp_path))
-    on_time = [alert(1, ago(hours=9), "start"), alert(2, ago(hours=5), "stop"), alert(3, ago(hours=2), "start")]
-    late = [alert(4, ago(hours=8), "stop"), alert(5, ago(hours=7), "start"), alert(6, ago(hours=3), "start")]
+    on_time = [
+        alert(1, ago(hours=9), "start"),
+        alert(2, ago(hours=5), "stop"),
+        alert(3, ago(hours=2), "start"),
+    ]
+    late = [
+        alert(4, ago(hours=8), "stop"),
+        alert(5, ago(hours=7), "start"),
+        alert(6, ago(hours=3), "start"),
+    ]
     for batch_no, batch in enumerate([on_time, late, late]):
         periods.apply(table(spark, "monitor_alerts", batch), batch_no)
     assert rows_of(periods.changes.read(), "batch_no", "seq", "change_kind", "stop_ts") == [
@@ -57,7 +67,9 @@ def test_any_batching_equals_a_rebuild_even_after_a_failure(spark, tmp_path, mon
     for batch_no, batch in enumerate([log[:230], log[220:270], log[270:]]):
         alerts = table(spark, "monitor_alerts", batch)
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr([periods.periods, periods.changes][batch_no % 2], "_commit", lambda _: 1 / 0)
+            patch.setattr(
+                [periods.periods, periods.changes][batch_no % 2], "_commit", lambda _: 1 / 0
+            )
             periods.apply(alerts, batch_no)
         periods.apply(alerts, batch_no)
     rebuilt = state_intervals(table(spark, "monitor_alerts", log)).where("state != 'idle'")

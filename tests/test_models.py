@@ -34,8 +34,8 @@ def test_next_day_predictions_rank_well_and_never_look_ahead(spark, medium_table
     earlier = Inputs(spark, medium_tables).alerts().where(f"ts < {instant(CHANGE_AT)}")
     blind = frame(next_day.predict_next_day(earlier.repartition(3), TRAIN_BEFORE, AS_OF))
     both = predicted.merge(blind, on=[*MONITOR, "utc_day"])
-    same = (both.probability_x == both.probability_y).groupby(both.utc_day <= CHANGE_AT.date()).all()
-    assert same.to_dict() == {True: True, False: False}
+    same, is_later = both.probability_x == both.probability_y, both.utc_day > CHANGE_AT.date()
+    assert same[~is_later].all() and not same[is_later].all()
 
 
 def test_duration_predictions_beat_the_median_and_never_look_ahead(spark, medium_tables):
@@ -87,7 +87,9 @@ def test_unseen_hours_recover_days_that_were_hidden(spark, medium_tables):
     assert estimates.unseen_hours.between(0, estimates.outage_hours).all()
     both = estimates.merge(frame(hidden).groupby([*MONITOR, "seq"], as_index=False).sum())
     assert both.unseen_hours.sum() == pytest.approx(both.hours.sum(), rel=0.15)
-    with_peers, alone = (((both[c] - both.hours) ** 2).mean() for c in ("unseen_hours", "usual_hours"))
+    with_peers, alone = (
+        ((both[c] - both.hours) ** 2).mean() for c in ("unseen_hours", "usual_hours")
+    )
     assert with_peers < 0.95 * alone
 
 
@@ -102,7 +104,9 @@ def test_each_planted_fault_is_named_and_sound_monitors_are_not(spark):
                 events.append((ago(days=days, minutes=-20 * repeat), "start", name))
                 if name != "stuck" or days > 2:
                     events.append((ago(days=days, minutes=-20 * repeat - 10), "stop", name))
-    alerts = table(spark, "monitor_alerts", [alert(seq, *event) for seq, event in enumerate(events)])
+    alerts = table(
+        spark, "monitor_alerts", [alert(seq, *event) for seq, event in enumerate(events)]
+    )
     reports = [
         report(
             name,

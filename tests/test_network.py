@@ -13,7 +13,7 @@ from tailwater.operators.network import upstream_area
 from tailwater.operators.network.forest import NOWHERE, Forest
 from tailwater.operators.network.tiles import D8_STEPS
 from tailwater.operators.reaches import impacted_reaches
-from tailwater.session import BLOCK_BITS, BROADCAST_ROWS, TILE_BITS
+from tailwater.session import BLOCK_BITS, BROADCAST_BYTES, TILE_BITS
 from tailwater.sources.tables import local_table
 from tests.awkward_tables import random_raster
 from tests.building import NORTH, WEST, rasters, rows_of, valley
@@ -106,7 +106,7 @@ def test_a_river_of_ten_thousand_cells_is_one_reach(spark, tune):
 
 def test_a_stored_network_traces_like_the_rasters(spark, tune, tmp_path):
     tune(TILE_BITS, 3)
-    tune(BROADCAST_ROWS, 0)
+    tune(BROADCAST_BYTES, 0)
     land = rasters(spark, random_raster(Random(5), SIDE), SIDE)
     points = [("a", WEST + 3100 * n, NORTH - 2300 * n) for n in range(12)]
     points = local_table(spark, points, POINTS)

@@ -6,13 +6,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tailwater.functions.times import iso_seconds
+from tailwater.functions.times import iso_seconds, utc
 from tailwater.operators.audit import freshness
 from tailwater.plans import history
 from tailwater.plans.refresh import ImpactMap, RunReport
 from tailwater.queries.inputs import AS_OF
+from tailwater.session import DOCUMENT_COPY_BYTES
 from tailwater.sinks import documents
-from tailwater.sinks.archive import ReachArchive
+from tailwater.sinks.archive import STAMP, ReachArchive
 from tailwater.sinks.histories import read_histories
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.tables import local_table
@@ -27,7 +28,9 @@ def files_in(folder: Path) -> dict[Path, bytes]:
 
 
 def features_in(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+    return [
+        json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +76,9 @@ def test_readers_see_the_newest_released_result_of_each_provider(spark, tmp_path
     ]
 
 
-def test_a_restart_repairs_a_timestamp_that_the_stopped_run_did_not_reach(spark, tmp_path, monkeypatch):
+def test_a_restart_repairs_a_timestamp_that_the_stopped_run_did_not_reach(
+    spark, tmp_path, monkeypatch
+):
     publication, write_text = Publication(spark, str(tmp_path)), Folder.write_text
 
     def fail_on_timestamps(folder, name, text):
@@ -96,7 +101,9 @@ def test_a_refresh_publishes_geojson_and_a_rerun_changes_nothing(spark, network,
     assert impact_map.refresh(status, network, run, "abc") == RunReport(["a", "b"], [], ["c"])
     assert impact_map.publication.completed_at() is None
     assert (tmp_path / "map" / "b_timestamp.txt").read_text() == "2024-01-30T23:55:00"
-    paths = {(u.provider, u.product): tmp_path / "map" / u.path for u in impact_map.publication.visible()}
+    paths = {
+        (u.provider, u.product): tmp_path / "map" / u.path for u in impact_map.publication.visible()
+    }
     assert all(path.is_dir() for path in paths.values()) and len(paths) == 8
     assert features_in(paths["b", "points_incl_48hrs"]) == []
     (line,) = features_in(paths["a", "reaches_excl_48hrs"])
@@ -125,7 +132,9 @@ def test_a_failed_history_run_leaves_both_earlier_histories(spark, tmp_path):
     log = [alert(1, ago(hours=9), "start"), alert(2, ago(hours=8, microseconds=1), "offline_start")]
     alerts, publication = table(spark, "monitor_alerts", log), Publication(spark, str(tmp_path))
     history.publish_histories(alerts, publication, Run.at(ago(hours=1)))
-    failing = alerts.repartition(1).selectExpr("* EXCEPT (seq)", "bigint(raise_error('lost')) AS seq")
+    failing = alerts.repartition(1).selectExpr(
+        "* EXCEPT (seq)", "bigint(raise_error('lost')) AS seq"
+    )
     with pytest.raises(Exception, match="lost"):
         history.publish_histories(failing, publication, Run.at(AS_OF))
     assert rows_of(read_histories(publication), "state", "stop_ts", "ongoing") == [
@@ -145,7 +154,9 @@ def test_a_column_document_of_many_parts_is_one_that_pandas_reads(spark, tmp_pat
     history.publish_histories(table(session, "monitor_alerts", log), publication, Run.at(AS_OF))
 
     for _ in range(2):
-        written = documents.write_history_columns(read_histories(publication), f"{tmp_path}/docs", ["a"])
+        written = documents.write_history_columns(
+            read_histories(publication), f"{tmp_path}/docs", ["a"]
+        )
 
     frame = pd.read_json(tmp_path / "docs" / "a_up_to_now.json")
     assert list(frame.columns) == ["monitor_id", "StartTime", "StopDateTime", "Duration"]
@@ -157,6 +168,26 @@ def test_a_column_document_of_many_parts_is_one_that_pandas_reads(spark, tmp_pat
     assert not list(tmp_path.glob("docs/_*"))
 
 
+def test_a_document_too_large_to_copy_stays_in_ordered_parts(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(DOCUMENT_COPY_BYTES.key, "100")
+    written = documents.Documents(session, str(tmp_path), [ODD_NAME], "kind", {"n": "n.json"})
+    items = [(ODD_NAME, "n", 0, number, str(number)) for number in range(200)]
+    schema = "provider string, kind string, section int, place int, text string"
+    written.write(local_table(session, items, schema), ["[", "]"])
+
+    (pointer,) = tmp_path.glob("*_n.json")
+    parts = [(tmp_path / part).read_text() for part in json.loads(pointer.read_text())["parts"]]
+    assert len(parts) > 1 and json.loads("".join(parts)) == list(range(200))
+    assert written.read_items().count() == 200
+
+
+def test_a_stamp_is_utc_even_in_an_hour_that_the_local_clock_skips(spark):
+    polls = local_table(spark, [(utc("2023-03-12 02:30:09.5"),)], "snapshot_ts timestamp")
+    assert rows_of(polls, STAMP) == [("230312_023009",)]
+
+
 def test_the_archive_only_grows_and_ignores_a_failed_load(spark, network, tmp_path, monkeypatch):
     older = [report("A", 9, poll=ago(hours=1)), report("A", 9, "idle", poll=ago(hours=2))]
     everything = table(spark, "monitor_status", [*older, report("A", 0), report("B", 2)])

@@ -14,7 +14,7 @@ from tailwater.queries import (
     streams_sql,
 )
 from tailwater.queries.catalogue import catalogue
-from tailwater.session import BROADCAST_ROWS, HOT_KEY_ROWS, TILE_BITS
+from tailwater.session import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_BITS
 from tests.comparing import assert_matches_sql
 
 QUERIES = catalogue()
@@ -56,7 +56,7 @@ def test_query_on_awkward_tables(spark, tune, awkward_tables, name):
     ],
 )
 def test_query_on_stored_tables_without_broadcasting_lookups(spark, tune, small_tables, name):
-    tune(BROADCAST_ROWS, 0)
+    tune(BROADCAST_BYTES, 0)
     assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)
 
 

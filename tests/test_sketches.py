@@ -31,9 +31,10 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, tables):
     estimates = rows_of(history.approx_duration_quantiles(spark, tables))
     assert {row[:2]: row[2] for row in estimates} == {key: len(v) for key, v in lengths.items()}
     for provider, month, n, *quantiles in estimates:
+        true = lengths[provider, month]
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             low, high = max(math.floor((q - 0.005) * n), 1), min(math.ceil((q + 0.005) * n) + 1, n)
-            assert lengths[provider, month][low - 1] <= estimate <= lengths[provider, month][high - 1]
+            assert true[low - 1] <= estimate <= true[high - 1]
 
 
 def test_distinct_monitors_are_within_five_percent(spark, tables):

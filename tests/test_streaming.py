@@ -18,7 +18,9 @@ def deliver(spark, tmp_path):
 
     def land_and_run(job: StreamJob, *deliveries: list[tuple]):
         for name, rows in zip(job.inputs, deliveries):
-            table(spark, name, rows).coalesce(1).write.parquet(f"{tmp_path}/in/{name}/{next(numbers)}")
+            table(spark, name, rows).coalesce(1).write.parquet(
+                f"{tmp_path}/in/{name}/{next(numbers)}"
+            )
         query = job.follow(f"{tmp_path}/in")
         query.awaitTermination()
         return query
@@ -48,7 +50,8 @@ def test_a_late_alert_never_sets_the_board_back(spark, tmp_path, deliver):
     job = alerts.MonitorState(spark, f"{tmp_path}/job")
     deliver(job, [alert(1, ago(hours=1), "start")])
     deliver(job, [alert(2, ago(days=90), "stop")])
-    assert rows_of(job.read(), "state", "last_seq", "last_stop_ts") == [("discharging", 1, ago(days=90))]
+    board = rows_of(job.read(), "state", "last_seq", "last_stop_ts")
+    assert board == [("discharging", 1, ago(days=90))]
 
 
 def test_a_late_poll_splits_a_gap(spark, tmp_path, deliver):
