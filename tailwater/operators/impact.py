@@ -24,13 +24,16 @@ from tailwater.operators.network.river import (
 )
 from tailwater.operators.sequences import UP_TO_HERE, over
 from tailwater.schemas import MONITOR, NODE, STEM
+from tailwater.session import parallelism
 
 PER_KM2 = "n_upstream * 1e6 / upstream_m2"
 
 
 def trace_downstream(placed: DataFrame, network: RiverNetwork) -> DataFrame:
     """One row per source and impacted cell, with the steps and metres travelled to get there."""
-    return network.cells(legs(placed)).selectExpr(
+    # Each source becomes hundreds of rows, so even a few of them are worth spreading.
+    spread = placed.repartition(parallelism(placed.sparkSession), *MONITOR)
+    return network.cells(legs(spread)).selectExpr(
         *MONITOR,
         "node_id",
         "source_hops - hops AS hop",

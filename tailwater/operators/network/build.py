@@ -101,7 +101,7 @@ class _TiledRasters:
         """The cells that drain over a tile border, each with all that drains through it."""
         bits = self.tile_bits
         rims = self.packed.mapInArrow(
-            lambda packed: tiles.survey_rims(packed, bits), tiles.RIM_SCHEMA
+            lambda packed: tiles.find_rims(packed, bits), tiles.RIM_SCHEMA
         )
         return borders.accumulate_rims(rims, self.block_bits).where(
             f"{tiles.square('next', bits)} != {tiles.square('cell', bits)}"

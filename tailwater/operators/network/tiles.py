@@ -132,7 +132,7 @@ class Tile:
         return ~np.isin(np.abs(self.target - self.cell), (1, 1 << 32))
 
 
-def survey_rims(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def find_rims(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Reduce each tile to the rim cells whose flow leaves it.
 
     An exit points over the border and carries all that the tile drains through it. Any other rim

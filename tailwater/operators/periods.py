@@ -17,7 +17,8 @@ from tailwater.functions.times import MINUTE, elapsed, instant
 from tailwater.operators.sequences import Sequences
 from tailwater.schemas import ALERT_KINDS, MONITOR
 
-IS_USABLE = f"(monitor_id IS NOT NULL AND ts IS NOT NULL AND {folded('kind')} IN {ALERT_KINDS})"
+KIND = folded("kind", ALERT_KINDS)
+IS_USABLE = f"(monitor_id IS NOT NULL AND ts IS NOT NULL AND {KIND} IN {ALERT_KINDS})"
 STATE_AFTER = """CASE kind WHEN 'start' THEN 'discharging' WHEN 'offline_start' THEN 'offline'
     ELSE 'idle' END"""
 DURATION_MIN = f"{elapsed('start_ts', 'stop_ts')} / {MINUTE}"
@@ -27,7 +28,7 @@ def usable_alerts(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame
     """The alerts with a monitor, a time no later than ``as_of`` and a known, normalised kind."""
     if as_of is not None:
         alerts = alerts.where(f"ts <= {instant(as_of)}")
-    return alerts.where(IS_USABLE).withColumn("kind", F.expr(folded("kind")))
+    return alerts.where(IS_USABLE).withColumn("kind", F.expr(KIND))
 
 
 def state_intervals(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:

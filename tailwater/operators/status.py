@@ -21,8 +21,9 @@ from tailwater.schemas import LOOK_BACK_HOURS, MONITOR, RECENT, SCENARIOS, STATE
 from tailwater.sources.tables import per_provider
 
 LABEL = "coalesce(name, permit, monitor_id)"
-STATE = f"IF({folded('state')} IN {STATES}, {folded('state')}, 'unknown')"
-IS_DISCHARGING = f"{folded('state')} <=> 'discharging'"
+STATE_WORD = folded("state", STATES)
+STATE = f"IF({STATE_WORD} IN {STATES}, {STATE_WORD}, 'unknown')"
+IS_DISCHARGING = f"{STATE_WORD} <=> 'discharging'"
 DETAILS = ["name", "permit", "x", "y"]
 
 

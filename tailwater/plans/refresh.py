@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.projection import with_lon_lat
+from tailwater.functions.times import EPOCH
 from tailwater.operators.impact import downstream_info
 from tailwater.operators.network import Rasters, RiverNetwork, Rivers
 from tailwater.operators.reaches import impacted_reaches
@@ -153,14 +154,19 @@ def refresh_from_landing(
     landing: str,
     tables: str,
     output: str,
-    run: Run,
+    run: Run | None = None,
     network: str | None = None,
     kinds: Sequence[str] = (REACHES, POINTS),
 ) -> RunReport:
-    """As ``refresh``, from the raw feeds in ``landing``, which it loads into ``<output>/feeds``."""
+    """As ``refresh``, from the raw feeds in ``landing``, which it loads into ``<output>/feeds``.
+
+    Without a ``run``, the run time is that of the newest poll that has landed.
+    """
     providers = read_table(spark, tables, "providers")
     store = StatusStore(spark, f"{output}/feeds")
     store.load(materialize(parse_lines(read_landed_lines(spark, landing), providers)))
+    status = store.status.read()
+    run = run or Run.at(max(newest_polls(status).values(), default=EPOCH))
     return ImpactMap(Publication(spark, output), kinds).refresh(
-        store.status.read(), open_rivers(spark, tables, network), run, provider_names(providers)
+        status, open_rivers(spark, tables, network), run, provider_names(providers)
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,8 +129,7 @@ def refresh_from_landed_feeds(
     inputs, landing = Inputs(spark, tables), new_workspace(spark, "landing")
     output = output or new_workspace(spark, "impact")
     land_lines(inputs.table("status_lines"), inputs.table("providers"), landing)
-    run = Run.at(datetime.now(timezone.utc))
-    refresh.refresh_from_landing(spark, landing, tables, output, run, kinds=[POINTS])
+    refresh.refresh_from_landing(spark, landing, tables, output, kinds=[POINTS])
     impact_map = ImpactMap(Publication(spark, output), [POINTS])
     points = read_points(impact_map.publication).join(impact_map.layers(), LAYER)
     return points.selectExpr(

@@ -67,7 +67,7 @@ def build_session(
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffled stage should have."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "0"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

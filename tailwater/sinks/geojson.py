@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.columns import named
 from tailwater.functions.payloads import json_value
-from tailwater.schemas import SCENARIOS
+from tailwater.schemas import FEATURE, SCENARIOS
 from tailwater.sinks.publication import Publication
 from tailwater.sources.geojson import parse_features
 
@@ -58,7 +58,7 @@ def write_features(features: DataFrame, path: str) -> None:
         coalesce(concat(',"id":', id), ''),
         ',"properties":', coalesce(properties, 'null'),
         ',"geometry":', coalesce({geometry}, 'null'), '}}')"""
-    features.selectExpr(f"{line} AS value").write.text(path)
+    features.sortWithinPartitions(*FEATURE).selectExpr(f"{line} AS value").write.text(path)
 
 
 def read_written_features(spark: SparkSession, path: str) -> DataFrame:

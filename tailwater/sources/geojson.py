@@ -7,10 +7,12 @@ MultiPolygon, so that one typed column serves them all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailwater.functions.columns import is_finite, named, text_literal
 from tailwater.functions.payloads import json_object, json_value, parsed_once
 from tailwater.schemas import FEATURE
+from tailwater.session import parallelism
 
 # How deeply each supported geometry type nests its numbers.
 DEPTHS = {
@@ -21,6 +23,8 @@ DEPTHS = {
     "Polygon": 3,
     "MultiPolygon": 4,
 }
+# A long document is spread over tasks in pieces of this many features.
+FEATURES_PER_PIECE = 1000
 PARTS_TYPE = "array<array<array<array<double>>>>"
 WRAPPING = "CASE geometry_type {} END".format(
     " ".join(f"WHEN '{name}' THEN {4 - depth}" for name, depth in DEPTHS.items())
@@ -56,7 +60,10 @@ def parse_collections(collections: DataFrame) -> DataFrame:
             "collection_id", "IF(readable, feature_idx, NULL) AS feature_idx", "provider", "payload"
         )
     )
-    return parse_features(entries)
+    piece = F.expr(f"feature_idx div {FEATURES_PER_PIECE}")
+    return parse_features(
+        entries.repartition(parallelism(entries.sparkSession), "collection_id", piece)
+    )
 
 
 def parse_features(entries: DataFrame) -> DataFrame:

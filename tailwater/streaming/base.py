@@ -6,6 +6,7 @@ Spark's own checkpoint, that makes a job resume after a stop without losing or r
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -140,11 +142,12 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, str(settings[key]))
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -8,6 +8,7 @@ from tailwater import cli
 from tailwater.queries.streams_sql import STREAM_MONITOR_STATE
 from tailwater.sources.tables import read_table
 from tailwater.streaming.alerts import MonitorState
+from tests.building import files_in
 from tests.comparing import assert_matches_sql
 
 
@@ -31,6 +32,10 @@ def test_one_provider_is_published_from_a_stored_network(run, tmp_path):
         "avenmere_up_to_now_offline.json",
     }
 
+    before = files_in(tmp_path)
+    assert run("refresh-provider", "--provider", "avenmere", "--output", tmp_path, *options) == 0
+    assert files_in(tmp_path) == before
+
 
 def test_a_refresh_that_lacks_a_provider_says_so(run, tmp_path):
     assert run("refresh", "--output", tmp_path, "--run-time", "2020-01-01") == cli.INCOMPLETE

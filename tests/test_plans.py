@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tailwater.functions.projection import with_lon_lat
 from tailwater.operators import impact, periods, reaches, reports, status
 from tailwater.operators.geometry import reproject_features
 from tailwater.queries.inputs import AS_OF, Inputs
-from tailwater.session import CHECKPOINT_DIR, new_workspace, shared_folder
+from tailwater.session import CHECKPOINT_DIR, materialize, new_workspace, shared_folder
+from tailwater.sources.geojson import read_features
 from tailwater.sources.status_feeds import parse_lines
+from tests.building import rows_of, table
 
 
 @pytest.fixture
@@ -54,15 +58,23 @@ def test_tracing_a_stored_network_takes_only_equi_joins_and_no_python(inputs, pl
         assert not re.search("Cartesian|NestedLoop|Python|InArrow|SinglePartition", text)
 
 
-def test_parsing_and_reprojection_need_no_shuffle_and_parse_once(inputs, plan):
+def test_parsing_and_reprojection_add_no_shuffle_and_parse_once(inputs, plan):
     parsed = parse_lines(inputs.table("status_lines"), inputs.table("providers"))
     accepted = parsed.where("reason IS NULL")
     assert plan(accepted).count("from_csv") == 1
-    for rows in (accepted, reproject_features(inputs.features()), with_lon_lat(inputs.status())):
+    features = materialize(inputs.features())
+    for rows in (accepted, reproject_features(features), with_lon_lat(inputs.status())):
         text = plan(rows)
         assert steps(text, "Exchange") == 0 and "Python" not in text
 
 
+def test_one_very_long_document_is_spread_over_tasks(spark):
+    document = json.dumps({"features": [{"geometry": None}] * 20_000})
+    features = read_features(table(spark, "geo_collections", [(1, "a", document)]))
+    sizes = rows_of(features.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 20_000 and max(sizes) <= (10_000,)
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_DIR) in new_workspace(spark, "job")
 

@@ -18,15 +18,11 @@ from tailwater.sinks.histories import read_histories
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.tables import local_table
 from tailwater.storage import Folder
-from tests.building import ago, alert, report, rows_of, table, valley
+from tests.building import ago, alert, files_in, report, rows_of, table, valley
 
 ODD_NAME = "b/c: 100% 'd'"
 
 
-def files_in(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 def features_in(folder: Path) -> list[dict]:
     return [
         json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()

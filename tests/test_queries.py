@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tailwater.queries import (
@@ -35,11 +37,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables) -> dict[str, Future]:
+    """The selected queries, run a few at a time, with tiny tiles and a low bar for hot keys."""
+    session = spark.newSession()
+    session.conf.set(TILE_BITS.key, "3")
+    session.conf.set(HOT_KEY_ROWS.key, "200")
+
+    def compute(name: str):
+        return QUERIES[name](session, awkward_tables).toArrow()
+
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compute, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_awkward_tables(spark, tune, awkward_tables, name):
-    tune(TILE_BITS, 3)
-    tune(HOT_KEY_ROWS, 200)
-    result = QUERIES[name](spark, awkward_tables).toArrow()
+def test_query_on_awkward_tables(awkward_results, awkward_tables, name):
+    result = awkward_results[name].result()
     assert result.num_rows
     assert_matches_sql(result, STATEMENTS[name], awkward_tables)
 
