@@ -30,6 +30,7 @@ from tailwater.operators.periods import as_spans, close_open_intervals, state_in
 from tailwater.operators.status import last_positions
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
+from tailwater.sources.tables import join_provider
 
 # What it takes for each score to reach 1.
 MISSED_DAYS = 7
@@ -121,7 +122,7 @@ def _against_peers(logged: DataFrame) -> DataFrame:
                 peers_since="sum(IF(day > last_day, count, 0))",
             )
         )
-        .join(usual, PEERS)
+        .join(materialize_lookup(usual), PEERS)
         .selectExpr(
             *MONITOR,
             "overrun",
@@ -147,6 +148,6 @@ def _position_scores(positions: DataFrame) -> DataFrame:
     middles = positions.where(has_position()).groupBy("provider").agg(*named(**quartiles))
     spread = f"greatest({distance('qx[0]', 'qy[0]', 'qx[2]', 'qy[2]')}, {MIN_SPREAD_M})"
     away = f"log1p({distance('x', 'y', 'qx[1]', 'qy[1]')} / {spread}) / log1p({SPREADS_AWAY})"
-    return positions.join(materialize_lookup(middles), "provider", "left").selectExpr(
+    return join_provider(positions, middles, "left").selectExpr(
         *MONITOR, f"IF({has_position()}, {away}, 1) AS position_score"
     )

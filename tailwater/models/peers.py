@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tailwater.functions.plane import has_position, square_index
 from tailwater.schemas import MONITOR
-from tailwater.session import materialize
+from tailwater.session import materialize, materialize_lookup
 
 PEERS = ["provider", "area"]
 WHOLE_PROVIDER = "*"
@@ -24,7 +24,7 @@ def with_peer_groups(monitors: DataFrame, positions: DataFrame) -> DataFrame:
     squares = positions.where(has_position()).selectExpr(*MONITOR, f"{square} AS square")
     located = materialize(monitors.join(squares, MONITOR, "left"))
     sizes = located.groupBy("provider", "square").count()
-    return located.join(sizes, ["provider", "square"], "left").selectExpr(
+    return located.join(materialize_lookup(sizes), ["provider", "square"], "left").selectExpr(
         *monitors.columns,
         f"IF(count >= {MIN_PEERS}, square, '{WHOLE_PROVIDER}') AS area",
         f"array_compact(array(square, '{WHOLE_PROVIDER}')) AS areas",

@@ -14,6 +14,7 @@ from tailwater.functions.times import DAY, HOUR, slots
 from tailwater.models.peers import PEERS, in_every_group, with_peer_groups
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
+from tailwater.sources.tables import join_provider
 
 SLOT = 3 * HOUR
 # A monitor's propensity starts from its provider's, which counts as this much time online.
@@ -50,7 +51,7 @@ def estimate_unseen(timeline: DataFrame, positions: DataFrame) -> DataFrame:
             )
         )
         .where("has_outage")
-        .join(if_all_online, PEERS)
+        .join(materialize_lookup(if_all_online), PEERS)
         .selectExpr(
             *PEERS,
             "slot",
@@ -84,4 +85,4 @@ def _propensities(timeline: DataFrame) -> DataFrame:
         *named(usual="coalesce(try_divide(sum(discharging), sum(online)), 0)")
     )
     share = f"(discharging + usual * {PRIOR_ONLINE}) / (online + {PRIOR_ONLINE})"
-    return monitors.join(providers, "provider").selectExpr(*MONITOR, f"{share} AS propensity")
+    return join_provider(monitors, providers).selectExpr(*MONITOR, f"{share} AS propensity")

@@ -13,6 +13,7 @@ from tailwater.operators.periods import IS_USABLE, STATE_AFTER, usable_alerts
 from tailwater.operators.sequences import Sequences, following, last_known, max_before
 from tailwater.operators.status import STATE
 from tailwater.schemas import MONITOR, SCENARIOS
+from tailwater.sources.tables import join_provider
 
 IMPACT_PRODUCTS = [f"{kind}_{scenario}" for kind in ("reaches", "points") for scenario in SCENARIOS]
 LATE_AFTER = HOUR
@@ -91,8 +92,9 @@ def freshness(
 ) -> DataFrame:
     """When each provider's products were last updated, and a '*' row for the last complete run."""
     key = ["provider", "product"]
-    expected = providers.selectExpr("provider", f"explode(array({text_list(products)})) AS product")
-    entries = manifest.join(expected, key, "left_semi")
+    listed = text_list(products)
+    expected = providers.selectExpr("provider", f"explode(array({listed})) AS product")
+    entries = join_provider(manifest, providers, "left_semi").where(f"product IN ({listed})")
     visible = entries.groupBy(*key).agg(
         *named(entry="max(struct(snapshot_ts, run_ts, run_id, n_rows))")
     )

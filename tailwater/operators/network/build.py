@@ -35,6 +35,7 @@ from tailwater.functions.columns import named
 from tailwater.operators.network import borders, tiles
 from tailwater.operators.placement import locate
 from tailwater.session import BLOCK_BITS, TILE_BITS, materialize_counting
+from tailwater.sources.tables import join_provider
 
 ROUTE_TYPE = "array<struct<stem: bigint, mouth_hops: int, below_m: double>>"
 LISTED_SCHEMA = (
@@ -74,7 +75,7 @@ def upstream_area(flow_cells: DataFrame, grid_meta: DataFrame) -> DataFrame:
     counts = tiled.meeting(tiled.crossings(), "next").applyInArrow(
         tiles.count_cells, "provider string, cell long, n_cells long"
     )
-    return counts.join(grid_meta, "provider").select(
+    return join_provider(counts, grid_meta).select(
         "provider", *named(node_id=NODE_ID, n_cells="n_cells", upstream_m2=UPSTREAM_M2)
     )
 
@@ -92,7 +93,7 @@ class _TiledRasters:
         tile_bits = TILE_BITS.get(flow_cells.sparkSession)
         block_bits = max(tile_bits, BLOCK_BITS.get(flow_cells.sparkSession))
         packed, n_tiles = materialize_counting(
-            tiles.pack_tiles(flow_cells, tile_bits, seeds).join(grid_meta, "provider")
+            join_provider(tiles.pack_tiles(flow_cells, tile_bits, seeds), grid_meta)
         )
         fit_one_block = n_tiles <= 4 ** (block_bits - tile_bits)
         return cls(packed, tile_bits, None if fit_one_block else block_bits)
@@ -118,7 +119,7 @@ def _as_nodes(listed: DataFrame, grid_meta: DataFrame) -> DataFrame:
     steps = tiles.D8_STEPS.items()
     id_steps = " ".join(f"WHEN {code} THEN {r}L * n_cols + {c}" for code, (r, c) in steps)
     diagonal_codes = tuple(code for code, (r, c) in steps if r and c)
-    return listed.join(grid_meta, "provider").selectExpr(
+    return join_provider(listed, grid_meta).selectExpr(
         "provider",
         f"{NODE_ID} AS node_id",
         f"IF(hops > 0, {NODE_ID} + CASE direction {id_steps} END, NULL) AS next_id",

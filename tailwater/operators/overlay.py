@@ -11,6 +11,7 @@ from tailwater.operators.impact import upstream_count
 from tailwater.operators.network.river import RiverNetwork, least, legs, stretches, total
 from tailwater.schemas import FEATURE, NODE, STEM
 from tailwater.session import materialize
+from tailwater.sources.tables import join_provider
 
 TILE_SIZES_M = (250, 1000, 10_000, 100_000)
 # Polygons meet cells on keys of one raster row by this many columns.
@@ -130,7 +131,7 @@ def covered_cells(areas: DataFrame, cells: DataFrame, grid_meta: DataFrame) -> D
 
     This is a scanline join: a cell is tested only against the few edges that reach its own row.
     """
-    centres = cells.join(grid_meta, "provider").selectExpr(
+    centres = join_provider(cells, grid_meta).selectExpr(
         *NODE,
         "x",
         "y",
@@ -171,7 +172,7 @@ def _ring_rows(areas: DataFrame, grid_meta: DataFrame) -> DataFrame:
         .selectExpr(*FEATURE, "provider", "posexplode(parts) AS (polygon_no, polygon)")
         .selectExpr("* EXCEPT (polygon)", "posexplode(polygon) AS (ring_no, ring)")
         .selectExpr("* EXCEPT (ring)", f"explode({edges}) AS e")
-        .join(grid_meta, "provider")
+        .transform(join_provider, grid_meta)
         .selectExpr("*", f"explode(sequence({row.format(north)}, {row.format(south)})) AS r")
         .where(f"y0 - (r + 0.5D) * cell_m BETWEEN {south} AND {north}")
         .groupBy(*FEATURE, "provider", "polygon_no", "ring_no", "r", "x0", "cell_m", "n_cols")

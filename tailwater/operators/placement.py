@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tailwater.functions.columns import is_finite, named
 from tailwater.functions.plane import around, distance, square_of
 from tailwater.schemas import MONITOR, NODE
+from tailwater.sources.tables import join_provider
 
 FRAME_COLUMNS = ["x0", "y0", "cell_m", "n_rows", "n_cols"]
 
@@ -21,7 +22,7 @@ def locate(points: DataFrame, grid_meta: DataFrame) -> DataFrame:
     inside = f"{down} >= 0 AND {down} < n_rows AND {right} >= 0 AND {right} < n_cols"
     centre = ("x0 + (c + 0.5D) * cell_m", "y0 - (r + 0.5D) * cell_m")
     return (
-        points.join(grid_meta, "provider", "left")
+        join_provider(points, grid_meta, "left")
         .selectExpr(
             "*", f"IF({inside}, int({down}), NULL) AS r", f"IF({inside}, int({right}), NULL) AS c"
         )

@@ -15,6 +15,7 @@ from tailwater.operators.status import DETAILS
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
 from tailwater.sinks.keyed_table import KeyedTable
+from tailwater.sources.tables import join_provider
 
 MONITOR_SCHEMA = "provider string, monitor_id string"
 LOG_SCHEMA = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, kind string, batch_no bigint"
@@ -122,7 +123,7 @@ class SpanTable:
         near = materialize(
             self.spans.read()
             .where(f"stop >= {earliest}")
-            .join(reach, MONITOR)
+            .join(materialize_lookup(reach), MONITOR)
             .where("stop >= low AND start <= high")
             .drop("low", "high")
         )
@@ -159,6 +160,6 @@ class MonitorRegister:
         """The register. A monitor is ``listed`` if its provider's newest poll still had it."""
         monitors = self.table.read()
         newest = monitors.groupBy("provider").agg(*named(newest_poll="max(last_seen)"))
-        return monitors.join(materialize_lookup(newest), "provider").selectExpr(
+        return join_provider(monitors, newest).selectExpr(
             *MONITOR, *DETAILS, "first_seen", "last_seen", "last_seen = newest_poll AS listed"
         )

@@ -131,7 +131,7 @@ def refresh_from_landed_feeds(
     land_lines(inputs.table("status_lines"), inputs.table("providers"), landing)
     refresh.refresh_from_landing(spark, landing, tables, output, kinds=[POINTS])
     impact_map = ImpactMap(Publication(spark, output), [POINTS])
-    points = read_points(impact_map.publication).join(impact_map.layers(), LAYER)
+    points = read_points(impact_map.publication).join(F.broadcast(impact_map.layers()), LAYER)
     return points.selectExpr(
         *LAYER, "node_id", "snapshot_ts", "n_upstream", "per_km2", JOINED_LABELS
     )

@@ -20,7 +20,7 @@ from tailwater.streaming.base import StreamJob, replay
 def stream_refresh_impact(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the published impact current as polls arrive, in place of a 15-minute schedule."""
     inputs, output = Inputs(spark, tables), output or new_workspace(spark, "impact")
-    rivers = inputs.rasters().below(inputs.status())
+    rivers = inputs.rasters().store(new_workspace(spark, "network"))
     job = status.ImpactRefresh(spark, output, rivers, provider_names(rivers.grid_meta))
     return _replayed(job, tables).select(
         "provider", "scenario", "node_id", "snapshot_ts", "n_upstream", "per_km2"

@@ -13,7 +13,7 @@ from tailwater.functions.payloads import csv_record, json_object, json_value, nu
 from tailwater.functions.times import ISO_SECONDS, parse_utc
 from tailwater.operators.status import corrected
 from tailwater.schemas import MONITOR, STATES, TABLE_SCHEMAS
-from tailwater.sources.tables import local_table
+from tailwater.sources.tables import join_provider, local_table
 from tailwater.storage import Folder
 
 FIELDS = ["id", "name", "permit", "x", "y", "status", "last_stop"]
@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame, providers: DataFrame, layouts: Layouts = LAYOU
         return f"CASE feed_layout {' '.join(cases)} END"
 
     return (
-        lines.join(providers, "provider", "left")
+        join_provider(lines, providers, "left")
         .selectExpr("*", parsed_once(by_layout(lambda layout: layout.record), "record"))
         .selectExpr("*", "record.*")
         .selectExpr(
@@ -168,7 +168,7 @@ def land_lines(
     for file_format in sorted({layout.file_format for layout in layouts.values()}):
         names = [name for name, layout in layouts.items() if layout.file_format == file_format]
         feeds = providers.where(f"feed_layout IN ({text_list(names)})")
-        landed = lines.join(feeds, "provider", "left_semi")
+        landed = join_provider(lines, feeds, "left_semi")
         write_files(landed, f"{landing}/{file_format}", file_format, "provider")
 
 

@@ -6,15 +6,30 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailwater.schemas import MAX_PROVIDERS, TABLE_SCHEMAS
 
+# These have one row per provider. Their length is checked when they are read.
+PROVIDER_TABLES = ("providers", "grid_meta")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if name in PROVIDER_TABLES:
+        return local_table(spark, per_provider(rows), TABLE_SCHEMAS[name])
+    return rows
+
+
+def join_provider(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table that has one row per provider, and so at most ``MAX_PROVIDERS`` rows.
+
+    It is always broadcast, because a shuffle on so few keys would give each provider one task.
+    """
+    return rows.join(F.broadcast(facts), "provider", how)
 
 
 def per_provider(rows: DataFrame) -> list[Row]:

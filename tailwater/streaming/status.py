@@ -21,7 +21,7 @@ from tailwater.sinks.geojson import read_points
 from tailwater.sinks.keyed_table import KeyedTable
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.status_feeds import parse_lines
-from tailwater.sources.tables import local_table, time_range
+from tailwater.sources.tables import join_provider, local_table, time_range
 from tailwater.streaming.base import StreamJob
 
 
@@ -65,7 +65,7 @@ class ImpactRefresh(StreamJob):
         """The impact points on show, with the snapshot that they show."""
         polls = self._polls_on_show().items()
         shown = local_table(self.spark, polls, "provider string, snapshot_ts timestamp")
-        return read_points(self.publication).join(shown, "provider")
+        return join_provider(read_points(self.publication), shown)
 
     def _polls_on_show(self) -> dict[str, datetime]:
         return {upload.provider: upload.snapshot_ts for upload in self.publication.visible()}

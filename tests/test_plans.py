@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from tailwater.functions.projection import with_lon_lat
 from tailwater.operators import impact, periods, reaches, reports, status
 from tailwater.operators.geometry import reproject_features
+from tailwater.operators.placement import locate
 from tailwater.queries.inputs import AS_OF, Inputs
-from tailwater.session import CHECKPOINT_DIR, materialize, new_workspace, shared_folder
+from tailwater.session import (
+    BROADCAST_BYTES,
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_measuring,
+    new_workspace,
+    shared_folder,
+)
+from tailwater.sources import tables
 from tailwater.sources.geojson import read_features
 from tailwater.sources.status_feeds import parse_lines
 from tests.building import rows_of, table
@@ -58,6 +67,28 @@ def test_tracing_a_stored_network_takes_only_equi_joins_and_no_python(inputs, pl
         assert not re.search("Cartesian|NestedLoop|Python|InArrow|SinglePartition", text)
 
 
+def test_no_stage_is_split_by_provider_alone_even_without_automatic_broadcasts(inputs, plan):
+    session = inputs.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, inputs.tables)
+    parsed = parse_lines(inputs.table("status_lines"), inputs.table("providers"))
+    for rows in (parsed, locate(inputs.status(), inputs.table("grid_meta"))):
+        assert steps(plan(rows), "Exchange") == 0
+
+
+def test_a_table_is_broadcast_only_while_it_measures_small(spark, tune):
+    tune(BROADCAST_BYTES, 100_000)
+    for width, is_small in ((10, True), (2000, False)):
+        rows = spark.range(100).selectExpr(f"repeat(string(id), {width}) AS text")
+        assert materialize_measuring(rows)[1] == is_small
+
+
+def test_too_many_providers_are_refused(inputs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PROVIDERS", 3)
+    with pytest.raises(ValueError, match="more than 3 providers"):
+        inputs.table("grid_meta")
+
+
 def test_parsing_and_reprojection_add_no_shuffle_and_parse_once(inputs, plan):
     parsed = parse_lines(inputs.table("status_lines"), inputs.table("providers"))
     accepted = parsed.where("reason IS NULL")
