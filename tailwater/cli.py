@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--inbox", required=True)
     command.add_argument("--every", help="such as '15 minutes'; else it stops once caught up")
     command.add_argument("--max-files", type=int, help="the most files to take in one batch")
-    command.add_argument("--lateness", help="such as '14 days': bounds state, drops later rows")
+    command.add_argument("--lateness", help="such as '14 days': later rows may be ignored")
 
     command = add("query", query, "--tables")
     command.add_argument("name", choices=catalogue(), metavar="name")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tailwater.functions.columns import named
 from tailwater.functions.times import instant
 from tailwater.operators.periods import DURATION_MIN
-from tailwater.operators.sequences import Sequences, previous, running_sum
+from tailwater.operators.sequences import Sequences, previous, sum_before
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize
 
@@ -45,13 +45,12 @@ def predict_durations(intervals: DataFrame, train_before: datetime) -> DataFrame
         .first()
     )
     prior = f"{PRIOR_WEIGHT * typical}D"
-    discharges = (
+    discharges = materialize(
         Sequences.of(ended, MONITOR, ["start_ts", "seq"])
-        .scan(_total=running_sum("label"), _n=running_sum("1"), _before=previous("label"))
-        .scan(_total_before=previous("_total"))
+        .scan(_total=sum_before("label"), _n=sum_before("1"), _last=previous("label"))
         .derive(
-            level=f"(coalesce(_total_before, 0) + {prior}) / (_n - 1 + {PRIOR_WEIGHT})",
-            last_length=f"coalesce(_before, {typical}D)",
+            level=f"coalesce((_total + {prior}) / (_n + {PRIOR_WEIGHT}), {typical}D)",
+            last_length=f"coalesce(_last, {typical}D)",
         )
         .rows()
     )

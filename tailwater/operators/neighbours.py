@@ -33,8 +33,7 @@ def co_discharging(
     spans = materialize(discharges.where("stop > start").select(*MONITOR, "start", "stop"))
     monitors = _paced(spans, positions)
     pairs = (
-        _overlaps(spans, spans, monitors, max_m)
-        .where("monitor_id < neighbour_id")
+        _overlaps(spans, spans, monitors, max_m, one_way=True)
         .groupBy(*MONITOR, "neighbour_id", "distance_m")
         .agg(*named(shared_time="sum(stop - start)"))
     )
@@ -44,8 +43,8 @@ def co_discharging(
         .join(others, ["provider", "neighbour_id"])
         .selectExpr(
             "provider",
-            "monitor_id AS monitor_a",
-            "neighbour_id AS monitor_b",
+            "least(monitor_id, neighbour_id) AS monitor_a",
+            "greatest(monitor_id, neighbour_id) AS monitor_b",
             "distance_m",
             f"shared_time / {HOUR} AS both_hours",
             "shared_time / (time + other_time - shared_time) AS overlap_share",
@@ -87,18 +86,29 @@ def _paced(spans: DataFrame, positions: DataFrame) -> DataFrame:
     return materialize_lookup(paces.join(positions.where(plane.has_position()), MONITOR))
 
 
-def _overlaps(own: DataFrame, other: DataFrame, monitors: DataFrame, max_m: float) -> DataFrame:
+def _overlaps(
+    own: DataFrame, other: DataFrame, monitors: DataFrame, max_m: float, one_way: bool = False
+) -> DataFrame:
     """One row for each own span and neighbour's span that overlap, cut to their shared time.
 
     A monitor meets a group in the slots of the calmer of the two. Chattering monitors thus meet
-    each other in short slots, which keeps the work linear in their spans.
+    each other in short slots, which keeps the work linear in their spans. With ``one_way``, two
+    monitors meet only once, on a visit by the calmer, since it is the visitor that is repeated.
     """
+    home = f"array(-bits, {plane.square_index('x', max_m)}, {plane.square_index('y', max_m)})"
+    visited = "array(-group_bits, square_x, square_y)"
     members = monitors.selectExpr("*", *plane.square_of("x", "y", max_m), "bits AS group_bits")
     visits = materialize_lookup(
         monitors.selectExpr("*", plane.around("x", "y", max_m))
         .join(members.groupBy(*GROUP).agg(*named(box=plane.BOX)), GROUP[:-1])
         .where(f"{plane.box_gap(plane.point_box('x', 'y'), 'box')} <= {max_m}")
-        .selectExpr(*GROUP, "monitor_id", "x", "y", "greatest(bits, group_bits) AS slot_bits")
+        .where(f"{home} <= {visited}" if one_way else "true")
+        .selectExpr(
+            *GROUP,
+            *("monitor_id", "x", "y"),
+            "greatest(bits, group_bits) AS slot_bits",
+            f"{one_way} AND {home} = {visited} AS is_mutual",
+        )
     )
     hosts = materialize_lookup(members.join(visits.select(*GROUP, "slot_bits").distinct(), GROUP))
 
@@ -121,6 +131,7 @@ def _overlaps(own: DataFrame, other: DataFrame, monitors: DataFrame, max_m: floa
             f"{plane.distance('x', 'y', 'other_x', 'other_y')} AS distance_m",
         )
         .where(f"start < stop AND monitor_id != neighbour_id AND distance_m <= {max_m}")
+        .where("NOT is_mutual OR monitor_id < neighbour_id")
     )
     # Two spans can share several slots. They count in the one where their shared time begins.
     return met.where("slot = start >> slot_bits").select(*own.columns, "neighbour_id", "distance_m")

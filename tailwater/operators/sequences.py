@@ -70,6 +70,12 @@ def running_sum(value: str) -> Scan:
     return Scan(value, "sum({})", UP_TO_HERE, "sum({})", "{own} + coalesce({carried}, 0)")
 
 
+def sum_before(value: str) -> Scan:
+    """The sum of the non-null ``value`` over the rows before this one; null in the first."""
+    combine = "coalesce({own} + {carried}, {own}, {carried})"
+    return Scan(value, "sum({})", BEFORE_HERE, "sum({})", combine)
+
+
 def max_before(value: str) -> Scan:
     """The greatest ``value`` among the rows before this one."""
     return Scan(value, "max({})", BEFORE_HERE, "max({})", "greatest({own}, {carried})")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,41 @@ from tailwater.streaming.base import StreamJob
 WINDOW = ["provider", "window_start"]
 
 
-class AlertJob(StreamJob):
-    """A job that must count a replayed alert once."""
+class DistinctAlertJob(StreamJob):
+    """A job that adds up alerts of some ``kinds``, and so must be given each of them only once.
 
-    def distinct_alerts(self, alerts: DataFrame, condition: str = "true") -> DataFrame:
-        wanted = usable_alerts(alerts).where(condition).drop("received_ts")
-        return self.into_state(wanted).dropDuplicates(["seq", "ts"])
+    With a ``lateness``, Spark's state remembers the alerts within the watermark. Without one that
+    state would grow for ever, so a table remembers them instead, and a batch reads only the part
+    of it that covers the batch's own times.
+    """
+
+    kinds = ALERT_KINDS
+    # Alerts that are equal in these columns are the same alert.
+    identity = f"{MONITOR_SCHEMA}, ts timestamp, kind string, seq bigint"
+
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+        super().__init__(spark, root, lateness)
+        self.rereads_batches = not lateness
+        self.seen = KeyedTable(spark, f"{root}/seen", f"{self.identity}, batch_no bigint", [])
+
+    @abstractmethod
+    def add(self, alerts: DataFrame, batch_no: int) -> None:
+        """Apply the alerts that no earlier batch had."""
+
+    def transform(self, alerts: DataFrame) -> DataFrame:
+        wanted = usable_alerts(alerts).where(F.col("kind").isin(*self.kinds))
+        wanted = wanted.select(*self.seen.columns[:-1])
+        return self.into_state(wanted).dropDuplicates() if self.lateness else wanted
+
+    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self.add(rows if self.lateness else self._unseen(rows, batch_no), batch_no)
+
+    def _unseen(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        if not self.seen.has_batch(batch_no):
+            earlier = self.seen.read().where(time_range(rows, "ts"))
+            unseen = rows.distinct().join(earlier, rows.columns, "left_anti")
+            self.seen.append(unseen.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+        return self.seen.read().where(f"batch_no = {batch_no}")
 
 
 class DischargeHistory(StreamJob):
@@ -75,48 +105,41 @@ class MonitorState(StreamJob):
         return self.board.read()
 
 
-class AlertCounts(StreamJob):
+class AlertCounts(DistinctAlertJob):
     """Alerts per provider, kind and quarter of an hour, without replays and re-sends."""
 
-    output_mode = "update"
+    identity = f"{MONITOR_SCHEMA}, ts timestamp, kind string"
 
     @cached_property
     def counts(self) -> KeyedTable:
-        schema = "provider string, window_start timestamp, " + ", ".join(
-            f"n_{kind}s bigint" for kind in ALERT_KINDS
-        )
-        return KeyedTable(self.spark, f"{self.root}/counts", schema, WINDOW)
+        figures = ", ".join(f"n_{kind}s bigint" for kind in ALERT_KINDS)
+        schema = f"provider string, window_start timestamp, {figures}"
+        return KeyedTable(self.spark, f"{self.root}/counts", schema, WINDOW, "window_start")
 
-    def transform(self, alerts: DataFrame) -> DataFrame:
-        return (
-            self.into_state(usable_alerts(alerts).select(*MONITOR, "ts", "kind"))
-            .dropDuplicates()
-            .groupBy("provider", F.window("ts", "15 minutes"))
-            .agg(*named(**{f"n_{kind}s": f"count_if(kind = '{kind}')" for kind in ALERT_KINDS}))
-            .selectExpr("* EXCEPT (window)", "window.start AS window_start")
-        )
-
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.counts.upsert(rows, batch_no)
+    def add(self, alerts: DataFrame, batch_no: int) -> None:
+        ones = {f"n_{kind}s": f"int(kind = '{kind}')" for kind in ALERT_KINDS}
+        window_start = F.window("ts", "15 minutes").start.alias("window_start")
+        rows = alerts.select("provider", window_start, *named(**ones))
+        self.counts.merge(rows, batch_no, **{name: f"sum({name})" for name in ones})
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
 
-class RecentDischargers(AlertJob):
+class RecentDischargers(DistinctAlertJob):
     """How many outfalls began discharging in each 48-hour window, sliding by six hours.
 
-    The stream counts starts per monitor and six-hour step, an eighth of the state that whole
-    windows would need. Each batch then adds up the windows around the steps that changed.
+    Starts are counted per monitor and six-hour step, an eighth of the rows that whole windows
+    would need. Each batch then adds up the windows around the steps that changed.
     """
 
-    output_mode = "update"
-    STEP_HOURS = 6
+    kinds = ("start",)
+    STEP = "6 hours"
 
     @cached_property
     def steps(self) -> KeyedTable:
         schema = f"{MONITOR_SCHEMA}, step timestamp, n bigint"
-        return KeyedTable(self.spark, f"{self.root}/steps", schema, [*MONITOR, "step"])
+        return KeyedTable(self.spark, f"{self.root}/steps", schema, [*MONITOR, "step"], "step")
 
     @cached_property
     def windows(self) -> KeyedTable:
@@ -124,18 +147,11 @@ class RecentDischargers(AlertJob):
             max_starts bigint"""
         return KeyedTable(self.spark, f"{self.root}/windows", schema, WINDOW)
 
-    def transform(self, alerts: DataFrame) -> DataFrame:
-        return (
-            self.distinct_alerts(alerts, "kind = 'start'")
-            .groupBy(*MONITOR, F.window("ts", f"{self.STEP_HOURS} hours"))
-            .count()
-            .selectExpr(*MONITOR, "window.start AS step", "count AS n")
-        )
-
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.steps.upsert(rows, batch_no)
-        touched = self._in_windows(rows.select("provider", "step").distinct())
-        nearby = self.steps.read().where(time_range(rows, "step", LOOK_BACK_HOURS * HOUR))
+    def add(self, alerts: DataFrame, batch_no: int) -> None:
+        starts = alerts.withColumns({"step": F.window("ts", self.STEP).start, "n": F.lit(1)})
+        self.steps.merge(starts, batch_no, n="sum(n)")
+        touched = self._in_windows(starts.select("provider", "step").distinct())
+        nearby = self.steps.read().where(time_range(starts, "step", LOOK_BACK_HOURS * HOUR))
         windows = (
             self._in_windows(nearby)
             .join(materialize_lookup(touched), WINDOW, "left_semi")
@@ -150,11 +166,11 @@ class RecentDischargers(AlertJob):
         return self.windows.read()
 
     def _in_windows(self, steps: DataFrame) -> DataFrame:
-        window = F.window("step", f"{LOOK_BACK_HOURS} hours", f"{self.STEP_HOURS} hours")
+        window = F.window("step", f"{LOOK_BACK_HOURS} hours", self.STEP)
         return steps.withColumn("window_start", window.start)
 
 
-class ChatterBursts(AlertJob):
+class ChatterBursts(DistinctAlertJob):
     """Bursts of many alerts in quick succession. A late alert can join two of them."""
 
     MAX_PAUSE = 10 * MINUTE
@@ -162,17 +178,12 @@ class ChatterBursts(AlertJob):
 
     @cached_property
     def bursts(self) -> SpanTable:
-        return SpanTable(
-            self.spark, f"{self.root}/bursts", self.MAX_PAUSE, ("n_alerts", "n_starts")
-        )
+        counts = ("n_alerts", "n_starts")
+        return SpanTable(self.spark, f"{self.root}/bursts", self.MAX_PAUSE, counts)
 
-    def transform(self, alerts: DataFrame) -> DataFrame:
-        return self.distinct_alerts(alerts).selectExpr(
-            *MONITOR, "ts", "1 AS n_alerts", "int(kind = 'start') AS n_starts"
-        )
-
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        self.bursts.apply(rows, batch_no)
+    def add(self, alerts: DataFrame, batch_no: int) -> None:
+        counted = alerts.selectExpr("*", "1 AS n_alerts", "int(kind = 'start') AS n_starts")
+        self.bursts.apply(counted, batch_no)
 
     def read(self) -> DataFrame:
         return (
@@ -188,14 +199,14 @@ class ChatterBursts(AlertJob):
         )
 
 
-class SiteWarnings(AlertJob):
+class SiteWarnings(DistinctAlertJob):
     """The sites that have had an outfall start discharging a short way upstream.
 
-    The stream keeps one total per monitor. Totals are then added up per cell, so that neither an
-    alert nor a monitor is ever paired with each site below it.
+    Starts are added up per monitor, and monitors per cell, so that neither an alert nor a monitor
+    is ever paired with each site below it.
     """
 
-    output_mode = "update"
+    kinds = ("start",)
     FIGURES = "n_warnings bigint, n_monitors bigint, first_ts timestamp, last_ts timestamp"
 
     def __init__(
@@ -209,46 +220,50 @@ class SiteWarnings(AlertJob):
         max_m: float = 2000,
     ):
         super().__init__(spark, root, lateness)
-        points = materialize(monitors.unionByName(sites, allowMissingColumns=True))
-        placed = materialize(rivers.below(points).place(points))
+        placed, _ = rivers.trace(monitors.unionByName(sites, allowMissingColumns=True))
+        placed = materialize(placed)
         outfalls, sites = placed.where("monitor_id IS NOT NULL"), placed.where("monitor_id IS NULL")
         self._outfalls = outfalls.selectExpr(*MONITOR, "node_id AS source_id")
         self._sites = sites.select(*FEATURE, *NODE)
         self._reach = materialize_lookup(cells_within_reach(outfalls, sites, max_m))
-        per_monitor = f"{MONITOR_SCHEMA}, source_id bigint, {self.FIGURES}"
+        per_monitor = f"{MONITOR_SCHEMA}, {self.FIGURES}"
         per_site = f"collection_id bigint, feature_idx int, {self.FIGURES}"
         self.totals = KeyedTable(spark, f"{root}/monitors", per_monitor, MONITOR)
         self.warned = KeyedTable(spark, f"{root}/sites", per_site, FEATURE)
 
-    def transform(self, alerts: DataFrame) -> DataFrame:
-        starts = self.distinct_alerts(alerts, "kind = 'start'").groupBy(*MONITOR)
-        return starts.agg(
-            *named(n_warnings="count(*)", n_monitors="1L", first_ts="min(ts)", last_ts="max(ts)")
-        )
+    def add(self, alerts: DataFrame, batch_no: int) -> None:
+        sums = {
+            "n_warnings": "sum(n_warnings)",
+            "n_monitors": "sum(n_monitors)",
+            "first_ts": "min(first_ts)",
+            "last_ts": "max(last_ts)",
+        }
+        starts = alerts.selectExpr(*MONITOR, "1 AS n_warnings", "ts AS first_ts", "ts AS last_ts")
+        self.totals.merge(starts, batch_no, **sums | {"n_monitors": "1L"})
 
-    def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         source = ["provider", "source_id"]
-        sums = named(
-            n_warnings="sum(n_warnings)",
-            n_monitors="sum(n_monitors)",
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-        )
-        changed = self._outfalls.join(rows, MONITOR)
-        self.totals.upsert(changed, batch_no)
-        touched = self._reach.join(changed, source, "left_semi")
-        per_source = self.totals.read().groupBy(*source).agg(*sums)
-        per_cell = per_source.join(self._reach, source).groupBy(*NODE).agg(*sums)
-        self.warned.upsert(
-            self._sites.join(per_cell.join(touched, NODE, "left_semi"), NODE), batch_no
+        changed = self._outfalls.join(starts.select(*MONITOR).distinct(), MONITOR)
+        touched_cells = (
+            self.totals.read()
+            .join(self._outfalls, MONITOR)
+            .groupBy(*source)
+            .agg(*named(**sums))
+            .join(self._reach, source)
+            .join(self._reach.join(changed, source, "left_semi"), NODE, "left_semi")
+            .groupBy(*NODE)
+            .agg(*named(**sums))
         )
+        self.warned.upsert(self._sites.join(touched_cells, NODE), batch_no)
 
     def read(self) -> DataFrame:
         return self.warned.read()
 
 
 class StartConfirmation(StreamJob):
-    """How long the live feed took to show each start: a join of the alert and status streams."""
+    """How long the live feed took to show each start: a join of the alert and status streams.
+
+    Its state holds the starts and the discharging reports, and only a ``lateness`` lets any go.
+    """
 
     inputs = ("monitor_alerts", "monitor_status")
     WAIT_MINUTES = 30

@@ -38,8 +38,8 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A streaming job with its checkpoint and tables under ``root``.
 
-    By default a row counts however late it comes, so no state is ever dropped. A job given a
-    ``lateness``, such as "14 days", may ignore rows later than that and keeps its state bounded.
+    By default a row counts however late it comes. A job given a ``lateness``, such as "14 days",
+    may ignore rows later than that, and so remember less. A job must keep the choice it began with.
     """
 
     inputs: tuple[str, ...] = ("monitor_alerts",)

@@ -13,6 +13,7 @@ from tailwater.operators.sequences import (
     previous,
     running_sum,
     slice_spans,
+    sum_before,
 )
 from tailwater.operators.spans import merge_spans, with_new_time
 from tailwater.session import HOT_KEY_ROWS
@@ -54,6 +55,7 @@ def test_scans_continue_across_slices(spark, distinct_times):
         before=previous("value"),
         after=following("value"),
         total=running_sum("value"),
+        total_before=sum_before("value"),
         highest=max_before("value"),
         last_two=last_known("IF(value = 2, seq, NULL)"),
     )
@@ -64,7 +66,8 @@ def test_scans_continue_across_slices(spark, distinct_times):
             twos = [None] + [seq for *_, seq, value in group[: n + 1] if value == 2]
             neighbours = ([None, *values][n], [*values, None][n + 1])
             highest = max(values[:n], default=None)
-            expected.append((*row, *neighbours, sum(values[: n + 1]), highest, twos[-1]))
+            totals = (sum(values[: n + 1]), sum(values[:n]) if n else None)
+            expected.append((*row, *neighbours, *totals, highest, twos[-1]))
     assert rows_of(scanned.rows()) == expected
 
 
