@@ -7,8 +7,8 @@ import pytest
 from tailwater.session import CHECKPOINT_DIR, Setting, build_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 
-# The tests are thousands of tiny jobs, on which the optimising compiler is wasted.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests are thousands of tiny jobs, which need neither a large heap nor the slow compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m"
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
