@@ -44,7 +44,10 @@ CROSSING_SCHEMA = f"{RIM_SCHEMA}, {Paths.SCHEMA}"
 
 @dataclass(frozen=True)
 class Wanted:
-    """Which cells to keep: those that drain so many cells and so many seeds."""
+    """Which cells to keep: those that drain so many cells and so many seeds.
+
+    A seed is a cell whose downstream path a job needs, usually because a monitor lies in it.
+    """
 
     min_cells: int = 1
     min_seeds: int = 0
@@ -83,14 +86,18 @@ def pack_tiles(flow_cells: DataFrame, bits: int, seeds: DataFrame | None = None)
 
 
 class Tile:
-    """The cells of one packed tile, in key order, followed by the foreign cells that feed it."""
+    """The cells of one packed tile, in key order, followed by the foreign cells that feed it.
+
+    ``cell`` and ``target`` are the keys of each and of the cell that it points at. ``n_cells`` and
+    ``n_seeds`` are what each brings: one cell of its own, or all that a foreign cell drains.
+    """
 
     def __init__(self, packed: pa.Table | pa.RecordBatch, crossings: pa.Table | None = None):
         self.provider = packed["provider"][0]
         self.corner = packed["tile"][0].as_py()
         codes = np.sort(packed["cells"][0].values.to_numpy()).astype(np.int64)
-        place, self.direction = codes >> CODE_BITS, codes & (1 << CODE_BITS) - 1
-        self.row, self.column = place >> MAX_TILE_BITS, place & (1 << MAX_TILE_BITS) - 1
+        place, self.direction = codes >> CODE_BITS, codes & ((1 << CODE_BITS) - 1)
+        self.row, self.column = place >> MAX_TILE_BITS, place & ((1 << MAX_TILE_BITS) - 1)
         self.cell = self.own = self.corner + (self.row << 32) + self.column
         step = KEY_STEP[self.direction]
         self.target = np.where(step, self.own + step, NOWHERE)
@@ -119,9 +126,9 @@ class Tile:
         """
         parent = self.forest.parent
         drains = parent != NOWHERE
-        most, first = np.zeros(len(parent) + 1, np.int64), np.full(
-            len(parent) + 1, np.iinfo(int).max
-        )
+        # Each array has a spare last entry, where the cells that drain to NOWHERE end up.
+        most = np.zeros(len(parent) + 1, np.int64)
+        first = np.full(len(parent) + 1, np.iinfo(np.int64).max)
         np.maximum.at(most, parent, drained)
         largest = drained == most[parent]
         np.minimum.at(first, parent[largest], self.cell[largest])
@@ -199,6 +206,7 @@ def list_nodes(packed: pa.Table, crossings: pa.Table, wanted: Wanted) -> pa.Tabl
         # Lengths come from whole step counts, so that equal paths always have equal lengths.
         return cell_m * (hops - diagonals + diagonals * math.sqrt(2))
 
+    # A route is the path's mouths and then the main stem, whose lowest cell is the outlet itself.
     stem, hops, diagonals = (
         np.insert(paths.mouths.values.field(name).to_numpy(), paths.mouths.offsets[1:], at_outlet)
         for name, at_outlet in (("cell", paths.anchor), ("hops", -1), ("diagonals", 0))
