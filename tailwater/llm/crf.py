@@ -21,7 +21,8 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability that each item has the label 1, given its whole chain."""
-        evidence = features @ self.weights
+        # A matrix product would round equal rows differently, depending on where they lie.
+        evidence = (features * self.weights).sum(axis=1)
         before, after = forward_backward(evidence, self.transitions, bounds)
         return sigmoid(before + evidence + after)
 
