@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tailwater.schemas import TABLE_SCHEMAS
-
 # The SQL reprojects by another series, which differs by up to a centimetre at the grid's edge.
 DEGREE_COLUMNS = ("lon", "lat", "min_lon", "min_lat", "max_lon", "max_lat")
 DEGREE_TOLERANCE = 2e-7
@@ -17,8 +16,8 @@ DEGREE_TOLERANCE = 2e-7
 
 def run_sql(sql: str, tables: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables}/{name}.parquet'")
+        for path in Path(tables).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 
