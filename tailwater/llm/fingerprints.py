@@ -1,29 +1,51 @@
 """Finding which documents share fingerprints, when there is one for every word of a corpus.
 
-Fingerprints travel in packed parcels, one for each chunk of text and shard, rather than as rows.
-A chunk settles the repeats within itself and sends each fingerprint once, so a passage that a
-third of all documents have weighs no more on its shard than one record for each chunk.
+Fingerprints travel in packed parcels rather than as rows: from each chunk of text to each *shard*
+of the index, and as hits back to each *home*, which is a bounded group of documents. A chunk
+settles the repeats within itself and sends each fingerprint once, so a passage that a third of all
+documents have weighs no more on its shard than one record for each chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tailwater.functions.columns import named
 from tailwater.llm.arrays import as_blobs, bin_of, mix, run_bounds
+from tailwater.session import parallelism
 
-# What a parcel holds: entries of the index, probes of it, or hits that a chunk found by itself.
-INDEXED, PROBE, SETTLED = range(3)
-PARCEL = "shard int, kind int, first_id long, id_steps binary, keys binary"
+Ids = TypeVar("Ids", np.ndarray, Column)
+
+# What a parcel holds: entries of the index, probes of it, or hits.
+INDEXED, PROBE, HIT = range(3)
+PARCEL = "target int, kind int, first_id long, id_steps binary, keys binary"
 FIRST_ID, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# The modulus and multiplier of the MINSTD generator.
+PRIME, MULTIPLIER = (1 << 31) - 1, 48271
+
+
+def home_of(ids: Ids, n_homes: int) -> Ids:
+    """Scatter ids by arithmetic that gives the same result in Spark and in NumPy."""
+    return (ids % PRIME + PRIME) * MULTIPLIER % PRIME % n_homes
+
+
+@dataclass(frozen=True)
+class Hits:
+    """The keys that link some documents with others."""
+
+    ids: np.ndarray
+    keys: np.ndarray
+
+    def include(self, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return pd.Index(keys.astype(self.keys.dtype) ^ mix(ids)).isin(self.keys ^ mix(self.ids))
 
 
 @dataclass(frozen=True)
@@ -31,64 +53,41 @@ class Exchange:
     """A fingerprint is a key of ``key_type`` within one of ``n_shards``."""
 
     n_shards: int
-    n_partitions: int
+    n_homes: int
     key_type: type[np.unsignedinteger]
 
     def parcels(self, kind: int, ids: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> pa.Table:
         """Pack keys with their documents' ids. The upper bits of ``routes`` choose the shard."""
-        shards = bin_of(routes, self.n_shards).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(ids, kind="stable")
-        order = order[np.argsort(shards[order], kind="stable")]
-        ids, shards = ids[order], shards[order]
-        bounds = run_bounds(shards)
-        steps = np.diff(ids, prepend=ids[:1]).view(np.uint64)
-        steps[bounds[:-1]] = 0
-        columns = {
-            "shard": shards[bounds[:-1]].astype(np.int32),
-            "kind": np.full(len(bounds) - 1, kind, np.int32),
-            "first_id": ids[bounds[:-1]],
-            "id_steps": as_blobs(steps.astype(np.min_scalar_type(steps.max(initial=0))), bounds),
-            "keys": as_blobs(keys[order].astype(self.key_type), bounds),
-        }
-        return pa.table(columns)
+        return self._pack(kind, ids, keys, bin_of(routes, self.n_shards))
 
     def settled(self, ids: np.ndarray, keys: np.ndarray) -> pa.Table:
-        return self.parcels(SETTLED, ids, keys, mix(ids))
+        """Pack the hits that a chunk found by itself, which any shard passes on."""
+        return self.parcels(HIT, ids, keys, mix(ids))
 
-    def hits(self, parcels: DataFrame) -> DataFrame:
-        """For each ``doc_id``, its ``hits``: the keys that link it with another document.
+    def match(self, parcels: DataFrame) -> DataFrame:
+        """Parcels of hits, whose ``target`` is their documents' home.
 
-        They are those indexed for an earlier document, and its indexed ones that a later probes.
+        A document's hits are its keys that an earlier one has indexed, and those that it has
+        indexed and a later one probes.
         """
 
         def match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-            for _, of_shard in groupby(rows, itemgetter("shard")):
-                ids, keys = self._match(list(of_shard))
-                order = np.argsort(ids)
-                bounds = run_bounds(ids[order])
-                columns = {"doc_id": ids[order[bounds[:-1]]], "keys": as_blobs(keys[order], bounds)}
-                yield pa.record_batch(columns)
-
-        return (
-            parcels.repartitionById(self.n_partitions, "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(match_shards, "doc_id long, keys binary")
-            .groupBy("doc_id")
-            .agg(*named(hits="collect_list(keys)"))
-        )
+            for _, of_shard in groupby(rows, itemgetter("target")):
+                ids, keys = self._match_shard(list(of_shard))
+                yield from self._pack(HIT, ids, keys, home_of(ids, self.n_homes)).to_batches()
 
-    def is_hit(self, hits: pa.ListArray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Whether each of ``keys`` is among the ``hits`` of its row."""
-        found = [np.frombuffer(b"".join(blobs or []), self.key_type) for blobs in hits.to_pylist()]
-        salts = mix(np.arange(len(found)))
-        known = np.concatenate([keys ^ salt for keys, salt in zip(found, salts)])
-        return pd.Index(keys.astype(self.key_type) ^ salts[rows]).isin(known)
+        n_tasks = min(self.n_shards, parallelism(parcels.sparkSession))
+        dealt = parcels.repartitionById(n_tasks, "target").sortWithinPartitions("target")
+        return dealt.mapInArrow(match_shards, PARCEL)
 
-    def _match(self, parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    def hits(self, parcels: pa.Table) -> Hits:
+        return Hits(*self._unpack(parcels.to_pylist()))
+
+    def _match_shard(self, parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         (ids, keys), (probe_ids, probe_keys), settled = (
-            self._unpack([parcel for parcel in parcels if parcel["kind"] == kind])
-            for kind in (INDEXED, PROBE, SETTLED)
+            self._unpack(parcel for parcel in parcels if parcel["kind"] == kind)
+            for kind in (INDEXED, PROBE, HIT)
         )
         entries, index = pd.factorize(keys)
         probed = pd.Index(index).get_indexer(probe_keys)
@@ -101,11 +100,32 @@ class Exchange:
         hits = zip((ids[own], keys[own]), (probe_ids[later], probe_keys[later]), settled)
         return tuple(map(np.concatenate, hits))
 
-    def _unpack(self, parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        ids, key_size = [np.empty(0, np.int64)], np.dtype(self.key_type).itemsize
+    def _pack(self, kind: int, ids: np.ndarray, keys: np.ndarray, targets: np.ndarray) -> pa.Table:
+        """One parcel for each target. Its ids rise, and are stored as the steps between them."""
+        order = np.argsort(ids, kind="stable")
+        order = order[np.argsort(_narrowed(targets[order]), kind="stable")]
+        ids, targets = ids[order], targets[order]
+        bounds = run_bounds(targets)
+        steps = np.diff(ids, prepend=ids[:1]).view(np.uint64)
+        steps[bounds[:-1]] = 0
+        columns = {
+            "target": targets[bounds[:-1]].astype(np.int32),
+            "kind": np.full(len(bounds) - 1, kind, np.int32),
+            "first_id": ids[bounds[:-1]],
+            "id_steps": as_blobs(_narrowed(steps), bounds),
+            "keys": as_blobs(keys[order].astype(self.key_type), bounds),
+        }
+        return pa.table(columns)
+
+    def _unpack(self, parcels: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+        ids, keys = [np.empty(0, np.int64)], [np.empty(0, self.key_type)]
         for parcel in parcels:
-            step_size = len(parcel["id_steps"]) * key_size // len(parcel["keys"])
-            steps = np.frombuffer(parcel["id_steps"], f"u{step_size}")
+            keys.append(np.frombuffer(parcel["keys"], self.key_type))
+            step_bytes = len(parcel["id_steps"]) // len(keys[-1])
+            steps = np.frombuffer(parcel["id_steps"], f"u{step_bytes}")
             ids.append(np.cumsum(steps, dtype=np.uint64).view(np.int64) + parcel["first_id"])
-        keys = np.frombuffer(b"".join(parcel["keys"] for parcel in parcels), self.key_type)
-        return np.concatenate(ids), keys
+        return np.concatenate(ids), np.concatenate(keys)
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))

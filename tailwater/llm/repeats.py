@@ -14,11 +14,14 @@ Windows are compared by a 64-bit hash, within a shard that a second hash chooses
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import functions as F
 
 from tailwater.llm.arrays import (
     MIX_SECOND,
@@ -31,13 +34,14 @@ from tailwater.llm.arrays import (
     owners,
     run_bounds,
 )
-from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange
-from tailwater.llm.tasks import ids_and_texts, map_chunks
+from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange, home_of
+from tailwater.llm.tasks import ROW_BYTES, ids_and_texts, map_chunks
 from tailwater.llm.text import Words, spaced_words
 from tailwater.session import parallelism
 
 # A shard of fingerprints, which one task holds at a time, stands for at most this much text.
 SHARD_TEXT_BYTES = 24 << 20
+# The text of a chunk, and of a home.
 CHUNK_BYTES = 2 << 20
 RESULT = (
     "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, "
@@ -55,62 +59,87 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     A null text comes back empty. A document never repeats itself, nor do rows that share an id
     repeat each other. A row with a null id is neither earlier nor later than any, and stays whole.
     """
-    texts, block = ids_and_texts(docs), (window + 1) // 2
-    (n_bytes,) = texts.selectExpr("1 + coalesce(sum(octet_length(text)), 0)").first()
-    n_tasks = parallelism(docs.sparkSession)
-    n_shards = n_tasks * math.ceil(n_bytes / SHARD_TEXT_BYTES / n_tasks)
-    anchors, extensions = (Exchange(n_shards, n_tasks, key) for key in (np.uint32, np.uint64))
-
-    def index_and_probe(chunk: pa.RecordBatch) -> list:
-        chunk = chunk.sort_by("doc_id")
-        words = spaced_words(chunk["text"])
-        rows, starts = words.windows(block)
-        ids, keys = chunk["doc_id"].to_numpy()[rows], RollingHash(words.hashes()).of(starts, block)
+    texts = ids_and_texts(docs)
+    (n_bytes,) = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards, n_homes = (
+        max(math.ceil((n_bytes or 0) / size), cores) for size in (SHARD_TEXT_BYTES, CHUNK_BYTES)
+    )
+    search = _Search(window, *(Exchange(n_shards, n_homes, key) for key in (np.uint32, np.uint64)))
+
+    # Both uses of these groups read the same shuffle, so the texts are moved only once.
+    home = home_of(F.coalesce("doc_id", F.xxhash64("text")), n_homes).cast("int")
+    homes = texts.withColumn("home", home).groupBy("home")
+
+    def with_hits(exchange: Exchange, parcels: DataFrame) -> PandasCogroupedOps:
+        return homes.cogroup(exchange.match(parcels).groupBy("target"))
+
+    probes = map_chunks(texts, search.index_and_probe, PARCEL, CHUNK_BYTES)
+    extended = with_hits(search.anchors, probes).applyInArrow(
+        lambda own, hits: search.extend_hits(own, hits), PARCEL
+    )
+    return with_hits(search.extensions, extended).applyInArrow(
+        lambda own, hits: search.cut_repeats(own, hits), RESULT
+    )
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The three steps, each for one bounded group of documents."""
+
+    window: int
+    anchors: Exchange
+    extensions: Exchange
+
+    @property
+    def block(self) -> int:
+        return (self.window + 1) // 2
+
+    def index_and_probe(self, docs: pa.RecordBatch) -> list[pa.Array]:
+        docs = docs.filter(docs["doc_id"].is_valid()).sort_by("doc_id")
+        words = spaced_words(docs["text"])
+        rows, starts = words.windows(self.block)
+        ids = docs["doc_id"].to_numpy()[rows]
+        keys = RollingHash(words.hashes()).of(starts, self.block)
         first, last = _first_and_last(keys)
-        blocks = np.flatnonzero((starts - words.bounds[rows]) % block == 0)
+        blocks = np.flatnonzero((starts - words.bounds[rows]) % self.block == 0)
         blocks = blocks[~pd.Index(keys[blocks]).duplicated()]
         probes, local = last == np.arange(len(keys)), ids[first] < ids[last]
-        return _columns(
-            anchors.parcels(INDEXED, ids[blocks], keys[blocks], keys[blocks]),
-            anchors.parcels(PROBE, ids[probes], keys[probes], keys[probes]),
-            anchors.settled(ids[local], keys[local]),
-        )
-
-    def extend_hits(chunk: pa.RecordBatch) -> list:
-        chunk = chunk.sort_by("doc_id")
-        words = spaced_words(chunk["text"])
-        hashes, (rows, starts) = words.hashes(), words.windows(block)
+        parcels = [
+            self.anchors.parcels(INDEXED, ids[blocks], keys[blocks], keys[blocks]),
+            self.anchors.parcels(PROBE, ids[probes], keys[probes], keys[probes]),
+            self.anchors.settled(ids[local], keys[local]),
+        ]
+        return [column.combine_chunks() for column in pa.concat_tables(parcels).columns]
+
+    def extend_hits(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+        hits = self.anchors.hits(parcels)
+        docs = docs.filter(pc.is_in(docs["doc_id"], pa.array(hits.ids))).sort_by("doc_id")
+        doc_ids, words = docs["doc_id"].to_numpy(), spaced_words(docs["text"])
+        hashes, (rows, starts) = words.hashes(), words.windows(self.block)
         rolling = RollingHash(hashes)
-        hits = starts[anchors.is_hit(chunk["hits"], rows, rolling.of(starts, block))]
-        leads_to_hit = covered(np.maximum(hits - block + 1, 0), hits + 1, len(hashes))
-        rows, starts = words.windows(window)
+        anchored = starts[hits.include(doc_ids[rows], rolling.of(starts, self.block))]
+        leads_to_hit = covered(np.maximum(anchored - self.block + 1, 0), anchored + 1, len(hashes))
+
+        rows, starts = words.windows(self.window)
         rows, starts = rows[leads_to_hit[starts]], starts[leads_to_hit[starts]]
-        ids, keys = chunk["doc_id"].to_numpy()[rows], rolling.of(starts, window)
+        ids, keys = doc_ids[rows], rolling.of(starts, self.window)
         first, _ = _first_and_last(keys)
         sent, local = first == np.arange(len(keys)), ids[first] < ids
-        routes = RollingHash(hashes, MIX_SECOND).of(starts[sent], window)
-        return _columns(
-            extensions.parcels(INDEXED, ids[sent], keys[sent], routes),
-            extensions.settled(ids[local], keys[local]),
-        )
-
-    def cut_repeats(chunk: pa.RecordBatch) -> list:
-        words = spaced_words(chunk["text"])
-        rows, starts = words.windows(window)
-        keys = RollingHash(words.hashes()).of(starts, window)
-        repeated = starts[extensions.is_hit(chunk["hits"], rows, keys)]
-        is_cut = covered(repeated, repeated + window, len(words.starts))
-        n_removed = list_sums(is_cut, words.bounds)
-        return [chunk["doc_id"], words.counts, n_removed, *_without(words, is_cut)]
-
-    # Both joins read this same table, so Spark shuffles the texts only once.
-    known = texts.where("doc_id IS NOT NULL")
-    anchored = anchors.hits(map_chunks(known, index_and_probe, PARCEL, CHUNK_BYTES))
-    extended = map_chunks(known.join(anchored, "doc_id"), extend_hits, PARCEL, CHUNK_BYTES)
-    judged = known.join(extensions.hits(extended), "doc_id", "left").unionByName(
-        texts.where("doc_id IS NULL"), allowMissingColumns=True
-    )
-    return map_chunks(judged, cut_repeats, RESULT)
+        routes = RollingHash(hashes, MIX_SECOND).of(starts[sent], self.window)
+        asked = self.extensions.parcels(INDEXED, ids[sent], keys[sent], routes)
+        return pa.concat_tables([asked, self.extensions.settled(ids[local], keys[local])])
+
+    def cut_repeats(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+        words = spaced_words(docs["text"])
+        rows, starts = words.windows(self.window)
+        ids, has_id = docs["doc_id"].fill_null(0).to_numpy(), docs["doc_id"].is_valid().to_numpy()
+        keys = RollingHash(words.hashes()).of(starts, self.window)
+        repeated = starts[self.extensions.hits(parcels).include(ids[rows], keys) & has_id[rows]]
+        is_cut = covered(repeated, repeated + self.window, len(words.starts))
+        columns = [docs["doc_id"], words.counts, list_sums(is_cut, words.bounds)]
+        names = ["doc_id", "n_words", "n_removed", "repeats", "text"]
+        return pa.table([*columns, *_without(words, is_cut)], names)
 
 
 def _first_and_last(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +151,6 @@ def _first_and_last(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[numbers], last[numbers]
 
 
-def _columns(*parcels: pa.Table) -> list[pa.Array]:
-    return [column.combine_chunks() for column in pa.concat_tables(parcels).columns]
-
-
 def _without(words: Words, is_cut: np.ndarray) -> tuple[pa.ListArray, pa.StringArray]:
     """Each text's maximal runs of cut words, and the text without them and the blanks after."""
     rows = owners(words.bounds)
