@@ -28,8 +28,11 @@ SAMPLE_SIZE = 20_000
 MAX_TERMS, MAX_TERM_LETTERS, MIN_LIFT = 4096, 40, 3
 # A term may be misspelled once from the first of these lengths on, and twice from the second.
 EDIT_LENGTHS = (5, 12)
-MISSPELLING_WEIGHT = 0.8
-SPARSITY_PENALTY, SIZE_PENALTY = 0.05, 0.05
+MISSPELLING_WEIGHT, MOST_STRENGTH = 0.8, 4
+# Among so many words, one with this log likelihood ratio is as likely a term as an accident.
+EVEN_ODDS_SURPRISE = 8
+# The L2 penalty of the weights, and the weight below which a word is left out of the lexicon.
+PENALTY, MIN_WEIGHT = 0.05, 0.2
 # Double quotation marks: the straight one, and those that open or close in European languages.
 QUOTATION_MARKS = '"“”„«»'
 
@@ -97,9 +100,9 @@ class ToxicityModel:
         counts *= [word not in self.harmless for word in spellings(words, hits)]
         pairs = np.stack([owners(words.bounds)[hits], terms])
         (rows, terms), pair = np.unique(pairs, axis=1, return_inverse=True)
-        # Repeating a term adds less and less: at most as much as using it once did.
+        # Repeating a term adds less and less, so no flood of one weak term makes a text toxic.
         totals = np.bincount(pair.ravel(), counts, len(rows))
-        return words.counts, rows, terms, 2 * totals / (1 + totals)
+        return words.counts, rows, terms, MOST_STRENGTH * totals / (MOST_STRENGTH - 1 + totals)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """The probability that each text is toxic, and the terms that it uses."""
@@ -120,9 +123,9 @@ def fit_toxicity(
     """
     sample = store(labelled_sample(docs, labels, sample_size))
     vocabulary = store(_vocabulary(sample))
-    candidates = [Term(word, 0, trust=0) for word in _typical_words(vocabulary, sample)]
-    bias, length_weight, *weights = _regress(sample, ToxicityModel(candidates, 0, context=context))
-    terms = [Term(term.word, weight) for term, weight in zip(candidates, weights) if weight > 0]
+    candidates = _typical_words(vocabulary, sample)
+    bias, length_weight, weights = _regress(_examples(sample, candidates.word, context), candidates)
+    terms = [term for term in map(Term, candidates.word, weights) if term.weight >= MIN_WEIGHT]
     variants = _variants(vocabulary, ToxicityModel(terms, 0).lexicon)
     harmless = frozenset(variants.word[variants.n_clean >= variants.n_toxic])
     return ToxicityModel(list(_with_trust(terms, variants)), bias, length_weight, harmless, context)
@@ -188,22 +191,23 @@ def _vocabulary(sample: DataFrame) -> DataFrame:
     )
 
 
-def _typical_words(vocabulary: DataFrame, sample: DataFrame) -> list[str]:
-    """The words that are most surely more common in toxic texts, by their likelihood ratio."""
-    n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if not n_toxic or not n_clean:
-        return []
+def _typical_words(vocabulary: DataFrame, sample: DataFrame) -> pd.DataFrame:
+    """The words most surely more common in toxic texts. ``surprise`` is a log likelihood ratio."""
+    sizes = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    n_toxic, n_clean = (F.nullifzero(F.lit(size)) for size in sizes)
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     pooled = (toxic + clean) / (n_toxic + n_clean)
     surprise = toxic * F.log(toxic / n_toxic / pooled)
     surprise += F.zeroifnull(clean * F.log(clean / n_clean / pooled))
     typical = vocabulary.where((toxic > 1) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
-    return [row.word for row in typical.orderBy(surprise.desc(), "word").take(MAX_TERMS)]
+    ranked = typical.withColumn("surprise", surprise).orderBy(F.desc("surprise"), "word")
+    return ranked.limit(MAX_TERMS).toArrow().to_pandas()
 
 
-def _regress(sample: DataFrame, model: ToxicityModel) -> list[float]:
-    """Fit the bias, the length's weight and the terms' weights. Only the bias is negative."""
-    shared, n_terms = Shared(sample.sparkSession, model), len(model.terms)
+def _examples(sample: DataFrame, words: Iterable[str], context: Context) -> pa.Table:
+    """Each example's label, number of words, and the candidates that it has with their strength."""
+    exact = ToxicityModel([Term(word, 0, trust=0) for word in words], 0, context=context)
+    shared = Shared(sample.sparkSession, exact)
 
     def term_evidence(chunk: pa.RecordBatch) -> list:
         n_words, rows, terms, strengths = shared.get().evidence(chunk["text"])
@@ -213,21 +217,38 @@ def _regress(sample: DataFrame, model: ToxicityModel) -> list[float]:
 
     schema = "draw long, label int, n_words long, terms array<long>, strengths array<double>"
     examples = map_chunks(sample.withColumn("draw", F.xxhash64("text")), term_evidence, schema)
-    _, labels, n_words, terms, strengths = (
-        column.combine_chunks() for column in examples.toArrow().sort_by("draw").columns
-    )
+    return examples.toArrow().sort_by("draw").drop_columns("draw")
+
+
+def _regress(examples: pa.Table, candidates: pd.DataFrame) -> tuple[float, float, list[float]]:
+    """Fit the bias, the length's weight and the candidates' weights.
+
+    Most terms are rare, so they share one weight, each as far as its counts make it credible. A
+    term departs from that the more freely, the surer it is.
+    """
+    labels, n_words, terms, strengths = (column.combine_chunks() for column in examples.columns)
     labels, lengths = labels.to_numpy(), _length_feature(n_words.to_numpy())
     rows = terms.value_parent_indices().to_numpy()
     terms, strengths = terms.flatten().to_numpy(), strengths.flatten().to_numpy()
+    sureness = sigmoid(candidates.surprise.to_numpy() - EVEN_ODDS_SURPRISE)
+    toxic_share = candidates.n_toxic / (candidates.n_toxic + candidates.n_clean + 1)
+    credit = sureness * toxic_share.to_numpy()
+
+    def weights_of(parameters: np.ndarray) -> np.ndarray:
+        return parameters[2] * credit + parameters[3:]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        log_odds = np.bincount(rows, parameters[2:][terms] * strengths, len(labels))
+        weights = weights_of(parameters)
+        log_odds = np.bincount(rows, weights.clip(0)[terms] * strengths, len(labels))
         errors = sigmoid(log_odds + parameters[0] - parameters[1] * lengths) - labels
-        of_terms = np.bincount(terms, errors[rows] * strengths, n_terms) + SPARSITY_PENALTY
-        return np.r_[errors.sum(), -errors @ lengths, of_terms] + SIZE_PENALTY * parameters
-
-    bias, *weights = minimise(gradient, 2 + n_terms, np.r_[-np.inf, np.zeros(1 + n_terms)]).tolist()
-    return [min(bias, -1.0), *weights]
+        of_terms = np.bincount(terms, errors[rows] * strengths, len(credit)) * (weights >= 0)
+        slopes = np.r_[errors.sum(), -errors @ lengths, of_terms @ credit, of_terms]
+        return slopes + PENALTY * parameters / np.r_[1, 1, 1, sureness]
+
+    floor = np.r_[-np.inf, 0, 0, np.full(len(credit), -np.inf)]
+    fitted = minimise(gradient, len(floor), floor)
+    # A text without any term is never toxic, however many of the examples were.
+    return min(float(fitted[0]), -1.0), float(fitted[1]), weights_of(fitted).tolist()
 
 
 def _variants(vocabulary: DataFrame, lexicon: FuzzyLexicon) -> pd.DataFrame:
