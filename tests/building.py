@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.operators.network import Rasters
@@ -15,6 +16,7 @@ from tailwater.sources.tables import local_table
 # Four rows of three 1 km cells, with all eight directions and two outlets.
 VALLEY = [[2, 4, 8], [1, 4, 16], [128, 4, 32], [64, 0, 0]]
 WEST, NORTH = 500_000, 200_000
+POSITIONS = "provider string, monitor_id string, x double, y double"
 
 
 def ago(**length: float) -> datetime:
@@ -32,6 +34,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """Fail unless the frame has just these rows, given in order, up to rounding."""
+    assert list(expected) == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in rows_of(frame)
+    ]
+
+
+def spans(spark: SparkSession, *periods: tuple) -> DataFrame:
+    """Periods given as monitor, start, stop and, unless it is 'discharging', state."""
+    rows = [("a", seq, *(*period, "discharging")[:4]) for seq, period in enumerate(periods)]
+    schema = "provider string, seq long, monitor_id string, start long, stop long, state string"
+    return local_table(spark, rows, schema)
+
+
 def files_in(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
