@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +18,13 @@ TRAITS = {
     "mean_min": f"avg(stop - start) FILTER (WHERE state = 'discharging') / {MINUTE}",
     "offline_hours": f"sum(IF(state = 'offline', stop - start, 0)) / {HOUR}",
 }
-# An unlucky start can leave a cluster empty. The fit is then repeated from other seeds.
-MAX_ATTEMPTS = 5
 
 
 def cluster_monitors(periods: DataFrame, k: int = 5) -> DataFrame:
     """Each discharging monitor's ``TRAITS``, and its k-means cluster on their standardised logs.
 
-    Clusters are numbered from 0 by how often their monitors discharge.
+    Clusters are numbered from 0 by how often their monitors discharge. There are fewer than ``k``
+    only if fewer monitors differ.
     """
     monitors, n_monitors = materialize_counting(
         periods.groupBy(*MONITOR).agg(*named(**TRAITS)).where("n_discharges > 0")
@@ -35,12 +34,29 @@ def cluster_monitors(periods: DataFrame, k: int = 5) -> DataFrame:
     logs = monitors.withColumn("logs", array_to_vector(F.array(*map(F.log1p, TRAITS))))
     scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
     scaled = scaler.fit(logs).transform(logs)
-    for seed in range(MAX_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(scaled)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(k, n_monitors):
-            break
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-    return model.transform(scaled).selectExpr(
-        *monitors.columns, f"array({numbers})[prediction] AS cluster_no"
+    model = KMeans(k=k, seed=0, maxIter=100, tol=0.01).fit(scaled)
+    points = scaled.withColumn("point", vector_to_array("features"))
+    centres = fill_clusters(points, [centre.tolist() for centre in model.clusterCenters()], k)
+    return _assign(points, centres).select(*monitors.columns, "cluster_no")
+
+
+def fill_clusters(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
+    """Replace each centre that no ``point`` is nearest to by the point farthest from any centre."""
+    while True:
+        clusters = _assign(points, centres).groupBy("cluster_no")
+        farthest = dict(clusters.agg(*named(farthest="max(struct(distance, point))")).collect())
+        centres = [centre for number, centre in enumerate(sorted(centres)) if number in farthest]
+        distance, point = max(farthest.values())
+        if len(centres) == k or not distance:
+            return centres
+        centres.append(point)
+
+
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the ``cluster_no`` of the nearest sorted centre, and its squared ``distance``."""
+    distances = (
+        " + ".join(f"pow(point[{axis}] - {value}D, 2)" for axis, value in enumerate(centre))
+        for centre in sorted(centres)
     )
+    options = (f"struct({d} AS distance, {n} AS cluster_no)" for n, d in enumerate(distances))
+    return points.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")

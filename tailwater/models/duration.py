@@ -22,12 +22,13 @@ from tailwater.session import materialize
 
 # The typical level counts as this many discharges in an outfall's own level.
 PRIOR_WEIGHT = 2
-# With fewer training discharges than this, the level itself is the prediction.
-MIN_TRAINING_ROWS = 50
 
 
 def predict_durations(intervals: DataFrame, train_before: datetime) -> DataFrame:
-    """The true and predicted minutes of each ended discharge that starts from ``train_before``."""
+    """The true and predicted minutes of each ended discharge that starts from ``train_before``.
+
+    If no discharge ended before then, there is nothing to fit, and the level is the prediction.
+    """
     ended = materialize(
         intervals.where("state = 'discharging' AND stop_ts IS NOT NULL").select(
             *MONITOR,
@@ -54,7 +55,7 @@ def predict_durations(intervals: DataFrame, train_before: datetime) -> DataFrame
         )
         .rows()
     )
-    estimate = _fit(discharges.where("trains")) if n_training >= MIN_TRAINING_ROWS else "level"
+    estimate = _fit(discharges.where("trains")) if n_training else "level"
     minutes = f"expm1(greatest({estimate}, 0))"
     return discharges.where(f"start_ts >= {instant(train_before)}").selectExpr(
         *MONITOR, "seq", "start_ts", "duration_min", f"{minutes} AS predicted_min"

@@ -112,10 +112,11 @@ def _against_peers(logged: DataFrame) -> DataFrame:
     )
     # While it was heard from, the monitor had so many active days for each of its peers'.
     missed = "n_active / greatest(peers_meanwhile - n_active, n_active, 1) * peers_since"
+    busier = "busyness - usual_busyness"
     return (
-        logged.selectExpr("*", "size(active_days) AS n_active")
+        members.selectExpr("*", "size(active_days) AS n_active")
         .join(wet_days, PEERS, "left")
-        .groupBy(*PEERS, "monitor_id", "n_active", "busyness", "overrun")
+        .groupBy(*PEERS, "monitor_id", "weight", "n_active", "busyness", "overrun")
         .agg(
             *named(
                 peers_meanwhile="sum(IF(day BETWEEN first_day AND last_day, count, 0))",
@@ -123,11 +124,13 @@ def _against_peers(logged: DataFrame) -> DataFrame:
             )
         )
         .join(materialize_lookup(usual), PEERS)
+        .groupBy(*MONITOR, "overrun")
+        .agg(*named(missed=f"sum(weight * {missed})", busier=f"sum(weight * ({busier}))"))
         .selectExpr(
             *MONITOR,
             "overrun",
-            f"IF(overrun IS NULL, {missed} / {MISSED_DAYS}, 0) AS dead_score",
-            f"greatest(busyness - usual_busyness, 0) / ln({TIMES_MORE_STARTS}) AS chatter_score",
+            f"IF(overrun IS NULL, missed / {MISSED_DAYS}, 0) AS dead_score",
+            f"greatest(busier, 0) / ln({TIMES_MORE_STARTS}) AS chatter_score",
         )
     )
 

@@ -11,26 +11,28 @@ from tailwater.session import materialize, materialize_lookup
 PEERS = ["provider", "area"]
 WHOLE_PROVIDER = "*"
 AREA_SIDE_M = 4000
-MIN_PEERS = 20
+# Against a square's own monitors, the provider as a whole counts as this many.
+PROVIDER_WEIGHT = 20
 
 
 def with_peer_groups(monitors: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add ``area``, the group that each monitor is judged by, and ``areas``, those it counts in.
+    """Add ``areas``: the groups that each monitor counts in, and their weights in judging it.
 
-    That is its grid square if enough monitors lie there, and else its whole provider. Comparing
-    with group totals keeps the models linear: no monitor is ever paired with another.
+    These are its grid square and its whole provider. The more monitors a square has, the more it
+    weighs. Comparing with group totals keeps the models linear: monitors are never paired.
     """
     square = f"concat({square_index('x', AREA_SIDE_M)}, ' ', {square_index('y', AREA_SIDE_M)})"
     squares = positions.where(has_position()).selectExpr(*MONITOR, f"{square} AS square")
     located = materialize(monitors.join(squares, MONITOR, "left"))
     sizes = located.groupBy("provider", "square").count()
+    local = f"coalesce((count - 1) / (count - 1 + {PROVIDER_WEIGHT}), 0)"
+    areas = f"""array(struct(square AS area, {local} AS weight),
+        struct('{WHOLE_PROVIDER}' AS area, 1 - {local} AS weight))"""
     return located.join(materialize_lookup(sizes), ["provider", "square"], "left").selectExpr(
-        *monitors.columns,
-        f"IF(count >= {MIN_PEERS}, square, '{WHOLE_PROVIDER}') AS area",
-        f"array_compact(array(square, '{WHOLE_PROVIDER}')) AS areas",
+        *monitors.columns, f"filter({areas}, group -> group.weight > 0) AS areas"
     )
 
 
 def in_every_group(rows: DataFrame) -> DataFrame:
-    """One row for each group that the row's monitor counts in, with that group as ``area``."""
-    return rows.selectExpr("* EXCEPT (area, areas)", "explode(areas) AS area")
+    """One row for each group of the row's monitor, with its ``area`` and ``weight``."""
+    return rows.selectExpr("* EXCEPT (areas)", "inline(areas)")

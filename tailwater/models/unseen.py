@@ -59,8 +59,10 @@ def estimate_unseen(timeline: DataFrame, positions: DataFrame) -> DataFrame:
         )
     )
     return (
-        pieces.where("state = 'offline'")
+        in_every_group(pieces.where("state = 'offline'"))
         .join(wetness, [*PEERS, "slot"])
+        .groupBy(*MONITOR, "seq", "start", "slot", "time", "propensity")
+        .agg(*named(wetness="sum(weight * wetness)"))
         .groupBy(*MONITOR, "seq")
         .agg(
             *named(

@@ -4,8 +4,6 @@ The rims of the tiles form a forest of their own, far smaller than the raster (B
 "Parallel non-divergent flow accumulation for trillion cell digital elevation models"). It is
 solved block by block. What crosses even blocks is finished by pointer doubling with Spark joins
 (Wyllie 1979), in log2(crossings) passes, so no task ever holds more than one block.
-
-``block_bits`` is None when all tiles together were counted to be no more than a block may hold.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from tailwater.functions.columns import named
 from tailwater.operators.network.forest import CIRCLE, Forest, Paths, find
 from tailwater.operators.network.tiles import CROSSING_SCHEMA, RIM_SCHEMA, square
-from tailwater.session import materialize, materialize_pass
+from tailwater.session import materialize_counting, materialize_pass
 
 CELL = ["provider", "cell"]
 PATH = ["anchor", "hops", "diagonals", "mouths"]
@@ -24,26 +22,29 @@ LOADS = ["n_cells", "n_seeds"]
 LOAD_SUMS = {load: f"sum({load})" for load in LOADS}
 
 
-def accumulate_rims(rims: DataFrame, block_bits: int | None) -> DataFrame:
+def accumulate_rims(rims: DataFrame, block_bits: int) -> DataFrame:
     """Replace what each rim cell carries from its own tile by all that drains through it."""
-    if block_bits is not None:
-        rims = materialize(rims)
-        arriving = _loads_entering_blocks(_accumulate_blocks(rims, block_bits), block_bits)
-        rims = (
-            rims.unionByName(arriving, allowMissingColumns=True)
-            .groupBy(*CELL)
-            .agg(*named(next="max(next)", **LOAD_SUMS))
-        )
-    return _accumulate_blocks(rims, block_bits).drop("beyond")
+    within, n_leaving = materialize_counting(
+        _accumulate_blocks(rims, block_bits), _leaves_block("next", block_bits)
+    )
+    if not n_leaving:
+        return within.drop("beyond")
+    loaded = (
+        rims.unionByName(_loads_entering_blocks(within, block_bits), allowMissingColumns=True)
+        .groupBy(*CELL)
+        .agg(*named(next="max(next)", **LOAD_SUMS))
+    )
+    return _accumulate_blocks(loaded, block_bits).drop("beyond")
 
 
-def follow_crossings(crossings: DataFrame, block_bits: int | None) -> DataFrame:
+def follow_crossings(crossings: DataFrame, block_bits: int) -> DataFrame:
     """Extend the path of each crossing from the far side of one tile all the way to its outlet."""
     paths = _by_block(crossings, block_bits).applyInArrow(_follow_block, CROSSING_SCHEMA)
-    if block_bits is None:
-        return paths
-    leaves_block = f"{square('anchor', block_bits)} != {square('cell', block_bits)}"
-    paths = materialize(paths.selectExpr("*", f"{leaves_block} AS extended"))
+    paths, n_leaving = materialize_counting(
+        paths.selectExpr("*", f"{_leaves_block('anchor', block_bits)} AS extended"), "extended"
+    )
+    if not n_leaving:
+        return paths.drop("extended")
     reached = paths.where("extended").selectExpr("provider", "anchor AS cell").distinct()
     gates, n_open = materialize_pass(paths.join(reached, CELL, "left_semi"), "extended")
     while n_open:
@@ -72,22 +73,23 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _by_block(rows: DataFrame, block_bits: int | None) -> GroupedData:
-    if block_bits is None:
-        return rows.groupBy("provider")
+def _leaves_block(target: str, block_bits: int) -> str:
+    return f"{square(target, block_bits)} != {square('cell', block_bits)}"
+
+
+def _by_block(rows: DataFrame, block_bits: int) -> GroupedData:
     block = f"{square('cell', block_bits)} AS block"
     return rows.selectExpr("*", block).groupBy("provider", "block")
 
 
-def _accumulate_blocks(rims: DataFrame, block_bits: int | None) -> DataFrame:
+def _accumulate_blocks(rims: DataFrame, block_bits: int) -> DataFrame:
     return _by_block(rims, block_bits).applyInArrow(_accumulate_block, f"{RIM_SCHEMA}, beyond long")
 
 
 def _loads_entering_blocks(rims: DataFrame, block_bits: int) -> DataFrame:
     """For each cell at which flow enters a block, all that arrives there from other blocks."""
-    rims = materialize(rims)
     direct = (
-        rims.where(f"{square('next', block_bits)} != {square('cell', block_bits)}")
+        rims.where(_leaves_block("next", block_bits))
         .groupBy("provider", *named(cell="next"))
         .agg(*named(**LOAD_SUMS))
     )

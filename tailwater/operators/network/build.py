@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from tailwater.functions.columns import named
 from tailwater.operators.network import borders, tiles
 from tailwater.operators.placement import locate
-from tailwater.session import BLOCK_BITS, TILE_BITS, materialize_counting
+from tailwater.session import BLOCK_BITS, TILE_BITS, materialize
 from tailwater.sources.tables import join_provider
 
 ROUTE_TYPE = "array<struct<stem: bigint, mouth_hops: int, below_m: double>>"
@@ -84,7 +84,7 @@ def upstream_area(flow_cells: DataFrame, grid_meta: DataFrame) -> DataFrame:
 class _TiledRasters:
     packed: DataFrame
     tile_bits: int
-    block_bits: int | None
+    block_bits: int
 
     @classmethod
     def pack(
@@ -92,11 +92,8 @@ class _TiledRasters:
     ) -> _TiledRasters:
         tile_bits = TILE_BITS.get(flow_cells.sparkSession)
         block_bits = max(tile_bits, BLOCK_BITS.get(flow_cells.sparkSession))
-        packed, n_tiles = materialize_counting(
-            join_provider(tiles.pack_tiles(flow_cells, tile_bits, seeds), grid_meta)
-        )
-        fit_one_block = n_tiles <= 4 ** (block_bits - tile_bits)
-        return cls(packed, tile_bits, None if fit_one_block else block_bits)
+        packed = join_provider(tiles.pack_tiles(flow_cells, tile_bits, seeds), grid_meta)
+        return cls(materialize(packed), tile_bits, block_bits)
 
     def crossings(self) -> DataFrame:
         """The cells that drain over a tile border, each with all that drains through it."""

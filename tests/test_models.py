@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tailwater.functions.times import DAY, HOUR, instant, utc
-from tailwater.models import behaviour, duration, faults, next_day, unseen
+from tailwater.models import behaviour, duration, faults, next_day, peers, unseen
 from tailwater.operators.periods import state_intervals
 from tailwater.operators.reports import split_at_midnight
 from tailwater.queries import models
@@ -16,7 +16,7 @@ from tailwater.queries.models import TRAIN_BEFORE
 from tailwater.schemas import MONITOR, STATES
 from tailwater.session import materialize
 from tailwater.sources.tables import local_table
-from tests.building import WEST, ago, alert, report, rows_of, table
+from tests.building import POSITIONS, WEST, ago, alert, report, rows_of, table
 
 CHANGE_AT = utc("2023-12-10")
 
@@ -73,6 +73,20 @@ def test_five_different_monitors_fill_five_clusters(spark):
     assert rows_of(clustered.groupBy("cluster_no").count(), "count") == [(1,)] * 4 + [(36,)]
 
 
+def test_an_empty_cluster_is_reseeded_at_the_farthest_point(spark):
+    points = local_table(spark, [([x],) for x in (0, 1, 5, 20)], "point array<double>")
+    assert sorted(behaviour.fill_clusters(points, [[1.0], [99.0], [-99.0]], 3)) == [[1], [5], [20]]
+
+
+def test_a_square_weighs_more_with_each_monitor_in_it(spark):
+    sizes = (1, 19, 20, 21)
+    places = [("a", f"{n} {i}", n * 1e4, 1) for n in sizes for i in range(n)]
+    positions = local_table(spark, places, POSITIONS)
+    groups = peers.in_every_group(peers.with_peer_groups(positions.select(*MONITOR), positions))
+    weights = rows_of(groups.where("area = '*'").select("weight").distinct())
+    assert [weight for (weight,) in weights] == pytest.approx([20 / 40, 20 / 39, 20 / 38, 1])
+
+
 def test_unseen_hours_recover_days_that_were_hidden(spark, medium_tables):
     inputs = Inputs(spark, medium_tables)
     days = materialize(split_at_midnight(inputs.spans(*STATES)))
