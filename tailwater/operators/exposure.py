@@ -63,8 +63,8 @@ def exposure_hours(discharges: DataFrame, placed: DataFrame, network: RiverNetwo
     """How long, and in how many spells, at least one outfall above each cell was discharging.
 
     A discharge is sent once to each stem below it, not to each cell. A task walks down a stem,
-    merging spans as they enter. A busy stem is cut into time slices, and the spells that touch
-    the cuts are joined up afterwards.
+    merging spans as they enter. Stems are cut into time slices of bounded size, and the spells
+    that touch the cuts are joined up afterwards.
     """
     spans = materialize(discharges.where("stop > start").select(*MONITOR, "start", "stop"))
     entering = legs(spans.join(materialize_lookup(placed), MONITOR)).select(

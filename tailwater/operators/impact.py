@@ -16,6 +16,7 @@ from tailwater.operators.network.river import (
     RiverNetwork,
     at_top,
     greatest,
+    in_pieces,
     least,
     legs,
     sorted_list,
@@ -48,9 +49,14 @@ def upstream_count(placed: DataFrame, network: RiverNetwork, by: Sequence[str] =
 
 
 def upstream_labels(placed: DataFrame, network: RiverNetwork, by: Sequence[str] = ()) -> DataFrame:
-    """As ``upstream_count``, with the sources' ``labels`` in order and repeats kept."""
-    measured = stretches(legs(placed), by, n_upstream=total("1"), labels=sorted_list("label"))
-    return network.cells(measured)
+    """As ``upstream_count``, with the sources' ``labels`` in order and repeats kept.
+
+    The lists make a large river most of the work, so its stem is spread over tasks in pieces.
+    """
+    measured = stretches(
+        in_pieces(legs(placed)), [*by, "piece"], n_upstream=total("1"), labels=sorted_list("label")
+    )
+    return network.cells(measured).drop("piece")
 
 
 def upstream_density(counted: DataFrame) -> DataFrame:

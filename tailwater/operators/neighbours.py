@@ -3,8 +3,8 @@
 Neighbours are different monitors of one provider within ``max_m`` of each other. Periods are
 spans, as ``periods.as_spans`` returns them, and ``positions`` has one row per monitor.
 
-No table of neighbour pairs is ever made. Spans meet in an equi-join on grid square and time slot,
-so a span is shuffled a bounded number of times however many monitors crowd around it.
+No table of neighbour pairs is ever made. Spans meet in an equi-join on grid square and time slot.
+The monitors of a crowded square are split into teams, and a key holds only two teams' spans.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tailwater.functions import plane
 from tailwater.functions.columns import named
 from tailwater.functions.times import HOUR
-from tailwater.operators.spans import with_new_time
+from tailwater.operators.spans import thin_spans, with_new_time
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
 
@@ -22,8 +22,12 @@ NEIGHBOUR_M = 250
 # A time slot is 2**bits microseconds long. The widest is nearly five hours.
 WIDEST_SLOT_BITS = 34
 SLOT_BITS_STEP = 4
-# The monitors of one grid square that log at about the same pace.
-GROUP = ["provider", "square_x", "square_y", "group_bits"]
+TEAM_SIZE = 128
+SQUARE = ["provider", "square_x", "square_y"]
+# One team of the monitors of a grid square that log at about the same pace.
+GROUP = [*SQUARE, "group_bits", "team"]
+# What a group and one team of its visitors share.
+MEETING = [*GROUP, "slot_bits", "visitor_team"]
 
 
 def co_discharging(
@@ -61,18 +65,18 @@ def suspect_outages(
         "* EXCEPT (state)", "start AS outage_start", "stop - start AS outage_time"
     )
     discharges = spans.where("state = 'discharging'")
-    shared = materialize(_overlaps(outages, discharges, _paced(spans, positions), max_m))
-    return (
-        with_new_time(shared, [*MONITOR, "seq"])
-        .groupBy(*MONITOR, "seq")
-        .agg(
-            *named(
-                start_ts="timestamp_micros(min(outage_start))",
-                outage_hours=f"min(outage_time) / {HOUR}",
-                n_neighbours="count(DISTINCT neighbour_id)",
-                suspect_hours=f"sum(new_time) / {HOUR}",
-            )
-        )
+    shared = _overlaps(outages, discharges, _paced(spans, positions), max_m)
+    outage = [*MONITOR, "seq"]
+    neighbours = shared.groupBy(*outage, "outage_start", "outage_time").agg(
+        *named(n_neighbours="count(DISTINCT neighbour_id)")
+    )
+    suspect = with_new_time(materialize(thin_spans(shared, outage)), outage).groupBy(*outage)
+    return neighbours.join(suspect.agg(*named(time="sum(new_time)")), outage).selectExpr(
+        *outage,
+        "timestamp_micros(outage_start) AS start_ts",
+        f"outage_time / {HOUR} AS outage_hours",
+        "n_neighbours",
+        f"time / {HOUR} AS suspect_hours",
     )
 
 
@@ -86,6 +90,15 @@ def _paced(spans: DataFrame, positions: DataFrame) -> DataFrame:
     return materialize_lookup(paces.join(positions.where(plane.has_position()), MONITOR))
 
 
+def _in_teams(monitors: DataFrame, max_m: float) -> DataFrame:
+    """Add the columns of each monitor's ``GROUP``, in which about ``TEAM_SIZE`` of them fit."""
+    crowd = GROUP[:-1]
+    located = monitors.selectExpr("*", *plane.square_of("x", "y", max_m), "bits AS group_bits")
+    crowded = located.groupBy(*crowd).count().where(f"count > {TEAM_SIZE}")
+    team = f"coalesce(pmod(xxhash64(monitor_id), ceil(count / {TEAM_SIZE})), 0) AS team"
+    return located.join(materialize_lookup(crowded), crowd, "left").selectExpr("*", team)
+
+
 def _overlaps(
     own: DataFrame, other: DataFrame, monitors: DataFrame, max_m: float, one_way: bool = False
 ) -> DataFrame:
@@ -95,27 +108,27 @@ def _overlaps(
     each other in short slots, which keeps the work linear in their spans. With ``one_way``, two
     monitors meet only once, on a visit by the calmer, since it is the visitor that is repeated.
     """
-    home = f"array(-bits, {plane.square_index('x', max_m)}, {plane.square_index('y', max_m)})"
-    visited = "array(-group_bits, square_x, square_y)"
-    members = monitors.selectExpr("*", *plane.square_of("x", "y", max_m), "bits AS group_bits")
+    square = f"{plane.square_index('x', max_m)}, {plane.square_index('y', max_m)}"
+    home = f"array(-bits, {square}, visitor_team)"
+    visited = "array(-group_bits, square_x, square_y, team)"
+    members = _in_teams(monitors, max_m)
     visits = materialize_lookup(
-        monitors.selectExpr("*", plane.around("x", "y", max_m))
-        .join(members.groupBy(*GROUP).agg(*named(box=plane.BOX)), GROUP[:-1])
+        members.selectExpr(*monitors.columns, "team AS visitor_team", plane.around("x", "y", max_m))
+        .join(members.groupBy(*GROUP).agg(*named(box=plane.BOX)), SQUARE)
         .where(f"{plane.box_gap(plane.point_box('x', 'y'), 'box')} <= {max_m}")
         .where(f"{home} <= {visited}" if one_way else "true")
         .selectExpr(
             *GROUP,
-            *("monitor_id", "x", "y"),
+            *("monitor_id", "x", "y", "visitor_team"),
             "greatest(bits, group_bits) AS slot_bits",
             f"{one_way} AND {home} = {visited} AS is_mutual",
         )
     )
-    hosts = materialize_lookup(members.join(visits.select(*GROUP, "slot_bits").distinct(), GROUP))
+    hosts = materialize_lookup(members.join(visits.select(*MEETING).distinct(), GROUP))
 
     in_slots = "explode(sequence(start >> slot_bits, (stop - 1) >> slot_bits)) AS slot"
     hosted = other.join(hosts, MONITOR).selectExpr(
-        *GROUP,
-        "slot_bits",
+        *MEETING,
         in_slots,
         "monitor_id AS neighbour_id",
         *(f"{name} AS other_{name}" for name in ("x", "y", "start", "stop")),
@@ -123,7 +136,7 @@ def _overlaps(
     met = (
         own.join(visits, MONITOR)
         .selectExpr("*", in_slots)
-        .join(hosted, [*GROUP, "slot_bits", "slot"])
+        .join(hosted, [*MEETING, "slot"])
         .selectExpr(
             "* EXCEPT (start, stop)",
             "greatest(start, other_start) AS start",

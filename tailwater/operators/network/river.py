@@ -145,6 +145,21 @@ def legs(placed: DataFrame) -> DataFrame:
     )
 
 
+def in_pieces(source_legs: DataFrame) -> DataFrame:
+    """Cut legs at every ``HOPS_PER_KEY`` hops, and number each ``piece``. Distances are dropped.
+
+    Grouped by piece, a stem's stretches need nothing from above, so many tasks can share it.
+    """
+    pieces = f"explode(sequence(bottom div {HOPS_PER_KEY}, top div {HOPS_PER_KEY})) AS piece"
+    return source_legs.selectExpr("*", pieces).selectExpr(
+        f"* EXCEPT ({', '.join(RANGE_COLUMNS)})",
+        f"least(top, (piece + 1) * {HOPS_PER_KEY} - 1) AS top",
+        f"greatest(bottom, piece * {HOPS_PER_KEY}) AS bottom",
+        "double(NULL) AS top_m",
+        "double(NULL) AS below_m",
+    )
+
+
 @dataclass(frozen=True)
 class Measure:
     """An aggregate of the legs that enter at one cell, and how it builds up down the stem."""

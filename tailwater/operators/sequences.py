@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
-from tailwater.session import HOT_KEY_ROWS, materialize, materialize_counting, parallelism
+from tailwater.session import (
+    HOT_KEY_ROWS,
+    materialize,
+    materialize_counting,
+    materialize_lookup,
+    parallelism,
+)
 
 # This bounds the tables of cuts and of slice summaries, which are broadcast.
 MAX_CUTS = 65535
@@ -100,7 +106,7 @@ class Sequences:
         """Order ``rows``, whose key and order columns must not be null.
 
         Exact copies of a row cannot be cut apart, so a flood of them is reduced to one. ``rows``
-        is read more than once: materialize it first if it is costly.
+        is read up to three times: materialize it first if it is costly.
         """
         hot_keys = HotKeys.find(rows.select(*keys, *order), keys)
         if hot_keys is None:
@@ -110,8 +116,8 @@ class Sequences:
             place = f"struct({', '.join(order)})"
             if hot_keys.has_ties(*order):
                 hot = materialize(hot.distinct())
-        sliced = hot_keys.count_cuts(hot_keys.with_cuts(hot, place), place, "_slice")
-        return cls(keys, order, hot_keys.other_rows(rows), sliced.drop("_cuts"))
+        sliced = _count_cuts(hot_keys.with_cuts(hot, place), hot_keys.n_cuts, place, "_slice")
+        return cls(keys, order, hot_keys.other_rows(rows), materialize(sliced.drop("_cuts")))
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per keyword."""
@@ -262,27 +268,32 @@ class HotKeys:
         cuts = self.cuts.groupBy(*self.keys).agg(*named(_cuts=f"sort_array(collect_set({place}))"))
         return rows.join(F.broadcast(materialize(cuts)), self.keys, "left")
 
-    def count_cuts(self, rows: DataFrame, place: str, name: str) -> DataFrame:
-        """Add the number of ``_cuts`` up to ``place``, by a binary search in generated code."""
-        rows = rows.withColumn(name, F.expr("0"))
-        for bit in reversed(range(self.n_cuts.bit_length())):
-            passed = f"get(_cuts, {name} | {(1 << bit) - 1}) <= {place}"
-            rows = rows.withColumn(name, F.expr(f"IF({passed}, {name} | {1 << bit}, {name})"))
-        return rows
+
+def _count_cuts(rows: DataFrame, most_cuts: int, place: str, name: str) -> DataFrame:
+    """Add the number of ``_cuts`` up to ``place``, by a binary search in generated code."""
+    rows = rows.withColumn(name, F.expr("0"))
+    for bit in reversed(range(most_cuts.bit_length())):
+        passed = f"get(_cuts, {name} | {(1 << bit) - 1}) <= {place}"
+        rows = rows.withColumn(name, F.expr(f"IF({passed}, {name} | {1 << bit}, {name})"))
+    return rows
 
 
 def slice_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Number the time slices of each key in ``slice``, cutting [start, stop) spans to fit them.
 
-    An ordinary key has one slice, and a hot key as many as keep each of them small.
+    Every key is cut at a fixed share of its starts. A slice therefore has about the same number
+    of spans, well below ``HOT_KEY_ROWS``, however large the key or the table is.
     """
-    whole = spans.selectExpr("*", "0 AS slice")
-    hot_keys = HotKeys.find(spans.select(*keys, "start"), keys)
-    if hot_keys is None:
-        return whole
-    hot = hot_keys.with_cuts(hot_keys.rows_of(spans), "start")
-    pieces = (
-        hot_keys.count_cuts(hot_keys.count_cuts(hot, "start", "_first"), "stop - 1", "_last")
+    rows_per_cut = max(HOT_KEY_ROWS.get(spans.sparkSession) // SLICES_PER_HOT_KEY, 1)
+    cuts = materialize_lookup(
+        spans.where(F.pmod(F.xxhash64(*spans.columns), rows_per_cut) == 0)
+        .groupBy(*keys)
+        .agg(*named(_cuts="sort_array(collect_set(start))"))
+    )
+    (most_cuts,) = cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()
+    placed = _count_cuts(spans.join(cuts, keys, "left"), most_cuts, "start", "_first")
+    return (
+        _count_cuts(placed, most_cuts, "stop - 1", "_last")
         .selectExpr("*", "explode(sequence(_first, _last)) AS slice")
         .withColumns(
             {
@@ -290,5 +301,5 @@ def slice_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
                 "stop": F.expr("least(stop, get(_cuts, slice))"),
             }
         )
+        .select(*spans.columns, "slice")
     )
-    return hot_keys.other_rows(whole).unionByName(pieces.select(*whole.columns))

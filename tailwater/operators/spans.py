@@ -32,6 +32,16 @@ def merge_spans(spans: DataFrame, keys: list[str], max_gap: int, **sums: str) ->
     )
 
 
+def thin_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Fewer spans that cover the same time as these non-empty ones, combined on the map side.
+
+    Spans that start in the same slot, and are at least as long as it, all overlap.
+    """
+    bits = "length(bin(stop - start)) - 1"
+    alike = spans.groupBy(*keys, *named(bits=bits, slot=f"start >> ({bits})"))
+    return alike.agg(*named(start="min(start)", stop="max(stop)")).drop("bits", "slot")
+
+
 def with_new_time(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``new_time``, whose sum per key is the time covered, no instant counted twice."""
     return (

@@ -17,6 +17,7 @@ from tailwater.queries.inputs import AS_OF, Inputs
 from tailwater.session import (
     BROADCAST_BYTES,
     CHECKPOINT_DIR,
+    HOT_KEY_ROWS,
     materialize,
     materialize_measuring,
     new_workspace,
@@ -59,6 +60,14 @@ def test_periods_and_spells_share_one_shuffle(inputs, plan):
     assert steps(plan(reports.warning_spells(inputs.spans("discharging"), AS_OF)), "Exchange") == 1
 
 
+def test_a_hot_monitor_adds_no_scan_of_the_log_to_the_final_plan(inputs, plan, tune, tmp_path):
+    tune(HOT_KEY_ROWS, 100)
+    hot = inputs.alerts().withColumns({"provider": F.lit("a"), "monitor_id": F.lit("m")})
+    hot.write.parquet(f"{tmp_path}/monitor_alerts.parquet")
+    text = plan(Inputs(inputs.spark, str(tmp_path)).periods("discharging"))
+    assert "_slice" in text and steps(text, "Scan parquet") == 1
+
+
 def test_tracing_a_stored_network_takes_only_equi_joins_and_no_python(inputs, plan, tmp_path):
     network = inputs.rasters().store(str(tmp_path / "network"))
     placed = status.with_scenarios(network.place(inputs.recent_sources()))
