@@ -10,13 +10,14 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from tailwater.functions.times import utc
-from tailwater.plans import history, ingest, refresh
+from tailwater.plans import history, layers, refresh
 from tailwater.queries.catalogue import catalogue
 from tailwater.queries.inputs import Inputs
 from tailwater.session import build_session
-from tailwater.sinks.archive import ReachArchive
+from tailwater.sinks.archive import MapArchive, ReachArchive
 from tailwater.sinks.publication import Publication, Run
-from tailwater.sources.geojson import read_collections, sites
+from tailwater.sources.geojson import sites
+from tailwater.sources.tables import provider_names
 from tailwater.streaming import alerts, status
 from tailwater.streaming.base import StreamJob
 
@@ -33,6 +34,10 @@ SELF_CONTAINED_STREAMS = {
     "feed-gaps": status.FeedGaps,
 }
 STREAMS = [*SELF_CONTAINED_STREAMS, "impact", "feeds", "site-warnings"]
+STREAMS_WITH_LATENESS = [
+    *(name for name, job in SELF_CONTAINED_STREAMS.items() if job.takes_lateness),
+    "site-warnings",
+]
 
 ARGUMENTS = {
     "--tables": {"required": True, "help": "the folder of the input tables"},
@@ -41,6 +46,7 @@ ARGUMENTS = {
     "--run-time": {"type": utc, "help": "UTC; now if left out. Give it again to resume a run"},
     "--network": {"help": "a folder made by build-network; else the rasters are used"},
     "--documents": {"help": "also write each product here as one file with a fixed name"},
+    "--site": {"help": "also keep the map's files here, at addresses that never change"},
     "--landing": {"help": "read the raw feeds in this folder instead of the status table"},
 }
 
@@ -55,12 +61,10 @@ def refresh_impact(spark: SparkSession, args: argparse.Namespace) -> int:
     run = _run(args)
     if args.landing:
         report = refresh.refresh_from_landing(
-            spark, args.landing, args.tables, args.output, run, args.network
+            spark, args.landing, args.tables, args.output, run, args.network, args.site
         )
     else:
-        report = refresh.refresh(spark, args.tables, args.output, run, args.network)
-    if args.documents:
-        refresh.ImpactMap(Publication(spark, args.output)).export_documents(args.documents)
+        report = refresh.refresh(spark, args.tables, args.output, run, args.network, args.site)
     print(report)
     return INCOMPLETE if report.missing else 0
 
@@ -76,8 +80,12 @@ def refresh_provider(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish_histories(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the discharge and offline histories of all providers."""
-    publication = Publication(spark, args.output)
-    history.publish_histories(Inputs(spark, args.tables).alerts(), publication, _run(args))
+    inputs, publication = Inputs(spark, args.tables), Publication(spark, args.output)
+    if args.with_pages:
+        pages = inputs.table("alert_pages")
+        history.publish_histories_from_pages(pages, inputs.alerts(), args.output, _run(args))
+    else:
+        history.publish_histories(inputs.alerts(), publication, _run(args))
     if args.documents:
         history.export_histories(publication, args.documents)
 
@@ -86,13 +94,19 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the reaches of every stored snapshot that the archive lacks."""
     rivers = refresh.open_rivers(spark, args.tables, args.network)
     polls = Inputs(spark, args.tables).status()
-    n_added = history.archive_snapshots(polls, rivers, ReachArchive(spark, args.output))
+    layout = MapArchive if args.for_map else ReachArchive
+    n_added = history.archive_snapshots(polls, rivers, layout(spark, args.output))
     print(f"archived {n_added} snapshots")
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the lines that the map had for a provider at a past time."""
+    MapArchive(spark, args.archive).read_entry(args.provider, args.at).show(truncate=80)
+
+
 def reproject(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert GeoJSON files from the national grid to longitude and latitude."""
-    ingest.reproject_collections(read_collections(spark, args.files), args.output)
+    layers.convert_layers(spark, args.layers, args.output)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,9 +118,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save it as Parquet."""
     function = catalogue()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.name} covers the whole of its tables and takes no --as-of")
-    result = function(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {}))
+    options = {name: value for name in ("as_of", "network") if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} takes no --{min(unknown).replace('_', '-')}")
+    result = function(spark, args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -114,7 +129,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and args.lateness and args.job not in STREAMS_WITH_LATENESS:
+        parser.error(f"{args.job} always counts late rows and takes no --lateness")
     if args.command == "list":
         for name, function in catalogue().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
@@ -136,20 +154,28 @@ def _parser() -> argparse.ArgumentParser:
 
     folders, publishing = ("--tables", "--output"), ("--run-time", "--documents")
     add("build-network", build_network, *folders)
-    add("refresh", refresh_impact, *folders, *publishing, "--network", "--landing")
+    add("refresh", refresh_impact, *folders, "--run-time", "--site", "--network", "--landing")
     add("refresh-provider", refresh_provider, "--provider", *folders, *publishing, "--network")
-    add("publish-histories", publish_histories, *folders, *publishing)
-    add("archive", archive, *folders, "--network")
-    add("reproject", reproject, "--output").add_argument("files", help="a file, folder or glob")
+    add("reproject", reproject, "--output").add_argument("layers", help="a folder of GeoJSON files")
+
+    command = add("publish-histories", publish_histories, *folders, *publishing)
+    command.add_argument("--with-pages", action="store_true", help="add the alerts of alert_pages")
+
+    command = add("archive", archive, *folders, "--network")
+    command.add_argument("--for-map", action="store_true", help="use the layout that replay reads")
+
+    command = add("replay", replay, "--provider")
+    command.add_argument("--archive", required=True, help="a folder made by archive --for-map")
+    command.add_argument("--at", required=True, type=utc, help="a UTC time")
 
-    command = add("stream", stream, *folders, "--network")
+    command = add("stream", stream, *folders, "--network", "--site")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True)
     command.add_argument("--every", help="such as '15 minutes'; else it stops once caught up")
     command.add_argument("--max-files", type=int, help="the most files to take in one batch")
     command.add_argument("--lateness", help="such as '14 days': later rows may be ignored")
 
-    command = add("query", query, "--tables")
+    command = add("query", query, "--tables", "--network")
     command.add_argument("name", choices=catalogue(), metavar="name")
     command.add_argument("--as-of", type=utc, help="the UTC time to report on")
     command.add_argument("--save", help="a new folder for the whole result")
@@ -168,7 +194,7 @@ def _stream_job(inputs: Inputs, args: argparse.Namespace) -> StreamJob:
         return status.FeedIngest(spark, root, inputs.table("providers"))
     rivers = refresh.open_rivers(spark, args.tables, args.network)
     if args.job == "impact":
-        expected = refresh.provider_names(inputs.table("providers"))
-        return status.ImpactRefresh(spark, root, rivers, expected)
+        expected = provider_names(inputs.table("providers"))
+        return status.ImpactRefresh(spark, root, rivers, expected, args.site)
     points = sites(inputs.features())
     return alerts.SiteWarnings(spark, root, inputs.positions(), points, rivers, args.lateness)

@@ -10,7 +10,11 @@ from tailwater.functions.columns import named
 from tailwater.functions.payloads import json_value
 from tailwater.functions.projection import lon_lat_positions
 from tailwater.schemas import FEATURE
-from tailwater.sources.geojson import WRAPPING
+from tailwater.session import materialize_counting
+from tailwater.sources.geojson import WRAPPING, parse_geometries
+
+GEOMETRY_TEXT = """concat('{"type":"', geometry_type, '","coordinates":', coordinates, '}')"""
+COLLECTION_OPENS, COLLECTION_CLOSES = '{"type":"GeometryCollection","geometries":[', "]}"
 
 
 def reproject_geometry(rows: DataFrame, column: str) -> DataFrame:
@@ -44,6 +48,57 @@ def reproject_features(features: DataFrame) -> DataFrame:
     )
 
 
+def reproject_geometry_texts(features: DataFrame, key: list[str]) -> DataFrame:
+    """Convert the JSON text ``geometry`` to WGS84, with GeometryCollections nested to any depth.
+
+    If it or any member has a ``fault``, it becomes null. Collections are taken apart one level at
+    a time, into pieces of text whose ``trail`` of member numbers puts them in order again.
+    """
+    others = [name for name in features.columns if name != "geometry"]
+    top, n_nested = _convert_level(features.selectExpr("*", "array(0) AS trail"))
+    converted = top.where("members IS NULL").select(*others, "text", "fault")
+    if n_nested:
+        level = collections = top.where("members IS NOT NULL")
+        pieces = level.select(*key, "trail", "text", "fault")
+        while n_nested:
+            closings = level.where("members IS NOT NULL").selectExpr(
+                *key, "array_append(trail, size(members))", f"'{COLLECTION_CLOSES}'", "NULL"
+            )
+            inner = level.selectExpr(*key, "trail", "posexplode(members) AS (number, member)")
+            level, n_nested = _convert_level(
+                inner.select(
+                    *key, *named(trail="array_append(trail, number)", geometry="nvl(member, '{}')")
+                )
+            )
+            pieces = pieces.union(closings).union(level.select(pieces.columns))
+        joined = pieces.groupBy(*key).agg(
+            *named(
+                text="array_join(sort_array(collect_list(struct(trail, text))).text, '')",
+                fault="min(fault)",
+            )
+        )
+        converted = converted.unionByName(collections.select(*others).join(joined, key))
+    return converted.selectExpr(*others, "IF(fault IS NULL, text, NULL) AS geometry", "fault")
+
+
+def _convert_level(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Give plain geometries their new ``text``, and collections an opening and ``members``."""
+    listed = json_value("members", "array<string>")
+    is_collection = "geometry_type = 'GeometryCollection' AND startswith(members, '[')"
+    own_text = f"IF(members IS NULL, {GEOMETRY_TEXT}, '{COLLECTION_OPENS}')"
+    converted = (
+        reproject_features(parse_geometries(rows))
+        .withColumn("members", F.expr(f"IF({is_collection}, {listed}, NULL)"))
+        .selectExpr(
+            *(name for name in rows.columns if name != "geometry"),
+            "members",
+            f"concat(IF(element_at(trail, -1) > 0, ',', ''), {own_text}) AS text",
+            "IF(members IS NULL, fault, NULL) AS fault",
+        )
+    )
+    return materialize_counting(converted, "members IS NOT NULL")
+
+
 def positions(features: DataFrame) -> DataFrame:
     """One row per ``position``, with its indexes within the coordinates as ``position_path``."""
     path = f"array_join(slice(array(string(i), string(j), string(k)), {WRAPPING} + 1, 3), '.')"

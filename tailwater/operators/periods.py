@@ -7,6 +7,7 @@ any other ends the period, so going offline ends a discharge.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,10 +32,21 @@ def usable_alerts(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame
     return alerts.where(IS_USABLE).withColumn("kind", F.expr(KIND))
 
 
-def state_intervals(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Each monitor's gapless timeline. ``seq`` opened the period; the last has no ``stop_ts``."""
-    runs = _timelines(alerts, as_of).runs("state", carried="start_ts")
-    return runs.rows().selectExpr(*MONITOR, "seq", "state", "start_ts", "next_run AS stop_ts")
+def state_intervals(
+    alerts: DataFrame, as_of: datetime | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each monitor's gapless timeline. ``seq`` opened the period; the last has no ``stop_ts``.
+
+    Alerts that differ in the ``by`` columns make timelines of their own.
+    """
+    runs = _timelines(alerts, as_of, by).runs("state", carried="start_ts")
+    return runs.rows().selectExpr(*MONITOR, *by, "seq", "state", "start_ts", "next_run AS stop_ts")
+
+
+def paired_alerts(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """As ``state_intervals``, with the ``stop_seq`` of the alert that ended each period."""
+    runs = _timelines(alerts, as_of).runs("state", "struct(start_ts AS stop_ts, seq AS stop_seq)")
+    return runs.rows().selectExpr(*MONITOR, "seq", "state", "start_ts", "next_run.*")
 
 
 def state_periods(alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -62,21 +74,10 @@ def histories(intervals: DataFrame, as_of: datetime, *states: str) -> DataFrame:
         "*", "stop_ts IS NULL AS ongoing"
     )
     return close_open_intervals(flagged, as_of).selectExpr(
-        *MONITOR,
-        *("seq", "state", "start_ts", "stop_ts"),
-        f"{DURATION_MIN} AS duration_min",
-        "ongoing",
+        *intervals.columns, f"{DURATION_MIN} AS duration_min", "ongoing"
     )
 
 
-def discharge_history(intervals: DataFrame, as_of: datetime) -> DataFrame:
-    return histories(intervals, as_of, "discharging")
-
-
-def offline_history(intervals: DataFrame, as_of: datetime) -> DataFrame:
-    return histories(intervals, as_of, "offline")
-
-
 def as_spans(periods: DataFrame) -> DataFrame:
     """Closed periods in the form that the analyses take: ``start`` and ``stop`` in microseconds."""
     return periods.selectExpr(
@@ -84,8 +85,8 @@ def as_spans(periods: DataFrame) -> DataFrame:
     )
 
 
-def _timelines(alerts: DataFrame, as_of: datetime | None) -> Sequences:
+def _timelines(alerts: DataFrame, as_of: datetime | None, by: Sequence[str] = ()) -> Sequences:
     rows = usable_alerts(alerts, as_of).selectExpr(
-        *MONITOR, "seq", f"{STATE_AFTER} AS state", "ts AS start_ts"
+        *MONITOR, *by, "seq", f"{STATE_AFTER} AS state", "ts AS start_ts"
     )
-    return Sequences.of(rows, MONITOR, ["start_ts", "seq"])
+    return Sequences.of(rows, [*MONITOR, *by], ["start_ts", "seq"])

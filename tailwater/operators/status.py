@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailwater.functions.columns import folded, named, text_list, text_literal
 from tailwater.functions.projection import MAX_X, MAX_Y, with_lon_lat
@@ -27,12 +25,6 @@ IS_DISCHARGING = f"{STATE_WORD} <=> 'discharging'"
 DETAILS = ["name", "permit", "x", "y"]
 
 
-def union_providers(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Tag each provider's rows and combine them, so that one job serves all providers."""
-    tagged = (rows.withColumn("provider", F.lit(provider)) for provider, rows in feeds.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
-
 def newest_polls(status: DataFrame, as_of: datetime | None = None) -> dict[str, datetime]:
     """The time of each provider's newest snapshot, at or before ``as_of`` if that is given."""
     if as_of is not None:
@@ -41,6 +33,12 @@ def newest_polls(status: DataFrame, as_of: datetime | None = None) -> dict[str,
     return {row.provider: from_micros(row.micros) for row in per_provider(newest)}
 
 
+def revisions(status: DataFrame, polls: Mapping[str, datetime]) -> dict[str, int]:
+    """The greatest ``record_id`` in each of the snapshots, which any late row raises."""
+    snapshots = status.where(in_polls(polls)).groupBy("provider")
+    return dict(per_provider(snapshots.agg(*named(revision="max(record_id)"))))
+
+
 def in_polls(polls: Mapping[str, datetime]) -> str:
     """The condition that a row belongs to one of the snapshots. A scan can prune with it."""
     if not polls:

@@ -4,27 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named, text_list
 from tailwater.functions.times import instant
 from tailwater.operators.periods import DURATION_MIN, state_intervals, usable_alerts
+from tailwater.operators.sequences import BEFORE_HERE, UP_TO_HERE, over
 from tailwater.operators.spans import merge_spans
 from tailwater.operators.status import DETAILS
 from tailwater.schemas import MONITOR
 from tailwater.session import materialize, materialize_lookup
-from tailwater.sinks.keyed_table import KeyedTable
+from tailwater.sinks.keyed_table import UNDATED, WEEK, KeyedTable, week_of, weeks_between
 from tailwater.sources.tables import join_provider
 
 MONITOR_SCHEMA = "provider string, monitor_id string"
-LOG_SCHEMA = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, kind string, batch_no bigint"
+LOG_SCHEMA = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, kind string"
 PERIOD_SCHEMA = f"{MONITOR_SCHEMA}, seq bigint, state string, start_ts timestamp, stop_ts timestamp"
 REGISTER_SCHEMA = (
     f"{MONITOR_SCHEMA}, name string, permit string, x double, y double, "
     "first_seen timestamp, last_seen timestamp, record_id bigint"
 )
 PERIOD = [*MONITOR, "seq"]
+CHANGE_SCHEMA = f"batch_no bigint, change_kind string, {PERIOD_SCHEMA}, old_stop_ts timestamp"
+# The search for the end of a repair looks this many weeks ahead, and then as many times further.
+LOOK_AHEAD = 4
+FOR_EVER = (1 << 63) - 1
 
 
 def split_by_arrival(
@@ -39,19 +46,17 @@ def split_by_arrival(
 class PeriodTable:
     """The periods of some states, repaired when late alerts split, move or end earlier ones.
 
-    A batch recomputes only the monitors in it, and only from their earliest new alert on.
-    ``changes`` records each batch's inserts, updates and deletes.
+    A batch recomputes only the monitors in it, from each new alert to the end of the next period
+    that it cannot affect. ``changes`` records each batch's inserts, updates and deletes.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, states: tuple[str, ...] = ("discharging", "offline")
     ):
         self.states = states
-        self.log = KeyedTable(spark, f"{root}/log", LOG_SCHEMA, [])
-        self.periods = KeyedTable(spark, f"{root}/periods", PERIOD_SCHEMA, PERIOD)
-        self.changes = KeyedTable(
-            spark, f"{root}/changes", f"batch_no bigint, change_kind string, {PERIOD_SCHEMA}", []
-        )
+        self.log = KeyedTable(spark, f"{root}/log", LOG_SCHEMA, [], "ts")
+        self.periods = KeyedTable(spark, f"{root}/periods", PERIOD_SCHEMA, PERIOD, "stop_ts")
+        self.changes = KeyedTable(spark, f"{root}/changes", CHANGE_SCHEMA, [])
 
     def read(self) -> DataFrame:
         """The periods so far. An open one has no ``stop_ts`` and no ``duration_min``."""
@@ -61,32 +66,35 @@ class PeriodTable:
         """Take in a batch. After a failure, calling this again finishes what was left undone."""
         if self.periods.has_batch(batch_no):
             return
-        numbered, this_batch = f"{batch_no}L AS batch_no", f"batch_no = {batch_no}"
-        self.log.append(usable_alerts(alerts).selectExpr("*", numbered), batch_no)
+        self.log.append(usable_alerts(alerts), batch_no)
         if not self.changes.has_batch(batch_no):
-            changes = self._changes(self.log.read().where(this_batch))
-            self.changes.append(changes.selectExpr("*", numbered), batch_no)
-        self.periods.upsert(
-            self.changes.read().where(this_batch), batch_no, delete_if="change_kind = 'delete'"
-        )
+            changes = self._changes(self.log.last_batch())
+            self.changes.append(changes.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
+        changes = self.changes.last_batch()
+        moved_out = changes.where(
+            f"change_kind = 'update' AND {week_of('stop_ts')} != {week_of('old_stop_ts')}"
+        ).withColumns({"change_kind": F.lit("delete"), "stop_ts": F.col("old_stop_ts")})
+        self.periods.upsert(changes.union(moved_out), batch_no, delete_if="change_kind = 'delete'")
 
     def _changes(self, arrived: DataFrame) -> DataFrame:
-        touched = materialize_lookup(arrived.groupBy(*MONITOR).agg(*named(since="min(ts)")))
-        earliest = touched.selectExpr("coalesce(unix_micros(min(since)), 0)").first()[0]
-        # The constant bound repeats what ``since`` says, in a form that prunes the stored files.
-        from_then = f"{{0}} >= since AND {{0}} >= timestamp_micros({earliest})"
+        repairs, weeks = self._repairs(arrived)
+        stop = f"coalesce(unix_micros(stop_ts), {FOR_EVER})"
         before = materialize(
-            self.periods.read()
-            .join(touched, MONITOR)
-            .where(f"stop_ts IS NULL OR {from_then.format('stop_ts')}")
+            self.periods.read({*weeks, UNDATED})
+            .join(repairs, MONITOR)
+            .where(f"{stop} BETWEEN since AND until")
         )
-        # A period that was under way stands in for all the alerts before the batch's earliest.
-        openers = before.where("start_ts < since").selectExpr(
-            *PERIOD, "start_ts AS ts", "IF(state = 'discharging', 'start', 'offline_start') AS kind"
+        # A period that was under way stands in for all the alerts before the repair.
+        openers = before.where("unix_micros(start_ts) < since").selectExpr(
+            *PERIOD,
+            "until",
+            "start_ts AS ts",
+            "IF(state = 'discharging', 'start', 'offline_start') AS kind",
         )
-        later = self.log.read().join(touched, MONITOR).where(from_then.format("ts"))
-        after = state_intervals(openers.union(later.select(*openers.columns))).where(
-            f"state IN ({text_list(self.states)})"
+        logged = self.log.read(weeks).join(repairs, MONITOR)
+        alerts = logged.where("unix_micros(ts) BETWEEN since AND until").select(openers.columns)
+        after = state_intervals(openers.union(alerts), by=["until"]).where(
+            f"state IN ({text_list(self.states)}) AND {stop} <= until"
         )
         period = "struct(state, start_ts, stop_ts)"
         return (
@@ -96,43 +104,85 @@ class PeriodTable:
             .selectExpr(
                 *PERIOD,
                 "inline(array(coalesce(new, old)))",
+                "old.stop_ts AS old_stop_ts",
                 """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
                     ELSE 'update' END AS change_kind""",
             )
         )
 
+    def _repairs(self, arrived: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Each monitor's disjoint spans to recompute, ``since`` and ``until``, and their weeks.
+
+        New alerts cannot affect what follows a stored period that both starts and ends after them.
+        """
+        news = materialize_lookup(
+            arrived.groupBy(*MONITOR, *named(week=week_of("ts"))).agg(
+                *named(since="min(unix_micros(ts))", last="max(ts)")
+            )
+        )
+        touched, logged = weeks_between(news, "last", "last"), self.log.weeks()
+        end_of_log = (max(logged, default=0) + 1) * WEEK - 1
+        for reach in (LOOK_AHEAD**n for n in count(1)):
+            searched = {week + ahead for week in touched for ahead in range(reach)}
+            repairs = materialize_lookup(_until_settled(news, self.periods.read(searched)))
+            last = f"timestamp_micros(least(until, {end_of_log}))"
+            weeks = weeks_between(repairs, "timestamp_micros(since)", last) & logged
+            if weeks <= searched:
+                return repairs, weeks
+
+
+def _until_settled(news: DataFrame, periods: DataFrame) -> DataFrame:
+    """Extend each week's new alerts to the end of the next period, and join those that overlap."""
+    settled = f"coalesce(min(IF(start_ts > last, unix_micros(stop_ts), NULL)), {FOR_EVER})"
+    return (
+        news.join(periods.join(news, MONITOR, "left_semi"), MONITOR, "left")
+        .groupBy(*MONITOR, "since")
+        .agg(*named(until=settled))
+        .selectExpr("*", f"since > max(until) {over(MONITOR, ['since'], BEFORE_HERE)} AS is_apart")
+        .selectExpr("*", f"count_if(is_apart) {over(MONITOR, ['since'], UP_TO_HERE)} AS number")
+        .groupBy(*MONITOR, "number")
+        .agg(*named(since="min(since)", until="max(until)"))
+    )
+
 
 class SpanTable:
-    """Each monitor's instants, merged into spans wherever they are at most ``max_gap`` apart."""
+    """Each monitor's instants, merged into spans wherever they are at most ``max_gap`` apart.
+
+    The stored spans end with their week, so a batch needs only its own weeks. Reading joins them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, max_gap: int, counts: tuple[str, ...] = ()):
         self.max_gap, self.counts = max_gap, counts
         schema = ", ".join([MONITOR_SCHEMA, *(f"{n} bigint" for n in ("start", "stop", *counts))])
-        self.spans = KeyedTable(spark, root, schema, [*MONITOR, "start"])
+        self.spans = KeyedTable(spark, root, schema, [*MONITOR, "start"], "timestamp_micros(start)")
+
+    def read(self) -> DataFrame:
+        return self._merged(self.spans.read(), MONITOR)
 
     def apply(self, instants: DataFrame, batch_no: int) -> None:
         """Take in rows with a ``ts`` and the counts. One of them can join two stored spans."""
         if self.spans.has_batch(batch_no):
             return
+        key, start = [*MONITOR, "week"], self.spans.dated_by
+        week = F.expr(week_of(start))
         points = instants.selectExpr("*", "unix_micros(ts) AS start", "unix_micros(ts) AS stop")
-        arrived = materialize(self._merged(points))
-        reach = arrived.groupBy(*MONITOR).agg(
+        arrived = materialize(self._merged(points.withColumn("week", week), key))
+        reach = arrived.groupBy(*key).agg(
             *named(low=f"min(start) - {self.max_gap}", high=f"max(stop) + {self.max_gap}")
         )
-        earliest = arrived.selectExpr("coalesce(min(start), 0)").first()[0] - self.max_gap
         near = materialize(
-            self.spans.read()
-            .where(f"stop >= {earliest}")
-            .join(materialize_lookup(reach), MONITOR)
+            self.spans.read(weeks_between(arrived, start, start))
+            .withColumn("week", week)
+            .join(materialize_lookup(reach), key)
             .where("stop >= low AND start <= high")
             .drop("low", "high")
         )
-        merged = self._merged(near.unionByName(arrived))
+        merged = self._merged(near.unionByName(arrived), key)
         changes = merged.join(near.select(*self.spans.keys), self.spans.keys, "full")
         self.spans.upsert(changes, batch_no, delete_if="stop IS NULL")
 
-    def _merged(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, MONITOR, self.max_gap, **{name: name for name in self.counts})
+    def _merged(self, spans: DataFrame, key: list[str]) -> DataFrame:
+        return merge_spans(spans, key, self.max_gap, **{name: name for name in self.counts})
 
 
 class MonitorRegister:

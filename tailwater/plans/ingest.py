@@ -8,14 +8,13 @@ from tailwater.functions.columns import named
 from tailwater.operators.geometry import reproject_features
 from tailwater.operators.periods import usable_alerts
 from tailwater.operators.placement import snap_to_network
-from tailwater.schemas import FEATURE, MONITOR
-from tailwater.session import materialize
+from tailwater.schemas import FEATURE, MONITOR, SNAPSHOT
+from tailwater.session import materialize, parallelism
 from tailwater.sinks.geojson import read_written_features, write_features
 from tailwater.sinks.keyed_table import KeyedTable
 from tailwater.sources import alert_pages, status_feeds
 from tailwater.sources.alert_pages import ALERT
 from tailwater.sources.geojson import parse_collections
-from tailwater.sources.tables import time_range
 
 ALERT_SCHEMA = "provider string, monitor_id string, ts timestamp, kind string"
 
@@ -32,7 +31,11 @@ class StatusStore:
             dated_by="snapshot_ts",
         )
         self.quarantine = KeyedTable(
-            spark, f"{root}/quarantine", status_feeds.QUARANTINE_SCHEMA, ["line_id"]
+            spark,
+            f"{root}/quarantine",
+            status_feeds.QUARANTINE_SCHEMA,
+            [*SNAPSHOT, "line_id"],
+            dated_by="snapshot_ts",
         )
 
     def load(self, parsed: DataFrame, batch_no: int | None = None) -> None:
@@ -50,7 +53,7 @@ class AlertLog:
     """The distinct alerts of all providers. ``origin`` is 'stored' or 'fetched'."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, f"{ALERT_SCHEMA}, origin string", ALERT)
+        self.table = KeyedTable(spark, root, f"{ALERT_SCHEMA}, origin string", ALERT, "ts")
 
     def start_from(self, stored: DataFrame) -> None:
         """Fill a new log from stored alert rows. A log that exists is left as it is."""
@@ -59,9 +62,7 @@ class AlertLog:
 
     def merge(self, fetched: DataFrame) -> None:
         """Insert those of the distinct ``fetched`` alerts that the log lacks."""
-        # Pages cover a few days of a log of years, so only those days of it are read.
-        same_days = self.table.read().where(time_range(fetched, "ts"))
-        lacking = fetched.join(same_days, ALERT, "left_anti")
+        lacking = fetched.join(self.table.around(fetched), ALERT, "left_anti")
         self.table.append(lacking.selectExpr("*", "'fetched' AS origin"))
 
     def merge_report(self, fetched: DataFrame) -> DataFrame:
@@ -92,10 +93,18 @@ def ingest_collections(collections: DataFrame, output: str) -> DataFrame:
 
 
 def reproject_collections(collections: DataFrame, output: str) -> DataFrame:
-    """Write WGS84 GeoJSON ``features`` and ``quarantine`` under a new folder; return the former."""
+    """Write WGS84 GeoJSON ``features`` and ``quarantine`` under a new folder; return the former.
+
+    Read in the order of their names, the files hold each collection's features in order.
+    """
     parsed = materialize(parse_collections(collections))
     _quarantine_features(parsed.where("fault IS NOT NULL"), output)
-    write_features(reproject_features(parsed.where("fault IS NULL")), f"{output}/features")
+    in_order = (
+        parsed.where("fault IS NULL")
+        .repartitionByRange(parallelism(parsed.sparkSession), *FEATURE)
+        .sortWithinPartitions(*FEATURE)
+    )
+    write_features(reproject_features(in_order), f"{output}/features")
     return read_written_features(collections.sparkSession, f"{output}/features")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -15,18 +15,31 @@ from tailwater.functions.times import EPOCH
 from tailwater.operators.impact import downstream_info
 from tailwater.operators.network import Rasters, RiverNetwork, Rivers
 from tailwater.operators.reaches import impacted_reaches
-from tailwater.operators.status import newest_polls, recent_discharges, snapshots_at, with_scenarios
+from tailwater.operators.status import (
+    newest_polls,
+    recent_discharges,
+    revisions,
+    snapshots_at,
+    with_scenarios,
+)
 from tailwater.plans.ingest import StatusStore
 from tailwater.schemas import SCENARIOS
-from tailwater.session import materialize, run_together
+from tailwater.session import run_together
 from tailwater.sinks import documents, geojson
 from tailwater.sinks.geojson import POINTS, REACHES, product_names
-from tailwater.sinks.publication import Publication, Run, Upload
-from tailwater.sources.status_feeds import parse_lines, read_landed_lines
-from tailwater.sources.tables import local_table, per_provider, read_table
+from tailwater.sinks.publication import GLOBAL_TIMESTAMP, Publication, Run, Upload
+from tailwater.sources.status_feeds import read_status
+from tailwater.sources.tables import local_table, provider_names, read_table
+from tailwater.storage import Folder, safe_name
 
 log = logging.getLogger(__name__)
 
+SITE_FOLDER, SITE_CONTENTS, TIMESTAMP = "downstream_impact", "_uploads.txt", "timestamp.txt"
+DOCUMENT_FORMS = {
+    REACHES: (geojson.read_reaches, documents.write_multilines),
+    POINTS: (geojson.read_points, documents.write_point_collections),
+}
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -39,11 +52,19 @@ class RunReport:
 
 @dataclass(frozen=True)
 class ImpactMap:
-    """The impact products of one publication. All providers and scenarios are traced together."""
+    """The impact products of one publication. All providers and scenarios are traced together.
+
+    With a ``site``, what is on show is also kept in files whose addresses never change::
+
+        <site>/downstream_impact/<provider>/<provider>_{now,info_now}_<scenario>.geojson
+        <site>/downstream_impact/<provider>/<provider>_timestamp.txt
+        <site>/downstream_impact/global_timestamp.txt
+    """
 
     publication: Publication
     kinds: Sequence[str] = (REACHES, POINTS)
     scenarios: Sequence[str] = SCENARIOS
+    site: str | None = None
 
     @property
     def products(self) -> list[str]:
@@ -54,20 +75,26 @@ class ImpactMap:
     ) -> RunReport:
         """Publish each provider's newest snapshot at or before the run time.
 
-        Providers that this run has already finished are skipped, so a restart does only what is
-        left and a rerun changes nothing. An ``expected`` provider without a snapshot blocks no
-        other, but holds the global timestamp back.
+        A provider is skipped if this run has published that snapshot and no row was added to it
+        since, so a restart does only what is left and a rerun changes nothing. An ``expected``
+        provider without a snapshot blocks no other, but holds the global timestamp back.
         """
         polls = newest_polls(status, run.run_ts)
-        done = self.publication.finished(run, self.products)
-        pending = {provider: time for provider, time in polls.items() if provider not in done}
-        self.publication.release(self.stage(status, pending, rivers, run))
+        revision, shown = revisions(status, polls), self.publication.finished(run, self.products)
+        pending = {
+            provider: time
+            for provider, time in polls.items()
+            if shown.get(provider) != (time, revision[provider])
+        }
+        staged = self.stage(status, pending, rivers, run)
+        self.publication.release([replace(up, revision=revision[up.provider]) for up in staged])
         missing = sorted(set(expected) - set(polls))
         if missing:
             log.warning("run %s has no snapshot from: %s", run.run_id, ", ".join(missing))
         else:
             self.publication.mark_complete(run)
-        return RunReport(sorted(pending), sorted(done), missing)
+        self.update_site()
+        return RunReport(sorted(pending), sorted(polls.keys() - pending), missing)
 
     def stage(
         self, status: DataFrame, polls: Mapping[str, datetime], rivers: Rivers, run: Run
@@ -111,15 +138,37 @@ class ImpactMap:
             "global_updated_at string",
         )
 
-    def export_documents(self, root: str) -> None:
+    def update_site(self) -> None:
+        """Bring the site up to date: documents, then their timestamps, and the global one last.
+
+        The site notes the uploads that it holds, so only the providers that changed are written,
+        and a run that stopped half-way is finished by the next.
+        """
+        if self.site is None:
+            return
+        site = Folder(self.publication.spark, f"{self.site}/{SITE_FOLDER}")
+        held = set((site.read_text(SITE_CONTENTS) or "").splitlines())
+        shown = self.publication.visible(self.products)
+        if stale := sorted({upload.provider for upload in shown if upload.path not in held}):
+            self.export_documents(site.root, stale, documents.BY_PROVIDER)
+            for provider in stale:
+                name = documents.BY_PROVIDER.format(provider=safe_name(provider), ending=TIMESTAMP)
+                site.write_text(name, self.publication.updated_at(provider))
+            site.write_text(SITE_CONTENTS, "\n".join(upload.path for upload in shown))
+        completed_at = self.publication.completed_at()
+        if completed_at and completed_at != site.read_text(GLOBAL_TIMESTAMP):
+            site.write_text(GLOBAL_TIMESTAMP, completed_at)
+
+    def export_documents(
+        self, root: str, providers: Sequence[str], layout: str = documents.SIDE_BY_SIDE
+    ) -> None:
         """Copy what is on show into one FeatureCollection file per provider and product."""
-        providers = sorted({upload.provider for upload in self.publication.visible(self.products)})
-        if REACHES in self.kinds:
-            reaches = geojson.read_reaches(self.publication, self.scenarios)
-            documents.write_multilines(reaches, root, providers, self.scenarios)
-        if POINTS in self.kinds:
-            points = geojson.read_points(self.publication, self.scenarios)
-            documents.write_point_collections(points, root, providers, self.scenarios)
+
+        def export(kind: str) -> None:
+            read, write = DOCUMENT_FORMS[kind]
+            write(read(self.publication, self.scenarios), root, providers, self.scenarios, layout)
+
+        run_together(self.publication.spark, (partial(export, kind) for kind in self.kinds))
 
 
 def read_rasters(spark: SparkSession, tables: str) -> Rasters:
@@ -133,15 +182,16 @@ def open_rivers(spark: SparkSession, tables: str, network: str | None = None) ->
     return RiverNetwork.load(network, read_table(spark, tables, "grid_meta"))
 
 
-def provider_names(rows: DataFrame) -> list[str]:
-    return sorted(row.provider for row in per_provider(rows.select("provider").distinct()))
-
-
 def refresh(
-    spark: SparkSession, tables: str, output: str, run: Run, network: str | None = None
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    run: Run,
+    network: str | None = None,
+    site: str | None = None,
 ) -> RunReport:
     """Publish both products and scenarios under ``output``, for all providers in ``tables``."""
-    return ImpactMap(Publication(spark, output)).refresh(
+    return ImpactMap(Publication(spark, output), site=site).refresh(
         read_table(spark, tables, "monitor_status"),
         open_rivers(spark, tables, network),
         run,
@@ -156,6 +206,7 @@ def refresh_from_landing(
     output: str,
     run: Run | None = None,
     network: str | None = None,
+    site: str | None = None,
     kinds: Sequence[str] = (REACHES, POINTS),
 ) -> RunReport:
     """As ``refresh``, from the raw feeds in ``landing``, which it loads into ``<output>/feeds``.
@@ -164,9 +215,9 @@ def refresh_from_landing(
     """
     providers = read_table(spark, tables, "providers")
     store = StatusStore(spark, f"{output}/feeds")
-    store.load(materialize(parse_lines(read_landed_lines(spark, landing), providers)))
+    store.load(read_status(spark, landing, providers))
     status = store.status.read()
     run = run or Run.at(max(newest_polls(status).values(), default=EPOCH))
-    return ImpactMap(Publication(spark, output), kinds).refresh(
+    return ImpactMap(Publication(spark, output), kinds, site=site).refresh(
         status, open_rivers(spark, tables, network), run, provider_names(providers)
     )

@@ -1,6 +1,7 @@
 """Ready-made questions and jobs over a folder of tables.
 
 Every public function here takes a session and that folder, and returns a DataFrame. One that
-writes takes an ``output`` folder too, and otherwise uses a new one in the shared folder. Beside
+writes takes an ``output`` folder too, and otherwise uses a new one in the shared folder. One that
+traces takes the folder of a stored ``network``, and otherwise builds what it needs of one. Beside
 each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL for the tests.
 """

@@ -76,35 +76,39 @@ def spill_block_counts(spark: SparkSession, tables: str, as_of: datetime = AS_OF
 
 
 def daily_impact_from_history(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
 ) -> DataFrame:
     """How much river lay below a discharge on every past day."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     placed, _ = inputs.on_rivers(inputs.positions())
     return exposure.daily_impact(inputs.spans("discharging"), placed)
 
 
 def upstream_discharge_hours(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
 ) -> DataFrame:
     """The long-term load on every river cell: all the discharge hours upstream of it."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     return exposure.upstream_hours(
         inputs.spans("discharging"), *inputs.on_rivers(inputs.positions())
     )
 
 
-def river_exposure_hours(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def river_exposure_hours(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """How long some outfall upstream of each cell was discharging, and the longest spell."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     return exposure.exposure_hours(
         inputs.spans("discharging"), *inputs.on_rivers(inputs.positions())
     )
 
 
-def isolated_discharges(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def isolated_discharges(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """Likely dry-weather spills: discharges that began while the rest of their basin was quiet."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     placed, _ = inputs.on_rivers(inputs.positions())
     return exposure.isolated_discharges(inputs.spans(*STATES), placed)
 

@@ -16,26 +16,32 @@ from tailwater.sources.geojson import areas, sites
 BY_SCENARIO = ["scenario"]
 
 
-def downstream_info(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def downstream_info(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """Every river cell below a discharge: how many lie upstream, how densely, and which."""
-    points = impact.downstream_info(
-        *Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO
-    )
+    inputs = Inputs(spark, tables, as_of, network)
+    points = impact.downstream_info(*inputs.scenarios_on_rivers(), BY_SCENARIO)
     return points.selectExpr("* EXCEPT (labels)", "array_join(labels, '|') AS labels")
 
 
-def trace_downstream(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def trace_downstream(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """Every current or recent discharge followed, cell by cell, down to its outlet."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     return impact.trace_downstream(*inputs.on_rivers(inputs.recent_sources()))
 
 
-def impacted_length_timeline(spark: SparkSession, tables: str) -> DataFrame:
+def impacted_length_timeline(
+    spark: SparkSession, tables: str, network: str | None = None
+) -> DataFrame:
     """The kilometres of river below discharges at every poll, per provider and scenario."""
-    inputs, key = Inputs(spark, tables), [*SNAPSHOT, "scenario"]
+    inputs = Inputs(spark, tables, network=network)
+    key = [*SNAPSHOT, "scenario"]
     sources = status.recent_discharges(status.corrected(inputs.status()))
     sources = materialize(sources.select(*SNAPSHOT, "is_current", "x", "y"))
-    placed = status.with_scenarios(inputs.rasters().below(sources).place(sources))
+    placed = status.with_scenarios(inputs.on_rivers(sources)[0])
     polls = inputs.status().select(*SNAPSHOT).distinct()
     return (
         polls.selectExpr("*", f"explode(array({text_list(SCENARIOS)})) AS scenario")
@@ -50,9 +56,11 @@ def impacted_length_timeline(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def impact_changes(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def impact_changes(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The cells whose running discharges changed since the poll before, for subscribers."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     polls = inputs.status()
     newer = status.in_polls(status.newest_polls(polls, as_of))
     older = status.in_polls(status.newest_polls(polls.where(f"NOT {newer}"), as_of))
@@ -60,14 +68,19 @@ def impact_changes(spark: SparkSession, tables: str, as_of: datetime = AS_OF) ->
     return impact.impact_changes(*inputs.on_rivers(sources.selectExpr("*", f"{newer} AS is_newer")))
 
 
-def impact_hotspots(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def impact_hotspots(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """Each provider's twenty worst river spots by discharges per unit of upstream area."""
-    return impact.hotspots(*Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO)
+    inputs = Inputs(spark, tables, as_of, network)
+    return impact.hotspots(*inputs.scenarios_on_rivers(), BY_SCENARIO)
 
 
-def basin_impact_summary(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def basin_impact_summary(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The live situation per basin: monitors, discharges, outages and impacted length."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     flags = named(
         is_offline=f"{status.STATE} = 'offline'",
         is_current=status.IS_DISCHARGING,
@@ -78,43 +91,53 @@ def basin_impact_summary(spark: SparkSession, tables: str, as_of: datetime = AS_
 
 
 def nearest_upstream_discharge(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
 ) -> DataFrame:
     """For every impacted cell, the closest discharge upstream and how far its water has come."""
-    return impact.nearest_source(*Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO)
+    inputs = Inputs(spark, tables, as_of, network)
+    return impact.nearest_source(*inputs.scenarios_on_rivers(), BY_SCENARIO)
 
 
-def river_length_per_source(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def river_length_per_source(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The river length owed to each running discharge: which one repair would clear the most."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     placed, _ = inputs.on_rivers(inputs.current_sources())
     return impact.length_per_source(placed)
 
 
 def sites_downstream_of_discharges(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
 ) -> DataFrame:
     """Whether discharges lie upstream of each bathing site, intake or other point of a layer."""
-    inputs = Inputs(spark, tables, as_of)
+    inputs = Inputs(spark, tables, as_of, network)
     points, sources = materialize(sites(inputs.features())), materialize(inputs.recent_sources())
-    network = inputs.rasters().below(points.unionByName(sources, allowMissingColumns=True))
-    return overlay.impact_at_sites(points, network.place(sources), network)
+    _, below = inputs.on_rivers(points.unionByName(sources, allowMissingColumns=True))
+    return overlay.impact_at_sites(points, below.place(sources), below)
 
 
-def impact_by_area(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def impact_by_area(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The impacted river inside each of the users' polygons, such as protected areas."""
-    inputs = Inputs(spark, tables, as_of)
-    placed, network = inputs.on_rivers(inputs.recent_sources())
-    return overlay.impact_by_area(materialize(areas(inputs.features())), placed, network)
+    inputs = Inputs(spark, tables, as_of, network)
+    placed, below = inputs.on_rivers(inputs.recent_sources())
+    return overlay.impact_by_area(materialize(areas(inputs.features())), placed, below)
 
 
-def impact_map_tiles(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def impact_map_tiles(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The impact in grid squares at four zoom levels, for maps that cannot draw every cell."""
-    return overlay.map_tiles(*Inputs(spark, tables, as_of).scenarios_on_rivers(), BY_SCENARIO)
+    inputs = Inputs(spark, tables, as_of, network)
+    return overlay.map_tiles(*inputs.scenarios_on_rivers(), BY_SCENARIO)
 
 
-def simplify_reaches(spark: SparkSession, tables: str, as_of: datetime = AS_OF) -> DataFrame:
+def simplify_reaches(
+    spark: SparkSession, tables: str, as_of: datetime = AS_OF, network: str | None = None
+) -> DataFrame:
     """The vertices that keep each impacted line within 50 m of its true course."""
-    inputs = Inputs(spark, tables, as_of)
-    placed, network = inputs.on_rivers(inputs.recent_sources())
-    return reaches.simplify(reaches.reach_vertices(reaches.reach_extents(placed), network))
+    inputs = Inputs(spark, tables, as_of, network)
+    placed, below = inputs.on_rivers(inputs.recent_sources())
+    return reaches.simplify(reaches.reach_vertices(reaches.reach_extents(placed), below))

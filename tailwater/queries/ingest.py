@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.operators import geometry
-from tailwater.plans import ingest
+from tailwater.plans import ingest, layers
 from tailwater.schemas import FEATURE
 from tailwater.session import materialize, new_workspace
 from tailwater.sources import status_feeds
@@ -18,9 +18,8 @@ def ingest_status_feeds(spark: SparkSession, tables: str, output: str | None = N
     output = output or new_workspace(spark, "feeds")
     providers, landing = read_table(spark, tables, "providers"), new_workspace(spark, "landing")
     status_feeds.land_lines(read_table(spark, tables, "status_lines"), providers, landing)
-    lines = status_feeds.read_landed_lines(spark, landing)
     store = ingest.StatusStore(spark, output)
-    store.load(materialize(status_feeds.parse_lines(lines, providers)))
+    store.load(status_feeds.read_status(spark, landing, providers))
     return store.status.read().drop("record_id")
 
 
@@ -69,3 +68,11 @@ def reproject_feature_collections(
     return geometry.positions(written).selectExpr(
         *FEATURE, "geometry_type", "position_path", "position[0] AS lon", "position[1] AS lat"
     )
+
+
+def convert_layer_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Export the stored layers as files, convert each to WGS84, and describe what was written."""
+    files, output = new_workspace(spark, "layers"), output or new_workspace(spark, "wgs84")
+    layers.export_collections(read_table(spark, tables, "geo_collections"), files)
+    layers.convert_layers(spark, files, output)
+    return layers.describe_layers(spark, output)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.times import utc
 from tailwater.operators import periods, status
-from tailwater.operators.network import Rasters, RiverNetwork
-from tailwater.plans.refresh import read_rasters
+from tailwater.operators.network import Rasters, RiverNetwork, Rivers
+from tailwater.plans.refresh import open_rivers, read_rasters
 from tailwater.sources.geojson import read_features
 from tailwater.sources.tables import read_table
 
@@ -23,11 +23,12 @@ CHANNEL_CELLS = 50
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in one folder, as they stood at ``as_of``."""
+    """The tables in one folder, as they stood at ``as_of``, and perhaps a stored ``network``."""
 
     spark: SparkSession
     tables: str
     as_of: datetime = AS_OF
+    network: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables, name)
@@ -44,6 +45,15 @@ class Inputs:
     def rasters(self) -> Rasters:
         return read_rasters(self.spark, self.tables)
 
+    def rivers(self) -> Rivers:
+        return open_rivers(self.spark, self.tables, self.network)
+
+    def rivers_for_runs(self, *run_times: datetime | str) -> RiverNetwork:
+        """The network below the sources of the snapshots that these runs will show."""
+        polls = self.status()
+        shown = (status.in_polls(status.newest_polls(polls, time)) for time in set(run_times))
+        return self.on_rivers(status.recent_discharges(polls.where(" OR ".join(shown))))[1]
+
     @cached_property
     def polls(self) -> dict[str, datetime]:
         return status.newest_polls(self.status(), self.as_of)
@@ -69,7 +79,7 @@ class Inputs:
 
     def on_rivers(self, points: DataFrame) -> tuple[DataFrame, RiverNetwork]:
         """The points that lie on land, placed, and the network below them."""
-        return self.rasters().trace(points)
+        return self.rivers().trace(points)
 
     def scenarios_on_rivers(self) -> tuple[DataFrame, RiverNetwork]:
         """The placed sources of both scenarios, and the network below them."""

@@ -50,7 +50,7 @@ def main_stem_profile(spark: SparkSession, tables: str, as_of: datetime = AS_OF)
     return hydrography.main_stem_profile(inputs.current_sources(), inputs.rasters().whole())
 
 
-def monitor_catchments(spark: SparkSession, tables: str) -> DataFrame:
+def monitor_catchments(spark: SparkSession, tables: str, network: str | None = None) -> DataFrame:
     """The land that each outfall drains before any other, and the next outfall downstream."""
-    inputs = Inputs(spark, tables)
+    inputs = Inputs(spark, tables, network=network)
     return hydrography.catchments(*inputs.on_rivers(inputs.positions()))

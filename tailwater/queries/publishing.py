@@ -3,44 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
+from tailwater.functions.payloads import json_value
 from tailwater.functions.projection import with_lon_lat
-from tailwater.functions.times import instant
+from tailwater.functions.times import instant, utc
 from tailwater.operators import audit, status
 from tailwater.operators.impact import downstream_info
 from tailwater.operators.reaches import impacted_reaches
 from tailwater.plans import history, refresh
-from tailwater.plans.refresh import ImpactMap
+from tailwater.plans.refresh import SITE_FOLDER, ImpactMap
 from tailwater.queries.inputs import AS_OF, Inputs
 from tailwater.schemas import CURRENT, MONITOR, RECENT, SNAPSHOT
-from tailwater.session import new_workspace
+from tailwater.session import materialize, new_workspace
 from tailwater.sinks import documents
-from tailwater.sinks.archive import ReachArchive
+from tailwater.sinks.archive import MapArchive, ReachArchive, stamp_time
 from tailwater.sinks.geojson import POINTS, REACHES, read_points, read_reaches
 from tailwater.sinks.histories import HISTORY_PRODUCTS, read_histories
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.status_feeds import land_lines
-from tailwater.sources.tables import local_table
+from tailwater.sources.tables import local_table, provider_names
+from tailwater.storage import Folder
 
 LAYER = ["provider", "scenario"]
 JOINED_LABELS = "array_join(labels, '|') AS labels"
+HISTORY_NAME = "IF(state = 'discharging', 'discharge', 'offline') AS history"
 HISTORY_PROVIDER = "avenmere"
+PAGES_AS_OF = utc("2024-01-31 01:30")
 # A first run, a newer one, the same again, and one that comes late.
 SUCCESSIVE_RUNS = ("2024-01-30 17:00", "2024-01-31 00:00", "2024-01-31 00:00", "2024-01-30 12:00")
+SITE_RUNS = ("2024-01-30 12:00", "2024-01-31 00:00")
+FRAME_EVERY = timedelta(minutes=15)
+# The number of lines and vertices, and the bounds of these, as aggregates of ``coordinates``.
+LINE_FIGURES = {"n_lines": "count(*)", "n_vertices": "sum(size(coordinates))"} | {
+    f"{end}_{axis}": f"{end}(array_{end}(transform(coordinates, p -> p[{index}])))"
+    for end in ("min", "max")
+    for index, axis in enumerate(("lon", "lat"))
+}
 
 
 def refresh_all_providers(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """The 15-minute run, summed up per provider and scenario with the timestamps it left."""
     output = output or new_workspace(spark, "impact")
-    refresh.refresh(spark, tables, output, Run.at(as_of))
+    refresh.refresh(spark, tables, output, Run.at(as_of), network)
     impact_map = ImpactMap(Publication(spark, output))
     reaches = read_reaches(impact_map.publication).groupBy(*LAYER)
     sizes = reaches.agg(*named(n_reaches="count(*)", n_vertices="sum(size(coordinates))"))
@@ -50,20 +66,28 @@ def refresh_all_providers(
 
 
 def publish_impact_points(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """Publish the count, density and names of the discharges above every impacted cell."""
-    points = read_points(_published(Inputs(spark, tables, as_of), POINTS, output))
+    points = read_points(_published(Inputs(spark, tables, as_of, network), POINTS, output))
     return points.selectExpr(
         *LAYER, "node_id", "lon", "lat", "n_upstream", "upstream_m2", "per_km2", JOINED_LABELS
     )
 
 
 def publish_impacted_reaches(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """Publish the river sections below discharges as lines, and list their vertices."""
-    reaches = read_reaches(_published(Inputs(spark, tables, as_of), REACHES, output))
+    reaches = read_reaches(_published(Inputs(spark, tables, as_of, network), REACHES, output))
     return reaches.selectExpr(
         *LAYER, "reach_id", "posexplode(arrays_zip(node_ids, coordinates)) AS (pos, vertex)"
     ).selectExpr(
@@ -88,26 +112,41 @@ def publish_offline_history(
     return _published_history(Inputs(spark, tables, as_of), "offline", output)
 
 
+def refresh_history_from_pages(
+    spark: SparkSession, tables: str, as_of: datetime = PAGES_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Publish both histories from the stored log and the raw pages fetched since, in one run."""
+    inputs, output = Inputs(spark, tables), output or new_workspace(spark, "history")
+    pages, run = inputs.table("alert_pages"), Run.at(as_of)
+    publication = history.publish_histories_from_pages(pages, inputs.alerts(), output, run)
+    return read_histories(publication).selectExpr(
+        *MONITOR,
+        HISTORY_NAME,
+        "seq AS period_no",
+        *("start_ts", "stop_ts", "duration_min", "ongoing", "from_pages"),
+    )
+
+
 def refresh_legacy_provider(
     spark: SparkSession,
     tables: str,
     as_of: datetime = AS_OF,
     provider: str = HISTORY_PROVIDER,
     output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """The history run for one provider, with the size and stamp of each of its five products."""
     output = output or new_workspace(spark, "provider")
-    site = history.refresh_provider(spark, provider, tables, output, Run.at(as_of))
-    this_run = (F.col("provider") == provider) & F.expr(f"snapshot_ts = {instant(as_of)}")
+    site = history.refresh_provider(spark, provider, tables, output, Run.at(as_of), network)
+    is_own, periods = F.col("provider") == provider, read_histories(site.discharges_to_date)
+    this_run = is_own & F.expr(f"snapshot_ts = {instant(as_of)}")
     items = [
-        read_histories(site.discharges_to_date).selectExpr(
-            "provider", "product", "duration_min AS amount"
-        ),
-        read_reaches(site.now).selectExpr("provider", "'now'", "size(coordinates)"),
-        site.past.read().where(this_run).selectExpr("provider", "'past'", "size(coordinates)"),
-        read_points(site.info_now).selectExpr("provider", "'info_now'", "n_upstream"),
+        periods.where(is_own).selectExpr("product", "duration_min AS amount"),
+        read_reaches(site.now).where(is_own).selectExpr("'now'", "size(coordinates)"),
+        site.past.read_entry(provider, as_of).selectExpr("'past'", "size(coordinates)"),
+        read_points(site.info_now).where(is_own).selectExpr("'info_now'", "n_upstream"),
     ]
-    sizes = reduce(DataFrame.union, items).where(F.col("provider") == provider).groupBy("product")
+    sizes = reduce(DataFrame.union, items).groupBy("product")
     current = {"now": site.now, "info_now": site.info_now}
     current |= dict.fromkeys(HISTORY_PRODUCTS.values(), site.discharges_to_date)
     stamps = [
@@ -123,13 +162,14 @@ def refresh_legacy_provider(
 
 
 def refresh_from_landed_feeds(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, network: str | None = None
 ) -> DataFrame:
     """Land the stored feed lines as files, and go from these to published impact points."""
-    inputs, landing = Inputs(spark, tables), new_workspace(spark, "landing")
+    inputs = Inputs(spark, tables, network=network)
+    landing = new_workspace(spark, "landing")
     output = output or new_workspace(spark, "impact")
     land_lines(inputs.table("status_lines"), inputs.table("providers"), landing)
-    refresh.refresh_from_landing(spark, landing, tables, output, kinds=[POINTS])
+    refresh.refresh_from_landing(spark, landing, tables, output, network=network, kinds=[POINTS])
     impact_map = ImpactMap(Publication(spark, output), [POINTS])
     points = read_points(impact_map.publication).join(F.broadcast(impact_map.layers()), LAYER)
     return points.selectExpr(
@@ -144,11 +184,11 @@ def refresh_resume_after_stop(
     earlier_run: str = "2024-01-30 12:00",
     stop_at_provider: str = "e",
     output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """A recovery drill: what readers see when a run stops half-way, and after its restart."""
-    inputs = Inputs(spark, tables)
-    polls = inputs.status()
-    rivers = inputs.rasters().below(polls)
+    inputs = Inputs(spark, tables, network=network)
+    polls, rivers = inputs.status(), inputs.rivers_for_runs(earlier_run, as_of)
     publication = Publication(spark, output or new_workspace(spark, "impact"))
     impact_map, run = ImpactMap(publication, [POINTS], [RECENT]), Run.at(as_of)
 
@@ -172,11 +212,11 @@ def replace_latest_impact(
     tables: str,
     run_times: Sequence[str] = SUCCESSIVE_RUNS,
     output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """What each provider shows after each of several runs. Only a newer snapshot replaces one."""
-    inputs = Inputs(spark, tables)
-    polls = inputs.status()
-    rivers = inputs.rasters().below(polls)
+    inputs = Inputs(spark, tables, network=network)
+    polls, rivers = inputs.status(), inputs.rivers_for_runs(*run_times)
     publication = Publication(spark, output or new_workspace(spark, "impact"))
     impact_map, seen = ImpactMap(publication, [POINTS], [CURRENT]), []
     for run_no, run_time in enumerate(run_times, start=1):
@@ -185,45 +225,92 @@ def replace_latest_impact(
     return reduce(DataFrame.union, seen).select("run_no", *SNAPSHOT, "n_points", "max_upstream")
 
 
-def archive_reaches(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def archive_reaches(
+    spark: SparkSession, tables: str, output: str | None = None, network: str | None = None
+) -> DataFrame:
     """Archive every snapshot, offer the newest ones again, and sum up the entries."""
-    inputs = Inputs(spark, tables)
+    inputs = Inputs(spark, tables, network=network)
     polls, archive = inputs.status(), ReachArchive(spark, output or new_workspace(spark, "archive"))
-    history.archive_snapshots(polls, inputs.rasters(), archive)
+    history.archive_snapshots(polls, inputs.rivers(), archive)
     newest = polls.where(status.in_polls(status.newest_polls(polls)))
-    history.archive_snapshots(newest, inputs.rasters(), archive)
+    history.archive_snapshots(newest, inputs.rivers(), archive)
     sizes = named(
         n_reaches="count(*)", n_vertices="sum(size(coordinates))", longest_m="max(length_m)"
     )
     archived = archive.read().groupBy(*SNAPSHOT).agg(*sizes)
-    return archive.entries().join(archived, SNAPSHOT, "left").fillna(0)
+    return archive.entries().drop("path").join(archived, SNAPSHOT, "left").fillna(0)
+
+
+def publish_map_site(
+    spark: SparkSession,
+    tables: str,
+    run_times: Sequence[str] = SITE_RUNS,
+    output: str | None = None,
+    network: str | None = None,
+) -> DataFrame:
+    """Keep the map's files at addresses that never change, and list them after each run."""
+    output, seen = output or new_workspace(spark, "site"), []
+    for run_no, run_time in enumerate(run_times, start=1):
+        refresh.refresh(spark, tables, f"{output}/published", Run.at(run_time), network, output)
+        seen.append(_site_files(spark, output).selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.union, seen)
+
+
+def replay_map_archive(
+    spark: SparkSession,
+    tables: str,
+    first_frame: str = "2024-01-30 00:00",
+    last_frame: str = "2024-01-31 00:30",
+    output: str | None = None,
+    network: str | None = None,
+) -> DataFrame:
+    """Archive every snapshot by its stamp, and replay the map at every quarter of an hour."""
+    inputs = Inputs(spark, tables, network=network)
+    archive = MapArchive(spark, output or new_workspace(spark, "archive"))
+    history.archive_snapshots(inputs.status(), inputs.rivers(), archive)
+    n_frames = (utc(last_frame) - utc(first_frame)) // FRAME_EVERY + 1
+    times = [utc(first_frame) + number * FRAME_EVERY for number in range(n_frames)]
+    frames = [
+        (provider, time, path, path and int((time - stamp_time(path)).total_seconds()))
+        for provider in provider_names(inputs.table("providers"))
+        for time, path in zip(times, archive.paths_at(provider, times), strict=True)
+    ]
+    lines = archive.read(sorted({path for _, _, path, _ in frames if path}))
+    counts = {n: F.expr(f"nvl2(path, coalesce({n}, 0), NULL)") for n in ("n_lines", "n_vertices")}
+    return (
+        local_table(spark, frames, "provider string, frame_ts timestamp, path string, age_s bigint")
+        .join(lines.groupBy("path").agg(*named(**LINE_FIGURES)), "path", "left")
+        .withColumns(counts)
+        .select("provider", "frame_ts", "path", "age_s", *LINE_FIGURES)
+    )
 
 
 def export_legacy_multiline(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """Write the map's older files, where one MultiLineString holds a provider's reaches."""
-    inputs, output = Inputs(spark, tables, as_of), output or new_workspace(spark, "multilines")
+    inputs = Inputs(spark, tables, as_of, network)
+    output = output or new_workspace(spark, "multilines")
     reaches = impacted_reaches(*inputs.scenarios_on_rivers(), ["scenario"])
     written = documents.write_multilines(reaches, output, inputs.polls)
-    bounds = {
-        f"{end}_{axis}": f"{end}(array_{end}(transform(coordinates, p -> p[{index}])))"
-        for end in ("min", "max")
-        for index, axis in enumerate(("lon", "lat"))
-    }
-    sizes = (
-        documents.read_multilines(written)
-        .groupBy(*LAYER)
-        .agg(*named(n_lines="count(*)", n_vertices="sum(size(coordinates))", **bounds))
-    )
-    return written.listing.join(sizes, LAYER, "left").fillna(0, ["n_lines", "n_vertices"])
+    sizes = documents.read_multilines(written).groupBy(*LAYER).agg(*named(**LINE_FIGURES))
+    return _files(written).join(sizes, LAYER, "left").fillna(0, ["n_lines", "n_vertices"])
 
 
 def export_point_collections(
-    spark: SparkSession, tables: str, as_of: datetime = AS_OF, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    network: str | None = None,
 ) -> DataFrame:
     """Write each provider's impact points as one FeatureCollection under a fixed name."""
-    inputs, output = Inputs(spark, tables, as_of), output or new_workspace(spark, "collections")
+    inputs = Inputs(spark, tables, as_of, network)
+    output = output or new_workspace(spark, "collections")
     points = with_lon_lat(downstream_info(*inputs.scenarios_on_rivers(), ["scenario"]))
     written = documents.write_point_collections(points, output, inputs.polls)
     sizes = (
@@ -231,7 +318,7 @@ def export_point_collections(
         .groupBy(*LAYER)
         .agg(*named(n_points="count(*)", n_labels="sum(size(labels))", max_per_km2="max(per_km2)"))
     )
-    return written.listing.join(sizes, LAYER, "left").fillna(0, ["n_points", "n_labels"])
+    return _files(written).join(sizes, LAYER, "left").fillna(0, ["n_points", "n_labels"])
 
 
 def export_history_columns(
@@ -239,11 +326,11 @@ def export_history_columns(
 ) -> DataFrame:
     """Write both histories in the column-oriented JSON that the map's front end reads."""
     inputs, output = Inputs(spark, tables, as_of), output or new_workspace(spark, "history-columns")
-    providers = refresh.provider_names(inputs.alerts())
+    providers = provider_names(inputs.alerts())
     written = documents.write_history_columns(inputs.periods(*HISTORY_PRODUCTS), output, providers)
     return documents.read_history_columns(written).selectExpr(
         "provider",
-        "IF(state = 'discharging', 'discharge', 'offline') AS history",
+        HISTORY_NAME,
         "row_idx",
         "monitor_id",
         "StartTime AS start_ms",
@@ -258,9 +345,32 @@ def product_freshness(spark: SparkSession, tables: str, as_of: datetime = AS_OF)
     return audit.freshness(inputs.table("run_manifest"), inputs.table("providers"), as_of)
 
 
+def _files(written: documents.Documents) -> DataFrame:
+    return written.listing.withColumnRenamed("path", "file_name")
+
+
+def _site_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each file of a site as it is now: a document's size, or a timestamp's text."""
+    folder = Folder(spark, root)
+    stamps = [
+        (path, folder.read_text(path) if path.endswith(".txt") else None)
+        for path in folder.sizes(SITE_FOLDER)
+    ]
+    # An item is either a line's list of positions, or a point feature.
+    n_positions = f"IF(left(text, 1) = '[', size({json_value('text', documents.LINE_TYPE)}), 1)"
+    sizes = (
+        documents.read_items(spark, root, [SITE_FOLDER] if stamps else [])
+        .groupBy("path")
+        .agg(*named(n_items="count(*)", n_positions=f"sum({n_positions})"))
+    )
+    files = local_table(spark, stamps, "path string, stamp string").join(sizes, "path", "left")
+    counts = (f"IF(stamp IS NULL, coalesce({n}, 0), NULL) AS {n}" for n in sizes.columns[1:])
+    return materialize(files.selectExpr("path", *counts, "stamp"))
+
+
 def _published(inputs: Inputs, kind: str, output: str | None) -> Publication:
     publication = Publication(inputs.spark, output or new_workspace(inputs.spark, kind))
-    ImpactMap(publication, [kind]).refresh(inputs.status(), inputs.rasters(), Run.at(inputs.as_of))
+    ImpactMap(publication, [kind]).refresh(inputs.status(), inputs.rivers(), Run.at(inputs.as_of))
     return publication
 
 

@@ -1,14 +1,17 @@
 """The results of ``queries.publishing``, stated in DuckDB SQL."""
 
 from tailwater.queries.inputs_sql import (
+    ALL_ALERTS,
     AS_OF,
     DRAINAGE,
     FEED_LINES,
+    FETCHED_ALERTS,
     PERIODS,
     REACHES,
     RECENT_SOURCES,
     REPORTS,
     SCENARIO_SOURCES,
+    SCENARIOS,
     SNAPSHOT,
     TRACE,
     in_wgs84,
@@ -157,6 +160,89 @@ ARCHIVE_REACHES = statement(
     LEFT JOIN vertices USING (provider, layer) GROUP BY provider, layer""",
 )
 
+PUBLISH_MAP_SITE = statement(
+    REPORTS,
+    SCENARIOS,
+    f"""runs(run_no, run_ts) AS (VALUES (1, TIMESTAMPTZ '2024-01-30 12:00:00+00'), (2, {AS_OF})),
+    shown AS (
+        SELECT run_no, provider, max(snapshot_ts) AS snapshot_ts
+        FROM monitor_status, runs WHERE snapshot_ts <= run_ts GROUP BY ALL),
+    layers AS (
+        SELECT *, run_no || scenario AS layer, provider || '/' || provider AS stem
+        FROM shown, scenarios),
+    sources AS (
+        SELECT * FROM reports JOIN layers USING (provider, snapshot_ts)
+        WHERE is_current OR is_recent AND scenario = 'incl_48hrs')""",
+    TRACE,
+    REACHES,
+    """files(run_no, name, n_items, n_positions, ts) AS (
+        SELECT run_no, stem || '_now_' || scenario || '.geojson',
+               count(DISTINCT reach_id), count(pos), NULL::TIMESTAMPTZ
+        FROM layers LEFT JOIN vertices USING (provider, layer) GROUP BY 1, 2
+        UNION ALL
+        SELECT run_no, stem || '_info_now_' || scenario || '.geojson',
+               count(node_id), count(node_id), NULL
+        FROM layers LEFT JOIN impacted USING (provider, layer) GROUP BY 1, 2
+        UNION ALL
+        SELECT DISTINCT run_no, stem || '_timestamp.txt', NULL, NULL, snapshot_ts FROM layers
+        UNION ALL
+        SELECT run_no, 'global_timestamp.txt', NULL, NULL, max(run_ts)
+        FROM runs LEFT JOIN shown USING (run_no)
+        GROUP BY run_no HAVING count(provider) = (SELECT count(*) FROM providers))""",
+    """SELECT run_no, 'downstream_impact/' || name AS path, n_items, n_positions,
+           strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S') AS stamp
+    FROM files""",
+)
+
+REPLAY_MAP_ARCHIVE = statement(
+    REPORTS,
+    "sources AS (SELECT provider, snapshot_ts AS layer, x, y FROM reports WHERE is_recent)",
+    TRACE,
+    REACHES,
+    CENTRES,
+    """frames AS (
+        SELECT provider, frame_ts,
+               (SELECT max(snapshot_ts) FROM monitor_status s WHERE s.provider = p.provider
+                    AND snapshot_ts < frame_ts + INTERVAL 1 SECOND) AS layer
+        FROM providers p, generate_series(TIMESTAMPTZ '2024-01-30 00:00:00+00',
+            TIMESTAMPTZ '2024-01-31 00:30:00+00', INTERVAL 15 MINUTE) AS times(frame_ts))""",
+    """SELECT provider, frame_ts,
+           provider || strftime(timezone('UTC', layer), '/past/%y%m%d_%H%M%S.geojson') AS path,
+           epoch_us(frame_ts) // 1000000 - epoch_us(layer) // 1000000 AS age_s,
+           IF(layer IS NULL, NULL, count(DISTINCT reach_id)) AS n_lines,
+           IF(layer IS NULL, NULL, count(pos)) AS n_vertices,
+           min(lon) AS min_lon, min(lat) AS min_lat, max(lon) AS max_lon, max(lat) AS max_lat
+    FROM frames
+    LEFT JOIN vertices USING (provider, layer) LEFT JOIN centres USING (provider, node_id)
+    GROUP BY provider, frame_ts, layer""",
+)
+
+PAGES_AS_OF = "TIMESTAMPTZ '2024-01-31 01:30:00+00'"
+REFRESH_HISTORY_FROM_PAGES = statement(
+    FETCHED_ALERTS,
+    ALL_ALERTS,
+    f"""merged AS (
+        SELECT provider, monitor_id, ts, kind, false AS is_added, seq FROM alerts
+        UNION ALL
+        SELECT provider, monitor_id, ts, kind, true,
+               list_position(['start', 'offline_start', 'stop', 'offline_stop'], kind)
+        FROM fetched ANTI JOIN alerts USING (provider, monitor_id, ts, kind)),
+    turns AS (
+        SELECT * FROM merged WHERE ts <= {PAGES_AS_OF}
+        QUALIFY kind IS DISTINCT FROM
+            lag(kind) OVER (PARTITION BY provider, monitor_id ORDER BY ts, is_added, seq)),
+    paired AS (
+        SELECT *, lead(ts) OVER w AS ended_at, lead(is_added, 1, false) OVER w AS ended_by_added
+        FROM turns WINDOW w AS (PARTITION BY provider, monitor_id ORDER BY ts, is_added, seq))""",
+    f"""SELECT provider, monitor_id, IF(kind = 'start', 'discharge', 'offline') AS history,
+           row_number() OVER (PARTITION BY provider, monitor_id, kind ORDER BY ts, is_added, seq)
+               AS period_no,
+           ts AS start_ts, coalesce(ended_at, {PAGES_AS_OF}) AS stop_ts,
+           (epoch_us(stop_ts) - epoch_us(ts)) / 6e7 AS duration_min,
+           ended_at IS NULL AS ongoing, is_added OR ended_by_added AS from_pages
+    FROM paired WHERE kind IN ('start', 'offline_start')""",
+)
+
 EXPORT_LEGACY_MULTILINE = statement(
     SNAPSHOT,
     SCENARIO_SOURCES,

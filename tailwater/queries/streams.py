@@ -8,19 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwater.plans.refresh import provider_names
 from tailwater.queries.inputs import Inputs
 from tailwater.session import new_workspace
 from tailwater.sources.geojson import sites
-from tailwater.sources.tables import read_table
+from tailwater.sources.tables import provider_names, read_table
 from tailwater.streaming import alerts, status
 from tailwater.streaming.base import StreamJob, replay
 
 
-def stream_refresh_impact(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_refresh_impact(
+    spark: SparkSession, tables: str, output: str | None = None, network: str | None = None
+) -> DataFrame:
     """Keep the published impact current as polls arrive, in place of a 15-minute schedule."""
-    inputs, output = Inputs(spark, tables), output or new_workspace(spark, "impact")
-    rivers = inputs.rasters().store(new_workspace(spark, "network"))
+    inputs = Inputs(spark, tables, network=network)
+    output = output or new_workspace(spark, "impact")
+    rivers = inputs.rivers() if network else inputs.rasters().store(new_workspace(spark, "network"))
     job = status.ImpactRefresh(spark, output, rivers, provider_names(rivers.grid_meta))
     return _replayed(job, tables).select(
         "provider", "scenario", "node_id", "snapshot_ts", "n_upstream", "per_km2"
@@ -73,11 +75,14 @@ def stream_chatter_bursts(spark: SparkSession, tables: str, output: str | None =
     return _replayed(alerts.ChatterBursts(spark, output or new_workspace(spark, "bursts")), tables)
 
 
-def stream_site_warnings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stream_site_warnings(
+    spark: SparkSession, tables: str, output: str | None = None, network: str | None = None
+) -> DataFrame:
     """Warn bathing sites and intakes when an outfall up to 2 km upstream starts discharging."""
-    inputs, output = Inputs(spark, tables), output or new_workspace(spark, "warnings")
+    inputs = Inputs(spark, tables, network=network)
+    output = output or new_workspace(spark, "warnings")
     points = sites(inputs.features())
-    job = alerts.SiteWarnings(spark, output, inputs.positions(), points, inputs.rasters())
+    job = alerts.SiteWarnings(spark, output, inputs.positions(), points, inputs.rivers())
     return _replayed(job, tables)
 
 

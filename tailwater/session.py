@@ -55,8 +55,6 @@ BLOCK_BITS = Setting("spark.tailwater.blockBits", 13)
 HOT_KEY_ROWS = Setting("spark.tailwater.hotKeyRows", 100_000)
 # An intermediate table is broadcast only if it was measured and is no larger than this.
 BROADCAST_BYTES = Setting("spark.tailwater.broadcastBytes", 64 << 20)
-# The largest single-file export that is copied together on a file system that cannot concatenate.
-DOCUMENT_COPY_BYTES = Setting("spark.tailwater.documentCopyBytes", 1 << 30)
 
 
 def build_session(

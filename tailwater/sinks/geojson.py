@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.columns import named
 from tailwater.functions.payloads import json_value
+from tailwater.operators.geometry import GEOMETRY_TEXT
 from tailwater.schemas import FEATURE, SCENARIOS
 from tailwater.sinks.publication import Publication
 from tailwater.sources.geojson import parse_features
@@ -50,15 +51,18 @@ def read_reaches(publication: Publication, scenarios: Sequence[str] = SCENARIOS)
     return _read(publication, REACHES, REACH_SCHEMA, scenarios)
 
 
-def write_features(features: DataFrame, path: str) -> None:
-    """Write a feature table to a new folder. Each feature names its collection and its place."""
-    geometry = """concat('{"type":"', geometry_type, '","coordinates":', coordinates, '}')"""
-    line = f"""concat(
-        '{{"type":"Feature","collection_id":', collection_id, ',"feature_idx":', feature_idx,
-        coalesce(concat(',"id":', id), ''),
+def feature_text(geometry: str, *more_members: str) -> str:
+    """A row's ``id`` and ``properties``, a geometry's text and some columns as one line of JSON."""
+    more = "".join(f"""',"{name}":', {name}, """ for name in more_members)
+    text = f"""concat('{{"type":"Feature"', {more}coalesce(concat(',"id":', id), ''),
         ',"properties":', coalesce(properties, 'null'),
         ',"geometry":', coalesce({geometry}, 'null'), '}}')"""
-    features.sortWithinPartitions(*FEATURE).selectExpr(f"{line} AS value").write.text(path)
+    return rf"replace({text}, '\n', ' ')"
+
+
+def write_features(features: DataFrame, path: str) -> None:
+    """Write a feature table to a new folder. Each feature names its collection and its place."""
+    features.selectExpr(f"{feature_text(GEOMETRY_TEXT, *FEATURE)} AS value").write.text(path)
 
 
 def read_written_features(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ HISTORY_PRODUCTS = {"discharging": "up_to_now", "offline": "up_to_now_offline"}
 PUBLISHED_NAMES = {"start_ts": "StartTime", "stop_ts": "StopDateTime", "duration_min": "Duration"}
 RECORD_SCHEMA = (
     "monitor_id string, seq bigint, StartTime timestamp, StopDateTime timestamp, "
-    "Duration double, ongoing boolean"
+    "Duration double, ongoing boolean, from_pages boolean"
 )
 
 

@@ -1,42 +1,68 @@
 """A Parquet table that batches can update, for clusters without a transactional table format.
 
-Every batch writes a new folder and then replaces one small file that lists the folders in use. A
-batch therefore takes effect whole or not at all, and one that is delivered again under the same
-number is skipped. One job at a time may write to a table.
+Every batch writes a new folder and then commits the list of the folders in use. A batch therefore
+takes effect whole or not at all, and one that is delivered again under the same number is skipped.
+A table of history is partitioned by week, and a batch reads and compacts only the weeks that it
+touches. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tailwater.functions.columns import named
+from tailwater.functions.columns import floor_to, named
+from tailwater.functions.times import DAY
 from tailwater.operators.sequences import over
 from tailwater.session import materialize, unique_suffix
-from tailwater.sources.tables import local_table, time_range
-from tailwater.storage import Folder
+from tailwater.sources.tables import local_table
+from tailwater.storage import CommitLog, Folder
 
-CONTENTS = "contents.json"
-# Small folders are folded together once there are this many, which keeps reads cheap.
+WEEK = 7 * DAY
+# The partition of the rows without a time, which is the only one of a table that has no dates.
+UNDATED = -(1 << 31)
+# A week's small folders are folded together once there are this many, which keeps reads cheap.
 COMPACT_AFTER = 48
 
 
-@dataclass(frozen=True)
-class _Contents:
-    batch_no: int = -1
+def week_of(time: str) -> str:
+    """The partition that a timestamp lies in: whole weeks since 1970."""
+    return f"coalesce(int({floor_to(f'unix_micros({time})', WEEK)} div {WEEK}), {UNDATED})"
+
+
+def weeks_between(rows: DataFrame, first: str, last: str) -> set[int]:
+    """The weeks that any row's span of time touches. The calendar bounds their number."""
+    spans = rows.selectExpr(f"{week_of(first)} AS low", f"{week_of(last)} AS high").distinct()
+    return {week for low, high in spans.collect() for week in range(low, high + 1)}
+
+
+@dataclass
+class _Week:
+    """The folders that hold a week's rows: compacted ones, small ones, and changes to both."""
+
     base: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     changed: list[str] = field(default_factory=list)
 
 
+@dataclass
+class _Contents:
+    version: int
+    batch_no: int = -1
+    last_folder: str | None = None
+    weeks: dict[int, _Week] = field(default_factory=dict)
+
+
 class KeyedTable:
-    """Rows with unique, non-null ``keys``. A table that is only appended to needs no keys.
+    """Rows with unique ``keys``. A table that is only appended to needs no keys.
 
     Each write takes the number of its batch; without one it counts as the next batch. ``dated_by``
-    names a timestamp that never changes for a key, so that a merge can skip the rest of history.
+    is the timestamp that decides a row's week. To move a row, delete it from its old week.
     """
 
     def __init__(
@@ -50,84 +76,157 @@ class KeyedTable:
         self.spark, self.schema, self.keys, self.dated_by = spark, schema, keys, dated_by
         self.columns = StructType.fromDDL(schema).names
         self._folder = Folder(spark, root)
+        self._log = CommitLog(self._folder)
 
     def has_batch(self, batch_no: int | None) -> bool:
         return batch_no is not None and batch_no <= self._contents().batch_no
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later batches do not alter the result."""
-        return self._rows(self._contents())
+    def weeks(self) -> set[int]:
+        return set(self._contents().weeks)
+
+    def read(self, weeks: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or those of some weeks. Later batches do not alter them."""
+        stored = self._contents().weeks
+        return self._rows({n: week for n, week in stored.items() if weeks is None or n in weeks})
+
+    def around(self, rows: DataFrame, time: str | None = None, margin: int = 0) -> DataFrame:
+        """The stored rows within ``margin`` microseconds of a ``time`` in ``rows``, and few more.
+
+        Each week's times are bounded by constants, so a scan also skips files within a week.
+        """
+        if not self.weeks():
+            return self.read()
+        micros = f"unix_micros({time or self.dated_by})"
+        spans = (
+            rows.where(f"{micros} IS NOT NULL")
+            .groupBy(F.expr(floor_to(micros, WEEK)))
+            .agg(*named(low=f"min({micros}) - {margin}", high=f"max({micros}) + {margin}"))
+            .collect()
+        )
+        weeks = {n for _, low, high in spans for n in range(low // WEEK, high // WEEK + 1)}
+        within = (
+            f"{self.dated_by} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+            for _, low, high in spans
+        )
+        return self.read(weeks).where(" OR ".join(within) or "false")
+
+    def last_batch(self) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        name = self._contents().last_folder
+        return self._scan(name).select(*self.columns) if name else self.read(weeks=())
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if not self.has_batch(batch_no):
-            self._commit(_Contents(self._number(batch_no), [self._write(rows)]))
+        if contents := self._begin(batch_no):
+            contents.last_folder, weeks = self._write(rows, contents)
+            contents.weeks = {n: _Week([contents.last_folder]) for n in weeks}
+            self._commit(contents)
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add rows whose keys the table has never held."""
-        if self.has_batch(batch_no):
-            return
-        now = self._contents()
-        base, appended = now.base, [*now.appended, self._write(rows)]
-        if len(appended) >= COMPACT_AFTER:
-            base, appended = [*base, self._write(self._load(appended))], []
-        self._commit(_Contents(self._number(batch_no), base, appended, now.changed))
+        if contents := self._begin(batch_no):
+            contents.last_folder, weeks = self._write(rows, contents)
+            for n in weeks:
+                contents.weeks.setdefault(n, _Week()).appended.append(contents.last_folder)
+            self._commit(self._compacted(contents, weeks))
 
     def upsert(
         self, rows: DataFrame, batch_no: int | None = None, delete_if: str = "false"
     ) -> None:
         """Insert or overwrite rows by key, and delete the keys of those that meet ``delete_if``."""
-        now = self._contents()
-        if now.batch_no < 0:
-            self.replace(rows.where(f"NOT ({delete_if})"), batch_no)
-        elif not self.has_batch(batch_no):
-            number = self._number(batch_no)
-            written = self._write(rows, f"{delete_if} AS _deleted", f"{number}L AS _batch_no")
-            after = _Contents(number, now.base, now.appended, [*now.changed, written])
-            if len(after.changed) >= COMPACT_AFTER:
-                after = _Contents(number, [self._write(self._rows(after))])
-            self._commit(after)
+        if contents := self._begin(batch_no):
+            contents.last_folder, weeks = self._write(rows, contents, delete_if)
+            for n in weeks:
+                if n in contents.weeks:
+                    contents.weeks[n].changed.append(contents.last_folder)
+                else:
+                    contents.weeks[n] = _Week([contents.last_folder])
+            self._commit(self._compacted(contents, weeks))
 
     def merge(self, rows: DataFrame, batch_no: int | None = None, **aggregates: str) -> None:
         """Fold ``rows`` into the stored rows of the same key, with one aggregate per column."""
         if self.has_batch(batch_no):
             return
         merged = rows.groupBy(*self.keys).agg(*named(**aggregates))
-        if self._contents().batch_no >= 0:
+        if self.weeks():
             arrived = materialize(merged)
-            same_times = time_range(arrived, self.dated_by) if self.dated_by else "true"
-            stored = self.read().where(same_times).join(arrived, self.keys, "left_semi")
+            stored = self.around(arrived) if self.dated_by else self.read()
+            stored = stored.alias("a").join(arrived.alias("b"), _same(self.keys), "left_semi")
             merged = stored.unionByName(arrived).groupBy(*self.keys).agg(*named(**aggregates))
         self.upsert(merged, batch_no)
 
-    def _rows(self, contents: _Contents) -> DataFrame:
-        rows = self._load(contents.base + contents.appended)
-        if not contents.changed:
-            return rows
-        newest = changes = self._load(contents.changed, ", _deleted boolean, _batch_no bigint")
-        if len(contents.changed) > 1:
-            rank = f"row_number() {over(self.keys, ['_batch_no DESC'])} AS _rank"
-            newest = changes.selectExpr("*", rank).where("_rank = 1")
-        # An anti join, unlike a ranking of all rows, lets a reader's filters reach the base files.
-        unchanged = rows.join(changes, self.keys, "left_anti").select(*self.columns)
-        return unchanged.union(newest.where("NOT _deleted").select(*self.columns))
-
-    def _load(self, names: list[str], more_columns: str = "") -> DataFrame:
-        if not names:
-            return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema + more_columns)
+    def _compacted(self, contents: _Contents, touched: list[int]) -> _Contents:
+        """Rewrite the weeks with many changes, and fold the many small folders of others."""
+        due = {}
+        for n in touched:
+            week = contents.weeks[n]
+            if len(week.changed) >= COMPACT_AFTER:
+                due[n], contents.weeks[n] = week, _Week()
+            elif len(week.appended) >= COMPACT_AFTER:
+                due[n], week.appended = _Week(week.appended), []
+        if due:
+            name, weeks = self._write(self._rows(due), contents)
+            for n in weeks:
+                contents.weeks[n].base.append(name)
+        return contents
+
+    def _rows(self, weeks: dict[int, _Week]) -> DataFrame:
+        rows = self._load({n: week.base + week.appended for n, week in weeks.items()})
+        if changed := {n: week.changed for n, week in weeks.items() if week.changed}:
+            key = [*self.keys, "_week"]
+            newest = changes = self._load(changed)
+            if any(len(names) > 1 for names in changed.values()):
+                rank = f"row_number() {over(key, ['_batch_no DESC', '_deleted'])} AS _rank"
+                newest = changes.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+            # An anti join, unlike a ranking of all rows, lets a reader's filters reach the files.
+            rows = rows.alias("a").join(changes.alias("b"), _same(key), "left_anti").union(newest)
+        return rows.where("NOT _deleted").select(*self.columns)
+
+    def _load(self, folders: dict[int, list[str]]) -> DataFrame:
+        paths = [f"{name}/week={n}" for n, names in folders.items() for name in names]
+        return self._scan(*paths) if paths else local_table(self.spark, [], self._stored_schema)
+
+    def _scan(self, *names: str) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", "true")
         return reader.parquet(*map(self._folder.path, names))
 
-    def _write(self, rows: DataFrame, *more_columns: str) -> str:
-        name = f"rows-{unique_suffix()}"
-        rows.selectExpr(*self.columns, *more_columns).write.parquet(self._folder.path(name))
-        return name
-
-    def _number(self, batch_no: int | None) -> int:
-        return self._contents().batch_no + 1 if batch_no is None else batch_no
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, _week int, _deleted boolean, _batch_no bigint"
+
+    def _write(
+        self, rows: DataFrame, contents: _Contents, delete_if: str = "false"
+    ) -> tuple[str, list[int]]:
+        """Write a new folder, and give its name and the weeks that it has rows for."""
+        name, written = f"rows-{unique_suffix()}", Observation()
+        week = week_of(self.dated_by) if self.dated_by else f"int({UNDATED})"
+        marks = named(week=week, _week=week, _deleted=delete_if, _batch_no=f"{contents.batch_no}L")
+        rows = rows.select(*self.columns, *marks)
+        if self.dated_by:
+            rows = rows.hint("rebalance", "week")
+        rows = rows.observe(written, F.collect_set("_week").alias("weeks"))
+        rows.write.partitionBy("week").parquet(self._folder.path(name))
+        return name, written.get["weeks"]
+
+    def _begin(self, batch_no: int | None) -> _Contents | None:
+        """The contents for a batch to change, or None if the table has that batch already."""
+        contents = self._contents()
+        if batch_no is not None and batch_no <= contents.batch_no:
+            return None
+        contents.batch_no = contents.batch_no + 1 if batch_no is None else batch_no
+        return contents
 
     def _contents(self) -> _Contents:
-        return _Contents(**json.loads(self._folder.read_text(CONTENTS) or "{}"))
+        version, text = self._log.latest()
+        contents = _Contents(**json.loads(text or "{}") | {"version": version})
+        contents.weeks = {int(n): _Week(**folders) for n, folders in contents.weeks.items()}
+        return contents
 
     def _commit(self, contents: _Contents) -> None:
-        self._folder.write_text(CONTENTS, json.dumps(asdict(contents)))
+        fields = asdict(contents)
+        after = fields.pop("version")
+        self._log.append(json.dumps(fields), after)
+
+
+def _same(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"a.{key} <=> b.{key}" for key in keys))

@@ -1,12 +1,12 @@
 """Publishing products so that readers see each provider's last complete result, and only that.
 
-A run first *stages* its data in a folder of its own. It then *releases* it by replacing one small
-file. Nothing visible is ever half-written, a crash leaves the earlier result in place, and an
-empty result replaces a full one like any other::
+A run first *stages* its data in a folder of its own. It then *releases* it by adding one small
+file. Nothing visible is ever missing or half-written, a crash leaves the earlier result in place,
+and an empty result replaces a full one like any other::
 
     runs/<run>-<attempt>/product=<name>/provider=<name>/   the data, written once
     manifest/<attempt>.json                                every finished upload
-    latest.json                                            the uploads that readers should use
+    commits/<number>.json                                  in the highest, the uploads to use
     <provider>_timestamp.txt                               the snapshot that these show
     global_timestamp.txt                                   the last run that served everyone
 
@@ -23,16 +23,16 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tailwater.formats import read_files, write_files
 from tailwater.functions.columns import named, text_literal
 from tailwater.functions.times import iso_seconds, utc
+from tailwater.schemas import MAX_PROVIDERS
 from tailwater.session import run_together, unique_suffix
-from tailwater.sources.tables import local_table, per_provider
-from tailwater.storage import Folder, safe_name
+from tailwater.sources.tables import local_table
+from tailwater.storage import CommitLog, Folder, safe_name
 
-LATEST = "latest.json"
 GLOBAL_TIMESTAMP = "global_timestamp.txt"
 MANIFEST_SCHEMA = (
     "run_id string, provider string, product string, snapshot_ts timestamp, run_ts timestamp, "
@@ -54,7 +54,10 @@ class Run:
 
 @dataclass(frozen=True)
 class Upload:
-    """One provider's part of one product. ``path`` is relative to the publication."""
+    """One provider's part of one product. ``path`` is relative to the publication.
+
+    ``revision`` grows when the snapshot is corrected or added to.
+    """
 
     run_id: str
     provider: str
@@ -63,6 +66,7 @@ class Upload:
     run_ts: datetime
     n_rows: int
     path: str
+    revision: int = 0
 
     def replaces(self, shown: Upload | None) -> bool:
         return shown is None or (self.snapshot_ts, self.run_ts) >= (shown.snapshot_ts, shown.run_ts)
@@ -74,6 +78,7 @@ class Publication:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "json"):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self._log = CommitLog(self._folder)
         self._format = file_format
 
     def stage(
@@ -82,16 +87,16 @@ class Publication:
         """Write ``rows`` by their ``product`` and ``provider``, where no reader looks yet.
 
         There is an upload for each of the products and each provider in ``snapshots``, even if it
-        has no rows.
+        has no rows. Any other provider with rows is shown as of the run time.
         """
         attempt = f"runs/{_plain(run.run_id)}-{unique_suffix()}"
-        write_files(rows, self._folder.path(attempt), self._format, "product", "provider")
-        written = self._load(attempt, rows.drop("product", "provider").schema.toDDL())
-        sizes = _count_rows(written, products)
+        sizes = self._write_counting(rows, attempt, len(products))
+        with_rows = {provider: run.run_ts for _, provider in sizes}
         uploads = []
-        for provider, snapshot_ts in sorted(snapshots.items()):
-            for product, n_rows in zip(products, sizes.get(provider, [0] * len(products))):
+        for provider, snapshot_ts in sorted((with_rows | dict(snapshots)).items()):
+            for product in products:
                 path = f"{attempt}/product={safe_name(product)}/provider={safe_name(provider)}"
+                n_rows = sizes.get((product, provider), 0)
                 if not n_rows:
                     self._folder.touch(f"{path}/part-00000.{self._format}")
                 uploads.append(
@@ -103,14 +108,14 @@ class Publication:
 
     def release(self, uploads: Sequence[Upload]) -> None:
         """Show staged uploads, all in one step, except where a newer snapshot is on show."""
-        shown = {(upload.provider, upload.product): upload for upload in self.visible()}
+        version, listing = self._log.latest()
+        shown = {(upload.provider, upload.product): upload for upload in _from_json(listing)}
         if uploads:
-            self._folder.make("manifest")
             self._folder.write_text(f"manifest/{unique_suffix()}.json", _as_json(uploads))
             for upload in uploads:
                 if upload.replaces(shown.get((upload.provider, upload.product))):
                     shown[upload.provider, upload.product] = upload
-            self._folder.write_text(LATEST, _as_json(shown.values()))
+            self._log.append(_as_json(shown.values()), after=version)
         # All timestamps are checked, which also repairs those that a stopped run did not reach.
         newest_first = sorted(shown.values(), key=lambda upload: upload.snapshot_ts, reverse=True)
         oldest = {upload.provider: iso_seconds(upload.snapshot_ts) for upload in newest_first}
@@ -130,20 +135,16 @@ class Publication:
 
     def visible(self, products: Sequence[str] | None = None) -> list[Upload]:
         """The uploads that readers see now."""
-        entries = json.loads(self._folder.read_text(LATEST) or "[]")
-        return [
-            Upload(**entry | {name: utc(entry[name]) for name in ("snapshot_ts", "run_ts")})
-            for entry in entries
-            if products is None or entry["product"] in products
-        ]
-
-    def finished(self, run: Run, products: Sequence[str]) -> set[str]:
-        """The providers for which all ``products`` of this run are already on show."""
-        done = defaultdict(set)
+        shown = _from_json(self._log.latest()[1])
+        return [upload for upload in shown if products is None or upload.product in products]
+
+    def finished(self, run: Run, products: Sequence[str]) -> dict[str, tuple[datetime, int]]:
+        """The snapshot and revision of each provider that shows all ``products`` of this run."""
+        done = defaultdict(list)
         for upload in self.visible(products):
             if upload.run_id == run.run_id:
-                done[upload.provider].add(upload.product)
-        return {provider for provider, released in done.items() if released == set(products)}
+                done[upload.provider].append((upload.snapshot_ts, upload.revision))
+        return {name: min(shown) for name, shown in done.items() if len(shown) == len(products)}
 
     def updated_at(self, provider: str) -> str | None:
         return self._folder.read_text(_timestamp_file(provider))
@@ -178,11 +179,18 @@ class Publication:
         columns = f"{schema}, product string, provider string"
         return read_files(self.spark, self._folder.path(attempt), self._format, columns)
 
-
-def _count_rows(rows: DataFrame, products: Sequence[str]) -> dict[str, list[int]]:
-    """Each provider's number of rows, in the order of ``products``."""
-    counts = ", ".join(f"count_if(product = {text_literal(product)})" for product in products)
-    return dict(per_provider(rows.groupBy("provider").agg(*named(sizes=f"array({counts})"))))
+    def _write_counting(
+        self, rows: DataFrame, attempt: str, n_products: int
+    ) -> dict[tuple[str, ...], int]:
+        """Write the rows, and count those of each product and provider in the same pass."""
+        # The sketch is exact, because it has room for more pairs than there may be.
+        most, written = n_products * MAX_PROVIDERS, Observation()
+        sizes = f"approx_top_k(concat(product, '/', provider), {most + 1}, {2 * most})"
+        counted = rows.observe(written, *named(sizes=sizes))
+        write_files(counted, self._folder.path(attempt), self._format, "product", "provider")
+        if len(counts := written.get["sizes"]) > most:
+            raise ValueError(f"more than {MAX_PROVIDERS} providers; split them over several runs")
+        return {tuple(pair.split("/", 1)): n_rows for pair, n_rows in counts}
 
 
 def _plain(run_id: str) -> str:
@@ -195,3 +203,10 @@ def _timestamp_file(provider: str) -> str:
 
 def _as_json(uploads: Iterable[Upload]) -> str:
     return json.dumps([asdict(upload) for upload in uploads], default=datetime.isoformat, indent=1)
+
+
+def _from_json(listing: str | None) -> list[Upload]:
+    return [
+        Upload(**entry | {name: utc(entry[name]) for name in ("snapshot_ts", "run_ts")})
+        for entry in json.loads(listing or "[]")
+    ]

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwater.functions.columns import is_finite, named, text_literal
+from tailwater.functions.columns import is_finite, named
 from tailwater.functions.payloads import json_object, json_value, parsed_once
 from tailwater.schemas import FEATURE
 from tailwater.session import parallelism
+from tailwater.sources.tables import local_table
+from tailwater.storage import Folder
+from tailwater.text_files import read_lines
 
 # How deeply each supported geometry type nests its numbers.
 DEPTHS = {
@@ -29,17 +32,15 @@ PARTS_TYPE = "array<array<array<array<double>>>>"
 WRAPPING = "CASE geometry_type {} END".format(
     " ".join(f"WHEN '{name}' THEN {4 - depth}" for name, depth in DEPTHS.items())
 )
+FEATURE_LIST = json_object("payload", "features array<string>") + ".features"
 
 
-def read_collections(spark: SparkSession, path: str, provider: str | None = None) -> DataFrame:
-    """GeoJSON files, one collection each, with a ``collection_id`` hashed from the file's path."""
-    return spark.read.text(path, wholetext=True).select(
-        *named(
-            collection_id="xxhash64(_metadata.file_path)",
-            provider=text_literal(provider) if provider else "string(NULL)",
-            payload="value",
-        )
-    )
+def read_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and the ``payload`` of every file below a folder."""
+    # Spark's readers pass over empty files, which have to be noticed as unreadable.
+    empty = [(path, "") for path, size in Folder(spark, folder).sizes().items() if not size]
+    filled = read_lines(spark, folder, whole=True).where("value != ''").select("path", "value")
+    return local_table(spark, empty, "path string, payload string").union(filled)
 
 
 def parse_collections(collections: DataFrame) -> DataFrame:
@@ -47,9 +48,8 @@ def parse_collections(collections: DataFrame) -> DataFrame:
 
     ``fault`` is 'unreadable_document', 'unsupported_geometry', 'malformed_coordinates' or null.
     """
-    document = json_object("payload", "features array<string>")
     entries = (
-        collections.selectExpr("*", parsed_once(f"{document}.features", "features"))
+        collections.selectExpr("*", parsed_once(FEATURE_LIST, "features"))
         .selectExpr(
             "collection_id",
             "provider",
@@ -60,36 +60,53 @@ def parse_collections(collections: DataFrame) -> DataFrame:
             "collection_id", "IF(readable, feature_idx, NULL) AS feature_idx", "provider", "payload"
         )
     )
+    return parse_features(spread_features(entries, "collection_id"))
+
+
+def spread_features(entries: DataFrame, document: str) -> DataFrame:
+    """Deal features to tasks in pieces, so that one long document is not parsed by one task."""
     piece = F.expr(f"feature_idx div {FEATURES_PER_PIECE}")
-    return parse_features(
-        entries.repartition(parallelism(entries.sparkSession), "collection_id", piece)
-    )
+    return entries.repartition(parallelism(entries.sparkSession), document, piece)
 
 
 def parse_features(entries: DataFrame) -> DataFrame:
     """Add the columns of the feature table to rows whose ``payload`` is one feature's text."""
+    return parse_geometries(split_features(entries)).selectExpr(
+        *entries.columns,
+        *("geometry_type", "coordinates", "id", "properties", "parts"),
+        "IF(feature_idx IS NULL, 'unreadable_document', fault) AS fault",
+    )
+
+
+def split_features(entries: DataFrame) -> DataFrame:
+    """Add the ``id``, ``properties`` and ``geometry`` of each ``payload``, as JSON text."""
     feature = json_value("payload", "id variant, properties string, geometry string")
-    shape = json_value("feature.geometry", "type string, coordinates string")
+    is_object = "json_object_keys(feature.properties) IS NOT NULL"
+    return entries.selectExpr("*", parsed_once(feature, "feature")).selectExpr(
+        *entries.columns,
+        "to_json(feature.id) AS id",
+        f"IF({is_object}, feature.properties, NULL) AS properties",
+        "feature.geometry",
+    )
+
+
+def parse_geometries(rows: DataFrame) -> DataFrame:
+    """Add ``geometry_type``, ``coordinates``, ``members``, ``parts`` and ``fault`` of a text."""
+    shape = json_value("geometry", "type string, coordinates string, geometries string")
     wrapped = f"concat(repeat('[', {WRAPPING}), coordinates, repeat(']', {WRAPPING}))"
     sound = f"""forall(flatten(flatten(wrapped)),
         p -> {is_finite("get(p, 0)")} AND {is_finite("get(p, 1)")})"""
-    is_object = "json_object_keys(feature.properties) IS NOT NULL"
     return (
-        entries.selectExpr("*", parsed_once(feature, "feature"))
-        .selectExpr("*", f"inline(array({shape})) AS (geometry_type, coordinates)")
+        rows.selectExpr("*", f"inline(array({shape})) AS (geometry_type, coordinates, members)")
         .selectExpr("*", parsed_once(json_value(wrapped, PARTS_TYPE), "wrapped"))
         .select(
-            *entries.columns,
-            "geometry_type",
-            "coordinates",
+            *rows.columns,
+            *("geometry_type", "coordinates", "members"),
             *named(
-                id="to_json(feature.id)",
-                properties=f"IF({is_object}, feature.properties, NULL)",
                 parts=f"IF({sound}, wrapped, NULL)",
-                fault=f"""CASE WHEN feature_idx IS NULL THEN 'unreadable_document'
-                    WHEN feature.geometry IS NULL THEN NULL
+                fault=f"""CASE WHEN geometry IS NULL THEN NULL
                     WHEN {WRAPPING} IS NULL THEN 'unsupported_geometry'
-                    WHEN coordinates = '[]' OR {sound} THEN NULL
+                    WHEN coordinates RLIKE r'\\A\\[\\s*]\\z' OR {sound} THEN NULL
                     ELSE 'malformed_coordinates' END""",
             ),
         )

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwater.formats import FORMATS, read_files, write_files
-from tailwater.functions.columns import folded, named, text_list, text_literal
+from tailwater.functions.columns import folded, named, text_literal
 from tailwater.functions.payloads import csv_record, json_object, json_value, number, parsed_once
-from tailwater.functions.times import ISO_SECONDS, parse_utc
+from tailwater.functions.times import ISO_SECONDS, parse_utc, utc_text
 from tailwater.operators.status import corrected
-from tailwater.schemas import MONITOR, STATES, TABLE_SCHEMAS
-from tailwater.sources.tables import join_provider, local_table
+from tailwater.schemas import MONITOR, STATES
+from tailwater.session import materialize
+from tailwater.sources.tables import join_provider, provider_folders
 from tailwater.storage import Folder
+from tailwater.text_files import number_lines, read_lines, write_named_files
 
 FIELDS = ["id", "name", "permit", "x", "y", "status", "last_stop"]
 STATUS_SCHEMA = (
@@ -29,6 +30,12 @@ QUARANTINE_COLUMNS = ["line_id", "provider", "snapshot_ts", "reason", "payload"]
 # The epoch milliseconds of the years 1 to 9999.
 MILLIS_RANGE = "-62135596800000 AND 253402300799999"
 
+# A poll's folder is named for its UTC time, as 20240130T170509, with or without a fraction.
+POLL_NAME, POLL_SHAPE = "yyyyMMdd'T'HHmmss[.SSSSSS]", r"\d{8}T\d{6}(\.\d{1,6})?"
+LINE_IDS_PER_FILE = 1 << 20
+# Within a record, line feeds are landed as this Unicode noncharacter, which no feed may send.
+INNER_LINE_FEED = "\ufdd0"
+
 
 @dataclass(frozen=True)
 class FeedLayout:
@@ -109,7 +116,8 @@ def parse_lines(lines: DataFrame, providers: DataFrame, layouts: Layouts = LAYOU
                 monitor_id="id",
                 x=number("x"),
                 y=number("y"),
-                reason="""CASE WHEN record IS NULL THEN 'malformed'
+                reason="""CASE WHEN snapshot_ts IS NULL THEN 'no_poll_time'
+                    WHEN record IS NULL THEN 'malformed'
                     WHEN id IS NULL OR id = '' THEN 'no_id'
                     WHEN state IS NULL THEN 'bad_status'
                     WHEN last_stop IS NOT NULL AND last_discharge_stop IS NULL THEN 'bad_time'
@@ -147,36 +155,45 @@ def superseded_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines in ``<landing>/{json,csv}/provider=<name>/``.
+    """The lines of the raw files in ``<landing>/<provider>/<poll time>/``, one record each.
 
-    A landed record holds the provider's ``payload`` exactly as it was received, with the loader's
-    ``line_id`` and ``snapshot_ts``. A provider whose folder is missing simply has no lines.
+    Nothing is parsed here, so no line can stop the others. A poll's files count in the order of
+    their names, and ``line_id`` runs on through them: a correction is a file that sorts later.
     """
-    folder, schema = Folder(spark, landing), TABLE_SCHEMAS["status_lines"]
-    lines = local_table(spark, [], schema)
-    for file_format in FORMATS:
-        if folder.exists(file_format):
-            landed = read_files(spark, folder.path(file_format), file_format, schema)
-            lines = lines.unionByName(landed)
-    return lines
+    names = [""] if Folder(spark, landing).exists() else []
+    lines = read_lines(spark, landing, names).selectExpr(
+        "*", "substring_index(path, '/', 2) AS poll"
+    )
+    poll_name = "substring_index(poll, '/', -1)"
+    return number_lines(lines, within="poll").selectExpr(
+        "line_no AS line_id",
+        "try_url_decode(replace(substring_index(poll, '/', 1), '+', '%2B')) AS provider",
+        f"{parse_utc(poll_name, POLL_SHAPE, POLL_NAME)} AS snapshot_ts",
+        rf"replace(value, '{INNER_LINE_FEED}', '\n') AS payload",
+    )
 
 
 def land_lines(
     lines: DataFrame, providers: DataFrame, landing: str, layouts: Layouts = LAYOUTS
 ) -> None:
-    """Write stored lines to a new landing folder, for instance to process them once more."""
-    for file_format in sorted({layout.file_format for layout in layouts.values()}):
-        names = [name for name, layout in layouts.items() if layout.file_format == file_format]
-        feeds = providers.where(f"feed_layout IN ({text_list(names)})")
-        landed = join_provider(lines, feeds, "left_semi")
-        write_files(landed, f"{landing}/{file_format}", file_format, "provider")
+    """Write stored lines as raw files in their order, for instance to process them once more."""
+    formats = ", ".join(f"{text_literal(name)}, '{of.file_format}'" for name, of in layouts.items())
+    number = f"lpad(floor(line_id / {LINE_IDS_PER_FILE}) + {1 << 43}, 14, '0')"
+    path = f"""concat_ws('/', folder, {utc_text("snapshot_ts", POLL_NAME)},
+        concat_ws('.', {number}, map({formats})[feed_layout]))"""
+    pieces = join_provider(lines, provider_folders(providers)).selectExpr(
+        f"{path} AS path",
+        "line_id",
+        rf"concat(replace(coalesce(payload, ''), '\n', '{INNER_LINE_FEED}'), '\n') AS text",
+    )
+    write_named_files(pieces, landing, ["line_id"])
 
 
 def read_status(
     spark: SparkSession, landing: str, providers: DataFrame, layouts: Layouts = LAYOUTS
 ) -> DataFrame:
-    """The validated status rows of all feeds in a landing folder."""
-    return accepted_status(parse_lines(read_landed_lines(spark, landing), providers, layouts))
+    """The lines of all providers' feeds in a landing folder, parsed once as by ``parse_lines``."""
+    return materialize(parse_lines(read_landed_lines(spark, landing), providers, layouts))
 
 
 def _state(layout: FeedLayout) -> str:

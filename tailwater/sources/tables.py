@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailwater.schemas import MAX_PROVIDERS, TABLE_SCHEMAS
+from tailwater.storage import safe_name
 
 # These have one row per provider. Their length is checked when they are read.
 PROVIDER_TABLES = ("providers", "grid_meta")
@@ -47,13 +48,12 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def time_range(rows: DataFrame, column: str, margin: int = 0) -> str:
-    """The condition that a time is within ``margin`` microseconds of the span it has in ``rows``.
+def provider_names(rows: DataFrame) -> list[str]:
+    return sorted(row.provider for row in per_provider(rows.select("provider").distinct()))
 
-    Its bounds are constants, so a scan of a long table can skip the files outside them.
-    """
-    micros = f"unix_micros({column})"
-    low, high = rows.selectExpr(f"min({micros}) - {margin}", f"max({micros}) + {margin}").first()
-    if low is None:
-        return "false"
-    return f"{column} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+
+def provider_folders(rows: DataFrame) -> DataFrame:
+    """Add ``folder``: the provider's name in the form in which it can be part of a path."""
+    names = [(provider, safe_name(provider)) for provider in provider_names(rows)]
+    folders = local_table(rows.sparkSession, names, "provider string, folder string")
+    return join_provider(rows, folders)

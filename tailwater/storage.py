@@ -1,18 +1,26 @@
-"""Small files and folders on whatever file system Spark reads: local, HDFS or an object store."""
+"""Files and folders on whatever file system Spark reads: local, HDFS or an object store.
+
+Jobs use Hadoop's API for small files. Tasks, which cannot reach that from Python, use PyArrow's.
+"""
 
 from __future__ import annotations
 
+import os
+import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.errors import UnsupportedOperationException
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from tailwater.session import unique_suffix
 
 # The printable characters that Spark percent-encodes in the name of a partition folder.
 PARTITION_ESCAPES = "\"#%'*/:=?\\{[]^\x7f"
-COPY_BUFFER_BYTES = 1 << 20
+COMMITS = "commits"
 
 
 def safe_name(value: str) -> str:
@@ -20,23 +28,43 @@ def safe_name(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in PARTITION_ESCAPES or c < " " else c for c in value)
 
 
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a local path, or for an address as Hadoop writes it."""
+    if not re.match(r"[\w+]+:/", location):
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
+@contextmanager
+def replacing(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a hidden draft, which takes the place of ``path`` once it is complete."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/_draft-{unique_suffix()}"
+    files.create_dir(folder)
+    with files.open_output_stream(draft) as file:
+        yield file
+    files.move(draft, path)
+
+
 class Folder:
-    """A folder seen through Hadoop's file system API. Names are relative to it."""
+    """A folder seen from a job. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._gateway, self._java = spark.sparkContext._gateway, partial(getattr, spark._jvm)
         self._conf = spark._jsc.hadoopConfiguration()
-        self._new_path = self._hadoop.fs.Path
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.root).getFileSystem(self._conf)
+        if self._fs.getUri().getScheme() == "file":
+            # Without checksum files beside the data, a rename is one atomic call to the system.
+            self._fs = self._fs.getRawFileSystem()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def uri(self) -> str:
         """The folder's full address, which means the same on every machine."""
-        return self._fs.makeQualified(self._new_path(self.root)).toUri().toString()
+        return self._fs.makeQualified(self._new_path(self.root)).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -44,12 +72,27 @@ class Folder:
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder, without those that Spark treats as hidden."""
-        if not self.exists(name):
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+    def sizes(self, name: str = "") -> dict[str, int]:
+        """The size of each file anywhere below a subfolder, but for those that Spark hides."""
+        files, root = locate(self.uri())
+        below = fs.FileSelector(f"{root}/{name}".rstrip("/"), allow_not_found=True, recursive=True)
+        found = {info.path[len(root) :]: info for info in files.get_file_info(below)}
+        return {
+            path[1:]: info.size
+            for path, info in found.items()
+            if info.is_file and not re.search("/[._]", path)
+        }
+
+    def last_name(self, name: str) -> str | None:
+        """The greatest name in a subfolder, or None if it has no entries."""
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        if not len(entries):
+            return None
+        # Sorting in the JVM spares a call from Python for each entry.
+        ordered = self._gateway.new_array(self._java("java.lang.Object"), len(entries))
+        self._java("java.lang.System").arraycopy(entries, 0, ordered, 0, len(entries))
+        self._java("java.util.Arrays").sort(ordered)
+        return ordered[-1].getPath().getName()
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
@@ -73,66 +116,45 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.make(posixpath.dirname(name))
         self.move(draft, name)
 
     def move(self, name: str, target: str) -> None:
         """Rename in one step, taking the place of a file that is already at ``target``."""
         source, destination = self._at(name), self._at(target)
-        if not self._fs.exists(destination):
+        if self._fs.getUri().getScheme() == "file" or not self._fs.exists(destination):
             if not self._fs.rename(source, destination):
                 raise OSError(f"cannot move {self.path(name)} to {self.path(target)}")
             return
-        rename = getattr(self._hadoop.fs, "Options$Rename")
-        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(source, destination, self._java_array(rename, [rename.OVERWRITE]))
-
-    @contextmanager
-    def scratch(self) -> Iterator[str]:
-        """The name of a new hidden subfolder. It is the only thing this class ever removes."""
-        name = f"_scratch-{unique_suffix()}"
-        self.make(name)
-        try:
-            yield name
-        finally:
-            self._fs.delete(self._at(name), True)
-
-    def join_files(self, parts: list[str], target: str, max_copy_bytes: int) -> bool:
-        """Make one file of ``parts``, which are used up, and say whether that could be done.
-
-        A file system that can concatenate does so without moving data. On the others, the parts
-        are streamed through a fixed buffer if they are small enough, and else left alone.
-        """
-        joined = parts[0]
-        if len(parts) > 1:
-            paths = [self._at(part) for part in parts]
-            try:
-                self._fs.concat(paths[0], self._java_array(self._new_path, paths[1:]))
-            except UnsupportedOperationException:
-                if sum(self._fs.getFileStatus(path).getLen() for path in paths) > max_copy_bytes:
-                    return False
-                joined = self._copy_together(parts)
-        self.move(joined, target)
-        return True
-
-    def _copy_together(self, parts: list[str]) -> str:
-        draft = f"_draft-{unique_suffix()}"
-        sink = self._fs.create(self._at(draft), False)
-        try:
-            for part in parts:
-                source = self._fs.open(self._at(part))
-                try:
-                    self._hadoop.io.IOUtils.copyBytes(source, sink, COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            sink.close()
-        return draft
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._fs.getUri(), self._conf).rename(source, destination, options)
 
     def _at(self, name: str):
         return self._new_path(self.path(name))
 
-    def _java_array(self, java_class, items: list):
-        array = self._gateway.new_array(java_class, len(items))
-        for index, item in enumerate(items):
-            array[index] = item
-        return array
+
+class CommitLog:
+    """The versions of a small text, as numbered files of which readers take the highest.
+
+    No file is ever replaced, so there is no moment without a version on any file system.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def latest(self) -> tuple[int, str | None]:
+        """The newest version's number and text, or 0 and None before the first."""
+        name = self._folder.last_name(COMMITS)
+        if name is None:
+            return 0, None
+        return int(name.removesuffix(".json")), self._folder.read_text(f"{COMMITS}/{name}")
+
+    def append(self, text: str, after: int) -> None:
+        """Add the version that follows ``after``, and fail if another job has added it."""
+        name = f"{COMMITS}/{after + 1:012}.json"
+        if self._folder.exists(name):
+            raise FileExistsError(f"another job has written {self._folder.path(name)}")
+        self._folder.write_text(name, text)

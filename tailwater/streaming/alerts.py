@@ -18,7 +18,6 @@ from tailwater.plans.incremental import MONITOR_SCHEMA, PeriodTable, SpanTable
 from tailwater.schemas import ALERT_KINDS, FEATURE, LOOK_BACK_HOURS, MONITOR, NODE
 from tailwater.session import materialize, materialize_lookup
 from tailwater.sinks.keyed_table import KeyedTable
-from tailwater.sources.tables import time_range
 from tailwater.streaming.base import StreamJob
 
 WINDOW = ["provider", "window_start"]
@@ -32,6 +31,7 @@ class DistinctAlertJob(StreamJob):
     of it that covers the batch's own times.
     """
 
+    takes_lateness = True
     kinds = ALERT_KINDS
     # Alerts that are equal in these columns are the same alert.
     identity = f"{MONITOR_SCHEMA}, ts timestamp, kind string, seq bigint"
@@ -39,7 +39,7 @@ class DistinctAlertJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
         super().__init__(spark, root, lateness)
         self.rereads_batches = not lateness
-        self.seen = KeyedTable(spark, f"{root}/seen", f"{self.identity}, batch_no bigint", [])
+        self.seen = KeyedTable(spark, f"{root}/seen", self.identity, [], dated_by="ts")
 
     @abstractmethod
     def add(self, alerts: DataFrame, batch_no: int) -> None:
@@ -47,7 +47,7 @@ class DistinctAlertJob(StreamJob):
 
     def transform(self, alerts: DataFrame) -> DataFrame:
         wanted = usable_alerts(alerts).where(F.col("kind").isin(*self.kinds))
-        wanted = wanted.select(*self.seen.columns[:-1])
+        wanted = wanted.select(*self.seen.columns)
         return self.into_state(wanted).dropDuplicates() if self.lateness else wanted
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
@@ -55,10 +55,9 @@ class DistinctAlertJob(StreamJob):
 
     def _unseen(self, rows: DataFrame, batch_no: int) -> DataFrame:
         if not self.seen.has_batch(batch_no):
-            earlier = self.seen.read().where(time_range(rows, "ts"))
-            unseen = rows.distinct().join(earlier, rows.columns, "left_anti")
-            self.seen.append(unseen.selectExpr("*", f"{batch_no}L AS batch_no"), batch_no)
-        return self.seen.read().where(f"batch_no = {batch_no}")
+            unseen = rows.distinct().join(self.seen.around(rows), rows.columns, "left_anti")
+            self.seen.append(unseen, batch_no)
+        return self.seen.last_batch()
 
 
 class DischargeHistory(StreamJob):
@@ -145,13 +144,13 @@ class RecentDischargers(DistinctAlertJob):
     def windows(self) -> KeyedTable:
         schema = """provider string, window_start timestamp, n_starts bigint, n_monitors bigint,
             max_starts bigint"""
-        return KeyedTable(self.spark, f"{self.root}/windows", schema, WINDOW)
+        return KeyedTable(self.spark, f"{self.root}/windows", schema, WINDOW, "window_start")
 
     def add(self, alerts: DataFrame, batch_no: int) -> None:
         starts = alerts.withColumns({"step": F.window("ts", self.STEP).start, "n": F.lit(1)})
         self.steps.merge(starts, batch_no, n="sum(n)")
         touched = self._in_windows(starts.select("provider", "step").distinct())
-        nearby = self.steps.read().where(time_range(starts, "step", LOOK_BACK_HOURS * HOUR))
+        nearby = self.steps.around(starts, margin=LOOK_BACK_HOURS * HOUR)
         windows = (
             self._in_windows(nearby)
             .join(materialize_lookup(touched), WINDOW, "left_semi")
@@ -187,7 +186,7 @@ class ChatterBursts(DistinctAlertJob):
 
     def read(self) -> DataFrame:
         return (
-            self.bursts.spans.read()
+            self.bursts.read()
             .where(f"n_alerts >= {self.MIN_ALERTS}")
             .selectExpr(
                 *MONITOR,
@@ -262,12 +261,20 @@ class SiteWarnings(DistinctAlertJob):
 class StartConfirmation(StreamJob):
     """How long the live feed took to show each start: a join of the alert and status streams.
 
-    Its state holds the starts and the discharging reports, and only a ``lateness`` lets any go.
+    With a ``lateness``, Spark's state holds both sides within the watermark. Without one, tables
+    hold them, and a batch is joined with the times around its own rows.
     """
 
     inputs = ("monitor_alerts", "monitor_status")
+    takes_lateness = True
     WAIT_MINUTES = 30
 
+    @cached_property
+    def events(self) -> KeyedTable:
+        """The starts, and without a ``seq`` the reports of a discharge."""
+        schema = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp"
+        return KeyedTable(self.spark, f"{self.root}/events", schema, [], dated_by="ts")
+
     @cached_property
     def confirmed(self) -> KeyedTable:
         schema = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, confirmed_ts timestamp"
@@ -277,22 +284,32 @@ class StartConfirmation(StreamJob):
 
     def transform(self, alerts: DataFrame, status: DataFrame) -> DataFrame:
         starts = usable_alerts(alerts).where("kind = 'start'").select(*MONITOR, "seq", "ts")
-        reports = status.where(IS_DISCHARGING).select(*MONITOR, "snapshot_ts")
-        # With a time slot in the key, a chattering monitor's state spreads over many partitions.
-        wait = self.WAIT_MINUTES * MINUTE
-        poll_slot = floor_to("unix_micros(snapshot_ts)", wait)
-        starts = self.into_state(starts).select("*", *named(slot=floor_to("unix_micros(ts)", wait)))
-        reports = self.into_state(reports, "snapshot_ts").selectExpr(
-            "*", f"explode(array({poll_slot}, {poll_slot} - {wait})) AS slot"
-        )
-        return starts.join(reports, [*MONITOR, "slot"]).where(
-            f"snapshot_ts >= ts AND snapshot_ts <= ts + INTERVAL {self.WAIT_MINUTES} MINUTES"
-        )
+        reports = status.where(IS_DISCHARGING).selectExpr(*MONITOR, "snapshot_ts AS ts")
+        if self.lateness:
+            return self._matches(self.into_state(starts), self.into_state(reports))
+        return starts.unionByName(reports, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        matches = rows.withColumnRenamed("snapshot_ts", "confirmed_ts")
-        self.confirmed.merge(matches, batch_no, ts="min(ts)", confirmed_ts="min(confirmed_ts)")
+        if not self.lateness:
+            self.events.append(rows.distinct(), batch_no)
+            nearby = self.events.around(rows, margin=self.WAIT_MINUTES * MINUTE)
+            rows = self._matches(nearby.where("seq IS NOT NULL"), nearby.where("seq IS NULL"))
+        self.confirmed.merge(rows, batch_no, ts="min(ts)", confirmed_ts="min(confirmed_ts)")
 
     def read(self) -> DataFrame:
         delay = f"{elapsed('ts', 'confirmed_ts')} / {MINUTE} AS delay_min"
         return self.confirmed.read().selectExpr("*", delay)
+
+    def _matches(self, starts: DataFrame, reports: DataFrame) -> DataFrame:
+        # With a time slot in the key, a chattering monitor's rows spread over many partitions.
+        wait = self.WAIT_MINUTES * MINUTE
+        slot = floor_to("unix_micros(ts)", wait)
+        polls = reports.selectExpr(
+            *MONITOR, "ts AS confirmed_ts", f"explode(array({slot}, {slot} - {wait})) AS slot"
+        )
+        deadline = f"ts + INTERVAL {self.WAIT_MINUTES} MINUTES"
+        return (
+            starts.selectExpr("*", f"{slot} AS slot")
+            .join(polls, [*MONITOR, "slot"])
+            .where(f"confirmed_ts >= ts AND confirmed_ts <= {deadline}")
+        )

@@ -46,8 +46,11 @@ class StreamJob(ABC):
     output_mode = "append"
     # Whether ``transform`` keeps no state and costs so little that a batch may be read repeatedly.
     rereads_batches = False
+    takes_lateness = False
 
     def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+        if lateness and not self.takes_lateness:
+            raise ValueError(f"{type(self).__name__} always counts late rows")
         self.spark, self.root, self.lateness = spark, root, lateness
 
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tailwater.sinks.geojson import read_points
 from tailwater.sinks.keyed_table import KeyedTable
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.status_feeds import parse_lines
-from tailwater.sources.tables import join_provider, local_table, time_range
+from tailwater.sources.tables import join_provider, local_table
 from tailwater.streaming.base import StreamJob
 
 
@@ -30,18 +30,25 @@ class ImpactRefresh(StreamJob):
 
     A snapshot may come in pieces, so the job holds the rows of each provider's newest one. It
     republishes the providers whose newest snapshot a batch replaced or added to. The global
-    timestamp moves when one batch serves all the ``expected`` providers.
+    timestamp moves when one batch serves all the ``expected`` providers. With a ``site``, the job
+    also keeps the files there current, as the scheduled refresh does.
     """
 
     inputs = ("monitor_status",)
     rereads_batches = True
 
     def __init__(
-        self, spark: SparkSession, root: str, rivers: Rivers, expected: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        rivers: Rivers,
+        expected: Collection[str] = (),
+        site: str | None = None,
     ):
         super().__init__(spark, root)
         self.rivers, self.expected = rivers, set(expected)
         self.publication = Publication(spark, f"{root}/published")
+        self.map = ImpactMap(self.publication, site=site)
         self.newest = KeyedTable(spark, f"{root}/newest", TABLE_SCHEMAS["monitor_status"], MONITOR)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
@@ -56,10 +63,10 @@ class ImpactRefresh(StreamJob):
         held = self.newest.read().unionByName(rows).where(in_polls(shown | changed))
         self.newest.replace(corrected(held), batch_no)
         run = Run.at(datetime.now(timezone.utc), f"batch-{batch_no}")
-        uploads = ImpactMap(self.publication).stage(self.newest.read(), changed, self.rivers, run)
-        self.publication.release(uploads)
+        self.publication.release(self.map.stage(self.newest.read(), changed, self.rivers, run))
         if self.expected and self.expected <= set(changed):
             self.publication.mark_complete(run)
+        self.map.update_site()
 
     def read(self) -> DataFrame:
         """The impact points on show, with the snapshot that they show."""
@@ -81,9 +88,8 @@ class FeedIngest(StreamJob):
         self.providers = providers
         self.store = StatusStore(spark, root)
         figures = ", ".join(f"n_{name} bigint" for name in ("lines", "rejected", *STATES))
-        self.polls = KeyedTable(
-            spark, f"{root}/polls", f"provider string, snapshot_ts timestamp, {figures}", SNAPSHOT
-        )
+        schema = f"provider string, snapshot_ts timestamp, {figures}"
+        self.polls = KeyedTable(spark, f"{root}/polls", schema, SNAPSHOT, dated_by="snapshot_ts")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines, self.providers)
@@ -91,14 +97,11 @@ class FeedIngest(StreamJob):
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         self.store.load(rows, batch_no)
         # Lines add up, but a new winner can change a monitor's state, so states are recounted.
-        same_times = time_range(rows, "snapshot_ts")
-        before = self.polls.read().where(same_times).selectExpr(
+        before = self.polls.around(rows).selectExpr(
             *SNAPSHOT, "n_lines", "n_rejected", "string(NULL) AS state"
         )
         arrived = rows.selectExpr(*SNAPSHOT, "1", "int(reason IS NOT NULL)", "NULL")
-        winners = self.store.status.read().where(same_times).selectExpr(
-            *SNAPSHOT, "0", "0", "state"
-        )
+        winners = self.store.status.around(rows).selectExpr(*SNAPSHOT, "0", "0", "state")
         counts = (
             before.union(arrived)
             .union(winners)
@@ -124,7 +127,7 @@ class FeedIngest(StreamJob):
 class FeedGaps(StreamJob):
     """Notices monitors that drop out of the feed. A late poll removes or splits a gap.
 
-    It stores the spans in which each monitor was present: one row for one that never drops out.
+    It stores the spans in which each monitor was present: a row a week if it never drops out.
     """
 
     inputs = ("monitor_status",)
@@ -143,7 +146,7 @@ class FeedGaps(StreamJob):
 
     def read(self) -> DataFrame:
         """The gaps. One that is still open is measured to the newest poll of any provider."""
-        spans = self.presence.spans.read()
+        spans = self.presence.read()
         newest = spans.selectExpr("coalesce(max(stop), 0)").first()[0]
         silence = f"(coalesce(back, {newest}) - stop)"
         return (

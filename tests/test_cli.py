@@ -25,12 +25,13 @@ def test_one_provider_is_published_from_a_stored_network(run, tmp_path):
     assert run("refresh-provider", "--provider", "avenmere", "--output", tmp_path, *options) == 0
     for product in ("now", "info_now", "discharges_to_date"):
         assert (tmp_path / product / "avenmere_timestamp.txt").read_text() == "2024-01-31T00:00:00"
-    assert {path.name for path in documents.glob("[!.]*") if json.loads(path.read_bytes())} == {
+    assert {path.name for path in documents.glob("*json") if json.loads(path.read_bytes())} == {
         "avenmere_now_incl_48hrs.geojson",
         "avenmere_info_now_incl_48hrs.geojson",
         "avenmere_up_to_now.json",
         "avenmere_up_to_now_offline.json",
     }
+    assert (documents / "avenmere_timestamp.txt").read_text() == "2024-01-31T00:00:00"
 
     before = files_in(tmp_path)
     assert run("refresh-provider", "--provider", "avenmere", "--output", tmp_path, *options) == 0
@@ -42,6 +43,11 @@ def test_a_refresh_that_lacks_a_provider_says_so(run, tmp_path):
     assert not (tmp_path / "global_timestamp.txt").exists()
 
 
+def test_a_stream_that_cannot_use_a_lateness_refuses_one(run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("stream", "impact", "--inbox", tmp_path, "--output", tmp_path, "--lateness", "1 day")
+
+
 def test_a_stream_takes_its_inbox_in_several_batches(spark, small_tables, run, tmp_path):
     alerts = read_table(spark, small_tables, "monitor_alerts")
     alerts.repartition(2).write.parquet(f"{tmp_path}/inbox/monitor_alerts")

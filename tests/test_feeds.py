@@ -5,11 +5,17 @@ from __future__ import annotations
 import json
 
 from tailwater.functions.times import utc
+from tailwater.plans.history import page_quarantine, publish_histories_from_pages
 from tailwater.plans.ingest import AlertLog, StatusStore
+from tailwater.plans.refresh import refresh_from_landing
 from tailwater.queries.inputs import AS_OF
+from tailwater.schemas import CURRENT
+from tailwater.sinks.geojson import POINTS, read_points
+from tailwater.sinks.histories import read_histories
+from tailwater.sinks.publication import Publication, Run
 from tailwater.sources import alert_pages, status_feeds
 from tests.awkward_tables import feed_line
-from tests.building import ago, alert, rows_of, table
+from tests.building import NORTH, WEST, ago, alert, files_in, rows_of, table, valley
 
 PROVIDERS = [(layout, layout) for layout in status_feeds.LAYOUTS]
 VERDICTS = [
@@ -58,10 +64,50 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert parsed.where("x IS NOT NULL OR y IS NOT NULL").isEmpty()
 
 
-def test_landing_keeps_every_payload_as_it_was(spark, tmp_path):
-    lines = lines_of(spark, VERDICTS)
+def test_landing_keeps_every_payload_and_their_order(spark, tmp_path):
+    lines = lines_of(spark, VERDICTS, first_id=status_feeds.LINE_IDS_PER_FILE - 5)
     status_feeds.land_lines(lines, table(spark, "providers", PROVIDERS), str(tmp_path))
-    assert rows_of(status_feeds.read_landed_lines(spark, str(tmp_path))) == rows_of(lines)
+    landed = rows_of(status_feeds.read_landed_lines(spark, str(tmp_path)))
+    for layout, _ in PROVIDERS:
+        payloads = [text or "" for name, text, _ in VERDICTS if name == layout]
+        expected = [(n, layout, AS_OF, text) for n, text in enumerate(payloads)]
+        assert [row for row in landed if row[1] == layout] == expected
+
+
+def test_raw_files_are_published_despite_a_cut_line_and_so_is_what_lands_late(spark, tmp_path):
+    rasters, layouts = valley(spark), {"a": "flat", "b": "csv", "c": "nested", "silent": "flat"}
+    rasters.flow_cells.write.parquet(f"{tmp_path}/flow_cells.parquet")
+    rasters.grid_meta.write.parquet(f"{tmp_path}/grid_meta.parquet")
+    table(spark, "providers", layouts.items()).write.parquet(f"{tmp_path}/providers.parquet")
+
+    def land(name: str, monitor_id: str, *more_lines: str) -> None:
+        record = {"id": monitor_id, "name": None, "permit": None, "x": WEST + 1, "y": NORTH - 1}
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\r\n".join([feed_line(layouts[name[0]], record, 0, AS_OF), *more_lines]))
+
+    def run() -> tuple[list[str], list[tuple]]:
+        folders = (f"{tmp_path}/landing", str(tmp_path), f"{tmp_path}/out")
+        report = refresh_from_landing(spark, *folders, kinds=[POINTS])
+        assert report.missing == ["silent"]
+        points = read_points(Publication(spark, folders[2]), [CURRENT]).where("node_id = 10")
+        return report.published, rows_of(points, "provider", "labels")
+
+    land("a/20240131T010000/feed.json", "old", '{"id": "cut')
+    land("b/20240131T011500/feed.csv", "B", 'cut,"open')
+    land("c/20240131T011500/feed.json", "C")
+    land("c/stray.json", "D")
+    assert run() == (["a", "b", "c"], [("a", ["old"]), ("b", ["B"])])
+
+    land("a/20240131T011500/feed.json", "late")
+    land("b/20240131T011500/feed2.csv", "added")
+    assert run() == (["a", "b"], [("a", ["late"]), ("b", ["B", "added"])])
+    rejected = StatusStore(spark, f"{tmp_path}/out/feeds").quarantine.read()
+    assert rows_of(rejected, "provider", "line_id", "reason") == [
+        ("a", 1, "malformed"),
+        ("b", 1, "malformed"),
+        ("c", 0, "no_poll_time"),
+    ]
 
 
 def test_all_layouts_give_the_same_status(spark, tmp_path):
@@ -72,7 +118,8 @@ def test_all_layouts_give_the_same_status(spark, tmp_path):
     )
     providers = table(spark, "providers", PROVIDERS)
     status_feeds.land_lines(lines, providers, str(tmp_path))
-    status = status_feeds.read_status(spark, str(tmp_path), providers).drop("provider", "record_id")
+    parsed = status_feeds.read_status(spark, str(tmp_path), providers)
+    status = status_feeds.accepted_status(parsed).drop("provider", "record_id")
     assert rows_of(status) == [("007", AS_OF, name, None, 1.5, -2, "discharging", stop)] * 3
 
 
@@ -117,3 +164,24 @@ def test_merging_pages_adds_only_what_the_log_lacks(spark, tmp_path):
         assert rows_of(log.table.read(), "kind", "origin") == [
             ("start", "stored"), ("stop", "fetched")
         ]
+
+
+def test_alerts_from_pages_follow_stored_ones_of_the_same_instant(spark, tmp_path):
+    log = [alert(1, ago(days=2), "start"), alert(2, ago(days=1), "stop")]
+    words = ("Stop", "Offline start", "Start", "Restart")
+    text = page(*(("m", "2024-01-30T00:00:00Z", word) for word in words))
+    pages = table(spark, "alert_pages", [(1, "a", AS_OF, text)])
+    tables = pages, table(spark, "monitor_alerts", log)
+
+    publication = publish_histories_from_pages(*tables, str(tmp_path), Run.at(AS_OF))
+
+    columns = ("state", "seq", "duration_min", "ongoing", "from_pages")
+    assert rows_of(read_histories(publication), *columns) == [
+        ("discharging", 1, 1440, False, False),
+        ("discharging", 2, 0, False, True),
+        ("offline", 1, 1440, True, True),
+    ]
+    assert rows_of(page_quarantine(spark, str(tmp_path)).read(), "reason") == [("bad_alert",)]
+    before = files_in(tmp_path)
+    publish_histories_from_pages(*tables, str(tmp_path), Run.at(AS_OF))
+    assert files_in(tmp_path) == before and publication.completed_at() == "2024-01-31T00:00:00"

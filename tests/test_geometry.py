@@ -8,9 +8,8 @@ import pytest
 from tailwater.functions.projection import with_lon_lat
 from tailwater.operators.geometry import reproject_geometry
 from tailwater.plans.ingest import reproject_collections
-from tailwater.sources.geojson import read_collections
 from tailwater.sources.tables import local_table
-from tests.building import rows_of
+from tests.building import rows_of, table
 
 # Grid positions and their WGS84 longitude and latitude, from Caister to the grid's true origin.
 CONTROL_POINTS = {
@@ -61,11 +60,10 @@ def test_collections_keep_order_nesting_ids_and_properties(spark, tmp_path):
         for n, shape in enumerate(geometries)
     ]
     text = json.dumps({"type": "FeatureCollection", "features": features}, indent=2)
-    (tmp_path / "whole.geojson").write_text(text)
-    # This document is cut short on purpose.
-    (tmp_path / "cut.geojson").write_text(text[:-3])
+    # The second document is cut short on purpose.
+    stored = table(spark, "geo_collections", [(1, "a", text), (2, "a", text[:-3])])
 
-    reproject_collections(read_collections(spark, f"{tmp_path}/*.geojson"), f"{tmp_path}/out")
+    reproject_collections(stored, f"{tmp_path}/out")
 
     files = sorted((tmp_path / "out" / "features").glob("part-*"))
     written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]

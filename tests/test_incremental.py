@@ -56,10 +56,11 @@ def test_late_alerts_split_move_and_end_discharges(spark, tmp_path):
     ]
 
 
-def test_any_batching_equals_a_rebuild_even_after_a_failure(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("n_days", [12, 900])
+def test_any_batching_equals_a_rebuild_even_after_a_failure(spark, tmp_path, monkeypatch, n_days):
     random, kinds = Random(2), ["start", "start", "stop", "offline_start", "offline_stop"]
     log = [
-        alert(seq, ago(hours=random.randrange(12)), random.choice(kinds), f"m{seq % 25}")
+        alert(seq, ago(days=random.randrange(n_days)), random.choice(kinds), f"m{seq % 7}")
         for seq in range(300)
     ]
     random.shuffle(log)
@@ -76,6 +77,28 @@ def test_any_batching_equals_a_rebuild_even_after_a_failure(spark, tmp_path, mon
     assert rows_of(periods.read(), *rebuilt.columns) == rows_of(rebuilt)
 
 
+def test_a_year_old_alert_costs_only_the_weeks_around_it(spark, tmp_path, monkeypatch):
+    log = [alert(n, ago(days=2 * n), ["start", "stop"][n % 2]) for n in range(1, 200)]
+    late = [alert(500, ago(days=363), "stop"), alert(501, ago(hours=1), "start")]
+    periods, read_weeks, load = PeriodTable(spark, str(tmp_path)), set(), KeyedTable._load
+    periods.apply(table(spark, "monitor_alerts", log), 0)
+    before = set(tmp_path.glob("periods/*/week=*"))
+
+    def spy(self, folders):
+        read_weeks.update(folders)
+        return load(self, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "COMPACT_AFTER", 1)
+        patch.setattr(KeyedTable, "_load", spy)
+        periods.apply(table(spark, "monitor_alerts", late), 1)
+
+    rewritten = {path.name for path in set(tmp_path.glob("periods/*/week=*")) - before}
+    assert len(before) > 50 and len(read_weeks) <= 6 and len(rewritten) <= 3
+    rebuilt = state_intervals(table(spark, "monitor_alerts", log + late)).where("state != 'idle'")
+    assert rows_of(periods.read(), *rebuilt.columns) == rows_of(rebuilt)
+
+
 def test_an_older_poll_that_lands_later_never_overwrites_the_register(spark, tmp_path):
     register = MonitorRegister(spark, str(tmp_path))
     newer = [report("A", named=False, record_id=1)]

@@ -33,7 +33,7 @@ def intervals(spark):
 
 
 def test_discharges(intervals):
-    assert rows_of(periods.discharge_history(intervals, AS_OF), *COLUMNS) == [
+    assert rows_of(periods.histories(intervals, AS_OF, "discharging"), *COLUMNS) == [
         (2, ago(hours=23), ago(hours=22), 60, False),
         (5, ago(hours=21), ago(hours=20.5), 30, False),
         (8, ago(hours=1), AS_OF, 60, True),
@@ -42,7 +42,7 @@ def test_discharges(intervals):
 
 
 def test_outages(intervals):
-    assert rows_of(periods.offline_history(intervals, AS_OF), *COLUMNS) == [
+    assert rows_of(periods.histories(intervals, AS_OF, "offline"), *COLUMNS) == [
         (6, ago(hours=20.5), ago(hours=19), 90, False),
         (13, ago(hours=2), AS_OF, 120, True),
     ]

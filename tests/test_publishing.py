@@ -11,9 +11,13 @@ from tailwater.operators.audit import freshness
 from tailwater.plans import history
 from tailwater.plans.refresh import ImpactMap, RunReport
 from tailwater.queries.inputs import AS_OF
-from tailwater.session import DOCUMENT_COPY_BYTES
+from tailwater.queries.publishing import (
+    export_history_columns,
+    export_legacy_multiline,
+    export_point_collections,
+)
 from tailwater.sinks import documents
-from tailwater.sinks.archive import STAMP, ReachArchive
+from tailwater.sinks.archive import STAMP, MapArchive, ReachArchive
 from tailwater.sinks.histories import read_histories
 from tailwater.sinks.publication import Publication, Run
 from tailwater.sources.tables import local_table
@@ -113,7 +117,7 @@ def test_a_refresh_publishes_geojson_and_a_rerun_changes_nothing(spark, network,
     impact_map.publication.mark_complete(Run.at(ago(hours=1)))
     assert impact_map.publication.completed_at() == "2024-01-31T00:00:00"
 
-    impact_map.export_documents(str(tmp_path / "site"))
+    impact_map.export_documents(str(tmp_path / "site"), ["a", "b"])
     site = {path.name: json.loads(path.read_text()) for path in tmp_path.glob("site/[!.]*")}
     assert len(site) == 8 and {doc["type"] for doc in site.values()} == {"FeatureCollection"}
     for provider, lines in (("a", [line["geometry"]["coordinates"]]), ("b", [])):
@@ -164,21 +168,52 @@ def test_a_column_document_of_many_parts_is_one_that_pandas_reads(spark, tmp_pat
     assert not list(tmp_path.glob("docs/_*"))
 
 
-def test_a_document_too_large_to_copy_stays_in_ordered_parts(spark, tmp_path):
+def test_every_export_is_valid_json_however_many_tasks_made_it(spark, small_tables, tmp_path):
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "13")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set(DOCUMENT_COPY_BYTES.key, "100")
-    written = documents.Documents(session, str(tmp_path), [ODD_NAME], "kind", {"n": "n.json"})
+    lines, points, periods = (
+        export(session, small_tables, output=str(tmp_path))
+        for export in (export_legacy_multiline, export_point_collections, export_history_columns)
+    )
+    loaded = {path.name: json.loads(path.read_bytes()) for path in tmp_path.iterdir()}
+    for name, n_lines in rows_of(lines, "file_name", "n_lines"):
+        assert len(loaded.pop(name)["features"][0]["geometry"]["coordinates"]) == n_lines
+    for name, n_points in rows_of(points, "file_name", "n_points"):
+        assert len(loaded.pop(name)["features"]) == n_points
+    assert sum(len(columns["Duration"]) for columns in loaded.values()) == periods.count()
+
+
+def test_a_document_of_an_oddly_named_provider_is_read_back(spark, tmp_path):
+    written = documents.Documents(spark, str(tmp_path), [ODD_NAME], "kind", {"n": "n.json"})
     items = [(ODD_NAME, "n", 0, number, str(number)) for number in range(200)]
     schema = "provider string, kind string, section int, place int, text string"
-    written.write(local_table(session, items, schema), ["[", "]"])
+    written.write(local_table(spark, items, schema), ["[", "]"])
 
-    (pointer,) = tmp_path.glob("*_n.json")
-    parts = [(tmp_path / part).read_text() for part in json.loads(pointer.read_text())["parts"]]
-    assert len(parts) > 1 and json.loads("".join(parts)) == list(range(200))
+    (path,) = tmp_path.iterdir()
+    assert json.loads(path.read_bytes()) == list(range(200))
     assert written.read_items().count() == 200
 
 
+def test_a_site_gets_its_timestamps_only_after_its_documents(spark, network, tmp_path, monkeypatch):
+    polls = [report("A", 9, poll=ago(hours=1)), report("A", 9, "idle")]
+    status, site = table(spark, "monitor_status", polls), tmp_path / "downstream_impact"
+    impact_map = ImpactMap(Publication(spark, f"{tmp_path}/runs"), site=str(tmp_path))
+
+    def on_site() -> tuple[int, str, str]:
+        points = json.loads((site / "a" / "a_info_now_excl_48hrs.geojson").read_bytes())
+        stamps = (site / "a" / "a_timestamp.txt", site / "global_timestamp.txt")
+        return len(points["features"]), *(path.read_text() for path in stamps)
+
+    impact_map.refresh(status, network, Run.at(ago(minutes=30)), "a")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(documents, "write_named_files", lambda *_, **__: 1 / 0)
+        impact_map.refresh(status, network, Run.at(AS_OF), "a")
+    assert on_site() == (5, "2024-01-30T23:00:00", "2024-01-30T23:30:00")
+    impact_map.refresh(status, network, Run.at(AS_OF), "a")
+    assert on_site() == (0, "2024-01-31T00:00:00", "2024-01-31T00:00:00")
+
+
 def test_a_stamp_is_utc_even_in_an_hour_that_the_local_clock_skips(spark):
     polls = local_table(spark, [(utc("2023-03-12 02:30:09.5"),)], "snapshot_ts timestamp")
     assert rows_of(polls, STAMP) == [("230312_023009",)]
@@ -189,14 +224,14 @@ def test_the_archive_only_grows_and_ignores_a_failed_load(spark, network, tmp_pa
     everything = table(spark, "monitor_status", [*older, report("A", 0), report("B", 2)])
     archive = ReachArchive(spark, str(tmp_path))
     assert history.archive_snapshots(table(spark, "monitor_status", older), network, archive) == 2
-    kept = files_in(tmp_path / "lines")
+    kept = files_in(tmp_path / "a")
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Folder, "write_text", lambda *_: 1 / 0)
         history.archive_snapshots(everything, network, archive)
     assert [history.archive_snapshots(everything, network, archive) for _ in range(2)] == [1, 0]
 
-    assert kept.items() <= files_in(tmp_path / "lines").items()
+    assert kept.items() <= files_in(tmp_path / "a").items()
     assert archive.entries().count() == 3
     assert rows_of(archive.read(), "stamp", "reach_id") == [
         ("240130_230000", 9),
@@ -204,5 +239,23 @@ def test_the_archive_only_grows_and_ignores_a_failed_load(spark, network, tmp_pa
         ("240131_000000", 2),
         ("240131_000000", 4),
     ]
-    (entry,) = tmp_path.glob("lines/*/provider=a/stamp=240130_230000")
-    assert [feature["geometry"]["type"] for feature in features_in(entry)] == ["LineString"]
+    (entry,) = tmp_path.glob("a/240130_230000/*")
+    (feature,) = json.loads(entry.read_bytes())["features"]
+    assert feature["geometry"]["type"] == "LineString"
+    assert archive.read_entry("a", ago(hours=1)).inputFiles() == [entry.as_uri()]
+
+
+def test_the_newest_snapshot_of_a_stamp_wins_and_a_replay_opens_one_entry(spark, network, tmp_path):
+    archive, newest = MapArchive(spark, str(tmp_path)), ago(hours=1, milliseconds=-900)
+    for polls in (
+        [report("A", 7, poll=newest), report("A", 4, poll=ago(hours=1, milliseconds=-5))],
+        [report("A", 9, poll=ago(hours=1)), report("A", 9, "idle")],
+    ):
+        history.archive_snapshots(table(spark, "monitor_status", polls), network, archive)
+    older, empty = "a/past/240130_230000.geojson", "a/past/240131_000000.geojson"
+    times = [ago(hours=1, microseconds=1), ago(hours=1), ago(seconds=1), ago(days=-99)]
+    assert archive.paths_at("a", times) == [None, older, older, empty]
+    entry = archive.read_entry("a", ago(minutes=5))
+    assert rows_of(entry, "size(coordinates)") == [(2,)]
+    assert entry.inputFiles() == [(tmp_path / older).as_uri()]
+    assert archive.read_entry("a", AS_OF).isEmpty() and archive.read_entry("b", AS_OF).isEmpty()

@@ -16,7 +16,7 @@ from tailwater.queries import (
     streams_sql,
 )
 from tailwater.queries.catalogue import catalogue
-from tailwater.session import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_BITS
+from tailwater.session import BLOCK_BITS, BROADCAST_BYTES, HOT_KEY_ROWS, TILE_BITS
 from tests.comparing import assert_matches_sql
 
 QUERIES = catalogue()
@@ -83,12 +83,30 @@ def test_query_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(QUERIES[name](spark, empty_tables), STATEMENTS[name], empty_tables)
 
 
-def test_only_estimates_lack_a_statement():
+def test_a_tracing_query_across_many_blocks(spark, tune, small_tables):
+    tune(TILE_BITS, 2)
+    tune(BLOCK_BITS, 3)
+    name = "downstream_info"
+    assert_matches_sql(QUERIES[name](spark, small_tables), STATEMENTS[name], small_tables)
+
+
+def test_queries_with_a_stored_network_need_no_rasters(spark, small_tables, tmp_path):
+    network = str(tmp_path / "network")
+    QUERIES["build_network"](spark, small_tables, network)
+    for name in ("providers", "grid_meta", "monitor_status"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_tables}/{name}.parquet")
+    for name in ("refresh_all_providers", "trace_downstream"):
+        result = QUERIES[name](spark, str(tmp_path), network=network)
+        assert_matches_sql(result, STATEMENTS[name], small_tables)
+
+
+def test_only_queries_that_sql_cannot_state_lack_a_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_discharging_monitors",
         "approx_duration_quantiles",
         "approx_noisiest_monitors",
         "cluster_monitor_behaviour",
+        "convert_layer_files",
         "estimate_unseen_discharge",
         "predict_discharge_duration",
         "predict_next_day_discharge",

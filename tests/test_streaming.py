@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import json
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailwater.queries.inputs import AS_OF
+from tailwater.sources.tables import local_table
 from tailwater.streaming import alerts, status
 from tailwater.streaming.base import StreamJob
-from tests.building import ago, alert, report, rows_of, table, valley
+from tests.building import NORTH, POSITIONS, WEST, ago, alert, report, rows_of, table, valley
 
 
 @pytest.fixture
@@ -75,7 +77,8 @@ def test_lateness_bounds_the_state_and_keeps_the_results(spark, tmp_path, delive
 
 
 def test_impact_follows_the_newest_snapshot_through_pieces_and_late_polls(spark, tmp_path, deliver):
-    job = status.ImpactRefresh(spark, f"{tmp_path}/job", valley(spark).whole().materialized(), "ab")
+    network = valley(spark).whole().materialized()
+    job = status.ImpactRefresh(spark, f"{tmp_path}/job", network, "ab", site=str(tmp_path))
 
     def sources_at_outlet() -> list[tuple]:
         outlet = job.read().where("node_id = 10 AND scenario = 'excl_48hrs'")
@@ -94,3 +97,37 @@ def test_impact_follows_the_newest_snapshot_through_pieces_and_late_polls(spark,
     deliver(job, [report("B", 2, "idle", poll=ago(minutes=-15))])
     assert sources_at_outlet() == [("b", ["X"])]
     assert job.publication.completed_at() == served_everyone
+    site = tmp_path / "downstream_impact"
+    assert (site / "a" / "a_timestamp.txt").read_text() == "2024-01-31T00:15:00"
+    for provider, n_points in (("a", 0), ("b", 4)):
+        document = site / provider / f"{provider}_info_now_excl_48hrs.geojson"
+        assert len(json.loads(document.read_bytes())["features"]) == n_points
+
+
+def test_either_side_of_a_confirmation_may_come_a_year_late_without_state(spark, tmp_path, deliver):
+    job = alerts.StartConfirmation(spark, f"{tmp_path}/job")
+    deliver(job, [alert(1, ago(days=365), "start")], [report("m", poll=ago(days=300))])
+    too_early = alert(3, ago(days=300, minutes=30, microseconds=1), "start")
+    starts = [alert(2, ago(days=300, minutes=30), "start"), too_early]
+    query = deliver(job, starts, [report("m", poll=ago(days=365)), report("m")])
+    assert rows_of(job.read(), "seq", "delay_min") == [(1, 0), (2, 30)]
+    assert not query.lastProgress.stateOperators
+
+
+def test_a_site_is_warned_up_to_exactly_two_kilometres_downstream(spark, tmp_path, deliver):
+    outfalls = local_table(spark, [("a", "m", WEST + 1500, NORTH - 500)], POSITIONS)
+    places = [(1, row, "a", WEST + 1500, NORTH - 1000 * row) for row in (2, 3)]
+    schema = "collection_id bigint, feature_idx int, provider string, x double, y double"
+    sites = local_table(spark, places, schema)
+    job = alerts.SiteWarnings(spark, f"{tmp_path}/job", outfalls, sites, valley(spark))
+    deliver(job, [alert(1, AS_OF, "start"), alert(2, AS_OF, "stop")])
+    deliver(job, [alert(1, AS_OF, "start"), alert(3, ago(days=9), "start")])
+    assert rows_of(job.read()) == [(1, 2, 2, 1, ago(days=9), AS_OF)]
+
+
+def test_a_later_line_of_a_poll_changes_its_counts(spark, tmp_path, deliver):
+    job = status.FeedIngest(spark, f"{tmp_path}/job", table(spark, "providers", [("a", "csv")]))
+    # These lines are made up, and the second is cut short on purpose.
+    deliver(job, [(1, "a", AS_OF, "m,,,,,SPILL,"), (2, "a", AS_OF, "n,,")])
+    deliver(job, [(3, "a", AS_OF, "m,,,,,DRY,")])
+    assert rows_of(job.read()) == [("a", AS_OF, 3, 1, 1, 0, 1, 0)]
