@@ -37,7 +37,6 @@ from tailwater.llm.arrays import (
 from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange, home_of
 from tailwater.llm.tasks import ROW_BYTES, ids_and_texts, map_chunks
 from tailwater.llm.text import Words, spaced_words
-from tailwater.session import parallelism
 
 # A shard of fingerprints, which one task holds at a time, stands for at most this much text.
 SHARD_TEXT_BYTES = 24 << 20

@@ -13,15 +13,12 @@ own and Spark commits the manifest last, so a file that a lost executor left is
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.llm.arrays import as_blobs, bounds_of
@@ -29,7 +26,7 @@ from tailwater.llm.bit_packing import GROUP, bits_for, group_bytes, pack, unpack
 from tailwater.llm.tasks import Shared, chunks, ids_and_texts, store
 from tailwater.llm.tokenizing import TextEncoder
 from tailwater.session import parallelism, unique_suffix
-from tailwater.storage import Folder
+from tailwater.storage import Folder, locate
 
 # The bits of an id, the number of blocks, the number of documents, and MAGIC.
 FOOTER = "<qqq8s"
@@ -65,7 +62,7 @@ def write_tokens(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             name = f"shards/from-{first['doc_id'][0]}-{unique_suffix()}.tokens"
-            files, path = _locate(f"{root}/{name}")
+            files, path = locate(f"{root}/{name}")
             with files.open_output_stream(path) as file:
                 summary = _write_blocks(file, blocks(chain([first], batches)), bits)
             yield pa.RecordBatch.from_pylist([{"file": name, **summary}])
@@ -114,7 +111,7 @@ class TokenShard:
     """Random access to one shard file, as a trainer's data loader needs it."""
 
     def __init__(self, location: str):
-        files, path = _locate(location)
+        files, path = locate(location)
         self._file = files.open_input_file(path)
         footer_at = self._file.size() - FOOTER_BYTES
         footer = self._file.read_at(FOOTER_BYTES, max(footer_at, 0))
@@ -170,8 +167,3 @@ def _write_blocks(
         file.write(table.astype("<i8").tobytes())
     file.write(struct.pack(FOOTER, bits, len(written), len(doc_ids), MAGIC))
     return {"first_doc_id": int(doc_ids[0]), "n_docs": len(doc_ids), "n_tokens": sum(n_tokens)}
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    has_scheme = bool(urlsplit(location).scheme)
-    return fs.FileSystem.from_uri(location if has_scheme else os.path.abspath(location))

@@ -42,7 +42,8 @@ def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
     """The words after so many random insertions, removals and replacements."""
     words = list(words)
     for _ in range(n_edits):
-        place, (n_old, n_new) = random.randrange(len(words)), random.choice([(0, 1), (1, 0), (1, 1)])
+        place = random.randrange(len(words))
+        n_old, n_new = random.choice([(0, 1), (1, 0), (1, 1)])
         words[place : place + n_old] = invented_words(random, n_new)
     return words
 

@@ -26,7 +26,8 @@ def sourced(spark, rows, n_partitions: int = 3):
 
 def draws(spark, total: int, marked: int, drawn: int, n_draws: int) -> list[int]:
     sizes = (F.lit(size).cast("long") for size in (total, marked, drawn))
-    return [n for (n,) in spark.range(n_draws).select(hypergeometric(*sizes, F.col("id"))).collect()]
+    outcomes = spark.range(n_draws).select(hypergeometric(*sizes, F.col("id")))
+    return [n for (n,) in outcomes.collect()]
 
 
 def test_draws_follow_the_hypergeometric_law(spark):
@@ -41,7 +42,8 @@ def test_draws_follow_the_hypergeometric_law(spark):
 def test_the_tree_meets_every_total_with_disjoint_ranks(spark):
     quotas = [1000, 0, 1, 250]
     shares = [{"source_no": n, "first": 0, "count": quota} for n, quota in enumerate(quotas)]
-    root = local_table(spark, [(shares,)], "shares array<struct<source_no:int,first:long,count:long>>")
+    schema = "shares array<struct<source_no: int, first: long, count: long>>"
+    root = local_table(spark, [(shares,)], schema)
     by_shard, ranks = Counter(), defaultdict(list)
     for shard, source_no, first, count in rows_of(split_quotas(root, sum(quotas), 70, seed=1)):
         by_shard[shard] += count
@@ -67,7 +69,8 @@ def test_shards_are_even_mixed_and_the_same_however_the_input_is_split(spark, ca
     schedule = rows_of(mix.schedule)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "7")
-    assert schedule == rows_of(mix_sources(sourced(session, rows[::-1], 5), F.lit(1), recipe).schedule)
+    again = mix_sources(sourced(session, rows[::-1], 5), F.lit(1), recipe)
+    assert schedule == rows_of(again.schedule)
     assert not re.search("Python|Arrow|Pandas", plan_of(mix.schedule, capsys))
 
     copies = dict(rows_of(mix.documents.where("copies > 0"), "doc_id", "copies"))

@@ -53,7 +53,8 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark):
 
     lines = [prose(random), prose(random), junk(random, 40), junk(random), prose(random)]
     long_text = "\n".join([prose(random)] * 15_000 + [junk(random)] * 15_000)
-    rows = [*enumerate(ODD_TEXTS), (20, "\n\n".join(lines)), (21, long_text), (None, "a"), (3, "one")]
+    rows = [*enumerate(ODD_TEXTS), (20, "\n\n".join(lines)), (21, long_text)]
+    rows += [(None, "a"), rows[3]]
     scored = rows_of(score_quality(documents(spark, rows), model))
     assert len(scored) == len(rows) and all(0 <= score <= 1 for _, score, _ in scored)
     assert [row[1:] for row in scored[1:4]] == [(0, [])] * 3 and scored[4] == scored[5]
