@@ -8,6 +8,7 @@ documents have weighs no more on its shard than one record for each chunk.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tailwater.llm.arrays import as_blobs, bin_of, mix, run_bounds
+from tailwater.llm.tasks import ROW_BYTES
 from tailwater.session import parallelism
 
 Ids = TypeVar("Ids", np.ndarray, Column)
@@ -30,6 +32,8 @@ PARCEL = "target int, kind int, first_id long, id_steps binary, keys binary"
 FIRST_ID, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # The modulus and multiplier of the MINSTD generator.
 PRIME, MULTIPLIER = (1 << 31) - 1, 48271
+# A shard, which one task holds at a time, stands for about this much text, and a home has this.
+SHARD_TEXT_BYTES, HOME_TEXT_BYTES = 24 << 20, 2 << 20
 
 
 def home_of(ids: Ids, n_homes: int) -> Ids:
@@ -37,6 +41,15 @@ def home_of(ids: Ids, n_homes: int) -> Ids:
     return (ids % PRIME + PRIME) * MULTIPLIER % PRIME % n_homes
 
 
+def first_and_last(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, the first and the last place at which it occurs."""
+    (numbers, distinct), places = pd.factorize(keys), np.arange(len(keys))
+    first, last = np.full(len(distinct), len(keys)), np.zeros(len(distinct), np.int64)
+    np.minimum.at(first, numbers, places)
+    np.maximum.at(last, numbers, places)
+    return first[numbers], last[numbers]
+
+
 @dataclass(frozen=True)
 class Hits:
     """The keys that link some documents with others."""
@@ -54,7 +67,14 @@ class Exchange:
 
     n_shards: int
     n_homes: int
-    key_type: type[np.unsignedinteger]
+    key_type: type[np.unsignedinteger] = np.uint64
+
+    @classmethod
+    def sized_for(cls, docs: DataFrame) -> Exchange:
+        (n_bytes,) = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        sizes = (SHARD_TEXT_BYTES, HOME_TEXT_BYTES)
+        return cls(*(max(math.ceil((n_bytes or 0) / size), cores) for size in sizes))
 
     def parcels(self, kind: int, ids: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> pa.Table:
         """Pack keys with their documents' ids. The upper bits of ``routes`` choose the shard."""

@@ -4,11 +4,14 @@ Documents whose sketches agree in a whole band share a bucket. Buckets are never
 pairs. Their members are packed into blocks of bounded size, and a task compares two blocks and
 returns only a spanning forest. This is done twice. First every member meets the leader of its
 bucket, which joins a crowd of near copies in linear time. Then the members outside a bucket's
-largest component meet all its others, so no link within a bucket is lost.
+largest component meet all its others, so no link within a bucket is lost. Where those are many,
+as in a crowd of pages from one template, an exact bound first rules out all that have too much
+text of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tailwater.functions.columns import named
-from tailwater.llm.arrays import as_blobs, mix, rows_as_lists
+from tailwater.llm.arrays import as_blobs, mix, owners, rows_as_lists
 from tailwater.llm.components import into_stars
+from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange, first_and_last
 from tailwater.llm.shingles import ShingleSets
-from tailwater.llm.tasks import ids_and_texts, map_chunks, store
+from tailwater.llm.tasks import chunks, ids_and_texts, map_chunks, store
 from tailwater.session import materialize, materialize_counting, materialize_lookup
 
 # In a block, a document weighs this much more than its shingles, which bounds their number.
 DOCUMENT_WEIGHT = 256
+MEMBER = ["bucket", "doc_id"]
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     followers, leaders = members.where("doc_id > leader"), members.where("doc_id = leader")
     stars = into_stars(copies.union(_verify(followers, leaders, candidates, similarity)))
     outsiders, n_outsiders = materialize_counting(_outsiders(followers, stars))
+    if n_outsiders * DOCUMENT_WEIGHT > similarity.block_weight:
+        unsettled = materialize_lookup(outsiders.select("bucket").distinct())
+        followers = _able_to_link(followers.join(unsettled, "bucket"), candidates, similarity)
+        outsiders, n_outsiders = materialize_counting(outsiders.join(followers, MEMBER, "semi"))
     if n_outsiders:
         probes = _into_blocks(outsiders, similarity)
         stars = into_stars(stars.union(_verify(followers, probes, candidates, similarity)))
@@ -153,6 +162,43 @@ def _outsiders(followers: DataFrame, stars: DataFrame) -> DataFrame:
     return placed.join(largest, "bucket").where("component != largest").select(followers.columns)
 
 
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be similar enough to some other of their bucket.
+
+    At best a pair has all the shingles in common that one of them shares with any member, and the
+    other has as few of its own as anyone in the bucket.
+    """
+    shared = _count_shared(store(texts.join(members, "doc_id", "semi")), similarity.shingle_words)
+    n_own = "greatest(n_shingles - coalesce(n_shared, 0), 0) AS n_own"
+    counted = materialize(members.join(shared, "doc_id", "left").selectExpr("*", n_own))
+    fewest = materialize_lookup(counted.groupBy("bucket").agg(*named(fewest="min(n_own)")))
+    could_link = f"100 * (n_shingles - n_own) >= {similarity.percent} * (n_shingles + fewest)"
+    return counted.join(fewest, "bucket").where(could_link).select(members.columns)
+
+
+def _count_shared(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each ``doc_id``, the ``n_shared`` of its shingles that another of these texts has."""
+    exchange = Exchange.sized_for(texts)
+
+    def send_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = ShingleSets.of(chunk["text"], shingle_words)
+            ids, keys = chunk["doc_id"].to_numpy()[owners(sets.bounds)], sets.hashes
+            alone = np.equal(*first_and_last(keys))
+            yield from exchange.settled(ids[~alone], keys[~alone]).to_batches()
+            for kind in (INDEXED, PROBE):
+                yield from exchange.parcels(kind, ids[alone], keys[alone], keys[alone]).to_batches()
+
+    def count_hits(parcels: pa.Table) -> pa.Table:
+        hits = exchange.hits(parcels)
+        _, distinct = np.unique(hits.keys ^ mix(hits.ids), return_index=True)
+        ids, counts = np.unique(hits.ids[distinct], return_counts=True)
+        return pa.table({"doc_id": ids, "n_shared": counts})
+
+    homes = exchange.match(texts.mapInArrow(send_shingles, PARCEL)).groupBy("target")
+    return homes.applyInArrow(count_hits, "doc_id long, n_shared long")
+
+
 def _verify(
     members: DataFrame, probes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:

@@ -13,8 +13,7 @@ Windows are compared by a 64-bit hash, within a shard that a second hash chooses
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,14 +33,10 @@ from tailwater.llm.arrays import (
     owners,
     run_bounds,
 )
-from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange, home_of
-from tailwater.llm.tasks import ROW_BYTES, ids_and_texts, map_chunks
+from tailwater.llm.fingerprints import INDEXED, PARCEL, PROBE, Exchange, first_and_last, home_of
+from tailwater.llm.tasks import ids_and_texts, map_chunks
 from tailwater.llm.text import Words, spaced_words
 
-# A shard of fingerprints, which one task holds at a time, stands for at most this much text.
-SHARD_TEXT_BYTES = 24 << 20
-# The text of a chunk, and of a home.
-CHUNK_BYTES = 2 << 20
 RESULT = (
     "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, "
     "text string"
@@ -59,21 +54,17 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     repeat each other. A row with a null id is neither earlier nor later than any, and stays whole.
     """
     texts = ids_and_texts(docs)
-    (n_bytes,) = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards, n_homes = (
-        max(math.ceil((n_bytes or 0) / size), cores) for size in (SHARD_TEXT_BYTES, CHUNK_BYTES)
-    )
-    search = _Search(window, *(Exchange(n_shards, n_homes, key) for key in (np.uint32, np.uint64)))
+    exchange = Exchange.sized_for(texts)
+    search = _Search(window, anchors=replace(exchange, key_type=np.uint32), extensions=exchange)
 
     # Both uses of these groups read the same shuffle, so the texts are moved only once.
-    home = home_of(F.coalesce("doc_id", F.xxhash64("text")), n_homes).cast("int")
+    home = home_of(F.coalesce("doc_id", F.xxhash64("text")), exchange.n_homes).cast("int")
     homes = texts.withColumn("home", home).groupBy("home")
 
-    def with_hits(exchange: Exchange, parcels: DataFrame) -> PandasCogroupedOps:
-        return homes.cogroup(exchange.match(parcels).groupBy("target"))
+    def with_hits(step: Exchange, parcels: DataFrame) -> PandasCogroupedOps:
+        return homes.cogroup(step.match(parcels).groupBy("target"))
 
-    probes = map_chunks(texts, search.index_and_probe, PARCEL, CHUNK_BYTES)
+    probes = map_chunks(texts, search.index_and_probe, PARCEL)
     extended = with_hits(search.anchors, probes).applyInArrow(
         lambda own, hits: search.extend_hits(own, hits), PARCEL
     )
@@ -100,7 +91,7 @@ class _Search:
         rows, starts = words.windows(self.block)
         ids = docs["doc_id"].to_numpy()[rows]
         keys = RollingHash(words.hashes()).of(starts, self.block)
-        first, last = _first_and_last(keys)
+        first, last = first_and_last(keys)
         blocks = np.flatnonzero((starts - words.bounds[rows]) % self.block == 0)
         blocks = blocks[~pd.Index(keys[blocks]).duplicated()]
         probes, local = last == np.arange(len(keys)), ids[first] < ids[last]
@@ -123,7 +114,7 @@ class _Search:
         rows, starts = words.windows(self.window)
         rows, starts = rows[leads_to_hit[starts]], starts[leads_to_hit[starts]]
         ids, keys = doc_ids[rows], rolling.of(starts, self.window)
-        first, _ = _first_and_last(keys)
+        first, _ = first_and_last(keys)
         sent, local = first == np.arange(len(keys)), ids[first] < ids
         routes = RollingHash(hashes, MIX_SECOND).of(starts[sent], self.window)
         asked = self.extensions.parcels(INDEXED, ids[sent], keys[sent], routes)
@@ -141,15 +132,6 @@ class _Search:
         return pa.table([*columns, *_without(words, is_cut)], names)
 
 
-def _first_and_last(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key, the first and the last place at which it occurs."""
-    (numbers, distinct), places = pd.factorize(keys), np.arange(len(keys))
-    first, last = np.full(len(distinct), len(keys)), np.zeros(len(distinct), np.int64)
-    np.minimum.at(first, numbers, places)
-    np.maximum.at(last, numbers, places)
-    return first[numbers], last[numbers]
-
-
 def _without(words: Words, is_cut: np.ndarray) -> tuple[pa.ListArray, pa.StringArray]:
     """Each text's maximal runs of cut words, and the text without them and the blanks after."""
     rows = owners(words.bounds)

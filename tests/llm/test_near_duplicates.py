@@ -69,13 +69,18 @@ def test_a_crowd_around_the_threshold_loses_no_link_between_blocks(spark):
     assert rows_of(found) == expected and 20 < sum(kept for *_, kept in expected) < 200
 
 
-def test_a_crowd_of_close_copies_needs_no_second_comparison(spark, monkeypatch):
+@pytest.mark.parametrize("n_own_words, n_groups", [(1, 1), (20, 2000)])
+def test_a_crowd_from_one_template_is_compared_only_with_its_leaders(
+    spark, monkeypatch, n_own_words, n_groups
+):
     passes, verify = [], near_duplicates._verify
     monkeypatch.setattr(near_duplicates, "_verify", lambda *args: passes.append(1) or verify(*args))
-    base = " ".join(invented_words(Random(10), 100))
-    docs = documents(spark, [(n, f"{base} {n}") for n in range(2000)])
+    random = Random(10)
+    template = invented_words(random, 100)
+    texts = (" ".join(template + invented_words(random, n_own_words)) for _ in range(2000))
+    docs = documents(spark, enumerate(texts))
     groups = near_duplicate_groups(docs, Similarity(block_weight=40_000))
-    assert rows_of(groups.select("component_id").distinct()) == [(0,)] and len(passes) == 1
+    assert groups.where("kept").count() == n_groups and len(passes) == 1
 
 
 def test_null_and_repeated_ids(spark):

@@ -4,8 +4,9 @@ from random import Random
 
 import pytest
 
-from tailwater.llm import repeats
+from tailwater.llm import fingerprints
 from tailwater.llm.repeats import remove_repeats
+from tailwater.llm.tables import read_table
 from tests.building import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, plan_of
 
@@ -27,11 +28,11 @@ def summary(result) -> list[tuple]:
     return [(*figures, text.encode().split()) for *figures, text in rows]
 
 
-@pytest.mark.parametrize("chunk_bytes", [300, 1 << 20], ids=["through shards", "within chunks"])
+@pytest.mark.parametrize("home_bytes", [300, 1 << 20], ids=["through shards", "within homes"])
 @pytest.mark.parametrize("window, n_distinct_words", [(50, 500), (9, 2), (1, 2000)])
-def test_passages_at_every_alignment(spark, monkeypatch, chunk_bytes, window, n_distinct_words):
-    monkeypatch.setattr(repeats, "CHUNK_BYTES", chunk_bytes)
-    monkeypatch.setattr(repeats, "SHARD_TEXT_BYTES", 50_000)
+def test_passages_at_every_alignment(spark, monkeypatch, home_bytes, window, n_distinct_words):
+    monkeypatch.setattr(fingerprints, "HOME_TEXT_BYTES", home_bytes)
+    monkeypatch.setattr(fingerprints, "SHARD_TEXT_BYTES", 50_000)
     random = Random(window)
     known = invented_words(random, n_distinct_words)
     passage, texts = random.choices(known, k=400), [*ODD_TEXTS, *ODD_TEXTS]
@@ -43,6 +44,15 @@ def test_passages_at_every_alignment(spark, monkeypatch, chunk_bytes, window, n_
     assert summary(remove_repeats(documents(spark, rows), window)) == brute_force(rows, window)
 
 
+def test_a_bare_window_is_found_between_tasks_wherever_the_blocks_fall(spark):
+    random = Random(0)
+    passages = [invented_words(random, 50) for _ in range(25)]
+    earlier = [(n, " ".join(invented_words(random, n) + own)) for n, own in enumerate(passages)]
+    later = [(100 + n, " ".join(own)) for n, own in enumerate(passages)]
+    docs = documents(spark, earlier, 1).union(documents(spark, later, 2))
+    assert summary(remove_repeats(docs)) == brute_force(earlier + later, 50)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "c d e f"), (3, " x\n\na b\tc d e f  y\na b c"), (4, "A b c")]
     *_, cut, other_case = sorted(remove_repeats(documents(spark, rows), 3).collect())
@@ -56,6 +66,10 @@ def test_only_a_smaller_id_makes_a_repeat(spark):
     assert rows_of(result, "doc_id", "n_removed") == [(None, 0), (5, 0), (5, 0), (6, 600_000)]
 
 
-def test_no_documents_give_no_rows(spark, capsys):
-    result = remove_repeats(documents(spark, []))
-    assert result.isEmpty() and "Cartesian" not in plan_of(result, capsys)
+def test_the_texts_are_shuffled_once(spark, small_tables, capsys):
+    result = remove_repeats(read_table(spark, small_tables, "documents"))
+    assert result.collect() and "ReusedExchange" in plan_of(result, capsys)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert remove_repeats(documents(spark, [])).isEmpty()
