@@ -24,6 +24,8 @@ from tailwater.session import materialize, materialize_counting
 SQUARE = ["square_x", "square_y"]
 # Components are solved in blocks of 2**bits squares on a side.
 BLOCK_BITS = 8
+# A crowded square is searched for links in parts of this many sources, each on a key of its own.
+SOURCES_PER_PART = 1024
 # A nearest search cuts its squares finer until none holds more sources than this.
 CROWDED = 64
 REFINEMENT = 8
@@ -47,7 +49,8 @@ def clusters(sources: DataFrame, link_m: float = 150) -> DataFrame:
     )
     squares = materialize(
         points.groupBy(*key).agg(
-            *named(vertex="min(monitor_id)", box=BOX, outermost=f"array({outermost})")
+            *named(vertex="min(monitor_id)", box=BOX, outermost=f"array({outermost})"),
+            *named(n_parts=f"ceil(count(*) / {SOURCES_PER_PART})"),
         )
     )
     roots = connected_components(_square_links(squares, points, link_m))
@@ -95,11 +98,13 @@ def _square_links(squares: DataFrame, points: DataFrame, link_m: float) -> DataF
         .selectExpr("*", "origin.square_x AS from_square_x", "origin.square_y AS from_square_y")
         .join(origins, ["provider", "from_square_x", "from_square_y"])
         .where(f"{box_gap(point_box('from_x', 'from_y'), 'box')} <= {link_m}")
+        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
         .alias("near")
     )
-    same_square = " AND ".join(f"near.{name} = far.{name}" for name in key)
+    parts = positions.join(squares, key).selectExpr("*", "pmod(xxhash64(x, y), n_parts) AS part")
+    same_square = " AND ".join(f"near.{name} = far.{name}" for name in (*key, "part"))
     is_link = F.expr(f"{same_square} AND {distance('from_x', 'from_y', 'x', 'y')} <= {link_m}")
-    found = searched.join(positions.alias("far"), is_link, "left_semi")
+    found = searched.join(parts.alias("far"), is_link, "left_semi")
     link = (
         "provider",
         f"array(shiftright(square_x, {BLOCK_BITS}), shiftright(square_y, {BLOCK_BITS})) AS block",

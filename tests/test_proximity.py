@@ -39,7 +39,9 @@ def test_nearest_sources_in_and_around_a_crowd(spark):
     assert rows_of(found) == expected
 
 
-def test_a_link_is_found_even_if_no_outermost_source_has_it(spark):
+@pytest.mark.parametrize("part_size", [1, 1000])
+def test_a_link_is_found_even_if_no_outermost_source_has_it(spark, monkeypatch, part_size):
+    monkeypatch.setattr(proximity, "SOURCES_PER_PART", part_size)
     corner = [(1000, 1099), (1099, 1000), (1095, 1095)]
     facing = [(1200, 1299), (1299, 1200), (1201, 1201)]
     out_of_reach = [(800, 1200), (899, 1299)]
