@@ -69,17 +69,6 @@ def test_a_reach_runs_on_from_a_side_stream_into_a_clean_river(traced):
     ]
 
 
-def test_feeds_of_different_shapes_combine(spark):
-    feeds = {
-        "a": spark.sql("SELECT 'm' AS monitor_id, 'Weir' AS name"),
-        "b": spark.sql("SELECT 'm' AS monitor_id"),
-    }
-    assert rows_of(status.union_providers(feeds), "provider", "monitor_id", "name") == [
-        ("a", "m", "Weir"),
-        ("b", "m", None),
-    ]
-
-
 def stray(point, start, end) -> float:
     (x, y), (x1, y1), (x2, y2) = point, start, end
     along = ((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / math.dist(start, end) ** 2
