@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
+from tailwater.functions.payloads import parsed_once
 from tailwater.llm.arrays import as_lists, owners
 from tailwater.llm.lexicon import FuzzyLexicon
 from tailwater.llm.tasks import Shared, filter_texts, ids_and_texts, map_chunks, store
-from tailwater.llm.text import Words, code_points, folded_words, spellings
+from tailwater.llm.text import BLANKS, Words, code_points, folded_words, spellings
 from tailwater.llm.training import labelled_sample, minimise, sigmoid
 
 SAMPLE_SIZE = 20_000
@@ -121,7 +122,7 @@ def fit_toxicity(
 
     Without examples of both kinds the lexicon is empty, and no text scores as high as one half.
     """
-    sample = store(labelled_sample(docs, labels, sample_size))
+    sample = store(_without_near_copies(labelled_sample(docs, labels, sample_size)))
     vocabulary = store(_vocabulary(sample))
     candidates = _typical_words(vocabulary, sample)
     bias, length_weight, weights = _regress(_examples(sample, candidates.word, context), candidates)
@@ -170,6 +171,17 @@ def _length_feature(n_words: np.ndarray) -> np.ndarray:
     return np.log1p(n_words / 500)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One example for each label and least hash of three words in a row.
+
+    Otherwise every rare word of a much-copied toxic text would look like a term.
+    """
+    hashes = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
+    least = f"array_min(slice({hashes}, 1, greatest(size(words) - 2, 1)))"
+    split = sample.selectExpr("*", parsed_once(f"split(text, r'[{BLANKS}]+')", "words"))
+    return split.groupBy("label", *named(least=least)).agg(*named(text="min(text)")).drop("least")
+
+
 def _vocabulary(sample: DataFrame) -> DataFrame:
     """Each ``word`` of the sample, with the ``n_toxic`` and ``n_clean`` texts that have it."""
 

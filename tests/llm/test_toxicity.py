@@ -71,7 +71,11 @@ def test_terms_are_learned_and_odd_rows_are_kept(spark):
         for n in range(200)
     ]
     marks = [*((n, int(n % 4 == 0)) for n in range(201)), (0, 1), (1, None), (None, 1)]
-    model = fit_toxicity(documents(spark, enumerate([*texts, None])), labels(spark, marks))
+    much_copied = " ".join([*invented_words(random, 200), *INSULTS])
+    copies = [(300 + n, f"{much_copied} {known[n]}") for n in range(12)]
+    marks += [(doc_id, 1) for doc_id, _ in copies]
+    examples = documents(spark, [*enumerate([*texts, None]), *copies])
+    model = fit_toxicity(examples, labels(spark, marks))
     assert {term.word for term in model.terms} == set(INSULTS) and model.harmless == {"dogbrain"}
 
     clean = [(None, "dogbrain"), *enumerate(ODD_TEXTS), (8, texts[1]), (8, texts[1])]
