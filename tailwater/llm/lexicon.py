@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
+from itertools import batched, chain
 
 import numpy as np
 
@@ -81,10 +83,10 @@ class FuzzyLexicon:
             self._table[state, letter] = following
         return self._table.take(cells)
 
-    def _step(self, state: tuple[tuple[int, int], ...], letter: int) -> State:
+    def _step(self, packed: bytes, letter: int) -> State:
         """Read a letter as an extra one, as a term's next one, or in the place of that."""
         moves = []
-        for node, edits in state:
+        for node, edits in batched(array("i", packed), 2):
             if edits < self._node_budgets[node]:
                 moves.append((node, edits + 1))
                 moves += [(child, edits + 1) for child in self._children[node].values()]
@@ -104,14 +106,14 @@ class FuzzyLexicon:
         return state
 
     def _number(self, state: State) -> int:
-        key = tuple(sorted(state.items()))
+        key = array("i", chain.from_iterable(sorted(state.items()))).tobytes()
         if key not in self._numbers:
             number = self._numbers[key] = len(self._states)
             self._states.append(key)
             if number == len(self._table):
                 self._table = np.concatenate([self._table, np.full_like(self._table, UNKNOWN)])
                 self._verdicts = np.concatenate([self._verdicts, self._verdicts])
-            ends = [(edits, self._term_at[node]) for node, edits in key if node in self._term_at]
+            ends = [(state[node], self._term_at[node]) for node in state if node in self._term_at]
             within = [(edits, term) for edits, term in ends if edits <= self._budgets[term]]
             self._verdicts[number] = min(within, default=(0, NO_TERM))
         return self._numbers[key]

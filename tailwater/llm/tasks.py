@@ -53,6 +53,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         cuts = run_bounds(np.cumsum(lengths + ROW_BYTES, dtype=np.int64) // size)
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and Arrow would otherwise keep the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_chunks(
