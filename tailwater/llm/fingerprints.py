@@ -4,6 +4,10 @@ Fingerprints travel in packed parcels rather than as rows: from each chunk of te
 of the index, and as hits back to each *home*, which is a bounded group of documents. A chunk
 settles the repeats within itself and sends each fingerprint once, so a passage that a third of all
 documents have weighs no more on its shard than one record for each chunk.
+
+Shards and homes grow in number with the corpus, while a sender's fingerprints do not. So that
+parcels stay full, a sender addresses at most ``FAN_OUT`` ranges of targets. Where a range has
+several, relays pool the parcels of many senders and pack them again for narrower ranges.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import TypeVar
 
@@ -28,12 +32,16 @@ Ids = TypeVar("Ids", np.ndarray, Column)
 
 # What a parcel holds: entries of the index, probes of it, or hits.
 INDEXED, PROBE, HIT = range(3)
-PARCEL = "target int, kind int, first_id long, id_steps binary, keys binary"
+# If its target is a range, ``onward`` holds the place in that range which each key is bound for.
+PARCEL = "target int, kind int, first_id long, id_steps binary, keys binary, onward binary"
 FIRST_ID, LAST_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # The modulus and multiplier of the MINSTD generator.
 PRIME, MULTIPLIER = (1 << 31) - 1, 48271
 # A shard, which one task holds at a time, stands for about this much text, and a home has this.
 SHARD_TEXT_BYTES, HOME_TEXT_BYTES = 24 << 20, 2 << 20
+FAN_OUT = 1 << 13
+# A relay pools about this many bytes of keys before it packs them again.
+POOL_BYTES = 4 << 20
 
 
 def home_of(ids: Ids, n_homes: int) -> Ids:
@@ -41,6 +49,15 @@ def home_of(ids: Ids, n_homes: int) -> Ids:
     return (ids % PRIME + PRIME) * MULTIPLIER % PRIME % n_homes
 
 
+def range_widths(n_targets: int) -> list[int]:
+    """How many targets a parcel is meant for on each leg of its way. On the last it is one."""
+    n_legs = 1
+    while FAN_OUT**n_legs < n_targets:
+        n_legs += 1
+    fan_out = min(math.ceil(n_targets ** (1 / n_legs)), FAN_OUT)
+    return [fan_out**legs_left for legs_left in reversed(range(n_legs))]
+
+
 def first_and_last(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key, the first and the last place at which it occurs."""
     (numbers, distinct), places = pd.factorize(keys), np.arange(len(keys))
@@ -67,6 +84,8 @@ class Exchange:
 
     n_shards: int
     n_homes: int
+    shard_widths: list[int]
+    home_widths: list[int]
     key_type: type[np.unsignedinteger] = np.uint64
 
     @classmethod
@@ -74,11 +93,13 @@ class Exchange:
         (n_bytes,) = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()
         cores = docs.sparkSession.sparkContext.defaultParallelism
         sizes = (SHARD_TEXT_BYTES, HOME_TEXT_BYTES)
-        return cls(*(max(math.ceil((n_bytes or 0) / size), cores) for size in sizes))
+        counts = [max(math.ceil((n_bytes or 0) / size), cores) for size in sizes]
+        return cls(*counts, *map(range_widths, counts))
 
     def parcels(self, kind: int, ids: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> pa.Table:
         """Pack keys with their documents' ids. The upper bits of ``routes`` choose the shard."""
-        return self._pack(kind, ids, keys, bin_of(routes, self.n_shards))
+        shards = bin_of(routes, self.n_shards)
+        return self._pack(kind, ids, keys, shards, self.shard_widths[0])
 
     def settled(self, ids: np.ndarray, keys: np.ndarray) -> pa.Table:
         """Pack the hits that a chunk found by itself, which any shard passes on."""
@@ -92,18 +113,44 @@ class Exchange:
         """
 
         def match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-            for _, of_shard in groupby(rows, itemgetter("target")):
+            for _, of_shard in groupby(_rows(batches), itemgetter("target")):
                 ids, keys = self._match_shard(list(of_shard))
-                yield from self._pack(HIT, ids, keys, home_of(ids, self.n_homes)).to_batches()
+                homes = home_of(ids, self.n_homes)
+                yield from self._pack(HIT, ids, keys, homes, self.home_widths[0]).to_batches()
 
         n_tasks = min(self.n_shards, parallelism(parcels.sparkSession))
+        for widths in pairwise(self.shard_widths):
+            parcels = self._relay(parcels, self.n_shards, *widths)
         dealt = parcels.repartitionById(n_tasks, "target").sortWithinPartitions("target")
-        return dealt.mapInArrow(match_shards, PARCEL)
+        hits = dealt.mapInArrow(match_shards, PARCEL)
+        for widths in pairwise(self.home_widths):
+            hits = self._relay(hits, self.n_homes, *widths)
+        return hits
 
     def hits(self, parcels: pa.Table) -> Hits:
         return Hits(*self._unpack(parcels.to_pylist()))
 
+    def _relay(self, parcels: DataFrame, n_targets: int, width: int, narrower: int) -> DataFrame:
+        """Turn parcels for ranges of ``width`` targets into parcels for ``narrower`` ranges."""
+        pool_bytes = POOL_BYTES
+
+        def relay_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (target, kind), alike in groupby(_rows(batches), itemgetter("target", "kind")):
+                for pool in _pools(alike, pool_bytes):
+                    onward = b"".join(parcel["onward"] for parcel in pool)
+                    targets = np.frombuffer(onward, _place_type(width)) + np.int64(target * width)
+                    yield from self._pack(kind, *self._unpack(pool), targets, narrower).to_batches()
+
+        # A range is split into lanes by sending task, which a retry does not change.
+        n_tasks = parallelism(parcels.sparkSession)
+        lane = f"spark_partition_id() % {math.ceil(4 * n_tasks * width / n_targets)} AS lane"
+        return (
+            parcels.selectExpr("*", lane)
+            .repartition(n_tasks, "target", "lane")
+            .sortWithinPartitions("target", "kind", "first_id")
+            .mapInArrow(relay_parcels, PARCEL)
+        )
+
     def _match_shard(self, parcels: list[dict]) -> tuple[np.ndarray, np.ndarray]:
         (ids, keys), (probe_ids, probe_keys), settled = (
             self._unpack(parcel for parcel in parcels if parcel["kind"] == kind)
@@ -120,20 +167,25 @@ class Exchange:
         hits = zip((ids[own], keys[own]), (probe_ids[later], probe_keys[later]), settled)
         return tuple(map(np.concatenate, hits))
 
-    def _pack(self, kind: int, ids: np.ndarray, keys: np.ndarray, targets: np.ndarray) -> pa.Table:
-        """One parcel for each target. Its ids rise, and are stored as the steps between them."""
+    def _pack(
+        self, kind: int, ids: np.ndarray, keys: np.ndarray, targets: np.ndarray, width: int
+    ) -> pa.Table:
+        """One parcel for every ``width`` targets. Its ids rise, and are stored as their steps."""
+        targets, places = np.divmod(targets, width)
         order = np.argsort(ids, kind="stable")
         order = order[np.argsort(_narrowed(targets[order]), kind="stable")]
         ids, targets = ids[order], targets[order]
         bounds = run_bounds(targets)
         steps = np.diff(ids, prepend=ids[:1]).view(np.uint64)
         steps[bounds[:-1]] = 0
+        onward = as_blobs(places.astype(_place_type(width))[order], bounds)
         columns = {
             "target": targets[bounds[:-1]].astype(np.int32),
             "kind": np.full(len(bounds) - 1, kind, np.int32),
             "first_id": ids[bounds[:-1]],
             "id_steps": as_blobs(_narrowed(steps), bounds),
             "keys": as_blobs(keys[order].astype(self.key_type), bounds),
+            "onward": onward if width > 1 else pa.nulls(len(onward), pa.binary()),
         }
         return pa.table(columns)
 
@@ -147,5 +199,26 @@ class Exchange:
         return np.concatenate(ids), np.concatenate(keys)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _pools(parcels: Iterable[dict], size: int) -> Iterator[list[dict]]:
+    """Runs of parcels with about ``size`` bytes of keys."""
+    pool, n_bytes = [], 0
+    for parcel in parcels:
+        pool.append(parcel)
+        n_bytes += len(parcel["keys"]) + ROW_BYTES
+        if n_bytes >= size:
+            yield pool
+            pool, n_bytes = [], 0
+    if pool:
+        yield pool
+
+
+def _place_type(width: int) -> np.dtype:
+    return np.min_scalar_type(width - 1)
+
+
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -2,9 +2,12 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from tailwater.llm import fingerprints
+from tailwater.llm.arrays import mix
+from tailwater.llm.fingerprints import PROBE, Exchange, range_widths
 from tailwater.llm.repeats import remove_repeats
 from tailwater.llm.tables import read_table
 from tests.building import rows_of
@@ -53,6 +56,26 @@ def test_a_bare_window_is_found_between_tasks_wherever_the_blocks_fall(spark):
     assert summary(remove_repeats(docs)) == brute_force(earlier + later, 50)
 
 
+def test_relays_deliver_every_fingerprint(spark, monkeypatch, capsys):
+    sizes = {"FAN_OUT": 5, "POOL_BYTES": 2000, "SHARD_TEXT_BYTES": 6000, "HOME_TEXT_BYTES": 2000}
+    for name, size in sizes.items():
+        monkeypatch.setattr(fingerprints, name, size)
+    random = Random(3)
+    passages = [invented_words(random, random.randint(49, 70)) for _ in range(40)]
+    texts = [" ".join(invented_words(random, n % 30) + random.choice(passages)) for n in range(90)]
+    rows = list(zip(random.sample(range(-(1 << 61), 1 << 61), len(texts)), texts))
+    result = remove_repeats(documents(spark, rows))
+    assert "relay_parcels" in plan_of(result, capsys)
+    assert summary(result) == brute_force(rows, 50)
+
+
+def test_parcels_stay_full_among_millions_of_shards():
+    counts, n_words = (4_000_000, 50_000_000), 150_000
+    exchange, keys = Exchange(*counts, *map(range_widths, counts)), mix(np.arange(n_words))
+    assert (exchange.shard_widths, exchange.home_widths) == ([2000, 1], [7072, 1])
+    assert len(exchange.parcels(PROBE, np.arange(n_words) // 300, keys, keys)) == 2000
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "c d e f"), (3, " x\n\na b\tc d e f  y\na b c"), (4, "A b c")]
     *_, cut, other_case = sorted(remove_repeats(documents(spark, rows), 3).collect())
