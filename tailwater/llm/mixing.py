@@ -18,7 +18,7 @@ from tailwater.functions.columns import named
 from tailwater.llm.splitting import split_quotas
 from tailwater.llm.tasks import store
 from tailwater.llm.text import BLANKS
-from tailwater.session import materialize, materialize_counting, parallelism
+from tailwater.session import materialize, materialize_counting, materialize_lookup, parallelism
 
 # The table of sources is broadcast, after its length was checked against this.
 MAX_SOURCES = 10_000
@@ -26,6 +26,8 @@ MAX_SOURCES = 10_000
 MAX_SLICE_DOCS = 1 << 20
 # A prime above any number of blocks, so that multiplying by it permutes their ranks.
 STRIDE = (1 << 61) - 1
+# What tells documents apart, also where their ids are null or repeated.
+IDENTITY = ["doc_id", "source", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class Recipe:
 class Mix:
     """What ``mix_sources`` decided. Sizes and targets are in words."""
 
-    # Each input row: doc_id, source, size, source_size, target, and the copies that are taken.
+    # Each document: its IDENTITY, n_rows in the input, size, source_size, target and copies taken.
     documents: DataFrame
-    # Each copy taken: shard, position in it from 0, doc_id, source, size and epoch.
+    # Each copy taken: shard, position in it from 0, doc_id, source, size, epoch and text_hash.
     schedule: DataFrame
 
 
@@ -60,11 +62,13 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
     Documents stay whole, so a source misses its target by at most half of one.
 
     A null source is a source like any other, and one without a positive weight gets nothing. A
-    document without words is never taken. Repeated rows are one document, and a null id is an id.
-    The result depends on the rows and the recipe alone.
+    document without words is never taken. Rows with the same id, source and text are one document.
+    Different texts are different documents, even if their ids are equal or null. The result depends
+    on the rows and the recipe alone.
     """
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{BLANKS}]+"))
-    sizes = store(docs.select("doc_id", "source", n_words.cast("long").alias("size")).distinct())
+    measured = docs.select(*_identity(), n_words.cast("long").alias("size"))
+    sizes = store(measured.groupBy(*IDENTITY, "size").agg(*named(n_rows="count(*)")))
     sources = _targets(sizes, weight, recipe)
     n_docs, n_blocks = sources.selectExpr("sum(n_docs)", "sum(quota)").na.fill(0).first()
 
@@ -74,7 +78,7 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
     copies = "IF(size = 0, 0, greatest(0, ceil((target - middle) / source_size)))"
     documents = store(lined_up.selectExpr("*", f"least({copies}, {recipe.max_epochs}) AS copies"))
     return Mix(
-        documents.select("doc_id", "source", "size", "source_size", "target", "copies"),
+        documents.select(*IDENTITY, "n_rows", "size", "source_size", "target", "copies"),
         _schedule(documents, _deal_blocks(sources, n_blocks, recipe), recipe),
     )
 
@@ -82,21 +86,29 @@ def mix_sources(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> M
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` that the mix takes, once for each copy, shard by shard and in order.
 
-    Rows are fetched by id and source. Of several that share both, one stands for all.
+    Of rows with the same id, source and text, one stands for all. They are reduced to it before
+    they are shuffled, so a much-repeated row does not crowd a task.
     """
-    keyed = docs.selectExpr("struct(doc_id, source) AS key", "struct(*) AS document")
-    places = mix.schedule.selectExpr("struct(doc_id, source) AS key", "shard", "position")
-    one_for_each_place = "row_number() OVER (PARTITION BY shard, position ORDER BY position)"
+    key = F.struct(*IDENTITY).alias("key")
+    keyed = docs.select(F.struct(*_identity()).alias("key"), F.expr("struct(*) AS document"))
+    repeated = mix.documents.where("n_rows > 1").select(key)
+    if not repeated.isEmpty():
+        repeated = materialize_lookup(repeated)
+        one_of_each = keyed.join(repeated, "key", "semi").dropDuplicates(["key"])
+        keyed = keyed.join(repeated, "key", "anti").union(one_of_each)
+    places = mix.schedule.select(key, "shard", "position")
     return (
         keyed.join(places.hint("shuffle_hash"), "key")
         .repartition("shard")
-        .withColumn("nth", F.expr(one_for_each_place))
-        .where("nth = 1")
         .sortWithinPartitions("shard", "position")
         .select("document.*")
     )
 
 
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), F.col("source"), F.xxhash64("text").alias("text_hash")]
+
+
 def _targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Each source with its ``target`` in words and its ``quota`` of blocks."""
     totals = sizes.groupBy("source").agg(*named(source_size="sum(size)", n_docs="count(*)"))
@@ -133,12 +145,12 @@ def _line_up(sizes: DataFrame, sources: DataFrame, slice_docs: int, seed: int) -
     sliced = (
         sizes.join(known, F.expr("source <=> name"))
         .drop("name")
-        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, doc_id), 1) AS draw")
+        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, doc_id, text_hash), 1) AS draw")
         .selectExpr("*", f"floor(draw / pow(2, 63) * ceil(n_docs / {slice_docs})) AS slice")
     )
     slices = sliced.groupBy("source_no", "slice").agg(*named(words="sum(size)"))
     before = "sum(words) OVER (PARTITION BY source_no ORDER BY slice) - words AS before"
-    within = "sum(size) OVER (PARTITION BY source_no, slice ORDER BY draw, doc_id, size)"
+    within = "sum(size) OVER (PARTITION BY source_no, slice ORDER BY draw, doc_id, text_hash)"
     return (
         sliced.join(slices.selectExpr("source_no", "slice", before), ["source_no", "slice"])
         .selectExpr("*", f"before + {within} - size / 2 AS middle")
@@ -162,7 +174,7 @@ def _deal_blocks(sources: DataFrame, n_blocks: int, recipe: Recipe) -> DataFrame
 
 def _schedule(documents: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFrame:
     block = f"floor((epoch * source_size + middle) / {recipe.block_words}) AS block"
-    identity = "doc_id, source_no, size, epoch"
+    identity = "doc_id, source_no, text_hash, epoch"
     shuffled = f"PARTITION BY shard ORDER BY xxhash64({recipe.seed}, {identity}), {identity}"
     position = f"row_number() OVER ({shuffled}) - 1 AS position"
     return (
@@ -170,5 +182,5 @@ def _schedule(documents: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFr
         .selectExpr("*", "explode(sequence(0, copies - 1)) AS epoch")
         .selectExpr("*", block)
         .join(blocks, ["source_no", "block"])
-        .selectExpr("shard", position, "doc_id", "source", "size", "epoch")
+        .selectExpr("shard", position, "doc_id", "source", "size", "epoch", "text_hash")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
 from tailwater.llm import chat, decontamination, language, quality, search, stages
+from tailwater.llm.mixing import IDENTITY
 from tailwater.llm.near_duplicates import near_duplicate_groups
 from tailwater.llm.repeats import remove_repeats
 from tailwater.llm.tables import in_fold, label_is_held_out, read_table, training_labels
@@ -69,12 +70,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document the shards of the production mix hold."""
     mix = stages.production_mix(read_table(spark, tables, "documents"))
-    dealt = mix.schedule.selectExpr("doc_id", "source", "size", "size AS taken")
+    dealt = mix.schedule.selectExpr(*IDENTITY, "size", "size AS taken")
     totals = named(
         source_size="max(source_size)", target="max(target)", taken="coalesce(sum(taken), 0)"
     )
     both = mix.documents.unionByName(dealt, allowMissingColumns=True)
-    return both.groupBy("doc_id", "source", "size").agg(*totals).drop("source")
+    return both.groupBy(*IDENTITY, "size").agg(*totals).drop("source", "text_hash")
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

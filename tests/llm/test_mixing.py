@@ -98,6 +98,15 @@ def test_odd_rows_and_sources_without_weight(spark):
     assert Counter(rows_of(mixed, *docs.columns[:3])) == dict.fromkeys(rows[3:-1], 2)
 
 
+def test_texts_that_share_an_id_are_separate_documents(spark):
+    rows = [([None, 7][n % 2], "a", f"text{n} " * (1 + n % 3)) for n in range(60)]
+    docs = sourced(spark, rows + [rows[0]] * 30)
+    mixed = mixed_documents(docs, mix_sources(docs, F.lit(1), Recipe(volume=1.5)))
+    copies = Counter(rows_of(mixed, *docs.columns[:3]))
+    assert set(copies) == set(rows) and set(copies.values()) == {1, 2}
+    assert sum(len(text.split()) for *_, text in copies.elements()) == pytest.approx(180, abs=1.5)
+
+
 def test_no_documents_give_an_empty_mix(spark):
     mix = production_mix(sourced(spark, []))
     assert mix.documents.isEmpty() and mix.schedule.isEmpty()
