@@ -13,6 +13,7 @@ own and Spark commits the manifest last, so a file that a lost executor left is
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -33,6 +34,8 @@ FOOTER = "<qqq8s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 MAGIC = b"TWTOKEN1"
 BLOCK_TEXT_BYTES = 4 << 20
+# Writers and readers hold a shard's tables in memory, so shards become more rather than larger.
+SHARD_DOCS = 1 << 17
 
 
 def write_tokens(
@@ -41,7 +44,8 @@ def write_tokens(
     """Encode each ``text``, append ``end_id``, and write the ids in the order of ``doc_id``.
 
     ``folder`` must hold no manifest yet. Returns the manifest: ``file``, ``first_doc_id``,
-    ``n_docs``, ``n_tokens`` and ``start``, which counts the tokens of all earlier shards.
+    ``n_docs``, ``n_tokens`` and ``start``, which counts the tokens of all earlier shards. By
+    default there is a shard for each task, or for every ``SHARD_DOCS`` documents if that is more.
 
     A null or empty text is just ``end_id``. Rows that repeat an id are all written, ordered by
     text. A row with a null id has no place in the order, and is left out.
@@ -67,10 +71,10 @@ def write_tokens(
                 summary = _write_blocks(file, blocks(chain([first], batches)), bits)
             yield pa.RecordBatch.from_pylist([{"file": name, **summary}])
 
+    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+    n_shards = n_shards or max(parallelism(spark), math.ceil(texts.count() / SHARD_DOCS))
     shards = store(
-        ids_and_texts(docs)
-        .where("doc_id IS NOT NULL")
-        .repartitionByRange(n_shards or parallelism(spark), "doc_id")
+        texts.repartitionByRange(n_shards, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shard, "file string, first_doc_id long, n_docs long, n_tokens long")
     )
@@ -100,9 +104,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     }
                     yield pa.record_batch(columns)
 
+    manifest = spark.read.parquet(f"{folder}/manifest")
     return (
-        spark.read.parquet(f"{folder}/manifest")
-        .repartition(parallelism(spark))
+        manifest.selectExpr("file", "start", "row_number() OVER (ORDER BY start) AS task")
+        .repartitionById(max(manifest.count(), 1), "task")
         .mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
     )
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tailwater.llm import queries, tokenizing
+from tailwater.llm import queries, token_files, tokenizing
 from tailwater.llm.bit_packing import bits_for, pack, unpack
 from tailwater.llm.tables import read_table
 from tailwater.llm.token_files import TokenShard, read_tokens, write_tokens
@@ -110,3 +110,12 @@ def test_checksums_of_the_stored_documents(spark, medium_tables):
         expected.append((doc_id, start, len(ids), crc32(ids)))
         start += len(ids)
     assert rows_of(queries.token_checksums(spark, medium_tables)) == expected
+
+
+def test_a_larger_corpus_gets_more_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_DOCS", 10)
+    docs = documents(spark, [(n, "the") for n in range(70)])
+    manifest = write_tokens(docs, str(tmp_path), vocabulary_file(BY_WORD), 2)
+    assert rows_of(manifest, "start", "n_docs") == [(20 * n, 10) for n in range(7)]
+    written = read_tokens(spark, str(tmp_path))
+    assert rows_of(written, "doc_id", "start") == [(n, 2 * n) for n in range(70)]
