@@ -22,6 +22,8 @@ from tailwater.llm.tasks import store
 MAX_SQUARED_LENGTH = 9e18
 # The first threshold comes from scoring this many promising rows for each result wanted.
 SEEDS_PER_RESULT = 8
+# Rows that can no longer reach the threshold are dropped after every so many lists.
+LISTS_PER_PROBE = 6
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -78,7 +80,11 @@ def top_k(
 
 
 class PostingLists:
-    """One shard's inverted index, with the least and greatest weight of each term."""
+    """One shard's inverted index, with the least and greatest weight of each term.
+
+    A list that holds at least half of the rows is also kept as a *dense* array with a weight for
+    every row, which is traversed without scattering and probed without searching.
+    """
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray):
         by_term = np.argsort(terms, kind="stable")
@@ -90,6 +96,13 @@ class PostingLists:
         self._least = np.minimum.reduceat(self._weights, self._bounds[:-1])
         self._greatest = np.maximum.reduceat(self._weights, self._bounds[:-1])
 
+        self._is_dense = 2 * np.diff(self._bounds) >= len(ids)
+        self._slots = np.cumsum(self._is_dense) - 1
+        self._dense = np.zeros((self._is_dense.sum(), len(ids)), np.int64)
+        lists = owners(self._bounds)
+        copied = self._is_dense[lists]
+        self._dense[self._slots[lists[copied]], self._rows[copied]] = self._weights[copied]
+
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int, own_id: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -104,17 +117,18 @@ class PostingLists:
         if len(rows) > k:
             n_seeds = min(SEEDS_PER_RESULT * k, len(rows))
             seeds = np.sort(rows[np.argpartition(scores[rows], -n_seeds)[-n_seeds:]])
-            later = weights[n_leading:] @ self._probe(lists[n_leading:, None], seeds)
+            later = self._probe(lists[n_leading:], weights[n_leading:], seeds)
             threshold = int(np.sort(scores[seeds] + later)[-k])
 
         # The other lists are not essential: together they cannot lift a row to the threshold.
         n_essential = max(n_leading, sum(bound >= threshold for bound in rest[:-1]))
         self._traverse(lists[n_leading:n_essential], weights[n_leading:n_essential], scores)
         scores = scores[rows]
-        for place in range(n_essential, len(lists)):
+        for place in range(n_essential, len(lists), LISTS_PER_PROBE):
             competitive = np.flatnonzero(scores >= threshold - rest[place])
-            rows = rows[competitive]
-            scores = scores[competitive] + weights[place] * self._probe(lists[place], rows)
+            rows, step = rows[competitive], slice(place, place + LISTS_PER_PROBE)
+            scores = scores[competitive] + self._probe(lists[step], weights[step], rows)
+        rows, scores = rows[scores >= threshold], scores[scores >= threshold]
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]
 
@@ -131,13 +145,21 @@ class PostingLists:
         return lists[rising[::-1]], weights[rising[::-1]], rest[::-1]
 
     def _traverse(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
+        is_dense = self._is_dense[lists]
+        scores += np.einsum("i,ij->j", weights[is_dense], self._dense[self._slots[lists[is_dense]]])
+        lists, weights = lists[~is_dense], weights[~is_dense]
         for start, end, weight in zip(self._bounds[lists], self._bounds[lists + 1], weights):
             np.add.at(scores, self._rows[start:end], weight * self._weights[start:end])
 
-    def _probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        keys = lists * len(self._ids) + rows
-        places = np.searchsorted(self._keys, keys, side="right") - 1
-        return self._weights[places] * (self._keys[places] == keys)
+    def _probe(self, lists: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What these lists add to the score of each of some rows."""
+        if self._is_dense[lists].all():
+            found = self._dense.take(self._slots[lists, None] * len(self._ids) + rows)
+        else:
+            keys = lists[:, None] * len(self._ids) + rows
+            places = np.searchsorted(self._keys, keys, side="right") - 1
+            found = self._weights[places] * (self._keys[places] == keys)
+        return np.einsum("i,ij->j", weights, found)
 
 
 def _prepared(vectors: DataFrame, group_postings: int) -> tuple[DataFrame, int]:
