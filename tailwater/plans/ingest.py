@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwater.functions.columns import named
@@ -15,14 +17,17 @@ from tailwater.sinks.keyed_table import KeyedTable
 from tailwater.sources import alert_pages, status_feeds
 from tailwater.sources.alert_pages import ALERT
 from tailwater.sources.geojson import parse_collections
+from tailwater.storage import Folder
 
 ALERT_SCHEMA = "provider string, monitor_id string, ts timestamp, kind string"
+LOADED_POLLS = "loaded_polls.json"
 
 
 class StatusStore:
     """The validated status rows of all providers, and the lines that did not get there."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._folder = Folder(spark, root)
         self.status = KeyedTable(
             spark,
             f"{root}/status",
@@ -48,6 +53,20 @@ class StatusStore:
             **{name: f"max_by({name}, record_id)" for name in values},
         )
 
+    def catch_up(self, landing: str, providers: DataFrame) -> list[str]:
+        """Load the polls in ``landing`` that are new or have grown, and return their names.
+
+        Their sizes are noted last, so a load that stopped half-way is repeated, which is harmless.
+        """
+        spark = providers.sparkSession
+        landed = status_feeds.landed_polls(spark, landing)
+        loaded = json.loads(self._folder.read_text(LOADED_POLLS) or "{}")
+        due = sorted(poll for poll, size in landed.items() if loaded.get(poll) != size)
+        if due:
+            self.load(status_feeds.read_status(spark, landing, providers, polls=due))
+            self._folder.write_text(LOADED_POLLS, json.dumps(landed))
+        return due
+
 
 class AlertLog:
     """The distinct alerts of all providers. ``origin`` is 'stored' or 'fetched'."""

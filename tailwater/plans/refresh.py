@@ -28,7 +28,6 @@ from tailwater.session import run_together
 from tailwater.sinks import documents, geojson
 from tailwater.sinks.geojson import POINTS, REACHES, product_names
 from tailwater.sinks.publication import GLOBAL_TIMESTAMP, Publication, Run, Upload
-from tailwater.sources.status_feeds import read_status
 from tailwater.sources.tables import local_table, provider_names, read_table
 from tailwater.storage import Folder, safe_name
 
@@ -211,11 +210,12 @@ def refresh_from_landing(
 ) -> RunReport:
     """As ``refresh``, from the raw feeds in ``landing``, which it loads into ``<output>/feeds``.
 
-    Without a ``run``, the run time is that of the newest poll that has landed.
+    Only the polls that changed since the last run are parsed. Without a ``run``, the run time is
+    that of the newest poll that has landed.
     """
     providers = read_table(spark, tables, "providers")
     store = StatusStore(spark, f"{output}/feeds")
-    store.load(read_status(spark, landing, providers))
+    store.catch_up(landing, providers)
     status = store.status.read()
     run = run or Run.at(max(newest_polls(status).values(), default=EPOCH))
     return ImpactMap(Publication(spark, output), kinds, site=site).refresh(

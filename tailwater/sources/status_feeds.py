@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,8 @@ MILLIS_RANGE = "-62135596800000 AND 253402300799999"
 # A poll's folder is named for its UTC time, as 20240130T170509, with or without a fraction.
 POLL_NAME, POLL_SHAPE = "yyyyMMdd'T'HHmmss[.SSSSSS]", r"\d{8}T\d{6}(\.\d{1,6})?"
 LINE_IDS_PER_FILE = 1 << 20
+# Spark reads these characters of a path as a pattern, unless a backslash precedes them.
+GLOB_SIGN = r"[\\*?\[\]{}]"
 # Within a record, line feeds are landed as this Unicode noncharacter, which no feed may send.
 INNER_LINE_FEED = "\ufdd0"
 
@@ -154,13 +158,27 @@ def superseded_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
+def landed_polls(spark: SparkSession, landing: str) -> dict[str, int]:
+    """The bytes that have landed in each ``<provider>/<poll time>``. No file is opened."""
+    polls = Counter()
+    for path, size in Folder(spark, landing).sizes().items():
+        polls["/".join(path.split("/")[:2])] += size
+    return dict(polls)
+
+
+def read_landed_lines(
+    spark: SparkSession, landing: str, polls: Sequence[str] | None = None
+) -> DataFrame:
     """The lines of the raw files in ``<landing>/<provider>/<poll time>/``, one record each.
 
     Nothing is parsed here, so no line can stop the others. A poll's files count in the order of
     their names, and ``line_id`` runs on through them: a correction is a file that sorts later.
+    ``polls`` chooses some of the ``landed_polls`` instead of all.
     """
-    names = [""] if Folder(spark, landing).exists() else []
+    if polls is None:
+        names = [""] if Folder(spark, landing).exists() else []
+    else:
+        names = [re.sub(GLOB_SIGN, r"\\\g<0>", poll) for poll in polls]
     lines = read_lines(spark, landing, names).selectExpr(
         "*", "substring_index(path, '/', 2) AS poll"
     )
@@ -190,10 +208,14 @@ def land_lines(
 
 
 def read_status(
-    spark: SparkSession, landing: str, providers: DataFrame, layouts: Layouts = LAYOUTS
+    spark: SparkSession,
+    landing: str,
+    providers: DataFrame,
+    layouts: Layouts = LAYOUTS,
+    polls: Sequence[str] | None = None,
 ) -> DataFrame:
     """The lines of all providers' feeds in a landing folder, parsed once as by ``parse_lines``."""
-    return materialize(parse_lines(read_landed_lines(spark, landing), providers, layouts))
+    return materialize(parse_lines(read_landed_lines(spark, landing, polls), providers, layouts))
 
 
 def _state(layout: FeedLayout) -> str:

@@ -110,6 +110,26 @@ def test_raw_files_are_published_despite_a_cut_line_and_so_is_what_lands_late(sp
     ]
 
 
+def test_only_new_and_grown_polls_are_read_again(spark, tmp_path):
+    store, providers = StatusStore(spark, f"{tmp_path}/out"), table(spark, "providers", PROVIDERS)
+
+    def land_and_load(**files: str) -> list[str]:
+        for monitor_id, name in files.items():
+            path = tmp_path / "landing" / "csv" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(f"{monitor_id},,,,,DRY,\n")
+        return store.catch_up(f"{tmp_path}/landing", providers)
+
+    assert land_and_load() == []
+    assert len(land_and_load(a="20240131T010000/1.csv", b="20240131T011500/1.csv")) == 2
+    assert land_and_load() == []
+    due = land_and_load(c="20240131T010000/2.csv", d="stray [1].csv")
+    assert due == ["csv/20240131T010000", "csv/stray [1].csv"]
+    assert rows_of(store.status.last_batch(), "monitor_id", "record_id") == [("a", 0), ("c", 1)]
+    assert rows_of(store.status.read(), "monitor_id") == [("a",), ("b",), ("c",)]
+    assert rows_of(store.quarantine.read(), "reason") == [("no_poll_time",)]
+
+
 def test_all_layouts_give_the_same_status(spark, tmp_path):
     name, stop = ' Rear of "The Mill", \\ 💧 ' * 500, utc("2023-03-12 02:30")
     record = {"id": "007", "name": name, "permit": None, "x": 1.5, "y": -2}
