@@ -184,10 +184,12 @@ def _count_shared(texts: DataFrame, shingle_words: int) -> DataFrame:
         for chunk in chunks(batches):
             sets = ShingleSets.of(chunk["text"], shingle_words)
             ids, keys = chunk["doc_id"].to_numpy()[owners(sets.bounds)], sets.hashes
-            alone = np.equal(*first_and_last(keys))
-            yield from exchange.settled(ids[~alone], keys[~alone]).to_batches()
+            first, last = first_and_last(keys)
+            sent, local = first == np.arange(len(keys)), first < last
+            yield from exchange.settled(ids[local], keys[local]).to_batches()
+            # A shingle settled here is still sent once, as another chunk may have a lone holder.
             for kind in (INDEXED, PROBE):
-                yield from exchange.parcels(kind, ids[alone], keys[alone], keys[alone]).to_batches()
+                yield from exchange.parcels(kind, ids[sent], keys[sent], keys[sent]).to_batches()
 
     def count_hits(parcels: pa.Table) -> pa.Table:
         hits = exchange.hits(parcels)

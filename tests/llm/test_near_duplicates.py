@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -83,6 +84,20 @@ def test_a_crowd_from_one_template_is_compared_only_with_its_leaders(
     assert groups.where("kept").count() == n_groups and len(passes) == 1
 
 
+def test_a_template_crowd_keeps_links_that_hang_on_one_shingle_across_chunks(spark, monkeypatch):
+    # Any two pages share 96 of 130 shingles, and those of a trio 97 of 129, which just links them.
+    # Many trios have two pages in one chunk, and the third in another chunk and block.
+    monkeypatch.setattr(near_duplicates, "chunks", partial(near_duplicates.chunks, size=1 << 17))
+    random = Random(12)
+    template = invented_words(random, 100)
+    endings = [[f"trio{n // 3}", f"page{n}", *invented_words(random, 15)] for n in range(300)]
+    random.shuffle(endings)
+    texts = [" ".join(template + ending) for ending in endings]
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(block_weight=8000))
+    rows = rows_of(found)
+    assert sum(kept for *_, kept in rows) == 100 and rows == brute_force(texts)
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "A b"), (2, "c"), (3, "c")]
     docs = documents(spark, rows)
