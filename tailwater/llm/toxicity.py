@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwater.functions.columns import named
-from tailwater.functions.payloads import parsed_once
 from tailwater.llm.arrays import as_lists, owners
 from tailwater.llm.lexicon import FuzzyLexicon
+from tailwater.llm.near_duplicates import near_duplicate_groups
 from tailwater.llm.tasks import Shared, filter_texts, ids_and_texts, map_chunks, store
-from tailwater.llm.text import BLANKS, Words, code_points, folded_words, spellings
+from tailwater.llm.text import Words, code_points, folded_words, spellings
 from tailwater.llm.training import labelled_sample, minimise, sigmoid
+from tailwater.session import materialize_lookup
 
 SAMPLE_SIZE = 20_000
 # The words most typical of the toxic examples, of which the model picks those that it needs.
@@ -172,14 +173,14 @@ def _length_feature(n_words: np.ndarray) -> np.ndarray:
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """One example for each label and least hash of three words in a row.
+    """One example for each label and group of near copies, as ``near_duplicate_groups`` finds them.
 
     Otherwise every rare word of a much-copied toxic text would look like a term.
     """
-    hashes = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
-    least = f"array_min(slice({hashes}, 1, greatest(size(words) - 2, 1)))"
-    split = sample.selectExpr("*", parsed_once(f"split(text, r'[{BLANKS}]+')", "words"))
-    return split.groupBy("label", *named(least=least)).agg(*named(text="min(text)")).drop("least")
+    examples = store(sample.withColumn("doc_id", F.xxhash64("text")))
+    groups = materialize_lookup(near_duplicate_groups(examples).select("doc_id", "component_id"))
+    alike = examples.join(groups, "doc_id").groupBy("label", "component_id")
+    return alike.agg(*named(text="min(text)")).drop("component_id")
 
 
 def _vocabulary(sample: DataFrame) -> DataFrame:

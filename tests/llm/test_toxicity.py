@@ -9,11 +9,12 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tailwater.llm import queries
+from tailwater.llm import queries, toxicity
 from tailwater.llm.lexicon import FuzzyLexicon
 from tailwater.llm.tables import read_table
 from tailwater.llm.text import code_points, folded_words
 from tailwater.llm.toxicity import Term, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from tailwater.sources.tables import local_table
 from tests.building import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, labels
 
@@ -87,6 +88,16 @@ def test_terms_are_learned_and_odd_rows_are_kept(spark):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == clean
 
 
+def test_only_near_copies_with_the_same_label_become_one_example(spark):
+    random = Random(17)
+    footer, copied = invented_words(random, 40), invented_words(random, 200)
+    unrelated = [(" ".join(invented_words(random, 40) + footer), n % 2) for n in range(40)]
+    copies = [(" ".join([*copied, f"ending{n}"]), n % 2) for n in range(10)]
+    sample = local_table(spark, unrelated + copies, "text string, label int")
+    examples = rows_of(toxicity._without_near_copies(sample), "text", "label")
+    assert len(examples) == 42 and examples == sorted(unrelated + copies[:2])
+
+
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "snarfwit"), (2, "snarfwit again")])
     for marks in ([], [(1, 1), (2, 1)]):
