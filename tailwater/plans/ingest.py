@@ -10,6 +10,7 @@ from tailwater.functions.columns import named
 from tailwater.operators.geometry import reproject_features
 from tailwater.operators.periods import usable_alerts
 from tailwater.operators.placement import snap_to_network
+from tailwater.operators.sequences import over
 from tailwater.schemas import FEATURE, MONITOR, SNAPSHOT
 from tailwater.session import materialize, parallelism
 from tailwater.sinks.geojson import read_written_features, write_features
@@ -34,6 +35,7 @@ class StatusStore:
             status_feeds.STATUS_SCHEMA,
             [*MONITOR, "snapshot_ts"],
             dated_by="snapshot_ts",
+            regroup=False,
         )
         self.quarantine = KeyedTable(
             spark,
@@ -45,13 +47,11 @@ class StatusStore:
 
     def load(self, parsed: DataFrame, batch_no: int | None = None) -> None:
         """Add parsed lines. The greatest line wins in whatever order, or how often, they come."""
-        values = [name for name in self.status.columns if name not in self.status.keys]
         self.quarantine.upsert(status_feeds.rejected_lines(parsed), batch_no)
-        self.status.merge(
-            status_feeds.accepted_status(parsed),
-            batch_no,
-            **{name: f"max_by({name}, record_id)" for name in values},
-        )
+        arrived = status_feeds.sound_status(parsed).selectExpr("*", "true AS is_new")
+        rivals = arrived.unionByName(self.status.around(arrived), allowMissingColumns=True)
+        rank = f"row_number() {over(self.status.keys, ['record_id DESC', 'is_new DESC'])} AS rank"
+        self.status.upsert(rivals.selectExpr("*", rank).where("rank = 1 AND is_new"), batch_no)
 
     def catch_up(self, landing: str, providers: DataFrame) -> list[str]:
         """Load the polls in ``landing`` that are new or have grown, and return their names.

@@ -63,6 +63,8 @@ class KeyedTable:
 
     Each write takes the number of its batch; without one it counts as the next batch. ``dated_by``
     is the timestamp that decides a row's week. To move a row, delete it from its old week.
+    Rows are shuffled by week to keep the files few. A job whose batches come straight out of a
+    shuffle, which has sized their tasks already, can turn ``regroup`` off.
     """
 
     def __init__(
@@ -72,9 +74,11 @@ class KeyedTable:
         schema: str,
         keys: list[str],
         dated_by: str | None = None,
+        regroup: bool = True,
     ):
         self.spark, self.schema, self.keys, self.dated_by = spark, schema, keys, dated_by
         self.columns = StructType.fromDDL(schema).names
+        self._regroup = regroup
         self._folder = Folder(spark, root)
         self._log = CommitLog(self._folder)
 
@@ -202,7 +206,7 @@ class KeyedTable:
         week = week_of(self.dated_by) if self.dated_by else f"int({UNDATED})"
         marks = named(week=week, _week=week, _deleted=delete_if, _batch_no=f"{contents.batch_no}L")
         rows = rows.select(*self.columns, *marks)
-        if self.dated_by:
+        if self.dated_by and self._regroup:
             rows = rows.hint("rebalance", "week")
         rows = rows.observe(written, F.collect_set("_week").alias("weeks"))
         rows.write.partitionBy("week").parquet(self._folder.path(name))

@@ -131,14 +131,18 @@ def parse_lines(lines: DataFrame, providers: DataFrame, layouts: Layouts = LAYOU
     )
 
 
-def accepted_status(parsed: DataFrame) -> DataFrame:
-    """The status rows of parsed lines. Of a monitor's lines in one poll, the last one wins."""
-    accepted = parsed.where("reason IS NULL").selectExpr(
+def sound_status(parsed: DataFrame) -> DataFrame:
+    """A status row for every parsed line that was not rejected."""
+    return parsed.where("reason IS NULL").selectExpr(
         *MONITOR,
         *("snapshot_ts", "name", "permit", "x", "y", "state", "last_discharge_stop"),
         "line_id AS record_id",
     )
-    return corrected(accepted)
+
+
+def accepted_status(parsed: DataFrame) -> DataFrame:
+    """The status rows of parsed lines. Of a monitor's lines in one poll, the last one wins."""
+    return corrected(sound_status(parsed))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tailwater.plans.incremental import SpanTable
 from tailwater.plans.ingest import StatusStore
 from tailwater.plans.refresh import ImpactMap
 from tailwater.schemas import MONITOR, SNAPSHOT, STATES, TABLE_SCHEMAS
+from tailwater.session import parallelism
 from tailwater.sinks.geojson import read_points
 from tailwater.sinks.keyed_table import KeyedTable
 from tailwater.sinks.publication import Publication, Run
@@ -92,7 +93,8 @@ class FeedIngest(StreamJob):
         self.polls = KeyedTable(spark, f"{root}/polls", schema, SNAPSHOT, dated_by="snapshot_ts")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines, self.providers)
+        # Parsing is most of the work, and a small file, which one task reads, holds many lines.
+        return parse_lines(lines.repartition(parallelism(self.spark), "line_id"), self.providers)
 
     def write_batch(self, rows: DataFrame, batch_no: int) -> None:
         self.store.load(rows, batch_no)

@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tailwater.queries.inputs import AS_OF
 from tailwater.sources.tables import local_table
@@ -131,3 +132,20 @@ def test_a_later_line_of_a_poll_changes_its_counts(spark, tmp_path, deliver):
     deliver(job, [(1, "a", AS_OF, "m,,,,,SPILL,"), (2, "a", AS_OF, "n,,")])
     deliver(job, [(3, "a", AS_OF, "m,,,,,DRY,")])
     assert rows_of(job.read()) == [("a", AS_OF, 3, 1, 1, 0, 1, 0)]
+
+
+def test_one_file_of_lines_is_parsed_and_stored_by_many_tasks(spark, tmp_path, deliver):
+    shares = []
+
+    class Watched(status.FeedIngest):
+        def write_batch(self, rows, batch_no):
+            shares.extend(rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+            super().write_batch(rows, batch_no)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = Watched(session, f"{tmp_path}/job", table(session, "providers", [("a", "csv")]))
+    # These lines are made up.
+    deliver(job, [(n, "a", AS_OF, f"m{n},,,,,SPILL,") for n in range(400)])
+    assert rows_of(job.read()) == [("a", AS_OF, 400, 0, 0, 400, 0, 0)]
+    assert max(shares) < (200,) and len(job.store.status.read().inputFiles()) > 1
