@@ -154,31 +154,39 @@ class SpanTable:
     def __init__(self, spark: SparkSession, root: str, max_gap: int, counts: tuple[str, ...] = ()):
         self.max_gap, self.counts = max_gap, counts
         schema = ", ".join([MONITOR_SCHEMA, *(f"{n} bigint" for n in ("start", "stop", *counts))])
-        self.spans = KeyedTable(spark, root, schema, [*MONITOR, "start"], "timestamp_micros(start)")
+        self.spans = KeyedTable(
+            spark, root, schema, [*MONITOR, "start"], "timestamp_micros(start)", regroup=False
+        )
 
     def read(self) -> DataFrame:
-        return self._merged(self.spans.read(), MONITOR)
+        # Batches have joined all spans but those at a week's edge and those of unknown monitors.
+        may_join = f"""least(pmod(start, {WEEK}), {WEEK} - pmod(stop, {WEEK})) <= {self.max_gap}
+            OR provider IS NULL OR monitor_id IS NULL"""
+        spans = self.spans.read()
+        joined = self._merged(spans.where(may_join), MONITOR)
+        return joined.unionByName(spans.where(f"NOT ({may_join})"))
 
     def apply(self, instants: DataFrame, batch_no: int) -> None:
         """Take in rows with a ``ts`` and the counts. One of them can join two stored spans."""
         if self.spans.has_batch(batch_no):
             return
-        key, start = [*MONITOR, "week"], self.spans.dated_by
-        week = F.expr(week_of(start))
+        key, week = [*MONITOR, "week"], f"{week_of(self.spans.dated_by)} AS week"
         points = instants.selectExpr("*", "unix_micros(ts) AS start", "unix_micros(ts) AS stop")
-        arrived = materialize(self._merged(points.withColumn("week", week), key))
-        reach = arrived.groupBy(*key).agg(
-            *named(low=f"min(start) - {self.max_gap}", high=f"max(stop) + {self.max_gap}")
+        points = points.selectExpr(*self.spans.columns, week)
+        reach = materialize_lookup(
+            points.where(F.col("week").isin(*self.spans.weeks()))
+            .groupBy(*key)
+            .agg(*named(low=f"min(start) - {self.max_gap}", high=f"max(stop) + {self.max_gap}"))
         )
         near = materialize(
-            self.spans.read(weeks_between(arrived, start, start))
-            .withColumn("week", week)
-            .join(materialize_lookup(reach), key)
+            self.spans.read({n for (n,) in reach.select("week").distinct().collect()})
+            .selectExpr("*", week)
+            .join(reach, key)
             .where("stop >= low AND start <= high")
             .drop("low", "high")
         )
-        merged = self._merged(near.unionByName(arrived), key)
-        changes = merged.join(near.select(*self.spans.keys), self.spans.keys, "full")
+        merged = self._merged(near.unionByName(points), key)
+        changes = merged.unionByName(near.select(*self.spans.keys), allowMissingColumns=True)
         self.spans.upsert(changes, batch_no, delete_if="stop IS NULL")
 
     def _merged(self, spans: DataFrame, key: list[str]) -> DataFrame:

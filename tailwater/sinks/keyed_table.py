@@ -137,7 +137,10 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, batch_no: int | None = None, delete_if: str = "false"
     ) -> None:
-        """Insert or overwrite rows by key, and delete the keys of those that meet ``delete_if``."""
+        """Insert or overwrite rows by key, and delete the keys of those that meet ``delete_if``.
+
+        If a batch both writes and deletes a key, the written row stays.
+        """
         if contents := self._begin(batch_no):
             contents.last_folder, weeks = self._write(rows, contents, delete_if)
             for n in weeks:
@@ -175,15 +178,18 @@ class KeyedTable:
         return contents
 
     def _rows(self, weeks: dict[int, _Week]) -> DataFrame:
-        rows = self._load({n: week.base + week.appended for n, week in weeks.items()})
-        if changed := {n: week.changed for n, week in weeks.items() if week.changed}:
+        folders = {n: week.base + week.appended for n, week in weeks.items()}
+        changed = {n: week.changed for n, week in weeks.items() if week.changed}
+        rows = self._load({n: names for n, names in folders.items() if n not in changed})
+        if changed:
             key = [*self.keys, "_week"]
             newest = changes = self._load(changed)
             if any(len(names) > 1 for names in changed.values()):
                 rank = f"row_number() {over(key, ['_batch_no DESC', '_deleted'])} AS _rank"
                 newest = changes.selectExpr("*", rank).where("_rank = 1").drop("_rank")
             # An anti join, unlike a ranking of all rows, lets a reader's filters reach the files.
-            rows = rows.alias("a").join(changes.alias("b"), _same(key), "left_anti").union(newest)
+            older = self._load({n: folders[n] for n in changed}).alias("a")
+            rows = rows.union(older.join(changes.alias("b"), _same(key), "left_anti")).union(newest)
         return rows.where("NOT _deleted").select(*self.columns)
 
     def _load(self, folders: dict[int, list[str]]) -> DataFrame:

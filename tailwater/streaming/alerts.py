@@ -39,7 +39,7 @@ class DistinctAlertJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
         super().__init__(spark, root, lateness)
         self.rereads_batches = not lateness
-        self.seen = KeyedTable(spark, f"{root}/seen", self.identity, [], dated_by="ts")
+        self.seen = KeyedTable(spark, f"{root}/seen", self.identity, [], "ts", regroup=False)
 
     @abstractmethod
     def add(self, alerts: DataFrame, batch_no: int) -> None:

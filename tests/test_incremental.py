@@ -5,9 +5,10 @@ from random import Random
 import pytest
 
 from tailwater.operators.periods import state_intervals
-from tailwater.plans.incremental import MonitorRegister, PeriodTable
+from tailwater.plans import incremental
+from tailwater.plans.incremental import MonitorRegister, PeriodTable, SpanTable
 from tailwater.sinks import keyed_table
-from tailwater.sinks.keyed_table import KeyedTable
+from tailwater.sinks.keyed_table import WEEK, KeyedTable
 from tailwater.sources.tables import local_table
 from tests.building import ago, alert, report, rows_of, table
 
@@ -109,3 +110,22 @@ def test_an_older_poll_that_lands_later_never_overwrites_the_register(spark, tmp
         ("A", None, ago(hours=1), True),
         ("B", "B", ago(hours=1), False),
     ]
+
+
+def test_a_span_is_merged_again_only_near_new_rows_or_a_weeks_edge(spark, tmp_path, monkeypatch):
+    sizes, merge_spans = [], incremental.merge_spans
+
+    def spy(spans, *args, **sums):
+        sizes.append(spans.count())
+        return merge_spans(spans, *args, **sums)
+
+    monkeypatch.setattr(incremental, "merge_spans", spy)
+    stored, lone = SpanTable(spark, str(tmp_path), 10, ("n",)), range(1000, 11_000, 100)
+    for batch_no, times in enumerate([[*lone, WEEK - 30, WEEK - 10], [WEEK - 20, WEEK]]):
+        instants = local_table(spark, zip(times), "micros bigint").selectExpr(
+            "'a' AS provider", "'m' AS monitor_id", "timestamp_micros(micros) AS ts", "1 AS n"
+        )
+        stored.apply(instants, batch_no)
+    expected = [*((time, time, 1) for time in lone), (WEEK - 30, WEEK, 4)]
+    assert rows_of(stored.read(), "start", "stop", "n") == expected
+    assert sizes == [102, 4, 2]
