@@ -19,7 +19,6 @@ from tailwater.operators.network.river import (
     in_pieces,
     least,
     legs,
-    sorted_list,
     stretches,
     total,
 )
@@ -51,12 +50,24 @@ def upstream_count(placed: DataFrame, network: RiverNetwork, by: Sequence[str] =
 def upstream_labels(placed: DataFrame, network: RiverNetwork, by: Sequence[str] = ()) -> DataFrame:
     """As ``upstream_count``, with the sources' ``labels`` in order and repeats kept.
 
-    The lists make a large river most of the work, so its stem is spread over tasks in pieces.
+    The lists make a large river most of the work, so its stem is spread over tasks in pieces. A
+    piece has one list, from which each of its cells takes its own only after the last shuffle.
     """
-    measured = stretches(
-        in_pieces(legs(placed)), [*by, "piece"], n_upstream=total("1"), labels=sorted_list("label")
+    pieces = (
+        in_pieces(legs(placed))
+        .repartition(parallelism(placed.sparkSession), "piece", *STEM)
+        .groupBy("piece", *STEM, *by)
+        .agg(*named(top="max(top)", sources="sort_array(collect_list(struct(label, top)))"))
+    )
+    return (
+        network.cells_of_pieces(pieces)
+        .selectExpr("* EXCEPT (sources)", "filter(sources, s -> s.top >= hops).label AS upstream")
+        .selectExpr(
+            "* EXCEPT (upstream)",
+            "bigint(size(upstream)) AS n_upstream",
+            "array_compact(upstream) AS labels",
+        )
     )
-    return network.cells(measured).drop("piece")
 
 
 def upstream_density(counted: DataFrame) -> DataFrame:

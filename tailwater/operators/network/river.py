@@ -80,6 +80,11 @@ class RiverNetwork:
         within = keyed.join(nodes, [*STEM, "hop_key"]).where("hops BETWEEN bottom AND top")
         return within.drop("hop_key", *RANGE_COLUMNS)
 
+    def cells_of_pieces(self, pieces: DataFrame) -> DataFrame:
+        """As ``cells``, for rows that each run from a ``top`` to the end of a stem's ``piece``."""
+        nodes = self.nodes.selectExpr("*", f"hops div {HOPS_PER_KEY} AS piece")
+        return pieces.join(nodes, ["piece", *STEM]).where("hops <= top").drop("piece", "top")
+
     def _located(self, points: DataFrame) -> DataFrame:
         located = locate(points, self.grid_meta).where("node_id IS NOT NULL")
         return located.drop("x", "y", "r", "c", "offset_m")
@@ -148,7 +153,7 @@ def legs(placed: DataFrame) -> DataFrame:
 def in_pieces(source_legs: DataFrame) -> DataFrame:
     """Cut legs at every ``HOPS_PER_KEY`` hops, and number each ``piece``. Distances are dropped.
 
-    Grouped by piece, a stem's stretches need nothing from above, so many tasks can share it.
+    A piece needs nothing from those above it, so many tasks can share a stem.
     """
     pieces = f"explode(sequence(bottom div {HOPS_PER_KEY}, top div {HOPS_PER_KEY})) AS piece"
     return source_legs.selectExpr("*", pieces).selectExpr(
@@ -180,10 +185,6 @@ def greatest(value: str) -> Measure:
     return Measure(f"max({value})", "max({name}) {window}")
 
 
-def sorted_list(value: str) -> Measure:
-    return Measure(f"collect_list({value})", "sort_array(flatten(collect_list({name}) {window}))")
-
-
 def at_top(aggregate: str) -> Measure:
     """An aggregate of only those legs that enter at the stretch's first cell."""
     return Measure(aggregate, "{name}")

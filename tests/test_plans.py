@@ -26,7 +26,7 @@ from tailwater.session import (
 from tailwater.sources import tables
 from tailwater.sources.geojson import read_features
 from tailwater.sources.status_feeds import parse_lines
-from tests.building import rows_of, table
+from tests.building import report, rows_of, table, valley
 
 
 @pytest.fixture
@@ -123,3 +123,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_lists_of_labels_are_never_shuffled_even_if_the_network_is_large(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES.key, "0")
+    polls = table(session, "monitor_status", [report("B"), report("A", 7), report("C", 2)])
+    points = impact.downstream_info(*valley(session).trace(status.current_discharges(polls)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan(points), re.MULTILINE)
+    assert shuffled and not re.search("labels#|sources#|buf#", "".join(shuffled))
+    assert rows_of(points.where("node_id IN (4, 7)"), "n_upstream", "labels") == [
+        (2, ["B", "C"]),
+        (3, ["A", "B", "C"]),
+    ]
