@@ -17,11 +17,15 @@ FORMATS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, *partition_by: str) -> None:
+def write_files(
+    rows: DataFrame, path: str, file_format: str, *partition_by: str, compressed: bool = False
+) -> None:
     """Write a new folder. It is an error if there is one already."""
-    rows.write.partitionBy(*partition_by).options(**FORMATS[file_format]).save(path, file_format)
+    options = FORMATS[file_format] | (GZIP if compressed else {})
+    rows.write.partitionBy(*partition_by).options(**options).save(path, file_format)
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:

@@ -73,13 +73,18 @@ class Upload:
 
 
 class Publication:
-    """A folder of published products, as JSON lines or CSV."""
+    """A folder of published products, as JSON lines or CSV.
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "json"):
+    With ``compressed``, new files are written with gzip. Both kinds are read either way.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "json", compressed: bool = False
+    ):
         self.spark = spark
         self._folder = Folder(spark, root)
         self._log = CommitLog(self._folder)
-        self._format = file_format
+        self._format, self._compressed = file_format, compressed
 
     def stage(
         self, rows: DataFrame, run: Run, products: Sequence[str], snapshots: Mapping[str, datetime]
@@ -187,7 +192,8 @@ class Publication:
         most, written = n_products * MAX_PROVIDERS, Observation()
         sizes = f"approx_top_k(concat(product, '/', provider), {most + 1}, {2 * most})"
         counted = rows.observe(written, *named(sizes=sizes))
-        write_files(counted, self._folder.path(attempt), self._format, "product", "provider")
+        path = self._folder.path(attempt)
+        write_files(counted, path, self._format, "product", "provider", compressed=self._compressed)
         if len(counts := written.get["sizes"]) > most:
             raise ValueError(f"more than {MAX_PROVIDERS} providers; split them over several runs")
         return {tuple(pair.split("/", 1)): n_rows for pair, n_rows in counts}

@@ -32,7 +32,8 @@ class ImpactRefresh(StreamJob):
     A snapshot may come in pieces, so the job holds the rows of each provider's newest one. It
     republishes the providers whose newest snapshot a batch replaced or added to. The global
     timestamp moves when one batch serves all the ``expected`` providers. With a ``site``, the job
-    also keeps the files there current, as the scheduled refresh does.
+    also keeps the files there current, as the scheduled refresh does. Every batch adds a run to
+    the publication, so those are compressed; the site's files are not.
     """
 
     inputs = ("monitor_status",)
@@ -48,7 +49,7 @@ class ImpactRefresh(StreamJob):
     ):
         super().__init__(spark, root)
         self.rivers, self.expected = rivers, set(expected)
-        self.publication = Publication(spark, f"{root}/published")
+        self.publication = Publication(spark, f"{root}/published", compressed=True)
         self.map = ImpactMap(self.publication, site=site)
         self.newest = KeyedTable(spark, f"{root}/newest", TABLE_SCHEMAS["monitor_status"], MONITOR)
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from itertools import count
 
@@ -149,3 +150,12 @@ def test_one_file_of_lines_is_parsed_and_stored_by_many_tasks(spark, tmp_path, d
     deliver(job, [(n, "a", AS_OF, f"m{n},,,,,SPILL,") for n in range(400)])
     assert rows_of(job.read()) == [("a", AS_OF, 400, 0, 0, 400, 0, 0)]
     assert max(shares) < (200,) and len(job.store.status.read().inputFiles()) > 1
+
+
+def test_a_streamed_run_holds_every_label_in_a_fraction_of_the_space(spark, tmp_path, deliver):
+    job = status.ImpactRefresh(spark, f"{tmp_path}/job", valley(spark).whole().materialized())
+    names = [f"Outfall number {n:03}" for n in range(300)]
+    deliver(job, [report(name) for name in names])
+    assert rows_of(job.read(), "labels") == [(names,)] * 8
+    stored = [path.read_bytes() for path in tmp_path.rglob("product=points_*/*/part-*")]
+    assert 4 * sum(map(len, stored)) < sum(len(gzip.decompress(data)) for data in stored)
