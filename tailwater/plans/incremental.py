@@ -32,6 +32,7 @@ CHANGE_SCHEMA = f"batch_no bigint, change_kind string, {PERIOD_SCHEMA}, old_stop
 # The search for the end of a repair looks this many weeks ahead, and then as many times further.
 LOOK_AHEAD = 4
 FOR_EVER = (1 << 63) - 1
+IN_REPAIR = "unix_micros(ts) BETWEEN since AND until"
 
 
 def split_by_arrival(
@@ -91,9 +92,10 @@ class PeriodTable:
             "start_ts AS ts",
             "IF(state = 'discharging', 'start', 'offline_start') AS kind",
         )
-        logged = self.log.read(weeks).join(repairs, MONITOR)
-        alerts = logged.where("unix_micros(ts) BETWEEN since AND until").select(openers.columns)
-        after = state_intervals(openers.union(alerts), by=["until"]).where(
+        logged = self.log.earlier_batches(weeks).join(repairs, MONITOR).where(IN_REPAIR)
+        earlier = materialize(openers.union(logged.select(openers.columns)))
+        alerts = earlier.union(_with_until(arrived, repairs).select(openers.columns))
+        after = state_intervals(alerts, by=["until"]).where(
             f"state IN ({text_list(self.states)}) AND {stop} <= until"
         )
         period = "struct(state, start_ts, stop_ts)"
@@ -114,9 +116,12 @@ class PeriodTable:
         """Each monitor's disjoint spans to recompute, ``since`` and ``until``, and their weeks.
 
         New alerts cannot affect what follows a stored period that both starts and ends after them.
+        There is none in the weeks after the last stored period, so these count as one.
         """
+        stored = self.periods.weeks()
+        beyond = max(stored, default=UNDATED) + 1
         news = materialize_lookup(
-            arrived.groupBy(*MONITOR, *named(week=week_of("ts"))).agg(
+            arrived.groupBy(*MONITOR, *named(week=f"least({week_of('ts')}, {beyond})")).agg(
                 *named(since="min(unix_micros(ts))", last="max(ts)")
             )
         )
@@ -127,10 +132,26 @@ class PeriodTable:
             repairs = materialize_lookup(_until_settled(news, self.periods.read(searched)))
             last = f"timestamp_micros(least(until, {end_of_log}))"
             weeks = weeks_between(repairs, "timestamp_micros(since)", last) & logged
-            if weeks <= searched:
+            if weeks & stored <= searched:
                 return repairs, weeks
 
 
+def _with_until(arrived: DataFrame, repairs: DataFrame) -> DataFrame:
+    """Add the end of the repair that each new alert lies in.
+
+    Only a late alert's repair has an end, so the few that do are all that needs looking up.
+    """
+    ending = repairs.where(f"until < {FOR_EVER}").selectExpr(
+        *(f"{name} AS late_{name}" for name in MONITOR), "since", "until"
+    )
+    within = " AND ".join([*(f"{name} = late_{name}" for name in MONITOR), IN_REPAIR])
+    return (
+        arrived.dropna(subset=MONITOR)
+        .join(materialize_lookup(ending), F.expr(within), "left")
+        .selectExpr(*arrived.columns, f"coalesce(until, {FOR_EVER}) AS until")
+    )
+
+
 def _until_settled(news: DataFrame, periods: DataFrame) -> DataFrame:
     """Extend each week's new alerts to the end of the next period, and join those that overlap."""
     settled = f"coalesce(min(IF(start_ts > last, unix_micros(stop_ts), NULL)), {FOR_EVER})"

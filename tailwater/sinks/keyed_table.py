@@ -119,6 +119,16 @@ class KeyedTable:
         name = self._contents().last_folder
         return self._scan(name).select(*self.columns) if name else self.read(weeks=())
 
+    def earlier_batches(self, weeks: Collection[int]) -> DataFrame:
+        """Some weeks of an append-only table, without ``last_batch`` unless it was compacted."""
+        contents = self._contents()
+        folders = {
+            n: [name for name in week.base + week.appended if name != contents.last_folder]
+            for n, week in contents.weeks.items()
+            if n in weeks
+        }
+        return self._load(folders).select(*self.columns)
+
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if contents := self._begin(batch_no):

@@ -129,3 +129,19 @@ def test_a_span_is_merged_again_only_near_new_rows_or_a_weeks_edge(spark, tmp_pa
     expected = [*((time, time, 1) for time in lone), (WEEK - 30, WEEK, 4)]
     assert rows_of(stored.read(), "start", "stop", "n") == expected
     assert sizes == [102, 4, 2]
+
+
+def test_many_weeks_of_timely_alerts_need_one_search_per_monitor(spark, tmp_path, monkeypatch):
+    searches, until_settled = [], incremental._until_settled
+
+    def spy(news, periods):
+        searches.append(news.count())
+        return until_settled(news, periods)
+
+    monkeypatch.setattr(incremental, "_until_settled", spy)
+    log = [alert(n, ago(weeks=20 - n), ["start", "stop"][n % 2]) for n in range(20)]
+    periods = PeriodTable(spark, str(tmp_path))
+    for batch_no, batch in enumerate([log[:9], log[9:]]):
+        periods.apply(table(spark, "monitor_alerts", batch), batch_no)
+    assert rows_of(periods.read(), "seq", "duration_min") == [(n, 10_080) for n in range(0, 20, 2)]
+    assert searches == [1, 1]
