@@ -10,19 +10,22 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tailwater.functions.columns import named
 from tailwater.schemas import TABLE_SCHEMAS
-from tailwater.session import materialize
+from tailwater.session import materialize, run_together
 from tailwater.storage import Folder
 
-# For each table that can be streamed, a number that rises in the order in which its rows arrived.
+# For each table that can be streamed, the column that rises in the order in which its rows arrived.
 ARRIVAL_ORDER = {
-    "monitor_alerts": "unix_micros(received_ts)",
-    "monitor_status": "unix_micros(landed_ts)",
+    "monitor_alerts": "received_ts",
+    "monitor_status": "landed_ts",
     "status_lines": "line_id",
 }
 # State lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
@@ -120,22 +123,40 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     size. The job stops after each and resumes from its checkpoint for the next.
     """
     folder = Folder(job.spark, job.root)
-    shares = ", ".join(str(number / deliveries) for number in range(1, deliveries + 1))
+    filled = set()
+
+    def set_aside(name: str, rows: DataFrame) -> None:
+        written = Observation()
+        rows.observe(written, *named(n="count(*)")).write.parquet(folder.path(f"waiting/{name}"))
+        if written.get["n"]:
+            filled.add(name)
+
+    # One write partitioned by delivery would make every task sort all the rows that it reads.
+    writes = []
     for name, rows in zip(job.inputs, tables, strict=True):
-        arrival = ARRIVAL_ORDER[name]
-        cuts = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0]
-        delivery = " + ".join(["0", *(f"int({arrival} > {cut})" for cut in (cuts or [])[:-1])])
-        waiting = rows.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery")
-        waiting.parquet(folder.path(f"waiting/{name}"))
         folder.make(f"inbox/{name}")
+        for number, delivery in enumerate(_split_evenly(rows, ARRIVAL_ORDER[name], deliveries)):
+            writes.append(partial(set_aside, f"{name}/{number}", delivery))
+    run_together(job.spark, writes)
     for number in range(deliveries):
-        for name in job.inputs:
-            if folder.exists(f"waiting/{name}/delivery={number}"):
-                folder.move(f"waiting/{name}/delivery={number}", f"inbox/{name}/{number}")
+        for name in sorted(filled & {f"{table}/{number}" for table in job.inputs}):
+            folder.move(f"waiting/{name}", f"inbox/{name}")
         job.follow(folder.path("inbox")).awaitTermination()
     return job.read()
 
 
+def _split_evenly(rows: DataFrame, column: str, n_parts: int) -> list[DataFrame]:
+    """Ranges of a time or a number with about as many rows each. A scan can prune with them."""
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    as_number, as_value = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    shares = ", ".join(str(number / n_parts) for number in range(1, n_parts + 1))
+    quantiles = f"percentile_approx({as_number}({column}), array({shares}), 100)"
+    cuts = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
+    passed = [f"{column} > {as_value}({cut})" for cut in cuts]
+    bounds = pairwise(["true", *passed, "false"])
+    return [rows.where(f"{begun} AND NOT {ended}") for begun, ended in bounds]
+
+
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])

@@ -6,12 +6,13 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailwater.queries.inputs import AS_OF
 from tailwater.sources.tables import local_table
 from tailwater.streaming import alerts, status
-from tailwater.streaming.base import StreamJob
+from tailwater.streaming.base import StreamJob, replay
 from tests.building import NORTH, POSITIONS, WEST, ago, alert, report, rows_of, table, valley
 
 
@@ -159,3 +160,20 @@ def test_a_streamed_run_holds_every_label_in_a_fraction_of_the_space(spark, tmp_
     assert rows_of(job.read(), "labels") == [(names,)] * 8
     stored = [path.read_bytes() for path in tmp_path.rglob("product=points_*/*/part-*")]
     assert 4 * sum(map(len, stored)) < sum(len(gzip.decompress(data)) for data in stored)
+
+
+def test_a_replay_fills_its_deliveries_without_a_sorting_write(spark, tmp_path, monkeypatch):
+    sorted_by, partition_by = set(), DataFrameWriter.partitionBy
+
+    def spy(writer, *columns):
+        sorted_by.update(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", spy)
+    log = [alert(n, ago(hours=9 - n), ["start", "stop"][n % 2]) for n in range(9)]
+    board = replay(alerts.MonitorState(spark, str(tmp_path)), table(spark, "monitor_alerts", log))
+    assert rows_of(board, "state", "last_seq") == [("discharging", 8)]
+    for number in range(3):
+        delivered = spark.read.parquet(f"{tmp_path}/inbox/monitor_alerts/{number}")
+        assert rows_of(delivered) == log[3 * number : 3 * number + 3]
+    assert sorted_by == {"week"}
