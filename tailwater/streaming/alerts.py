@@ -273,13 +273,13 @@ class StartConfirmation(StreamJob):
     def events(self) -> KeyedTable:
         """The starts, and without a ``seq`` the reports of a discharge."""
         schema = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp"
-        return KeyedTable(self.spark, f"{self.root}/events", schema, [], dated_by="ts")
+        return KeyedTable(self.spark, f"{self.root}/events", schema, [], "ts", regroup=False)
 
     @cached_property
     def confirmed(self) -> KeyedTable:
         schema = f"{MONITOR_SCHEMA}, seq bigint, ts timestamp, confirmed_ts timestamp"
         return KeyedTable(
-            self.spark, f"{self.root}/confirmed", schema, [*MONITOR, "seq"], dated_by="ts"
+            self.spark, f"{self.root}/confirmed", schema, [*MONITOR, "seq"], "ts", regroup=False
         )
 
     def transform(self, alerts: DataFrame, status: DataFrame) -> DataFrame:

@@ -177,3 +177,15 @@ def test_a_replay_fills_its_deliveries_without_a_sorting_write(spark, tmp_path,
         delivered = spark.read.parquet(f"{tmp_path}/inbox/monitor_alerts/{number}")
         assert rows_of(delivered) == log[3 * number : 3 * number + 3]
     assert sorted_by == {"week"}
+
+
+def test_one_week_of_starts_and_reports_is_stored_by_many_tasks(spark, tmp_path, deliver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job, names = alerts.StartConfirmation(session, f"{tmp_path}/job"), [*map(str, range(100))]
+    starts = [alert(seq, ago(minutes=5), "start", name) for seq, name in enumerate(names)]
+    deliver(job, starts, [report(name) for name in names])
+    assert rows_of(job.read(), "seq", "delay_min") == [(seq, 5) for seq in range(100)]
+    for stored in (job.events.read(), job.confirmed.read()):
+        (largest,) = max(rows_of(stored.groupBy(F.input_file_name()).count(), "count"))
+        assert largest < stored.count() / 2
